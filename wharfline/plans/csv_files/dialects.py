@@ -1,0 +1,227 @@
+"""Loading delimited files of unknown make.
+
+Separator, quote, header, number and date formats are decided per file from all of its lines, not
+from a sample. Each decision is an aggregate, so a long file is examined by all tasks.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wharfline.functions.delimited import BYTE_ORDER_MARK, count_fields, split_fields
+from wharfline.functions.text import empty_to_null, is_blank, strip
+from wharfline.functions.type_inference import first_fitting, fit_bits, lowest_bit
+from wharfline.operators.joins import lookup_join
+from wharfline.operators.ranking import first_per_group
+from wharfline.operators.shaping import distinct_names, keep_where
+from wharfline.sinks.reports import write_parquet
+from wharfline.sources.csv_lines import read_lines
+from wharfline.storage import checkpointed, default_output
+
+# The separators to try, each with a weight: commas also occur inside values, the others rarely do.
+SEPARATORS = {",": 1.0, ";": 1.7, "\t": 1.7, "|": 1.7}
+QUOTES = ('"', "'")
+
+
+class Format(NamedTuple):
+    """A way to write values of a type, and the replacements that lead to Spark's own way."""
+
+    data_type: str
+    name: str
+    pattern: str
+    rewrites: tuple[tuple[str, str], ...] = ()
+
+    def rewritten(self, text: Column) -> Column:
+        """A text of this format in the form that a cast understands."""
+        for pattern, replacement in self.rewrites:
+            text = F.regexp_replace(text, pattern, replacement)
+        return text
+
+    def parsed(self, text: Column) -> Column:
+        """The value of a text; null if it is not in this format."""
+        value = self.rewritten(text).try_cast(self.data_type)
+        return F.when(text.rlike(rf"\A{self.pattern}\z"), value)
+
+
+# Digits with a leading zero are a code, such as a postal code, and stay text.
+_WHOLE = r"-?(?:0|[1-9]\d*)"
+_DAY_FIRST = ((r"(\d+).(\d+).(\d+)", "$3-$2-$1"),)
+_MONTH_FIRST = ((r"(\d+).(\d+).(\d+)", "$3-$1-$2"),)
+
+# The first format that fits all values of a column wins.
+FORMATS = (
+    Format("bigint", "1234", _WHOLE),
+    Format("double", "1234.5", rf"(?!-?\d{{16}}){_WHOLE}(?:\.\d+)?(?:[eE][-+]?\d+)?"),
+    Format("double", "1234,5", rf"(?!-?\d{{16}}){_WHOLE}(?:,\d+)?", ((",", "."),)),
+    Format("double", "1,234.5", r"-?(?:0|[1-9]\d{0,2}(?:,\d{3})*)(?:\.\d+)?", ((",", ""),)),
+    Format(
+        "double", "1.234,5", r"-?(?:0|[1-9]\d{0,2}(?:\.\d{3})*)(?:,\d+)?", ((r"\.", ""), (",", "."))
+    ),
+    Format("date", "yyyy-MM-dd", r"\d{4}-\d\d-\d\d"),
+    Format("date", "yyyy/MM/dd", r"\d{4}/\d\d?/\d\d?", (("/", "-"),)),
+    Format("date", "dd.MM.yyyy", r"\d\d?\.\d\d?\.\d{4}", _DAY_FIRST),
+    Format("date", "dd-MM-yyyy", r"\d\d?-\d\d?-\d{4}", _DAY_FIRST),
+    Format("date", "MM/dd/yyyy", r"\d\d?/\d\d?/\d{4}", _MONTH_FIRST),
+    Format("date", "dd/MM/yyyy", r"\d\d?/\d\d?/\d{4}", _DAY_FIRST),
+    Format("timestamp_ntz", "ISO 8601", r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"),
+)
+
+
+def detect_dialects(lines: DataFrame) -> DataFrame:
+    """Per file, the ``separator`` and ``quote`` that split most lines evenly, and that ``width``.
+
+    Also gives the number and text of the file's first line, which may turn out to be a header.
+    """
+    trials = [
+        F.struct(
+            F.lit(separator).alias("separator"),
+            F.lit(quote).alias("quote"),
+            F.lit(weight).alias("weight"),
+            count_fields("line_text", separator, quote).alias("width"),
+        )
+        for separator, weight in SEPARATORS.items()
+        for quote in QUOTES
+    ]
+    edge = "[" + "".join(SEPARATORS) + "]"
+    quoted_field = rf"""(?:\A|{edge})(["']).*?\1(?:{edge}|\z)"""
+    splits = lines.groupBy(
+        "file_path",
+        F.array(*trials).alias("trials"),
+        F.regexp_extract("line_text", quoted_field, 1).alias("quoted_with"),
+    ).agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no"))
+    agreeing = (
+        splits.select("*", F.inline("trials"))
+        .groupBy("file_path", "separator", "quote", "weight", "width")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum(F.when(F.col("quoted_with") == F.col("quote"), F.col("lines"))).alias("quoted"),
+            F.min("first_line_no").alias("first_line_no"),
+        )
+    )
+    # Agreeing on many fields says more than agreeing on two, and on one says least.
+    score = F.col("lines") * F.greatest(F.log2("width") * F.col("weight"), F.lit(0.5))
+    order = [F.desc("score"), F.desc("quoted"), "weight", "separator", "quote", "first_line_no"]
+    best = first_per_group(agreeing.withColumn("score", score), ["file_path"], order)
+    return best.select("file_path", "separator", "quote", "width", "first_line_no")
+
+
+def detect_layouts(lines: DataFrame) -> DataFrame:
+    """Per file, its dialect, its ``header_text`` if it has a header, and its ``columns``.
+
+    The first line is a header if it has text above a column of numbers or dates, or if the file
+    has only text and that line has no gaps.
+    """
+    first_lines = detect_dialects(lines).withColumnRenamed("first_line_no", "line_no")
+    dialects = checkpointed(
+        lookup_join(lines, first_lines, ["file_path", "line_no"], "inner")
+        .drop("line_no")
+        .withColumnRenamed("line_text", "first_text")
+    )
+    records = _with_fields(lookup_join(lines, dialects, ["file_path"], "inner"))
+    cells = keep_where(records, F.size("fields") == F.col("width")).select(
+        "file_path", (F.col("line_text") == F.col("first_text")).alias("on_top"), F.posexplode("fields")
+    )
+    text = F.col("col")
+    bits = fit_bits(text, [candidate.parsed(text) for candidate in FORMATS])
+    columns = (
+        cells.withColumn("bits", F.when(text != "", bits))
+        .groupBy("file_path", "pos")
+        .agg(
+            F.bit_and(F.when(F.col("on_top"), F.col("bits"))).alias("top"),
+            F.bit_and(F.when(~F.col("on_top"), F.col("bits"))).alias("below"),
+        )
+    )
+    top, below = F.col("top"), F.col("below")
+    text_above_values = F.bool_or((top == 0) & (below != 0))
+    only_text = F.bool_and(top.eqNullSafe(0))
+    # A group is the columns of one line.
+    files = columns.groupBy("file_path").agg(
+        F.coalesce(text_above_values | only_text, F.lit(False)).alias("has_header"),
+        F.array_sort(F.collect_list(F.struct("pos", "top", "below"))).alias("evidence"),
+    )
+
+    def column(seen: Column, title: Column) -> Column:
+        top_bits = F.when(~F.col("has_header"), seen["top"])
+        fits = F.coalesce(top_bits.bitwiseAND(seen["below"]), top_bits, seen["below"])
+        numbered = F.concat(F.lit("column_"), seen["pos"] + 1)
+        name = F.when(F.col("has_header") & (title != ""), title).otherwise(numbered)
+        return F.struct(
+            (seen["pos"] + 1).alias("position"),
+            name.alias("column_name"),
+            first_fitting(fits, [f.data_type for f in FORMATS], "string").alias("data_type"),
+            first_fitting(fits, [f.name for f in FORMATS], None).alias("format"),
+        )
+
+    described = _with_fields(dialects.join(files, "file_path"), "first_text")
+    return described.select(
+        "file_path",
+        "separator",
+        "quote",
+        "has_header",
+        F.when(F.col("has_header"), F.col("first_text")).alias("header_text"),
+        F.zip_with("evidence", "fields", column).alias("columns"),
+    )
+
+
+def normalize_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each record's ``values`` in the form that casts understand, or else its ``rejected`` text."""
+
+    def value(text: Column, column: Column) -> Column:
+        rewritten = (F.when(column["format"] == f.name, f.rewritten(text)) for f in FORMATS if f.rewrites)
+        return empty_to_null(F.coalesce(*rewritten, text))
+
+    joined = lookup_join(lines, layouts, ["file_path"], "inner")
+    records = _with_fields(joined.where(~F.equal_null("line_text", "header_text")))
+    fits = F.size("fields") == F.size("columns")
+    return records.select(
+        "file_path",
+        "line_no",
+        F.when(fits, F.zip_with("fields", "columns", value)).alias("values"),
+        F.when(~fits, F.col("line_text")).alias("rejected"),
+    )
+
+
+def csv_dialect_detection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load every delimited file without help, and describe each column of each loaded file.
+
+    Writes ``layouts`` and ``records``, from which `read_loaded_file` gives any file as a typed
+    table. A line of the wrong width is kept there as rejected text.
+    """
+    folder = output_dir or default_output(spark, data_dir, "csv_dialect_detection")
+    unmarked = F.ltrim("line_text", F.lit(BYTE_ORDER_MARK))
+    lines = read_lines(spark, data_dir).where(~is_blank("line_text"))
+    lines = lines.withColumn("line_text", unmarked)
+    layouts = write_parquet(detect_layouts(lines), f"{folder}/layouts")
+    records = write_parquet(normalize_records(lines, layouts), f"{folder}/records")
+    counts = records.groupBy("file_path").agg(
+        F.count_if(F.isnull("rejected")).alias("rows_loaded"),
+        F.count("rejected").alias("rows_rejected"),
+    )
+    return layouts.join(counts, "file_path", "left").select(
+        "file_path",
+        "separator",
+        "quote",
+        "has_header",
+        F.inline("columns"),
+        *(F.zeroifnull(name).alias(name) for name in ("rows_loaded", "rows_rejected")),
+    )
+
+
+def read_loaded_file(spark: SparkSession, folder: str, file_path: str) -> DataFrame:
+    """One file that `csv_dialect_detection` loaded into `folder`, with named and typed columns."""
+    is_file = F.col("file_path") == file_path
+    layout = spark.read.parquet(f"{folder}/layouts").where(is_file).first()
+    if layout is None:
+        raise KeyError(f"{file_path} was not loaded into {folder}")
+    names = distinct_names(column.column_name for column in layout.columns)
+    records = spark.read.parquet(f"{folder}/records").where(is_file & F.isnull("rejected"))
+    typed = (F.get("values", i).cast(column.data_type) for i, column in enumerate(layout.columns))
+    return records.select(*typed).toDF(*names)
+
+
+def _with_fields(lines: DataFrame, text: str = "line_text") -> DataFrame:
+    fields = split_fields(text, F.col("separator"), F.col("quote"))
+    return lines.withColumn("fields", F.transform(fields, strip))
