@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.concurrency import run_together
-from wharfline.functions.parsing import parse_grouped_decimal
+from wharfline.functions.parsing import parse_as, parse_grouped_decimal
 from wharfline.operators.shaping import keep_where
 from wharfline.plans.rides.records import RIDE_TYPES
 from wharfline.plans.trips import reports
@@ -29,7 +29,15 @@ LAYOUT_RENAMES = {
     "ended_at": "end_time",
     "tripduration": "trip_duration",
 }
-REPORT_INPUT = ("trip_id", "start_time", "tripduration", "from_station_name", "gender", "birthyear")
+# What the reports need of a record. An id counts as a trip even if it is no number.
+REPORT_INPUT = {
+    "trip_id": "string",
+    "start_time": "string",
+    "tripduration": "string",
+    "from_station_name": "string",
+    "gender": "string",
+    "birthyear": "int",
+}
 
 
 def combine_layouts(archives: DataFrame) -> DataFrame:
@@ -68,9 +76,10 @@ def trip_reports_job(
     folder = output_dir or default_output(spark, data_dir, "trip_reports_job")
     blocks = csv_blocks(read_archives(spark, data_dir))
     older = keep_where(blocks, F.isnotnull("problem") | F.array_contains("header", "tripduration"))
-    types = {name: column_types("trips")[name] for name in REPORT_INPUT}
-    rows = staged(prepare_trips(csv_records(older, types)).drop("other_columns", "tripduration"))
+    prepared = prepare_trips(csv_records(older, REPORT_INPUT))
+    rows = staged(prepared.drop("other_columns", "tripduration"))
     trips = only_records(rows)
+    numbered = trips.withColumn("trip_id", parse_as("trip_id", "bigint"))
 
     def write_daily_reports() -> DataFrame:
         daily = checkpointed(reports.daily_figures(trips))
@@ -88,7 +97,7 @@ def trip_reports_job(
         lambda: write_report(per_month, f"{folder}/top_start_station_per_month"),
         lambda: write_report(recent, f"{folder}/top_three_stations_last_two_weeks", by_rank),
         lambda: write_report(by_gender, f"{folder}/trip_avg_duration_by_gender"),
-        lambda: reports.write_extreme_trips(trips, f"{folder}/ages_of_longest_and_shortest_trips"),
+        lambda: reports.write_extreme_trips(numbered, f"{folder}/ages_of_extreme_trips"),
         lambda: write_csv(only_problems(rows), f"{folder}/skipped_archives"),
     )
     return daily
