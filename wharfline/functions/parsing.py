@@ -14,10 +14,10 @@ _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 
 # How each type must be written.
 SPELLINGS = {
-    "int": r"-?\d+",
-    "bigint": r"-?\d+",
-    "float": r"-?\d+(?:\.\d+)?",
-    "double": r"-?\d+(?:\.\d+)?",
+    "int": r"-?\d++",
+    "bigint": r"-?\d++",
+    "float": r"-?\d++(?:\.\d++)?",
+    "double": r"-?\d++(?:\.\d++)?",
     "date": _DATE,
     "timestamp_ntz": _DATE + r" \d\d:\d\d:\d\d",
 }
@@ -28,12 +28,16 @@ _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 _HTTP_DATE = rf"\A(?:{_WEEKDAYS}), \d\d (?:{_MONTHS}) (?!0000)\d{{4}} \d\d:\d\d:\d\d GMT\z"
 
 
+def is_spelled_as(text: ColumnOrName, data_type: str) -> Column:
+    """Whether text is written the way a type in `SPELLINGS` must be, whatever its range."""
+    return as_column(text).rlike(rf"\A{SPELLINGS[data_type]}\z")
+
+
 def parse_as(text: ColumnOrName, data_type: str) -> Column:
     """Convert text to ``string`` or a type in `SPELLINGS`. Empty text is null in every type."""
     if data_type == "string":
         return empty_to_null(text)
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A{SPELLINGS[data_type]}\z"), text.try_cast(data_type))
+    return F.when(is_spelled_as(text, data_type), as_column(text).try_cast(data_type))
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:

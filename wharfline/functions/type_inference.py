@@ -10,22 +10,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wharfline.functions import ColumnOrName, as_column
+from wharfline.functions.parsing import is_spelled_as, parse_as
 
+# The types that `parse_as` can tell apart, narrowest first.
+PLAIN_TYPES = ("bigint", "double", "date", "timestamp_ntz")
 
-def fit_bits(text: ColumnOrName, conversions: Sequence[Column]) -> Column:
-    """One bit for each of the `conversions` of `text` to a number or time that is not null."""
-    bits = (F.isnotnull(value).cast("int") * (1 << bit) for bit, value in enumerate(conversions))
-    # Most text shows by its first character, which spares it all the patterns.
-    may_fit = F.ascii(text).between(ord("-"), ord("9"))
-    return F.when(may_fit, sum(bits)).otherwise(0)
 
+def fit_bits(text: Column, fits: Sequence[Column], shortcut: tuple[str, int]) -> Column:
+    """One bit for each condition in `fits`, which test `text` for being a number or a time.
+
+    Compute it in a column of its own: ``bit_and`` evaluates its argument more than once.
+
+    Args:
+        shortcut: a pattern for the commonest values, and the bits that they get untested.
+    """
+    common, common_bits = shortcut
+    bits = (fit.cast("int") * (1 << bit) for bit, fit in enumerate(fits))
+    # Numbers and times start with a minus or a digit, which spares most text all the tests.
+    is_text = (text < "-") | (text >= ":")
+    return F.when(is_text, 0).when(text.rlike(rf"\A{common}\z"), common_bits).otherwise(sum(bits))
 
-def lowest_bit(bits: ColumnOrName) -> Column:
-    """The number of the first candidate left in `bits`, from 0; null if none is left."""
-    bits = as_column(bits)
-    return F.when(bits != 0, F.bit_count(bits.bitwiseAND(-bits) - 1))
+
+def plain_type_bits(text: ColumnOrName) -> Column:
+    """`fit_bits` for the `PLAIN_TYPES`."""
+    text = as_column(text)
+    fits = [
+        (F.octet_length(text) > 18) & parse_as(text, "bigint").isNotNull(),
+        is_spelled_as(text, "double"),
+        (F.octet_length(text) == 10) & parse_as(text, "date").isNotNull(),
+        (F.octet_length(text) == 19) & parse_as(text, "timestamp_ntz").isNotNull(),
+    ]
+    # Up to 18 digits always fit both a bigint and a double.
+    return fit_bits(text, fits, (r"-?\d{1,18}", 0b11))
 
 
 def first_fitting(bits: ColumnOrName, labels: Sequence[str], otherwise: str | None) -> Column:
     """The label of the first candidate left in `bits`, or `otherwise`."""
-    return F.coalesce(F.get(F.lit(list(labels)), lowest_bit(bits)), F.lit(otherwise))
+    bits = as_column(bits)
+    lowest = F.when(bits != 0, F.bit_count(bits.bitwiseAND(-bits) - 1))
+    return F.coalesce(F.get(F.lit(list(labels)), lowest), F.lit(otherwise))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField
 from wharfline.functions.parsing import parse_as
 from wharfline.operators.expectations import first_broken
 from wharfline.operators.joins import lookup_join
+from wharfline.operators.partitioning import measure
 from wharfline.operators.profiling import per_column
 from wharfline.operators.shaping import union_all
 
@@ -104,32 +105,46 @@ def missing_keys(raw: DataFrame, foreign_key: Field, parent_keys: DataFrame) ->
     return used.join(parent_keys.toDF(name).distinct(), name, "left_anti")
 
 
-def with_verdict(raw: DataFrame, table: Table, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
-    """Add each row's ``verdict``, leaving its values unchanged.
+def rejected_keys(raw: DataFrame, table: Table, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``key`` whose rows break a constraint, with its ``verdict``.
 
-    The verdict is the first that applies of ``null_key``, ``repeated_key`` (all rows sharing the
-    key), ``bad_value`` and ``orphan``; otherwise it is ``loaded``.
+    The verdict is the first that applies of ``null_key``, ``repeated_key``, ``bad_value`` and
+    ``orphan``. Only keys and flags are shuffled, never the rows.
 
     Args:
-        parent_keys: the valid keys of each parent table, as a frame of one column.
+        parent_keys: the valid keys of each parent table, as a frame of one unique column.
     """
-
-    def flag(rows: DataFrame, field: Field, faulty: DataFrame) -> DataFrame:
-        marked = faulty.toDF("_value").withColumn(f"_faulty_{field.name}", F.lit(True))
-        return lookup_join(rows.withColumn("_value", field.typed(raw)), marked, ["_value"])
-
-    rows = flag(raw, table.key, key_violations(raw, table).select("key"))
+    rows = raw.select(
+        table.key.typed(raw).alias("key"),
+        first_broken(table.violations(raw)).isNotNull().alias("bad_value"),
+        *(field.typed(raw).alias(field.name) for field in table.foreign_keys),
+    )
     is_orphan = F.lit(False)
     for field in table.foreign_keys:
-        rows = flag(rows, field, missing_keys(raw, field, parent_keys[field.parent]))
-        is_orphan |= F.col(f"_faulty_{field.name}")
+        found = f"_found_{field.name}"
+        parents = parent_keys[field.parent].toDF(field.name).withColumn(found, F.lit(True))
+        rows = lookup_join(rows, parents, [field.name])
+        is_orphan |= F.isnotnull(field.name) & F.isnull(found)
     rules = {
-        "null_key": table.key.typed(raw).isNull(),
-        "repeated_key": F.col(f"_faulty_{table.key.name}"),
-        "bad_value": first_broken(table.violations(raw)).isNotNull(),
-        "orphan": is_orphan,
+        "null_key": F.isnull("key"),
+        "repeated_key": F.count("*") > 1,
+        "bad_value": F.bool_or("bad_value"),
+        "orphan": F.bool_or(is_orphan),
     }
-    return rows.select(*raw.columns, first_broken(rules, otherwise="loaded").alias("verdict"))
+    return rows.groupBy("key").agg(first_broken(rules).alias("verdict")).dropna(subset="verdict")
+
+
+def split_valid(
+    raw: DataFrame, table: Table, parent_keys: Mapping[str, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that keep all constraints, typed; and the others, unchanged, with a ``verdict``."""
+    rejected, size = measure(rejected_keys(raw, table, parent_keys).toDF("_key", "verdict"))
+    keyed = raw.withColumn("_key", table.key.typed(raw))
+    valid, faulty = (
+        lookup_join(keyed, rejected, ["_key"], how, null_safe=True, lookup_bytes=size).drop("_key")
+        for how in ("left_anti", "inner")
+    )
+    return table.typed(valid), faulty
 
 
 def faults_per_scope(raws: Mapping[Table, DataFrame], scope: str) -> DataFrame:

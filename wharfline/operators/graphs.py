@@ -1,11 +1,10 @@
-"""Reachability and connectivity over a frame of edges (``source``, ``target``) with text ids.
+"""Reachability and connectivity of graphs whose nodes have text ids.
 
-Both run until they are done, with no limit on the number of passes. Every pass is written to the
-shared folder, so plans stay short and a lost executor costs at most one pass.
+Both run until they are done, with no limit on the number of passes. Their state is written to the
+shared folder as they go, so plans stay short and a lost executor costs only the last steps.
 """
 
 import hashlib
-import itertools
 from collections.abc import Iterator
 from functools import partial
 
@@ -15,33 +14,47 @@ from pyspark.sql import functions as F
 
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.partitioning import measure
-from wharfline.storage import checkpointed, staged
+from wharfline.operators.shaping import union_all
+from wharfline.storage import observed, staged
 
-# The levels found so far are rewritten as one table after this many, to keep the plan short.
-LEVELS_PER_TABLE = 16
+HOPS_PER_CHECKPOINT = 4
 
 
-def nearest_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:
+def nearest_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` reachable from `roots`, with its ``depth`` and its nearest ``root``.
 
-    Of several equally near roots the smallest is taken. This is a breadth-first search from all
-    roots at once, and a pass follows only the edges that leave the last level.
+    `links` has a row for each ``node`` with the array of its ``targets``. Of several equally near
+    roots the smallest is taken.
+
+    This is a breadth-first search from all roots at once, with one shuffle per hop and no join. A
+    node that is reached offers its path to its targets and then drops them, so the state shrinks.
+    Offers to the same node are combined before the shuffle, however many links lead there.
     """
-    edges = checkpointed(edges)
-    level, size = measure(roots.select("node", F.lit(0).alias("depth"), F.col("node").alias("root")))
-    reached = level
-    for depth in itertools.count(1):
-        if not size:
-            return reached
-        origins = level.select(F.col("node").alias("source"), "root")
-        followed = lookup_join(edges, origins, ["source"], "inner", lookup_bytes=size)
-        offers = reached.union(followed.select("target", F.lit(depth), "root"))
-        best = offers.groupBy("node").agg(F.min("depth").alias("depth"), F.min("root").alias("root"))
-        level, size = measure(best.where(F.col("depth") == depth))
-        reached = reached.union(level)
-        if depth % LEVELS_PER_TABLE == 0:
-            reached = staged(reached)
-            level = reached.where(F.col("depth") == depth)
+    is_frontier = F.isnotnull("path") & F.isnotnull("targets")
+
+    def best_per_node(rows: DataFrame) -> DataFrame:
+        targets = F.any_value("targets", ignoreNulls=True)
+        return rows.groupBy("node").agg(F.min("path").alias("path"), targets.alias("targets"))
+
+    def hop(nodes: DataFrame) -> DataFrame:
+        itself = F.array("node")
+        receivers = F.when(is_frontier, F.concat(itself, "targets")).otherwise(itself)
+        longer = F.col("path").withField("depth", F.col("path.depth") + 1)
+        offers = nodes.select("path", "targets", F.posexplode(receivers)).select(
+            F.col("col").alias("node"),
+            F.when(F.col("pos") > 0, longer).otherwise(F.col("path")).alias("path"),
+            F.when(F.isnull("path"), F.col("targets")).alias("targets"),
+        )
+        return best_per_node(offers)
+
+    start = F.struct(F.lit(0).alias("depth"), F.col("node").alias("root"))
+    nodes = best_per_node(union_all([roots.select("node", start.alias("path")), links]))
+    while True:
+        for _ in range(HOPS_PER_CHECKPOINT):
+            nodes = hop(nodes)
+        nodes, seen = observed(nodes, frontier=F.count_if(is_frontier))
+        if not seen["frontier"]:
+            return nodes.where(F.isnotnull("path")).select("node", "path.*")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.operators.partitioning import broadcast_limit, check_size, shuffle_partitions
+from wharfline.operators.partitioning import (
+    broadcast_limit,
+    check_size,
+    estimated_bytes,
+    shuffle_partitions,
+)
 
 # Keys are counted in this many hash buckets, so the census has a fixed size whatever the data.
 KEY_BUCKETS = 4096
@@ -67,6 +72,17 @@ def salted_join(
     return _join(salted, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
 
 
+def prefilter(rows: DataFrame, needed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the `rows` whose keys are not in `needed`, but only if that takes no shuffle.
+
+    This spares a large stored table the shuffle when a small delivery is joined to it.
+    """
+    wanted = needed.select(*keys)
+    if estimated_bytes(wanted) <= broadcast_limit(rows.sparkSession) < estimated_bytes(rows):
+        return _join(rows, F.broadcast(wanted.distinct()), keys, "left_semi", null_safe=False)
+    return rows
+
+
 def _splits_per_bucket(rows: DataFrame, bucket: Column) -> Column:
     counts = dict(rows.groupBy(bucket).count().collect())
     total = sum(counts.values())

@@ -2,26 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def winning_rows(
-    delivered: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[Column]
+def newer_rows(
+    delivered: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """The delivered rows whose key is new or that come before the stored row in `order`.
+    """The delivered rows whose key is new, or whose `version` is later than the stored row's.
 
-    Both frames have at most one row per key. Column ``replaces`` says whether there is a stored
-    row. A tie goes to the stored row, so delivering the same rows again changes nothing.
+    Versions compare column by column, null first. A tie goes to the stored row, so delivering the
+    same rows again changes nothing. Column ``replaced`` holds the stored version, if there is one.
+
+    Both frames have at most one row per key, so the join cannot be skewed. Only the key and the
+    version of the stored rows are read.
     """
-    both = delivered.withColumn("_delivered", F.lit(True)).union(
-        stored.select(*delivered.columns, F.lit(False))
-    )
-    rivals = Window.partitionBy(*key).orderBy(*order, "_delivered")
-    judged = both.withColumns(
-        {
-            "_place": F.row_number().over(rivals),
-            "replaces": F.lead("_delivered").over(rivals).isNotNull(),
-        }
-    )
-    return judged.where("_delivered AND _place = 1").drop("_delivered", "_place")
+    versions = stored.select(*key, F.struct(*version).alias("replaced"))
+    is_newer = F.isnull("replaced") | (F.struct(*version) > F.col("replaced"))
+    return delivered.join(versions, list(key), "left").where(is_newer)

@@ -13,6 +13,8 @@ from wharfline.storage import checkpointed, observed
 MIN_TASK_BYTES = 256 << 10
 # A file above this size has its blocks dealt out over the cluster.
 LARGE_FILE_BYTES = 4 << 20
+# A file is held in one cell, and no cell in Spark is larger than this.
+MAX_FILE_BYTES = 2 << 30
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -63,10 +65,10 @@ def check_size(frame: DataFrame, limit: int) -> tuple[DataFrame, bool]:
 
 
 def spread(files: DataFrame, key: str) -> DataFrame:
-    """Share out a table of whole files that is too small for its scan to occupy all cores.
+    """Share out a table of whole files whose scan would leave cores idle.
 
-    Unpacking costs far more than reading. A table with a full input split per core is left alone,
-    so the shuffle never grows with the data.
+    Unpacking costs far more than reading. A table with a Parquet file or a full input split per
+    core is left alone, so the shuffle never grows with the data.
     """
     spark = files.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -74,18 +76,23 @@ def spread(files: DataFrame, key: str) -> DataFrame:
     tasks = min(cores, size // MIN_TASK_BYTES)
     if tasks < 2 or size >= cores * spark._jconf.filesMaxPartitionBytes():
         return files
-    return files.repartition(tasks, key)
+    return files if len(files.inputFiles()) >= tasks else files.repartition(tasks, key)
 
 
-def cut_into_blocks(files: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply `cut`, which turns files (``url``, ``body``) into blocks of lines or records.
+def cut_into_blocks(
+    files: DataFrame, cut: Callable[[DataFrame], DataFrame], key: str = "url"
+) -> DataFrame:
+    """Apply `cut`, which turns files (`key`, ``body``) into blocks of lines or records.
 
-    A compressed file can only be read from its start, but what follows need not stay in that
-    task: the blocks of large files are dealt out evenly, while all others skip the shuffle.
+    A file can only be read from its start, but what follows need not stay in that task: the blocks
+    of large files are dealt out evenly, while all others skip the shuffle. That takes a second
+    scan, which is spared where no file can be large or none can exceed a core's share.
     """
-    if estimated_bytes(files) <= LARGE_FILE_BYTES:
-        return cut(spread(files, "url"))
+    spark = files.sparkSession
+    even_from = spark.sparkContext.defaultParallelism * MAX_FILE_BYTES
+    if not LARGE_FILE_BYTES < estimated_bytes(files) < even_from:
+        return cut(spread(files, key))
     large = F.zeroifnull(F.octet_length("body")) > LARGE_FILE_BYTES
-    in_place = cut(spread(files.where(~large), "url"))
-    dealt = cut(spread(files.where(large), "url"))
-    return in_place.unionByName(dealt.repartition(shuffle_partitions(files.sparkSession)))
+    in_place = cut(spread(files.where(~large), key))
+    dealt = cut(files.where(large)).repartition(shuffle_partitions(spark))
+    return in_place.unionByName(dealt)

@@ -8,7 +8,7 @@ from wharfline.sinks.landing import Landing
 from wharfline.sinks.reports import write_parquet
 from wharfline.sources.archives import extract_members, read_archives
 from wharfline.sources.zip_members import Policy, first_csv, top_level_csv
-from wharfline.storage import default_output
+from wharfline.storage import job_folder
 
 
 def land_archives(archives: DataFrame, choose: Policy, name: Column, folder: str) -> DataFrame:
@@ -27,7 +27,7 @@ def archive_landing_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Extract the first CSV member of every zip download and report what became of each."""
-    folder = output_dir or default_output(spark, data_dir, "archive_landing_job")
+    folder = job_folder(spark, "archive_landing_job", data_dir, output_dir)
     receipts = land_archives(read_archives(spark, data_dir), first_csv, file_name("url"), folder)
     return receipts.select("url", "file_name", "outcome", "member", "member_bytes", "member_sha256")
 
@@ -36,7 +36,7 @@ def zip_top_level_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Extract all top-level CSV members of every download, named by its response header or URL."""
-    folder = output_dir or default_output(spark, data_dir, "zip_top_level_extract")
+    folder = job_folder(spark, "zip_top_level_extract", data_dir, output_dir)
     name = download_name("url", "content_disposition")
     receipts = land_archives(read_archives(spark, data_dir), top_level_csv, name, folder)
     return receipts.groupBy("url", "file_name", "outcome").agg(

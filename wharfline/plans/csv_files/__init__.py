@@ -1,6 +1,6 @@
 """Delimited files whose structure has to be found or repaired."""
 
-from wharfline.plans.csv_files.dialects import csv_dialect_detection
+from wharfline.plans.csv_files.autoload import csv_dialect_detection
 from wharfline.plans.csv_files.structure import csv_ragged_row_repair, csv_schema_inference
 
 __all__ = ["csv_dialect_detection", "csv_ragged_row_repair", "csv_schema_inference"]

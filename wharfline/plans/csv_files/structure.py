@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharfline.functions.parsing import parse_as
 from wharfline.functions.paths import file_stem
 from wharfline.functions.text import strip
-from wharfline.functions.type_inference import first_fitting, fit_bits
+from wharfline.functions.type_inference import PLAIN_TYPES, first_fitting, plain_type_bits
 from wharfline.sinks.reports import write_json
 from wharfline.sources.csv_lines import (
     fitting_records,
@@ -16,31 +15,25 @@ from wharfline.sources.csv_lines import (
     read_lines,
     repair_ragged_rows,
 )
-from wharfline.storage import checkpointed, default_output
+from wharfline.storage import checkpointed, job_folder
 
-# The types to try, narrowest first: the name that is reported, and the type that is parsed.
-CANDIDATE_TYPES = {
-    "bigint": "bigint",
-    "double": "double",
-    "date": "date",
-    "timestamp": "timestamp_ntz",
-}
 # Station ids look like numbers in some files, but others have letters in them.
 TYPE_OVERRIDES = {"end_station_id": "string"}
 
 
 def infer_columns(lines: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
-    """Per file and column, the first type that fits all its values, and the type after overrides."""
+    """Per file and column, the first type that fits all its values, before and after overrides."""
     headers = read_headers(lines)
     cells = fitting_records(lines, headers).select("file_path", F.posexplode("fields"))
-    bits = fit_bits("col", [parse_as("col", parsed) for parsed in CANDIDATE_TYPES.values()])
     seen = (
         cells.where(F.col("col") != "")
+        .withColumn("fits", plain_type_bits("col"))
         .groupBy("file_path", "pos")
-        .agg(F.count("*").alias("filled"), F.bit_and(bits).alias("fits"))
+        .agg(F.count("*").alias("filled"), F.bit_and("fits").alias("fits"))
     )
     columns = headers.select("file_path", F.posexplode(F.transform("header", strip)))
-    inferred = first_fitting("fits", list(CANDIDATE_TYPES), "string")
+    sql_types = [data_type.removesuffix("_ntz") for data_type in PLAIN_TYPES]
+    inferred = first_fitting("fits", sql_types, "string")
     overridden = (F.when(F.col("col") == name, data_type) for name, data_type in overrides.items())
     return columns.join(seen, ["file_path", "pos"], "left").select(
         "file_path",
@@ -70,7 +63,7 @@ def csv_schema_inference(
     overrides: Mapping[str, str] = TYPE_OVERRIDES,
 ) -> DataFrame:
     """Infer the column types of every CSV file and write a table definition for each as JSON."""
-    folder = output_dir or default_output(spark, data_dir, "csv_schema_inference")
+    folder = job_folder(spark, "csv_schema_inference", data_dir, output_dir)
     columns = checkpointed(infer_columns(read_lines(spark, data_dir, suffix=".csv"), overrides))
     write_json(table_definitions(columns), folder)
     return columns

@@ -6,7 +6,7 @@ from wharfline.sinks.landing import Landing
 from wharfline.sinks.reports import write_csv
 from wharfline.sources import json_documents
 from wharfline.sources.json_documents import read_documents
-from wharfline.storage import default_output
+from wharfline.storage import job_folder
 
 
 def json_tree_to_csv_job(
@@ -17,7 +17,7 @@ def json_tree_to_csv_job(
     Nested objects become dotted columns and lists stay whole. ``receipts`` says for every document
     where its file is or why it was rejected.
     """
-    folder = output_dir or default_output(spark, data_dir, "json_tree_to_csv_job")
+    folder = job_folder(spark, "json_tree_to_csv_job", data_dir, output_dir)
     documents = read_documents(spark, data_dir)
     receipts = json_documents.convert_to_csv(documents, Landing(spark, f"{folder}/csv"))
     write_csv(receipts, f"{folder}/receipts")

@@ -22,7 +22,7 @@ from wharfline.sources.archives import (
     read_archives,
 )
 from wharfline.sources.tables import column_types, read_table
-from wharfline.storage import checkpointed, default_output, staged
+from wharfline.storage import checkpointed, job_folder, staged
 
 UNKNOWN_BRAND = "unknown"
 
@@ -70,7 +70,7 @@ def drive_file_lineage(
     reports = read_table(spark, data_dir, "drive_stats")
     identified = reports.select("source_path", "report_date", "serial_number")
     tagged = with_lineage(identified, "source_path")
-    write_csv(tagged, output_dir or default_output(spark, data_dir, "drive_file_lineage"))
+    write_csv(tagged, job_folder(spark, "drive_file_lineage", data_dir, output_dir))
     return tagged
 
 
@@ -79,7 +79,7 @@ def drive_capacity_rank_in_brand(
 ) -> DataFrame:
     """Rank every drive report's capacity within its brand, and write CSV."""
     ranked = _brand_ranking_report(read_table(spark, data_dir, "drive_stats"))
-    write_csv(ranked, output_dir or default_output(spark, data_dir, "drive_capacity_rank_in_brand"))
+    write_csv(ranked, job_folder(spark, "drive_capacity_rank_in_brand", data_dir, output_dir))
     return ranked
 
 
@@ -109,7 +109,7 @@ def drive_enrichment_job(
     Writes CSV to ``enriched`` (with all source columns), ``drive_capacity_rank_in_brand`` and
     ``skipped_archives``.
     """
-    folder = output_dir or default_output(spark, data_dir, "drive_enrichment_job")
+    folder = job_folder(spark, "drive_enrichment_job", data_dir, output_dir)
     rows = staged(csv_records(csv_blocks(read_archives(spark, data_dir, "drives")), ZIPPED_TYPES))
     reports = only_records(rows)
     enriched = with_storage_ranking(reports).transform(with_lineage, "url")

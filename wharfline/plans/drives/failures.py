@@ -2,18 +2,17 @@
 
 import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharfline.operators.scoring import fit_naive_bayes
 from wharfline.plans.drives.enrichment import brand_of
 from wharfline.sources.tables import read_table
-from wharfline.storage import observed
 
-# Reallocated sectors, read errors and pending sectors.
-ERROR_COUNTERS = ("smart_5_raw", "smart_187_raw", "smart_197_raw")
-HOURS_ON = "smart_9_raw"
+# Reallocated sectors, hours on, read errors and pending sectors.
+RISK_COUNTERS = ("smart_5_raw", "smart_9_raw", "smart_187_raw", "smart_197_raw")
+# A counter is judged by its number of binary digits, of which a bigint has from 0 to 63.
+MAGNITUDES = 64
 
 
 def drive_failure_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,54 +35,33 @@ def drive_failure_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def drive_days(reports: DataFrame) -> DataFrame:
-    """One row per drive and date: whether it ``failed``, and the ``features`` of that day.
+    """One row per drive and date: whether it ``failed``, and the magnitude of each counter.
 
-    The features are, per error counter, whether it is above zero and its order of magnitude, then
-    the order of magnitude of the hours on. A missing counter reads as zero.
+    A missing or negative counter reads as zero.
     """
     key = ["serial_number", "report_date"]
 
     def magnitude(counter: str) -> Column:
-        return F.ceil(F.log2(F.greatest(F.max(counter), F.lit(0)) + 1.0))
+        return F.ceil(F.log2(F.greatest(F.max(counter), F.lit(0)) + 1.0)).cast("int").alias(counter)
 
-    features = [F.signum(magnitude(counter)) for counter in ERROR_COUNTERS]
-    features += [magnitude(counter).cast("double") for counter in (*ERROR_COUNTERS, HOURS_ON)]
     days = reports.dropna(subset=key).groupBy(*key)
-    return days.agg(_any_failure(), F.array(*features).alias("features"))
-
-
-def fit_risk(training: DataFrame) -> Column:
-    """Fit a logistic regression to `drive_days` and return it as an expression over their features.
-
-    The features are coarse, so the drive-days collapse into few weighted rows in one pass and the
-    solver iterates over those. Without examples of both outcomes the risk is one constant.
-    """
-    cells, seen = observed(
-        training.groupBy("features", "failed").count(),
-        days=F.zeroifnull(F.sum("count")),
-        failures=F.zeroifnull(F.sum(F.when(F.col("failed"), F.col("count")))),
-    )
-    if seen["failures"] in (0, seen["days"]):
-        return F.lit((seen["failures"] + 1) / (seen["days"] + 2))
-    examples = cells.select(
-        array_to_vector(F.col("features")).alias("features"),
-        F.col("failed").cast("double").alias("label"),
-        "count",
-    )
-    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(examples)
-    terms = (F.get("features", i) * float(weight) for i, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
+    return days.agg(_any_failure(), *map(magnitude, RISK_COUNTERS))
 
 
 def drive_failure_risk_model(
     spark: SparkSession, data_dir: str, held_out_days: int = 5
 ) -> DataFrame:
-    """Learn from earlier drive-days which counters signal failure, and score the latest dates."""
+    """Learn from earlier drive-days which counters signal failure, and score the latest dates.
+
+    The ``risk`` orders the drives well, but is no calibrated probability: error counters rise
+    together, and each is taken as evidence of its own.
+    """
     reports = read_table(spark, data_dir, "drive_stats").where(F.isnotnull("serial_number"))
     latest = reports.agg(F.max("report_date")).first()[0] or datetime.date.max
     held_out = F.col("report_date") > F.date_sub(F.lit(latest), held_out_days)
-    risk = fit_risk(drive_days(reports.where(~held_out)))
-    return drive_days(reports.where(held_out)).withColumn("risk", risk).drop("features")
+    training = drive_days(reports.where(~held_out))
+    risk = fit_naive_bayes(training, "failed", RISK_COUNTERS, MAGNITUDES)
+    return drive_days(reports.where(held_out)).withColumn("risk", risk).drop(*RISK_COUNTERS)
 
 
 def _any_failure() -> Column:

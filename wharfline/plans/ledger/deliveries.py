@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.dates import time_literal
-from wharfline.operators.merging import winning_rows
+from wharfline.operators.joins import prefilter
+from wharfline.operators.merging import newer_rows
 from wharfline.operators.ranking import first_per_group, least_first, most_first
 from wharfline.plans.ledger.schema import ACCOUNTS, TRANSACTIONS
 from wharfline.sinks.batch_store import BatchStore
 from wharfline.sources.tables import read_table
-from wharfline.storage import fresh_folder
+from wharfline.storage import state_folder
 
 
 def open_transactions(spark: SparkSession, folder: str) -> BatchStore:
     """The store whose table ``transactions`` grows by `append_transactions`."""
     schema = f"{TRANSACTIONS.schema}, received_at timestamp_ntz"
-    return BatchStore(spark, folder, {"transactions": schema}, {"transactions": ["transaction_id"]})
+    return BatchStore(spark, folder, {"transactions": schema})
 
 
 def append_transactions(store: BatchStore, delivery: DataFrame) -> None:
@@ -27,8 +28,7 @@ def append_transactions(store: BatchStore, delivery: DataFrame) -> None:
     ties = ["transaction_date", "product_id", "quantity", "account_id"]
     order = least_first("received_at", *ties, "product_code", "product_description")
     typed = TRANSACTIONS.typed(delivery).dropna(subset=key)
-    # Looking up the delivered ids first spares the stored table a shuffle.
-    known = store.current("transactions", among=typed)
+    known = prefilter(store.appended("transactions").select(*key), delivery, key)
     new = first_per_group(typed, key, order).join(known, key, "left_anti")
     batch = store.next_batch
     store.write(batch, "transactions", new)
@@ -50,9 +50,10 @@ def merge_accounts(store: BatchStore, delivery: DataFrame) -> None:
     key = ["customer_id"]
     order = most_first("received_at", *(field.name for field in ACCOUNTS.fields[1:]))
     typed = ACCOUNTS.typed(delivery).dropna(subset=key)
-    stored = store.current("accounts", among=typed)
-    winners = winning_rows(first_per_group(typed, key, order), stored, key, order)
-    change = F.when(F.col("replaces"), "updated").otherwise("inserted" if store.batches else "kept")
+    stored = store.current("accounts", needed=typed)
+    winners = newer_rows(first_per_group(typed, key, order), stored, key, ["received_at"])
+    if_new = "inserted" if store.batches else "kept"
+    change = F.when(F.isnull("replaced"), if_new).otherwise("updated")
     batch = store.next_batch
     store.upsert(batch, "accounts", winners.withColumn("change", change))
     store.commit(batch)
@@ -62,7 +63,7 @@ def transaction_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = "2022-08-01"
 ) -> DataFrame:
     """Fill a table with the transactions received before `cutoff`, then append the later ones."""
-    store = open_transactions(spark, output_dir or fresh_folder(spark, "transaction_append"))
+    store = open_transactions(spark, state_folder(spark, "transaction_append", output_dir))
     transactions = read_table(spark, data_dir, TRANSACTIONS.name)
     is_later = F.col("received_at") >= time_literal(cutoff)
     append_transactions(store, transactions.where(~is_later))
@@ -75,7 +76,7 @@ def account_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = "2022-07-01"
 ) -> DataFrame:
     """Fill a table with the accounts received before `cutoff`, then merge in the later ones."""
-    store = open_accounts(spark, output_dir or fresh_folder(spark, "account_upsert"))
+    store = open_accounts(spark, state_folder(spark, "account_upsert", output_dir))
     accounts = read_table(spark, data_dir, ACCOUNTS.name)
     is_later = F.col("received_at") >= time_literal(cutoff)
     merge_accounts(store, accounts.where(~is_later))

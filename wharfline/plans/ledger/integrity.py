@@ -13,7 +13,7 @@ from wharfline.operators.shaping import union_all, union_labelled
 from wharfline.plans.ledger.schema import ACCOUNTS, LEDGER, PRODUCTS, TRANSACTIONS
 from wharfline.sinks.batch_store import BatchStore
 from wharfline.sources.tables import SCHEMAS, read_table
-from wharfline.storage import default_output
+from wharfline.storage import job_folder
 
 
 def ledger_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +70,17 @@ def ledger_load_with_quarantine(
     A rejected product or account also rejects its transactions. All six tables change at once.
     Returns the verdict of every input row, as read back from them.
     """
-    folder = output_dir or default_output(spark, data_dir, "ledger_load_with_quarantine")
+    folder = job_folder(spark, "ledger_load_with_quarantine", data_dir, output_dir)
     store = open_ledger(spark, folder)
     batch = store.next_batch
 
     def load(table: Table, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
-        rows = constraints.with_verdict(read_table(spark, data_dir, table.name), table, parent_keys)
-        is_valid = F.col("verdict") == "loaded"
+        raw = read_table(spark, data_dir, table.name)
+        valid, faulty = constraints.split_valid(raw, table, parent_keys)
         loaded, _ = run_together(
             spark,
-            lambda: store.write(batch, table.name, table.typed(rows.where(is_valid))),
-            lambda: store.write(batch, f"{table.name}_quarantine", rows.where(~is_valid)),
+            lambda: store.write(batch, table.name, valid),
+            lambda: store.write(batch, f"{table.name}_quarantine", faulty),
         )
         return loaded.select(table.key.name)
 

@@ -12,7 +12,7 @@ from wharfline.operators.shaping import union_all, union_labelled
 from wharfline.plans.ledger.schema import SHOP_LEDGER
 from wharfline.sinks.batch_store import BatchStore
 from wharfline.sources.csv_lines import read_lines, read_records
-from wharfline.storage import default_output
+from wharfline.storage import job_folder
 
 FAILURES_SCHEMA = "shop string, table_name string, fault string, rows bigint, example_key string"
 
@@ -30,7 +30,7 @@ def ledger_load_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     The tables change together and can then be queried as the views ``shop_<table>``. Returns the
     rows read and loaded per shop and table.
     """
-    folder = output_dir or default_output(spark, data_dir, "ledger_load_job")
+    folder = job_folder(spark, "ledger_load_job", data_dir, output_dir)
     store = open_shop_ledger(spark, folder)
     batch = store.next_batch
     lines = read_lines(spark, data_dir, "ledger/")

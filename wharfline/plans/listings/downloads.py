@@ -13,7 +13,7 @@ from wharfline.sinks.landing import Landing, save_downloads
 from wharfline.sinks.reports import write_csv
 from wharfline.sources.html_pages import page_links, read_listings
 from wharfline.sources.tables import HTTP_OK, read_table
-from wharfline.storage import checkpointed, default_output
+from wharfline.storage import checkpointed, job_folder
 
 TARGET_MINUTE = "2024-01-19 15:45"
 
@@ -41,7 +41,7 @@ def index_minute_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, minute: str = TARGET_MINUTE
 ) -> DataFrame:
     """Find all listed CSV files last modified in `minute` and save each once to ``downloads``."""
-    folder = output_dir or default_output(spark, data_dir, "index_minute_matches")
+    folder = job_folder(spark, "index_minute_matches", data_dir, output_dir)
     files = modified_in_minute(read_table(spark, data_dir, "web_files"), minute)
     matches = checkpointed(links_to(read_listings(spark, data_dir), files))
     _download(linked_files(files, matches), folder)
@@ -56,7 +56,7 @@ def index_match_max_temperature_job(
     Dead links, failed requests and malformed dates are passed over. A page without a match keeps
     its row, with nulls.
     """
-    folder = output_dir or default_output(spark, data_dir, "index_match_max_temperature_job")
+    folder = job_folder(spark, "index_match_max_temperature_job", data_dir, output_dir)
     files = modified_in_minute(read_table(spark, data_dir, "web_files"), minute)
     matches = links_to(read_listings(spark, data_dir), files)
     firsts = checkpointed(first_per_group(matches, ["page_url"], least_first("link_no")))

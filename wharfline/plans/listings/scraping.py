@@ -9,6 +9,7 @@ from wharfline.functions.paths import file_name
 from wharfline.functions.urls import is_site_root, without_fragment
 from wharfline.operators.expanding import expand_rows
 from wharfline.operators.graphs import nearest_roots
+from wharfline.operators.joins import lookup_join
 from wharfline.operators.partitioning import spread
 from wharfline.operators.shaping import union_all
 from wharfline.sinks.landing import Landing, csv_chunks
@@ -16,7 +17,7 @@ from wharfline.sinks.reports import write_csv, write_parquet
 from wharfline.sources import html_pages
 from wharfline.sources.html_pages import page_links, read_listings
 from wharfline.sources.tables import read_table
-from wharfline.storage import default_output
+from wharfline.storage import checkpointed, job_folder, staged
 
 
 def index_csv_links(spark: SparkSession, data_dir: str, suffix: str = ".csv") -> DataFrame:
@@ -39,7 +40,7 @@ def html_table_rows(
 
     Each table is saved as a CSV file under ``tables``; ``receipts`` says which page went where.
     """
-    folder = output_dir or default_output(spark, data_dir, "html_table_rows")
+    folder = job_folder(spark, "html_table_rows", data_dir, output_dir)
     landing = Landing(spark, f"{folder}/tables")
 
     def save(page_url: str, headers: list[str], rows: list[list[str]]) -> Iterator[tuple]:
@@ -56,17 +57,19 @@ def page_link_list(spark: SparkSession, data_dir: str, output_dir: str | None =
         read_table(spark, data_dir, table).withColumn("source", F.lit(table))
         for table in ("index_pages", "pages")
     ).select("source", "page_id", F.col("url").alias("page_url"), "html")
-    links = html_pages.labelled_links(spread(pages, "page_url"))
-    write_csv(links, output_dir or default_output(spark, data_dir, "page_link_list"))
+    links = staged(html_pages.labelled_links(spread(pages, "page_url")))
+    write_csv(links, job_folder(spark, "page_link_list", data_dir, output_dir))
     return links
 
 
 def index_tree_depths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many links each listing lies from the nearest site root; null if none leads to it."""
+    """Find how many links each listing lies from the nearest site root, if any leads to it."""
     urls = read_table(spark, data_dir, "index_pages").select(F.col("url").alias("node"))
     links = page_links(read_listings(spark, data_dir)).select(
-        F.col("page_url").alias("source"), without_fragment("file_url").alias("target")
+        F.col("page_url").alias("node"), without_fragment("file_url").alias("target")
     )
-    between_pages = links.distinct().join(urls.toDF("target"), "target", "left_semi")
-    reached = nearest_roots(urls.where(is_site_root("node")), between_pages)
+    to_pages = lookup_join(checkpointed(links), urls.toDF("target"), ["target"], "left_semi")
+    # A group is some of the links of one page, so it is smaller than the row it came from.
+    targets = to_pages.groupBy("node").agg(F.collect_set("target").alias("targets"))
+    reached = nearest_roots(urls.where(is_site_root("node")), targets)
     return urls.join(reached, "node", "left").toDF("url", "depth", "root_url")

@@ -10,7 +10,7 @@ from wharfline.operators.shaping import keep_where
 from wharfline.sinks.reports import write_csv, write_parquet
 from wharfline.sources.gzip_text import gzip_lines
 from wharfline.sources.tables import read_table
-from wharfline.storage import checkpointed, default_output
+from wharfline.storage import checkpointed, job_folder
 
 MANIFEST_SUFFIX = ".paths.gz"
 
@@ -39,7 +39,7 @@ def manifest_text_job(
     The lines are stored in ``lines``. Manifests whose first file is missing or unreadable give
     none and are listed in ``skipped_manifests``.
     """
-    folder = output_dir or default_output(spark, data_dir, "manifest_text_job")
+    folder = job_folder(spark, "manifest_text_job", data_dir, output_dir)
     files = read_table(spark, data_dir, "web_files")
     order = least_first("manifest_line_no")
     firsts = checkpointed(first_per_group(manifest_entries(files), ["manifest_url"], order))

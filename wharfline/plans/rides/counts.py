@@ -12,7 +12,7 @@ from wharfline.operators.shaping import keep_where
 from wharfline.operators.time_series import week_before
 from wharfline.plans.rides.records import read_rides, ride_csv_typed_scan, with_date_and_duration
 from wharfline.sinks.reports import write_report, write_single_csv
-from wharfline.storage import checkpointed, default_output
+from wharfline.storage import checkpointed, job_folder
 
 
 def daily_counts(rides: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def weekday_comparison(daily: DataFrame) -> DataFrame:
 
 def rides_per_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the number of rides of each day as one CSV file."""
-    folder = output_dir or default_output(spark, data_dir, "rides_per_day")
+    folder = job_folder(spark, "rides_per_day", data_dir, output_dir)
     return write_report(daily_counts(read_rides(spark, data_dir)), folder)
 
 
@@ -60,7 +60,7 @@ def weekly_ride_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, by_year: bool = False
 ) -> DataFrame:
     """Write the average, highest and lowest number of rides per week as one CSV file."""
-    folder = output_dir or default_output(spark, data_dir, "weekly_ride_stats")
+    folder = job_folder(spark, "weekly_ride_stats", data_dir, output_dir)
     daily = daily_counts(read_rides(spark, data_dir))
     return write_report(weekly_statistics(daily, by_year), folder)
 
@@ -69,7 +69,7 @@ def rides_vs_last_week(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write how far each day lies above or below the same day a week before as one CSV file."""
-    folder = output_dir or default_output(spark, data_dir, "rides_vs_last_week")
+    folder = job_folder(spark, "rides_vs_last_week", data_dir, output_dir)
     return write_report(weekday_comparison(daily_counts(read_rides(spark, data_dir))), folder)
 
 
@@ -89,7 +89,7 @@ def ride_counts_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns the week-on-week report with the weekly statistics on every row.
     """
-    folder = output_dir or default_output(spark, data_dir, "ride_counts_job")
+    folder = job_folder(spark, "ride_counts_job", data_dir, output_dir)
     rides = with_date_and_duration(ride_csv_typed_scan(spark, data_dir))
     daily = checkpointed(daily_counts(rides))
     _, weekly, comparison = run_together(

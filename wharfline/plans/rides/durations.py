@@ -13,7 +13,7 @@ from wharfline.plans.rides.records import (
 )
 from wharfline.sinks.reports import write_parquet
 from wharfline.sources.tables import read_table
-from wharfline.storage import default_output
+from wharfline.storage import job_folder
 
 # An estimated percentile is off by at most one over this many of the group's rows.
 PERCENTILE_ACCURACY = 1000
@@ -31,7 +31,7 @@ def daily_ride_duration_flag(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each day's total ride time and 24-hour flag as Parquet, and read them back."""
-    folder = output_dir or default_output(spark, data_dir, "daily_ride_duration_flag")
+    folder = job_folder(spark, "daily_ride_duration_flag", data_dir, output_dir)
     return write_parquet(daily_totals(read_rides(spark, data_dir)).drop("ride_count"), folder)
 
 

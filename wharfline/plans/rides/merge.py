@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.dates import time_literal
-from wharfline.operators.merging import winning_rows
+from wharfline.operators.merging import newer_rows
 from wharfline.operators.ranking import first_per_group
 from wharfline.operators.shaping import union_all
 from wharfline.plans.rides.records import (
@@ -18,33 +18,38 @@ from wharfline.plans.rides.records import (
 )
 from wharfline.sinks.batch_store import BatchStore
 from wharfline.sources.tables import read_table
-from wharfline.storage import fresh_folder
+from wharfline.storage import state_folder
 
 DAILY_SCHEMA = "started_date date, ride_count bigint, timed_rides bigint, seconds bigint"
 KEY = ["ride_id"]
+# Of several rows of one ride, that with the latest of these times wins.
+VERSION = ["received_at", "started_at", "ended_at"]
 
 
 def open_rides(spark: SparkSession, folder: str) -> BatchStore:
-    """The store with the keyed table ``rides`` and the sums per day in ``daily``."""
-    schemas = {"rides": TYPED_RIDE_SCHEMA, "daily": DAILY_SCHEMA}
+    """The store with the keyed table ``rides`` and the sums per day in ``daily``.
+
+    A corrected ride keeps the times that it had before in ``replaced``.
+    """
+    times = ", ".join(f"{name}: timestamp_ntz" for name in VERSION)
+    schemas = {"rides": f"{TYPED_RIDE_SCHEMA}, replaced struct<{times}>", "daily": DAILY_SCHEMA}
     return BatchStore(spark, folder, schemas, {"rides": KEY})
 
 
 def merge_rides(store: BatchStore, load: DataFrame) -> None:
     """Apply one load of raw rides as the next batch, to the table and its report together.
 
-    The row received last wins, then the later start, then the later end. Only the winners are
-    written, and the report is moved by their difference from the rows they replace.
+    Only the rows that win are written. The report is moved by their difference from the rows they
+    replace, so refreshing it reads nothing but this batch.
     """
-    precedence = dict.fromkeys(["received_at", "started_at", "ended_at", *RIDE_TYPES])
-    order = [F.desc_nulls_last(name) for name in precedence]
+    order = [F.desc_nulls_last(name) for name in dict.fromkeys([*VERSION, *RIDE_TYPES])]
     typed = with_typed_times(load.dropna(subset=KEY))
-    stored = store.current("rides", among=typed)
-    winners = winning_rows(first_per_group(typed, KEY, order), stored, KEY, order)
+    stored = store.current("rides", needed=typed)
+    winners = newer_rows(first_per_group(typed, KEY, order), stored, KEY, VERSION)
 
     batch = store.next_batch
     added = store.upsert(batch, "rides", winners)
-    replaced = store.current("rides", among=added)
+    replaced = added.where(F.isnotnull("replaced")).select("replaced.*")
     terms = union_all([store.latest("daily"), _terms(added, 1), _terms(replaced, -1)])
     daily = terms.groupBy("started_date").sum().toDF(*terms.columns)
     store.write(batch, "daily", daily.where(F.col("ride_count") > 0))
@@ -67,7 +72,7 @@ def ride_merge_and_daily_refresh(
 
     Given the `output_dir` of a stopped run, it resumes with the first unfinished load.
     """
-    store = open_rides(spark, output_dir or fresh_folder(spark, "ride_merge_and_daily_refresh"))
+    store = open_rides(spark, state_folder(spark, "ride_merge_and_daily_refresh", output_dir))
     rides = read_table(spark, data_dir, "rides")
     passed = [F.col("received_at") >= time_literal(cutoff) for cutoff in sorted(cutoffs)]
     loads = list(itertools.pairwise([F.lit(True), *passed, F.lit(False)]))

@@ -17,7 +17,7 @@ from wharfline.plans.rides.records import (
 )
 from wharfline.sinks.reports import write_json, write_parquet, write_single_csv
 from wharfline.sources.tables import read_table
-from wharfline.storage import checkpointed, default_output
+from wharfline.storage import checkpointed, job_folder
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def ride_quality_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate each day's delivery of rides and write its statistics and alert as a JSON line."""
-    folder = output_dir or default_output(spark, data_dir, "ride_quality_alerts")
+    folder = job_folder(spark, "ride_quality_alerts", data_dir, output_dir)
     rides = with_same_day(read_rides(spark, data_dir))
     delivered = rides.withColumn("delivery_date", F.to_date("received_at"))
     summary = checkpointed(summarize(delivered, RIDE_SUITE, by=["delivery_date"]))
@@ -69,7 +69,7 @@ def ride_quality_gate_job(
     The totals go to ``daily_parquet`` and ``daily_csv``, one file each. The statistics and the
     alert are logged and written to ``validation``. A failed check alerts but stops nothing.
     """
-    folder = output_dir or default_output(spark, data_dir, "ride_quality_gate_job")
+    folder = job_folder(spark, "ride_quality_gate_job", data_dir, output_dir)
     totals = daily_totals(with_date_and_duration(ride_csv_typed_scan(spark, data_dir)))
     daily = checkpointed(totals.drop("ride_count").withColumn("date", F.col("date").cast("string")))
     summary = summarize(daily, [WITHIN_A_DAY])

@@ -16,7 +16,7 @@ from wharfline.operators.ranking import (
 from wharfline.operators.shaping import keep_where
 from wharfline.plans.trips.records import read_trips
 from wharfline.sinks.reports import write_report, write_single_csv
-from wharfline.storage import checkpointed, default_output
+from wharfline.storage import checkpointed, job_folder
 
 
 def mean_duration() -> Column:
@@ -78,13 +78,13 @@ def trip_avg_duration_per_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the average trip duration of each day as one CSV file."""
-    folder = output_dir or default_output(spark, data_dir, "trip_avg_duration_per_day")
+    folder = job_folder(spark, "trip_avg_duration_per_day", data_dir, output_dir)
     return write_report(daily_figures(read_trips(spark, data_dir)).drop("total_trips"), folder)
 
 
 def trips_per_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the number of identified trips of each day as one CSV file."""
-    folder = output_dir or default_output(spark, data_dir, "trips_per_day")
+    folder = job_folder(spark, "trips_per_day", data_dir, output_dir)
     report = daily_figures(read_trips(spark, data_dir)).drop("avg_trip_duration")
     return write_report(report, folder)
 
@@ -96,7 +96,7 @@ def top_start_station_per_month(
 
     Equal months of different years are one month unless `by_year` is set.
     """
-    folder = output_dir or default_output(spark, data_dir, "top_start_station_per_month")
+    folder = job_folder(spark, "top_start_station_per_month", data_dir, output_dir)
     return write_report(busiest_station_per_month(read_trips(spark, data_dir), by_year), folder)
 
 
@@ -104,7 +104,7 @@ def top_three_stations_last_two_weeks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each day's three busiest start stations in the data's last two weeks as one CSV file."""
-    folder = output_dir or default_output(spark, data_dir, "top_three_stations_last_two_weeks")
+    folder = job_folder(spark, "top_three_stations_last_two_weeks", data_dir, output_dir)
     report = busiest_stations_of_last_days(read_trips(spark, data_dir))
     return write_report(report, folder, ["date", "rank"])
 
@@ -113,7 +113,7 @@ def trip_avg_duration_by_gender(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the average trip duration of each gender as one CSV file."""
-    folder = output_dir or default_output(spark, data_dir, "trip_avg_duration_by_gender")
+    folder = job_folder(spark, "trip_avg_duration_by_gender", data_dir, output_dir)
     return write_report(duration_by_gender(read_trips(spark, data_dir)), folder)
 
 
@@ -121,5 +121,5 @@ def ages_of_longest_and_shortest_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the riders' ages for the ten longest and ten shortest trips as two CSV files."""
-    folder = output_dir or default_output(spark, data_dir, "ages_of_longest_and_shortest_trips")
+    folder = job_folder(spark, "ages_of_longest_and_shortest_trips", data_dir, output_dir)
     return write_extreme_trips(read_trips(spark, data_dir), folder)

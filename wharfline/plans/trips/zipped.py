@@ -20,7 +20,7 @@ from wharfline.sources.archives import (
     rename_headers,
 )
 from wharfline.sources.tables import column_types
-from wharfline.storage import checkpointed, default_output, staged
+from wharfline.storage import checkpointed, job_folder, staged
 
 # The columns that get another name in the table of both layouts.
 LAYOUT_RENAMES = {
@@ -52,7 +52,7 @@ def zip_trip_layouts_union(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the zipped trips of both layouts as one Parquet table and return its main columns."""
-    folder = output_dir or default_output(spark, data_dir, "zip_trip_layouts_union")
+    folder = job_folder(spark, "zip_trip_layouts_union", data_dir, output_dir)
     combined = write_parquet(combine_layouts(read_archives(spark, data_dir, "trips")), folder)
     return combined.select(
         *PROVENANCE,
@@ -73,7 +73,7 @@ def trip_reports_job(
     Archives that are unreadable or hold no CSV are listed in ``skipped_archives``. Returns the two
     daily reports side by side.
     """
-    folder = output_dir or default_output(spark, data_dir, "trip_reports_job")
+    folder = job_folder(spark, "trip_reports_job", data_dir, output_dir)
     blocks = csv_blocks(read_archives(spark, data_dir))
     older = keep_where(blocks, F.isnotnull("problem") | F.array_contains("header", "tripduration"))
     prepared = prepare_trips(csv_records(older, REPORT_INPUT))

@@ -8,7 +8,7 @@ from wharfline.plans.vehicles import reports
 from wharfline.sinks.reports import replace_table
 from wharfline.sources.csv_lines import read_lines, scan_by_name
 from wharfline.sources.tables import column_types
-from wharfline.storage import default_output
+from wharfline.storage import job_folder
 
 REGISTER_TABLE = "vehicle_register"
 
@@ -31,7 +31,7 @@ def vehicle_csv_to_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = REGISTER_TABLE
 ) -> DataFrame:
     """Replace the catalog table `table` with the register files under ``vehicles/``."""
-    folder = output_dir or default_output(spark, data_dir, "vehicle_csv_to_table")
+    folder = job_folder(spark, "vehicle_csv_to_table", data_dir, output_dir)
     return replace_table(parse_register(read_lines(spark, data_dir, "vehicles/")), table, folder)
 
 
@@ -42,7 +42,7 @@ def vehicle_reports_job(
 
     The counts per model year are also written to ``per_model_year``, partitioned by the year.
     """
-    folder = output_dir or default_output(spark, data_dir, "vehicle_reports_job")
+    folder = job_folder(spark, "vehicle_reports_job", data_dir, output_dir)
     vehicles = vehicle_csv_to_table(spark, data_dir, f"{folder}/register", table)
     per_year = reports.write_count_per_model_year(vehicles, f"{folder}/per_model_year")
     top_models = reports.most_popular(vehicles, "make", "model")

@@ -17,7 +17,7 @@ from wharfline.operators.ranking import (
 )
 from wharfline.sinks.reports import write_parquet
 from wharfline.sources.tables import read_table
-from wharfline.storage import default_output
+from wharfline.storage import job_folder
 
 
 def count_per_city(vehicles: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def vehicles_per_model_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count vehicles by model year and publish the counts as Parquet partitioned by that year."""
-    folder = output_dir or default_output(spark, data_dir, "vehicles_per_model_year")
+    folder = job_folder(spark, "vehicles_per_model_year", data_dir, output_dir)
     return write_count_per_model_year(read_table(spark, data_dir, "vehicles"), folder)
 
 

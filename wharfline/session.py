@@ -13,6 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no jars, and a class loader per session slows every compilation of a plan.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs that loop or write several reports compile more than the 100 classes kept by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wharfline.operators.joins import lookup_join
+from wharfline.operators.joins import prefilter
 from wharfline.operators.ranking import first_per_group, most_first
 from wharfline.sinks.reports import write_parquet
 from wharfline.storage import create_marker, list_names
@@ -79,15 +79,19 @@ class BatchStore:
         """The rows of the last batch, for a table that every batch replaces."""
         return self._read(table, table, self.batches[-1:]).drop("batch")
 
-    def current(self, table: str, among: DataFrame | None = None) -> DataFrame:
-        """The newest row of each key of an upserted table, or only of the keys in `among`."""
+    def current(self, table: str, needed: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key of an upserted table.
+
+        Args:
+            needed: rows whose keys are all that the caller will look up. Others may be left out.
+        """
         key = self._keys[table]
         merged, changes = self._unmerged(table)
         rows = self._read(table, table, changes)
         if merged:
             rows = rows.union(self._read(table, f"{table}.merged", merged))
-        if among is not None and self.batches:
-            rows = lookup_join(rows, among.select(*key), key, "left_semi")
+        if needed is not None:
+            rows = prefilter(rows, needed, key)
         if len(merged + changes) > 1:
             rows = first_per_group(rows, key, most_first("batch"))
         return rows.drop("batch")

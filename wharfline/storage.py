@@ -30,15 +30,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def default_output(spark: SparkSession, data_dir: str, job: str) -> str:
-    """The folder of a job whose caller named none. A rerun on the same input gets the same one."""
+def job_folder(spark: SparkSession, job: str, data_dir: str, output_dir: str | None) -> str:
+    """Where a job replaces its outputs: under its own name, so jobs can share an `output_dir`.
+
+    Without `output_dir`, reruns of one application on the same input get the same folder.
+    """
     source = hashlib.sha256(str(data_dir).encode()).hexdigest()[:12]
-    return f"{_application_folder(spark)}/{source}/{job}"
+    parent = output_dir or f"{_application_folder(spark)}/{source}"
+    return f"{parent}/{job}"
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A folder name that no earlier run has used."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def state_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    """Where a job keeps the tables that it builds on. Without `output_dir` it starts afresh."""
+    return f"{output_dir}/{job}" if output_dir else _fresh_folder(spark, job)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def staged(frame: DataFrame) -> DataFrame:
     The table is made here, under a new name, and is removed when the application ends.
     """
     spark = frame.sparkSession
-    folder = fresh_folder(spark, "staged")
+    folder = _fresh_folder(spark, "staged")
     frame.write.parquet(folder)
     filesystem, path = _locate(spark, folder)
     filesystem.deleteOnExit(path)
@@ -93,6 +97,10 @@ def _application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/wharfline/{spark.sparkContext.applicationId}"
 
 
+def _fresh_folder(spark: SparkSession, label: str) -> str:
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -11,7 +11,7 @@ from wharfline.plans.rides.records import RIDE_TYPES
 from wharfline.sinks.batch_store import BatchStore
 from wharfline.sources.archives import csv_blocks, csv_records, only_records
 from wharfline.sources.tables import column_types, stream_table
-from wharfline.storage import fresh_folder
+from wharfline.storage import state_folder
 from wharfline.streaming.runner import BATCH_BYTES, run_into_store
 
 # The columns of each feed's table. They stay text, so ingesting loses nothing. The records of any
@@ -52,7 +52,7 @@ def stream_archive_ingest(
 
     Records and log entries become visible together, and a bad archive leaves only its log entry.
     """
-    store = open_ingested(spark, output_dir or fresh_folder(spark, "stream_archive_ingest"))
+    store = open_ingested(spark, state_folder(spark, "stream_archive_ingest", output_dir))
     feed = F.col("feed")
     table = F.when(feed.isin(*FEED_COLUMNS), feed).otherwise("other")
 

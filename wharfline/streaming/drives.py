@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wharfline.sinks.batch_store import BatchStore
 from wharfline.sources.tables import stream_table
-from wharfline.storage import fresh_folder
+from wharfline.storage import state_folder
 from wharfline.streaming.runner import BATCH_BYTES, run_into_store
 
 STATE_SCHEMA = """
@@ -47,7 +47,7 @@ def stream_drive_state(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep one stored row per drive, writing only the drives that each micro-batch reports on."""
-    store = open_drive_state(spark, output_dir or fresh_folder(spark, "stream_drive_state"))
+    store = open_drive_state(spark, state_folder(spark, "stream_drive_state", output_dir))
     state = drive_state(stream_table(spark, data_dir, "drive_stats", batch_bytes))
     run_into_store(state, store, lambda rows, batch: store.upsert(batch, "drives", rows), "update")
     return store.current("drives")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wharfline.concurrency import run_together
 from wharfline.functions.dates import hour_start
 from wharfline.operators.expectations import first_broken
-from wharfline.operators.shaping import keep_where, union_all
+from wharfline.operators.shaping import keep_where
 from wharfline.plans.rides import quality
 from wharfline.plans.rides.durations import daily_totals
 from wharfline.plans.rides.records import (
@@ -19,7 +19,7 @@ from wharfline.plans.rides.records import (
 )
 from wharfline.sinks.batch_store import BatchStore
 from wharfline.sources.tables import SCHEMAS, stream_table
-from wharfline.storage import fresh_folder, observed
+from wharfline.storage import observed, state_folder
 from wharfline.streaming.runner import BATCH_BYTES, run_into_store
 
 STATION_HOUR = ["start_station_id", "hour_start"]
@@ -41,7 +41,7 @@ def stream_daily_ride_totals(
 
     The stream's state is one row per calendar day.
     """
-    store = open_daily_totals(spark, output_dir or fresh_folder(spark, "stream_daily_ride_totals"))
+    store = open_daily_totals(spark, state_folder(spark, "stream_daily_ride_totals", output_dir))
     rides = with_typed_times(stream_table(spark, data_dir, "rides", batch_bytes))
     totals = daily_totals(with_date_and_duration(rides))
     run_into_store(totals, store, lambda rows, batch: store.write(batch, "daily", rows), "complete")
@@ -76,7 +76,7 @@ def stream_ride_validation(
 
     Returns the stored rows of both, counted by delivery date and verdict.
     """
-    store = open_validated_rides(spark, output_dir or fresh_folder(spark, "stream_ride_validation"))
+    store = open_validated_rides(spark, state_folder(spark, "stream_ride_validation", output_dir))
 
     def write(raw: DataFrame, batch: int) -> None:
         rides = with_date_and_duration(with_typed_times(raw.withColumn("raw", F.struct("*"))))
@@ -121,7 +121,7 @@ def stream_station_hourly_rides(
     counted so far are kept in a table, not in memory, and a micro-batch reads only the dates of
     it that its own punctual rides span.
     """
-    folder = output_dir or fresh_folder(spark, "stream_station_hourly_rides")
+    folder = state_folder(spark, "stream_station_hourly_rides", output_dir)
     store = open_hourly_rides(spark, folder)
 
     def write(raw: DataFrame, batch: int) -> None:
@@ -133,10 +133,7 @@ def stream_station_hourly_rides(
             known = store.appended("counted").where(nearby)
             arrivals = arrivals.join(known, [*STATION_HOUR, "ride_id"], "left_anti")
         new = store.write(batch, "counted", arrivals)
-        gains = new.withColumn("rides", F.isnotnull("ride_id").cast("bigint"))
-        terms = union_all([gains, store.current("hourly", among=new)])
-        sums = (F.sum(name).alias(name) for name in ("rides", "late_rows"))
-        store.upsert(batch, "hourly", terms.groupBy(*STATION_HOUR).agg(*sums))
+        store.upsert(batch, "hourly", _raised_counts(store.current("hourly", needed=new), new))
 
     run_into_store(stream_table(spark, data_dir, "rides", batch_bytes), store, write)
     return store.current("hourly")
@@ -157,3 +154,15 @@ def _arrivals(raw: DataFrame, lateness_hours: int) -> DataFrame:
         .agg(F.count_if(is_late).alias("late_rows"))
         .withColumn("started_date", F.to_date("hour_start"))
     )
+
+
+def _raised_counts(hourly: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The new totals of the hours in which uncounted `arrivals` fall."""
+    gains = arrivals.groupBy(*STATION_HOUR).agg(
+        F.count("ride_id").alias("more_rides"), F.sum("late_rows").alias("more_late_rows")
+    )
+    return gains.join(hourly, STATION_HOUR, "left").select(
+        *STATION_HOUR,
+        (F.zeroifnull("rides") + F.col("more_rides")).alias("rides"),
+        (F.zeroifnull("late_rows") + F.col("more_late_rows")).alias("late_rows"),
+    )
