@@ -67,6 +67,18 @@ def ride_csv_typed_scan(data_dir):
                 yield path, number, *row
 
 
+def ride_csv_dropped_lines(data_dir):
+    names = ["start_lat", "start_lng", "end_lat", "end_lng"]
+    for path, _, lines in files(data_dir, "rides/"):
+        for number, line in lines.items():
+            row = fields_of(line)
+            bad = [name for name, text in zip(names, row[8:]) if text and to_decimal(text) is None]
+            if len(row) != 13:
+                yield path, number, "wrong_field_count", line
+            elif bad:
+                yield path, number, f"bad_{bad[0]}", line
+
+
 def ride_counts_job(data_dir):
     days = Counter(row[4] and row[4].date() for row in ride_csv_typed_scan(data_dir))
     weeks = Counter(day.isocalendar().week for day in days.elements() if day).values()

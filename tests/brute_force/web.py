@@ -73,6 +73,17 @@ def index_match_max_temperature_job(data_dir):
         yield page_url, url, url and url.split("/")[-1], hottest.get(url)
 
 
+def index_broken_links(data_dir):
+    files = web_files(data_dir)
+    for page_url, number, _, url, _ in index_csv_links(data_dir):
+        if url not in files:
+            yield page_url, number, url, "missing"
+        elif files[url]["http_status"] != 200:
+            yield page_url, number, url, "http_error"
+        elif not to_time(files[url]["last_modified"], HTTP_DATE):
+            yield page_url, number, url, "no_date"
+
+
 def index_listing_rows(data_dir):
     for url, page in listings(data_dir).items():
         found = False

@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wharfline.sources.tables import column_types, table_path
 
@@ -135,3 +135,9 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> list:
+    """The value of an expression over column ``v`` for each of the texts, in order."""
+    frame = spark.createDataFrame(pa.table({"v": pa.array(list(texts), pa.string())}))
+    return [value for (value,) in frame.select(expression).collect()]

@@ -25,13 +25,17 @@ class Format(NamedTuple):
             text = F.regexp_replace(text, pattern, replacement)
         return text
 
+    def parsed(self, text: Column) -> Column:
+        """The value of a text that `fits`."""
+        return self.rewritten(text).try_cast(self.data_type)
+
     def fits(self, text: Column) -> Column:
         """Whether a text is a value in this format."""
         spelled = text.rlike(rf"\A{self.pattern}\z")
         if self.data_type not in _LENGTHS:
             return spelled
         # A pattern admits 30 February, so the calendar has the last word.
-        is_real = self.rewritten(text).try_cast(self.data_type).isNotNull()
+        is_real = self.parsed(text).isNotNull()
         shortest, longest = _LENGTHS[self.data_type]
         length = F.octet_length(text)
         return (length >= shortest) & (length <= longest) & spelled & is_real

@@ -5,8 +5,6 @@ blocks of bounded size. In each pass a task settles the flow inside its block wi
 join carries the flow between blocks. A separate network that fits a block is settled in one pass.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wharfline.operators.graphs import connected_components
 from wharfline.operators.joins import lookup_join
-from wharfline.operators.partitioning import row_bytes
+from wharfline.operators.partitioning import row_bytes, shuffle_partitions
 from wharfline.operators.shaping import union_all
 from wharfline.storage import checkpointed, observed
 
@@ -34,7 +32,7 @@ def weighted_degrees(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The `weighted_degrees` of distinct edges (``source``, ``target``, ``weight``) and a ``score``.
+    """The `weighted_degrees` and a ``score`` from distinct ``source``, ``target``, ``weight``.
 
     The scores sum to 1 and are, all together, within `tolerance` of the fixed point. A node passes
     its score on in proportion to the weights; one without outgoing edges spreads it over all.
@@ -91,14 +89,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
 def _with_blocks(nodes: DataFrame, edges: DataFrame, edge_count: int) -> DataFrame:
     """Keep each network that fits a block together, and scatter the nodes of larger ones."""
-    if edge_count <= EDGES_PER_BLOCK:
-        return nodes.withColumn("block", F.lit(0).cast("bigint"))
-    components = checkpointed(connected_components(edges.select("source", "target")))
-    placed = lookup_join(edges, components.toDF("source", "component"), ["source"])
-    too_large = placed.groupBy("component").count().where(F.col("count") > EDGES_PER_BLOCK)
-    members = lookup_join(nodes.join(components, "node"), too_large, ["component"])
-    unit = F.when(F.isnull("count"), F.col("component")).otherwise(F.col("node"))
-    blocks = 4 * math.ceil(edge_count / EDGES_PER_BLOCK)
+    members = nodes.join(connected_components(edges.select("source", "target")), "node")
+    unit = F.col("component")
+    if edge_count > EDGES_PER_BLOCK:
+        members = checkpointed(members)
+        out_edges = edges.groupBy(F.col("source").alias("node")).count()
+        sizes = members.join(out_edges, "node").groupBy(unit).agg(F.sum("count").alias("edges"))
+        too_large = sizes.where(F.col("edges") > EDGES_PER_BLOCK)
+        members = lookup_join(members, too_large, ["component"])
+        unit = F.when(F.isnull("edges"), unit).otherwise(F.col("node"))
+    blocks = max(shuffle_partitions(edges.sparkSession), 4 * edge_count // EDGES_PER_BLOCK)
     return members.select(*nodes.columns, F.pmod(F.xxhash64(unit), F.lit(blocks)).alias("block"))
 
 

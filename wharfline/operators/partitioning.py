@@ -16,6 +16,8 @@ LARGE_FILE_BYTES = 4 << 20
 # A file is held in one cell, and no cell in Spark is larger than this.
 MAX_FILE_BYTES = 2 << 30
 
+Cutter = Callable[[DataFrame], DataFrame]
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle in this session."""
@@ -80,19 +82,24 @@ def spread(files: DataFrame, key: str) -> DataFrame:
 
 
 def cut_into_blocks(
-    files: DataFrame, cut: Callable[[DataFrame], DataFrame], key: str = "url"
+    files: DataFrame, cut: Cutter, key: str = "url", cut_small: Cutter | None = None
 ) -> DataFrame:
     """Apply `cut`, which turns files (`key`, ``body``) into blocks of lines or records.
 
     A file can only be read from its start, but what follows need not stay in that task: the blocks
     of large files are dealt out evenly, while all others skip the shuffle. That takes a second
-    scan, which is spared where no file can be large or none can exceed a core's share.
+    scan, which is spared where the table is tiny or no file can exceed a core's share of it.
+
+    Args:
+        cut_small: a cheaper way to treat the files that are not large.
     """
-    spark = files.sparkSession
-    even_from = spark.sparkContext.defaultParallelism * MAX_FILE_BYTES
-    if not LARGE_FILE_BYTES < estimated_bytes(files) < even_from:
-        return cut(spread(files, key))
+    spark, size = files.sparkSession, estimated_bytes(files)
+    cut_small = cut_small or cut
+    if size <= LARGE_FILE_BYTES:
+        return cut_small(spread(files, key))
+    if size >= spark.sparkContext.defaultParallelism * MAX_FILE_BYTES:
+        return cut(files)
     large = F.zeroifnull(F.octet_length("body")) > LARGE_FILE_BYTES
-    in_place = cut(spread(files.where(~large), key))
-    dealt = cut(files.where(large)).repartition(shuffle_partitions(spark))
+    in_place = cut_small(spread(files.where(~large), key))
+    dealt = cut(spread(files.where(large), key)).repartition(shuffle_partitions(spark))
     return in_place.unionByName(dealt)

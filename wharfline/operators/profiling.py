@@ -1,12 +1,14 @@
 """Descriptions of all columns of a frame. Each reads the frame once, however wide it is."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType, TimestampNTZType
 
 from wharfline.functions import quoted
+from wharfline.functions.formats import FORMATS, format_bits
+from wharfline.functions.type_inference import first_fitting
 from wharfline.operators.ranking import least_first, most_first, number_rows, top_rows
 
 
@@ -89,6 +91,20 @@ def value_frequencies(frame: DataFrame) -> DataFrame:
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
+def with_inferred_types(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Convert each of the text `columns` by the first of the `FORMATS` that fits all its values."""
+    if not columns:
+        return frame
+    formats = {form.name: form for form in FORMATS}
+    cells = _cells(frame.select(*map(quoted, columns)))
+    fits = cells.withColumn("bits", format_bits(F.col("value"))).groupBy("column_name")
+    # One row per column.
+    found = fits.agg(first_fitting(F.bit_and("bits"), list(formats), None)).collect()
+    return frame.withColumns(
+        {column: formats[name].parsed(F.col(quoted(column))) for column, name in found if name}
+    )
+
+
 def preview(frame: DataFrame, rows: int) -> DataFrame:
     """The first rows as JSON, in the order of all columns, so that the preview never varies."""
     columns = [quoted(name) for name in frame.columns]

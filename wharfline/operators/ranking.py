@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.partitioning import check_size, shuffle_partitions
 from wharfline.operators.shaping import union_labelled
-from wharfline.storage import checkpointed
+from wharfline.storage import checkpointed, observed
 
 # The most data that `number_rows` hands to a plain window.
 ONE_TASK_BYTES = 16 << 20
@@ -81,6 +81,18 @@ def number_rows(
     return shifted.select(*frame.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
+def with_buckets(frame: DataFrame, order: Sequence[Column], buckets: int, name: str) -> DataFrame:
+    """Deal the rows in `order` into numbered buckets, like ``ntile`` over the whole frame."""
+    if buckets < 1:
+        raise ValueError("there must be at least one bucket")
+    numbered, seen = observed(number_rows(frame, [], order, name), rows=F.count("*"))
+    size, larger = divmod(seen["rows"], buckets)
+    # The first `larger` buckets hold one row more than the others.
+    place = F.col(name)
+    bucket = F.greatest(F.ceil(place / (size + 1)), F.ceil((place - larger) / max(size, 1)))
+    return numbered.withColumn(name, bucket.cast("int"))
+
+
 def rank_values(frame: DataFrame, group: Sequence[str], measure: str, name: str) -> DataFrame:
     """Each distinct `measure` of a group with its dense rank: the greatest is 1, null is last."""
     values = frame.select(*group, measure).distinct()

@@ -1,10 +1,15 @@
 """Zip downloads: landing them and looking inside them."""
 
-from wharfline.plans.archives.contents import zip_lines_with_provenance, zip_member_inventory
+from wharfline.plans.archives.contents import (
+    zip_csv_autoload,
+    zip_lines_with_provenance,
+    zip_member_inventory,
+)
 from wharfline.plans.archives.landing import archive_landing_job, zip_top_level_extract
 
 __all__ = [
     "archive_landing_job",
+    "zip_csv_autoload",
     "zip_lines_with_provenance",
     "zip_member_inventory",
     "zip_top_level_extract",

@@ -1,6 +1,7 @@
 """Daily health reports of disk drives."""
 
 from wharfline.plans.drives.enrichment import (
+    drive_capacity_buckets,
     drive_capacity_rank_in_brand,
     drive_enrichment_job,
     drive_file_lineage,
@@ -10,6 +11,7 @@ from wharfline.plans.drives.enrichment import (
 from wharfline.plans.drives.failures import drive_failure_rate_by_model, drive_failure_risk_model
 
 __all__ = [
+    "drive_capacity_buckets",
     "drive_capacity_rank_in_brand",
     "drive_enrichment_job",
     "drive_failure_rate_by_model",

@@ -12,7 +12,7 @@ from wharfline.functions.parsing import first_date_in
 from wharfline.functions.paths import archive_stem
 from wharfline.functions.text import hash_key
 from wharfline.operators.joins import lookup_join
-from wharfline.operators.ranking import with_dense_rank
+from wharfline.operators.ranking import most_first, with_buckets, with_dense_rank
 from wharfline.sinks.reports import write_csv
 from wharfline.sources.archives import (
     csv_blocks,
@@ -51,10 +51,16 @@ def with_brand_ranking(reports: DataFrame) -> DataFrame:
     return with_dense_rank(branded, ["brand"], "capacity_bytes", "brand_wise_ranking")
 
 
+def model_capacities(reports: DataFrame) -> DataFrame:
+    """Each known model with its greatest capacity and its number of ``reports``."""
+    models = reports.where(F.isnotnull("model")).groupBy("model")
+    capacity = F.max("capacity_bytes").alias("model_capacity")
+    return models.agg(capacity, F.count("*").alias("reports"))
+
+
 def rank_models(reports: DataFrame) -> DataFrame:
     """Each model's greatest capacity and its dense ``storage_ranking``, largest first."""
-    models = reports.where(F.isnotnull("model")).groupBy("model")
-    capacities = checkpointed(models.agg(F.max("capacity_bytes").alias("model_capacity")))
+    capacities = checkpointed(model_capacities(reports).drop("reports"))
     return with_dense_rank(capacities, [], "model_capacity", "storage_ranking")
 
 
@@ -90,6 +96,12 @@ def drive_storage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drive_capacity_buckets(spark: SparkSession, data_dir: str, buckets: int = 4) -> DataFrame:
+    """Divide the drive models into equally large classes, from most capacity to least."""
+    models = model_capacities(read_table(spark, data_dir, "drive_stats"))
+    return with_buckets(models, most_first("model_capacity", "model"), buckets, "bucket")
+
+
 def drive_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every drive report a hash of its date and serial number, and count the rows sharing it."""
     key = ["report_date", "serial_number"]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wharfline.functions.dates import seconds_between, time_literal
 from wharfline.functions.parsing import parse_http_date
 from wharfline.functions.paths import file_name
+from wharfline.operators.expectations import first_broken
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.ranking import first_per_group, least_first
 from wharfline.plans.climate.temperatures import temperature_records
@@ -38,30 +39,42 @@ def linked_files(files: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def index_minute_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, minute: str = TARGET_MINUTE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    minute: str = TARGET_MINUTE,
+    download_dir: str | None = None,
 ) -> DataFrame:
-    """Find all listed CSV files last modified in `minute` and save each once to ``downloads``."""
+    """Find all listed CSV files last modified in `minute` and save each once.
+
+    The files go to `download_dir`, by default ``downloads`` beside the job's ``receipts``.
+    """
     folder = job_folder(spark, "index_minute_matches", data_dir, output_dir)
     files = modified_in_minute(read_table(spark, data_dir, "web_files"), minute)
     matches = checkpointed(links_to(read_listings(spark, data_dir), files))
-    _download(linked_files(files, matches), folder)
+    _download(linked_files(files, matches), folder, download_dir)
     return matches
 
 
 def index_match_max_temperature_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, minute: str = TARGET_MINUTE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    minute: str = TARGET_MINUTE,
+    download_dir: str | None = None,
 ) -> DataFrame:
     """Save each listing's first CSV file modified in `minute` and report its highest temperature.
 
-    Dead links, failed requests and malformed dates are passed over. A page without a match keeps
-    its row, with nulls.
+    The files go to `download_dir`, by default ``downloads`` beside the job's ``receipts``. Dead
+    links, failed requests and malformed dates are passed over; `index_broken_links` lists them.
+    A page without a match keeps its row, with nulls.
     """
     folder = job_folder(spark, "index_match_max_temperature_job", data_dir, output_dir)
     files = modified_in_minute(read_table(spark, data_dir, "web_files"), minute)
     matches = links_to(read_listings(spark, data_dir), files)
     firsts = checkpointed(first_per_group(matches, ["page_url"], least_first("link_no")))
     chosen = checkpointed(linked_files(files, firsts))
-    _download(chosen, folder)
+    _download(chosen, folder, download_dir)
     hottest = (
         temperature_records(chosen)
         .groupBy(F.col("url").alias("file_url"))
@@ -73,6 +86,22 @@ def index_match_max_temperature_job(
     )
 
 
-def _download(files: DataFrame, folder: str) -> None:
-    landing = Landing(files.sparkSession, f"{folder}/downloads")
+def index_broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the CSV links that no search by minute can match, each with its ``problem``.
+
+    The problem is ``missing`` (never requested), ``http_error`` or ``no_date``.
+    """
+    responses = read_table(spark, data_dir, "web_files")
+    faults = {
+        "http_error": ~F.col("http_status").eqNullSafe(HTTP_OK),
+        "no_date": parse_http_date("last_modified").isNull(),
+    }
+    states = responses.select("url", first_broken(faults, "ok")).toDF("file_url", "problem")
+    links = page_links(read_listings(spark, data_dir), ".csv").drop("href")
+    judged = lookup_join(links, states, ["file_url"])
+    return judged.fillna("missing", "problem").where(F.col("problem") != "ok")
+
+
+def _download(files: DataFrame, folder: str, download_dir: str | None) -> None:
+    landing = Landing(files.sparkSession, download_dir or f"{folder}/downloads")
     write_csv(save_downloads(files, landing), f"{folder}/receipts")

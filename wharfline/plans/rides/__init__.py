@@ -13,6 +13,7 @@ from wharfline.plans.rides.durations import (
     daily_ride_duration_flag,
     overlong_rides,
     ride_day_span_frequency,
+    rides_with_day_span,
 )
 from wharfline.plans.rides.merge import ride_merge_and_daily_refresh
 from wharfline.plans.rides.quality import (
@@ -21,7 +22,7 @@ from wharfline.plans.rides.quality import (
     ride_quality_alerts,
     ride_quality_gate_job,
 )
-from wharfline.plans.rides.records import ride_csv_typed_scan
+from wharfline.plans.rides.records import ride_csv_dropped_lines, ride_csv_typed_scan
 
 __all__ = [
     "approx_duration_percentiles",
@@ -29,6 +30,7 @@ __all__ = [
     "daily_ride_duration_flag",
     "overlong_rides",
     "ride_counts_job",
+    "ride_csv_dropped_lines",
     "ride_csv_typed_scan",
     "ride_day_span_frequency",
     "ride_duration_model",
@@ -39,5 +41,6 @@ __all__ = [
     "rides_per_day",
     "rides_per_iso_week",
     "rides_vs_last_week",
+    "rides_with_day_span",
     "weekly_ride_stats",
 ]

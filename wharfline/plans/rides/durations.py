@@ -57,6 +57,14 @@ def ride_day_span_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rides(spark, data_dir).groupBy(_days_spanned()).agg(F.count("*").alias("rides"))
 
 
+def rides_with_day_span(spark: SparkSession, data_dir: str, days: int | None = None) -> DataFrame:
+    """Look up the rides that span exactly `days` calendar days, by default the most that occur."""
+    shown = ["ride_id", "start_station_id", "started_at", "ended_at"]
+    spans = read_rides(spark, data_dir).select(*shown, _days_spanned())
+    wanted = spans.select(F.max("days_spanned")).scalar() if days is None else F.lit(days)
+    return keep_where(spans, F.col("days_spanned") == wanted)
+
+
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of ride duration per start station."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

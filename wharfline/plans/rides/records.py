@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.dates import SECONDS_PER_DAY, seconds_between
 from wharfline.functions.parsing import parse_timestamp
-from wharfline.sources.csv_lines import read_lines, scan_by_position
+from wharfline.sources.csv_lines import malformed_lines, read_lines, scan_by_position
 from wharfline.sources.tables import read_table
 
 # The columns of a ride export, in order.
@@ -60,3 +60,8 @@ def ride_csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     lines and copies of the header. A malformed time only becomes null.
     """
     return scan_by_position(read_lines(spark, data_dir, "rides/"), RIDE_TYPES, COORDINATES)
+
+
+def ride_csv_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines that `ride_csv_typed_scan` drops and why, so that none vanishes unseen."""
+    return malformed_lines(read_lines(spark, data_dir, "rides/"), RIDE_TYPES, COORDINATES)

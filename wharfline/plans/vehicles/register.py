@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wharfline.operators.shaping import union_labelled
 from wharfline.plans.vehicles import reports
-from wharfline.sinks.reports import replace_table
+from wharfline.sinks.tables import replace_table
 from wharfline.sources.csv_lines import read_lines, scan_by_name
 from wharfline.sources.tables import column_types
 from wharfline.storage import job_folder
@@ -43,7 +43,8 @@ def vehicle_reports_job(
     The counts per model year are also written to ``per_model_year``, partitioned by the year.
     """
     folder = job_folder(spark, "vehicle_reports_job", data_dir, output_dir)
-    vehicles = vehicle_csv_to_table(spark, data_dir, f"{folder}/register", table)
+    register = parse_register(read_lines(spark, data_dir, "vehicles/"))
+    vehicles = replace_table(register, table, f"{folder}/register")
     per_year = reports.write_count_per_model_year(vehicles, f"{folder}/per_model_year")
     top_models = reports.most_popular(vehicles, "make", "model")
     answers = {

@@ -46,9 +46,3 @@ def write_parquet(frame: DataFrame, folder: str, partition_by: Sequence[str] = (
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*frame.columns)
-
-
-def replace_table(frame: DataFrame, name: str, folder: str) -> DataFrame:
-    """Drop and create a catalog table that keeps its Parquet files in `folder`, and return it."""
-    frame.write.mode("overwrite").format("parquet").option("path", folder).saveAsTable(name)
-    return frame.sparkSession.table(name)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wharfline.functions.delimited import field_index, split_fields, split_header
 from wharfline.functions.parsing import parse_as
 from wharfline.functions.text import is_blank, strip
+from wharfline.operators.expectations import first_broken
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.shaping import keep_where
 from wharfline.sources.tables import read_table
@@ -59,12 +60,16 @@ def scan_by_position(
     empty nor of its type. Other fields that do not parse become null. Unlike the CSV reader's
     ``DROPMALFORMED`` mode, this drops the same lines whichever columns are read later.
     """
-    texts = {name: F.get("fields", position) for position, name in enumerate(types)}
-    values = {name: parse_as(texts[name], data_type) for name, data_type in types.items()}
-    well_formed = F.size("fields") == len(types)
-    for name in must_parse:
-        well_formed &= F.isnotnull(name) | (texts[name] == "")
-    return keep_where(read_records(lines).withColumns(values), well_formed).select(*ORIGIN, *types)
+    records = _with_fault(lines, types, must_parse)
+    return keep_where(records, F.isnull("fault")).select(*ORIGIN, *types)
+
+
+def malformed_lines(
+    lines: DataFrame, types: Mapping[str, str], must_parse: Sequence[str] = ()
+) -> DataFrame:
+    """The lines that `scan_by_position` drops, each with its ``fault``."""
+    records = _with_fault(lines, types, must_parse)
+    return keep_where(records, F.isnotnull("fault")).select(*ORIGIN, "fault", "line_text")
 
 
 def scan_by_name(lines: DataFrame, types: Mapping[str, str], column_names: Column) -> DataFrame:
@@ -108,3 +113,12 @@ def repair_ragged_rows(lines: DataFrame) -> DataFrame:
             F.slice(padded, 1, width).alias("fields"),
         )
     )
+
+
+def _with_fault(lines: DataFrame, types: Mapping[str, str], must_parse: Sequence[str]) -> DataFrame:
+    """Typed records with a ``fault``: ``wrong_field_count``, ``bad_<column>`` or null."""
+    texts = {name: F.get("fields", position) for position, name in enumerate(types)}
+    values = {name: parse_as(texts[name], data_type) for name, data_type in types.items()}
+    rules = {"wrong_field_count": F.size("fields") != len(types)}
+    rules |= {f"bad_{name}": F.isnull(name) & (texts[name] != "") for name in must_parse}
+    return read_records(lines).withColumns(values).withColumn("fault", first_broken(rules))

@@ -1,42 +1,36 @@
 """Flat records from JSON documents (``file_path``, ``body``) that share no schema.
 
 Spark's JSON reader needs one schema for all documents, and its variant type forgets the order of
-keys, which decides between colliding names. So each document is flattened by Python in a task.
+keys, which decides between colliding names. So the records are flattened by Python in the tasks.
+Documents of one schema need only Spark's reader and `wharfline.operators.shaping.flatten_structs`.
 """
 
+import functools
 import itertools
-import json
-import re
 from collections import Counter
 from collections.abc import Iterator
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.paths import file_stem
 from wharfline.operators.expanding import expand_rows
-from wharfline.operators.partitioning import spread
+from wharfline.operators.partitioning import cut_into_blocks, spread
 from wharfline.sinks.landing import Landing, csv_chunks
+from wharfline.sources.json_records import FlatRecord, flatten_document, list_blocks
 from wharfline.sources.tables import read_table
 
-# Dotted column names with the kind and the text of their values.
-FlatRecord = dict[str, tuple[str, str | None]]
-
-_SURROGATE = re.compile("[\ud800-\udfff]")
-
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``.json`` files of the ``json_files`` table, at any folder depth."""
-    files = read_table(spark, data_dir, "json_files")
-    return spread(files.where(F.col("file_path").endswith(".json")), "file_path")
+    return read_table(spark, data_dir, "json_files").where(F.col("file_path").endswith(".json"))
 
 
 def document_cells(documents: DataFrame) -> DataFrame:
     """One row per cell of every record, with its value in the column for its ``kind``."""
 
-    def cells(body: str) -> Iterator[tuple]:
-        for record_no, record in enumerate(flatten_document(body)[0], start=1):
+    def cells(first_record_no: int, body: str) -> Iterator[tuple]:
+        for record_no, record in enumerate(flatten_document(body)[0], first_record_no):
             for column_name, (kind, text) in record.items():
                 yield record_no, column_name, kind, text
 
@@ -47,7 +41,8 @@ def document_cells(documents: DataFrame) -> DataFrame:
         "number_value": F.when(kind == "number", text.try_cast("double")),
         "list_json": F.when(kind == "list", text),
     }
-    found = expand_rows(documents, cells, ["body"], columns, ["file_path"])
+    inputs = ["first_record_no", "body"]
+    found = expand_rows(_blocks(documents), cells, inputs, columns, ["file_path"])
     return found.withColumns(values).drop("text")
 
 
@@ -59,11 +54,16 @@ def field_census(documents: DataFrame) -> DataFrame:
         counts = Counter((name, cell[0]) for record in records for name, cell in record.items())
         return ((name, kind, count) for (name, kind), count in counts.items())
 
+    # Only the blocks of a cut document have to be brought together to count it once.
+    blocks = _blocks(documents).withColumn("cut_from", F.when(F.col("is_cut"), F.col("file_path")))
     columns = "column_name string, kind string, records bigint"
+    records = F.sum("records").alias("records")
     return (
-        expand_rows(documents, tally, ["body"], columns, [])
+        expand_rows(blocks, tally, ["body"], columns, ["cut_from"])
+        .groupBy("column_name", "kind", "cut_from")
+        .agg(records, F.when(F.isnull("cut_from"), F.count("*")).otherwise(1).alias("documents"))
         .groupBy("column_name", "kind")
-        .agg(F.sum("records").alias("records"), F.count("*").alias("documents"))
+        .agg(records, F.sum("documents").alias("documents"))
     )
 
 
@@ -74,81 +74,38 @@ def convert_to_csv(documents: DataFrame, landing: Landing) -> DataFrame:
     """
 
     def convert(file_path: str, stem: str, body: str) -> Iterator[tuple]:
-        records, rejected = flatten_document(body)
-        header = list(dict.fromkeys(name for record in records for name in record))
-        rows = ([record.get(name, (None, None))[1] for name in header] for record in records)
+        # A long list is flattened twice, for its header and its rows, so that it is never held
+        # whole. A short document is one block, which the second pass finds in the cache.
+        flatten = functools.lru_cache(maxsize=1)(flatten_document)
+        blocks = [block for _, block in list_blocks(body)]
+
+        def records() -> Iterator[FlatRecord]:
+            return (record for block in blocks for record in flatten(block)[0])
+
+        header = list(dict.fromkeys(name for record in records() for name in record))
+        if not header:
+            yield None, flatten(blocks[0])[1]
+            return
+        rows = ([record.get(name, (None, None))[1] for name in header] for record in records())
         content = csv_chunks(itertools.chain([header], rows))
-        path = landing.put(file_path, f"{stem}.csv", content).path if header else None
-        yield path, len(records), rejected
+        yield landing.put(file_path, f"{stem}.csv", content).path, None
 
-    named = documents.withColumn("stem", file_stem("file_path"))
-    receipt = "path string, records bigint, rejected string"
+    named = spread(documents, "file_path").withColumn("stem", file_stem("file_path"))
+    receipt = "path string, rejected string"
     return expand_rows(named, convert, ["file_path", "stem", "body"], receipt, ["file_path"])
 
 
-def flatten_document(body: str) -> tuple[list[FlatRecord], str | None]:
-    """The records of an object or a list of objects; for any other text, none and the reason."""
-    try:
-        document = json.loads(
-            body,
-            object_pairs_hook=_in_order_of_last_mention,
-            parse_int=_Number,
-            parse_float=_Number,
-            parse_constant=_refuse,
-        )
-        objects = document if isinstance(document, list) else [document]
-        if all(isinstance(value, dict) for value in objects):
-            return [_flatten(value) for value in objects], None
-        return [], "neither an object nor a list of objects"
-    except (ValueError, RecursionError) as error:
-        return [], f"invalid JSON: {error}"
-
-
-class _Number(str):
-    """A JSON number as it was written, so that no digit is lost on the way to CSV."""
-
-
-def _flatten(root: dict) -> FlatRecord:
-    record, unfinished = {}, [("", iter(root.items()))]
-    while unfinished:
-        prefix, entries = unfinished[-1]
-        for key, value in entries:
-            if isinstance(value, dict):
-                unfinished.append((f"{prefix}{key}.", iter(value.items())))
-                break
-            record[_encodable(prefix + key)] = _cell(value)
-        else:
-            unfinished.pop()
-    return record
-
-
-def _cell(value: Any) -> tuple[str, str | None]:
-    if isinstance(value, str):
-        return "number" if isinstance(value, _Number) else "string", _encodable(value)
-    if value is None:
-        return "null", None
-    return "list" if isinstance(value, list) else "boolean", _as_json(value)
-
-
-def _as_json(value: Any) -> str:
-    if isinstance(value, list):
-        return "[" + ",".join(map(_as_json, value)) + "]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{json.dumps(k)}:{_as_json(v)}" for k, v in value.items()) + "}"
-    return value if isinstance(value, _Number) else json.dumps(value)
-
-
-def _encodable(text: str) -> str:
-    return text if text.isascii() else _SURROGATE.sub("\ufffd", text)
-
-
-def _in_order_of_last_mention(pairs: list[tuple[str, Any]]) -> dict:
-    entries = dict(pairs)
-    if len(entries) < len(pairs):
-        for key, _ in pairs:
-            entries[key] = entries.pop(key)
-    return entries
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not a JSON value")
+def _blocks(documents: DataFrame) -> DataFrame:
+    """The documents, with each very long list of records cut up and dealt out over the tasks."""
+    columns = "first_record_no bigint, body string, is_cut boolean"
+
+    def pieces(body: str) -> Iterator[tuple]:
+        return ((first, block, block is not body) for first, block in list_blocks(body))
+
+    def cut(some: DataFrame) -> DataFrame:
+        return expand_rows(some, pieces, ["body"], columns, ["file_path"])
+
+    def whole(some: DataFrame) -> DataFrame:
+        return some.withColumns({"first_record_no": F.lit(1), "is_cut": F.lit(False)})
+
+    return cut_into_blocks(documents.select("file_path", "body"), cut, "file_path", whole)

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wharfline.functions import quoted
+from wharfline.storage import list_names
+
 SCHEMAS = {
     "rides": """
         ride_id string, rideable_type string, started_at string, ended_at string,
@@ -63,6 +66,14 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make every table of a data folder available to SQL under its name."""
+    for entry in list_names(spark, data_dir):
+        if entry.endswith(".parquet"):
+            name = entry.removesuffix(".parquet")
+            read_as_stored(spark, data_dir, name).createOrReplaceTempView(quoted(name))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
     """Read a table's files as they arrive, about `batch_bytes` of them per micro-batch."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)

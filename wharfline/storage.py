@@ -73,8 +73,14 @@ def observed(
     return store(frame.observe(observation, *named)), observation.get
 
 
+def qualified_path(spark: SparkSession, location: str) -> str:
+    """A location as an absolute path with its scheme, resolved the way Spark resolves it."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def qualified_uri(spark: SparkSession, location: str) -> str:
-    """A location as an absolute URI, resolved the way Spark resolves it."""
+    """The `qualified_path` with its special characters escaped."""
     filesystem, path = _locate(spark, location)
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
