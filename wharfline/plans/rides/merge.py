@@ -70,13 +70,14 @@ def ride_merge_and_daily_refresh(
 ) -> DataFrame:
     """Split the rides into loads by when they were received, merge each, and return the report.
 
-    Given the `output_dir` of a stopped run, it resumes with the first unfinished load.
+    Given the `output_dir` of a stopped run, it resumes with the first unfinished load. The last
+    load has no end, so every run applies it and takes in what has arrived since.
     """
     store = open_rides(spark, state_folder(spark, "ride_merge_and_daily_refresh", output_dir))
     rides = read_table(spark, data_dir, "rides")
     passed = [F.col("received_at") >= time_literal(cutoff) for cutoff in sorted(cutoffs)]
     loads = list(itertools.pairwise([F.lit(True), *passed, F.lit(False)]))
-    for has_begun, has_ended in loads[store.next_batch :]:
+    for has_begun, has_ended in loads[store.next_batch :] or loads[-1:]:
         merge_rides(store, rides.where(has_begun & ~has_ended))
     return daily_report(store)
 

@@ -91,13 +91,14 @@ def trip_reports_job(
     recent = reports.busiest_stations_of_last_days(trips)
     by_gender = reports.duration_by_gender(trips)
     by_rank = ["date", "rank"]
+    extremes_folder = f"{folder}/ages_of_longest_and_shortest_trips"
     daily, *_ = run_together(
         spark,
         write_daily_reports,
         lambda: write_report(per_month, f"{folder}/top_start_station_per_month"),
         lambda: write_report(recent, f"{folder}/top_three_stations_last_two_weeks", by_rank),
         lambda: write_report(by_gender, f"{folder}/trip_avg_duration_by_gender"),
-        lambda: reports.write_extreme_trips(numbered, f"{folder}/ages_of_extreme_trips"),
+        lambda: reports.write_extreme_trips(numbered, extremes_folder),
         lambda: write_csv(only_problems(rows), f"{folder}/skipped_archives"),
     )
     return daily

@@ -52,12 +52,18 @@ class Landing:
         home = f"{key[:2]}/{key[2:32]}"
         partial = f"{root}.partial/{uuid.uuid4().hex}"
         digest, size = hashlib.sha256(), 0
-        with filesystem.open_output_stream(partial, compression=None) as stream:
-            for chunk in chunks:
-                stream.write(chunk)
-                digest.update(chunk)
-                size += len(chunk)
         path = f"{home}/{safe_name(name)}"
+        stream = filesystem.open_output_stream(partial, compression=None)
+        try:
+            with stream:
+                for chunk in chunks:
+                    stream.write(chunk)
+                    digest.update(chunk)
+                    size += len(chunk)
+        except Exception:
+            # Only the file that this call has just made, under a name of its own, is removed.
+            filesystem.delete_file(partial)
+            raise
         filesystem.create_dir(f"{root}/{home}")
         filesystem.move(partial, f"{root}/{path}")
         return Landed(path, size, digest.hexdigest())

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from wharfline.sinks.batch_store import BatchStore
+from wharfline.storage import list_names
 
 # About how many bytes of input files make one micro-batch.
 BATCH_BYTES = 256 << 30
@@ -22,6 +23,10 @@ def run_into_store(
     failure Spark repeats the last micro-batch under its old number; if the store has committed
     that number already, nothing is written again.
     """
+    progress = f"{store.folder}/_progress"
+    if store.batches and not list_names(store.spark, progress):
+        # Numbering would restart at 0, and new rows would be taken for batches already written.
+        raise RuntimeError(f"{store.folder} has tables but no saved progress; use a new folder")
 
     def write_once(rows: DataFrame, batch: int) -> None:
         if batch in store.batches:
@@ -33,7 +38,7 @@ def run_into_store(
 
     query = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.folder}/_progress")
+        .option("checkpointLocation", progress)
         .trigger(availableNow=True)
         .foreachBatch(write_once)
         .start()
