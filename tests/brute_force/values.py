@@ -15,7 +15,8 @@ def to_time(text: str | None, form: str = "%Y-%m-%d %H:%M:%S") -> datetime | Non
         moment = datetime.strptime(text or "", form)
     except ValueError:
         return None
-    return moment if moment.strftime(form) == text else None
+    # Not every platform pads a year below 1000 to four digits.
+    return moment if moment.strftime(form.replace("%Y", f"{moment.year:04}")) == text else None
 
 
 def to_date(text: str | None) -> date | None:

@@ -2,12 +2,15 @@
 
 import csv
 import io
+import itertools
 from datetime import date, datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.brute_force.values import to_date, to_time
 from tests.support import evaluate
 from wharfline.functions import dates, markup, parsing, paths, text, urls
 from wharfline.functions.delimited import count_fields, split_fields, split_records
@@ -76,6 +79,27 @@ def test_links_resolve_as_in_the_standard(spark):
     assert evaluate(spark, urls.resolve(F.lit(BASE), "v"), RESOLVED) == list(RESOLVED.values())
 
 
+@pytest.mark.parametrize(
+    ("parse", "expected", "sound"),
+    [
+        (parsing.parse_date, to_date, "2020-02-19"),
+        (parsing.parse_timestamp, to_time, "2020-02-19 10:20:30"),
+    ],
+)
+def test_no_change_of_two_characters_gets_another_form_through(spark, parse, expected, sound):
+    texts = [
+        sound[:a] + first + sound[a + 1 : b] + second + sound[b + 1 :]
+        for a, b in itertools.combinations(range(len(sound)), 2)
+        for first, second in itertools.product("03-+:. TZ", repeat=2)
+    ]
+    assert evaluate(spark, parse("v"), texts) == list(map(expected, texts))
+
+
+def test_other_forms_of_the_right_length_are_no_times(spark):
+    texts = ["02020-2-19 10:20:30", "2020-02-19 1:2:3+01", "2020-2-1 1:2:3+1:00", "2020-02-19 1:20:3.5"]
+    assert evaluate(spark, parsing.parse_timestamp("v"), texts) == [None] * len(texts)
+
+
 def test_http_dates_need_their_exact_form(spark):
     cases = {
         "Sun, 12 Mar 2023 02:30:07 GMT": datetime(2023, 3, 12, 2, 30, 7),

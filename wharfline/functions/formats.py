@@ -1,14 +1,14 @@
 """The ways in which numbers, dates and times are commonly written in delimited files."""
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wharfline.functions.type_inference import fit_bits
+from wharfline.functions.type_inference import is_wording
 
-# The fewest and most characters of a date and of a time, in any of the formats.
-_LENGTHS = {"date": (8, 10), "timestamp_ntz": (16, 29)}
+_NUMBER_TYPES = ("bigint", "double")
 
 
 class Format(NamedTuple):
@@ -32,13 +32,10 @@ class Format(NamedTuple):
     def fits(self, text: Column) -> Column:
         """Whether a text is a value in this format."""
         spelled = text.rlike(rf"\A{self.pattern}\z")
-        if self.data_type not in _LENGTHS:
+        if self.data_type in _NUMBER_TYPES:
             return spelled
         # A pattern admits 30 February, so the calendar has the last word.
-        is_real = self.parsed(text).isNotNull()
-        shortest, longest = _LENGTHS[self.data_type]
-        length = F.octet_length(text)
-        return (length >= shortest) & (length <= longest) & spelled & is_real
+        return spelled & self.parsed(text).isNotNull()
 
 
 # Digits with a leading zero are a code, such as a postal code, and stay text. So do numbers with
@@ -68,6 +65,23 @@ FORMATS = (
 
 
 def format_bits(text: Column) -> Column:
-    """`fit_bits` for the `FORMATS`. A plain whole number fits every format of numbers."""
-    any_number = sum(1 << bit for bit, form in enumerate(FORMATS) if form.data_type not in _LENGTHS)
-    return fit_bits(text, [form.fits(text) for form in FORMATS], (_WHOLE, any_number))
+    """One bit for each of the `FORMATS` that a text fits.
+
+    Compute it in a column of its own: ``bit_and`` evaluates its argument more than once.
+    """
+    bits = {form: 1 << place for place, form in enumerate(FORMATS)}
+
+    def tried(*types: str) -> Column:
+        forms = (form for form in FORMATS if form.data_type in types)
+        fits = (F.when(form.fits(text), bits[form]).otherwise(0) for form in forms)
+        return reduce(lambda some, more: some.bitwiseOR(more), fits)
+
+    any_number = sum(bit for form, bit in bits.items() if form.data_type in _NUMBER_TYPES)
+    # A first look tells which formats are worth trying. Only a date has a short middle group.
+    return (
+        F.when(is_wording(text), 0)
+        .when(text.contains(":"), tried("timestamp_ntz"))
+        .when(text.rlike(rf"\A{_WHOLE}\z"), any_number)
+        .when(text.rlike(r"\A\d++[-./]\d\d?[-./]"), tried("date"))
+        .otherwise(tried(*_NUMBER_TYPES))
+    )

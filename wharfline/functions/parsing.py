@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from wharfline.functions import ColumnOrName, as_column
 from wharfline.functions.text import empty_to_null
 
-_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
-
-# How each type must be written.
-SPELLINGS = {
-    "int": r"-?\d++",
-    "bigint": r"-?\d++",
-    "float": r"-?\d++(?:\.\d++)?",
-    "double": r"-?\d++(?:\.\d++)?",
-    "date": _DATE,
-    "timestamp_ntz": _DATE + r" \d\d:\d\d:\d\d",
+_INTEGER = r"\A-?\d++\z"
+_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
+_NUMBER_PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, "float": _DECIMAL, "double": _DECIMAL}
+
+# The length of yyyy-MM-dd and of yyyy-MM-dd HH:mm:ss, and the places of enough of their marks to
+# rule out every other form that a cast accepts.
+_CALENDAR_SHAPES = {
+    "date": (10, {5: b"-", 8: b"-"}),
+    "timestamp_ntz": (19, {5: b"-", 11: b" ", 17: b":"}),
 }
 
 # The day and month names of an HTTP date.
@@ -29,12 +28,24 @@ _HTTP_DATE = rf"\A(?:{_WEEKDAYS}), \d\d (?:{_MONTHS}) (?!0000)\d{{4}} \d\d:\d\d:
 
 
 def is_spelled_as(text: ColumnOrName, data_type: str) -> Column:
-    """Whether text is written the way a type in `SPELLINGS` must be, whatever its range."""
-    return as_column(text).rlike(rf"\A{SPELLINGS[data_type]}\z")
+    """Whether a cast of the text, should it succeed, reads the one spelling allowed for a type."""
+    text = as_column(text)
+    if data_type in _NUMBER_PATTERNS:
+        return text.rlike(_NUMBER_PATTERNS[data_type])
+    # Nearly every job parses times, and comparing a few bytes takes a fraction of a pattern's time.
+    length, marks = _CALENDAR_SHAPES[data_type]
+    raw = text.cast("binary")
+    spelled = (F.octet_length(text) == length) & (text >= "0001")
+    for place, mark in marks.items():
+        spelled &= F.substring(raw, place, 1) == F.lit(mark)
+    return spelled & F.substring(raw, length, 1).between(F.lit(b"0"), F.lit(b"9"))
 
 
 def parse_as(text: ColumnOrName, data_type: str) -> Column:
-    """Convert text to ``string`` or a type in `SPELLINGS`. Empty text is null in every type."""
+    """Convert text to ``string``, a type of number, ``date`` or ``timestamp_ntz``.
+
+    Empty text is null in every type.
+    """
     if data_type == "string":
         return empty_to_null(text)
     return F.when(is_spelled_as(text, data_type), as_column(text).try_cast(data_type))

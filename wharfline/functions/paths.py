@@ -19,7 +19,8 @@ def file_stem(path: ColumnOrName) -> Column:
 
 def archive_stem(path: ColumnOrName) -> Column:
     """The file name without up to two final extensions: ``a.v2.csv.zip`` gives ``a.v2``."""
-    return F.regexp_replace(file_name(path), r"(?:\.[^.]*+){1,2}\z", "")
+    pieces = F.split(file_name(path), r"\.")
+    return F.array_join(F.slice(pieces, 1, F.greatest(F.size(pieces) - 2, F.lit(1))), ".")
 
 
 def download_name(url: ColumnOrName, content_disposition: ColumnOrName) -> Column:

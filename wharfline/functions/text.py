@@ -28,6 +28,15 @@ def empty_to_null(text: ColumnOrName) -> Column:
     return F.when(text != "", text)
 
 
+def null_to_empty(text: ColumnOrName) -> Column:
+    """Empty text in place of null.
+
+    A join adds a not-null filter on each key that could be null, and that filter computes the key
+    a second time. Passing a costly key through here prevents it.
+    """
+    return F.coalesce(text, F.lit(""))
+
+
 def hash_key(*columns: ColumnOrName) -> Column:
     """A 64-digit SHA-256 key that is equal exactly when all the columns are equal.
 

@@ -16,32 +16,31 @@ from wharfline.functions.parsing import is_spelled_as, parse_as
 PLAIN_TYPES = ("bigint", "double", "date", "timestamp_ntz")
 
 
-def fit_bits(text: Column, fits: Sequence[Column], shortcut: tuple[str, int]) -> Column:
-    """One bit for each condition in `fits`, which test `text` for being a number or a time.
-
-    Compute it in a column of its own: ``bit_and`` evaluates its argument more than once.
-
-    Args:
-        shortcut: a pattern for the commonest values, and the bits that they get untested.
-    """
-    common, common_bits = shortcut
-    bits = (fit.cast("int") * (1 << bit) for bit, fit in enumerate(fits))
-    # Numbers and times start with a minus or a digit, which spares most text all the tests.
-    is_text = (text < "-") | (text >= ":")
-    return F.when(is_text, 0).when(text.rlike(rf"\A{common}\z"), common_bits).otherwise(sum(bits))
+def is_wording(text: Column) -> Column:
+    """Whether text starts like no number or time does, which spares it all other tests."""
+    return (text < "-") | (text >= ":")
 
 
 def plain_type_bits(text: ColumnOrName) -> Column:
-    """`fit_bits` for the `PLAIN_TYPES`."""
+    """One bit for each of the `PLAIN_TYPES` that a text fits.
+
+    Compute it in a column of its own: ``bit_and`` evaluates its argument more than once.
+    """
     text = as_column(text)
-    fits = [
-        (F.octet_length(text) > 18) & parse_as(text, "bigint").isNotNull(),
-        is_spelled_as(text, "double"),
-        (F.octet_length(text) == 10) & parse_as(text, "date").isNotNull(),
-        (F.octet_length(text) == 19) & parse_as(text, "timestamp_ntz").isNotNull(),
-    ]
-    # Up to 18 digits always fit both a bigint and a double.
-    return fit_bits(text, fits, (r"-?\d{1,18}", 0b11))
+    bigint, double, date, time = (1 << place for place in range(len(PLAIN_TYPES)))
+
+    def bit_if_parsed(bit: int, data_type: str) -> Column:
+        return F.when(parse_as(text, data_type).isNotNull(), bit).otherwise(0)
+
+    # Up to 18 digits always fit 64 bits.
+    if_whole = F.when(F.octet_length(text) <= 18, bigint).otherwise(bit_if_parsed(bigint, "bigint"))
+    as_number = F.when(text.contains("."), double).otherwise(double + if_whole)
+    return (
+        F.when(is_wording(text), 0)
+        .when(parse_as(text, "timestamp_ntz").isNotNull(), time)
+        .when(is_spelled_as(text, "double"), as_number)
+        .otherwise(bit_if_parsed(date, "date"))
+    )
 
 
 def first_fitting(bits: ColumnOrName, labels: Sequence[str], otherwise: str | None) -> Column:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from wharfline.functions import quoted
+from wharfline.functions import ColumnOrName, quoted
 from wharfline.storage import checkpointed, observed
 
 # Below this much input, one more task costs more than it saves.
-MIN_TASK_BYTES = 256 << 10
+MIN_TASK_BYTES = 128 << 10
 # A file above this size has its blocks dealt out over the cluster.
 LARGE_FILE_BYTES = 4 << 20
 # A file is held in one cell, and no cell in Spark is larger than this.
@@ -66,19 +66,19 @@ def check_size(frame: DataFrame, limit: int) -> tuple[DataFrame, bool]:
     return frame, size <= limit
 
 
-def spread(files: DataFrame, key: str) -> DataFrame:
-    """Share out a table of whole files whose scan would leave cores idle.
+def spread(raw: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Share out a table of files or lines by `keys`, if its scan would leave cores idle.
 
-    Unpacking costs far more than reading. A table with a Parquet file or a full input split per
-    core is left alone, so the shuffle never grows with the data.
+    Unpacking and parsing cost far more than reading. A table with a Parquet file or a full input
+    split per core is left alone, so the shuffle never grows with the data.
     """
-    spark = files.sparkSession
+    spark = raw.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    size = estimated_bytes(files)
+    size = estimated_bytes(raw)
     tasks = min(cores, size // MIN_TASK_BYTES)
     if tasks < 2 or size >= cores * spark._jconf.filesMaxPartitionBytes():
-        return files
-    return files if len(files.inputFiles()) >= tasks else files.repartition(tasks, key)
+        return raw
+    return raw if len(raw.inputFiles()) >= tasks else raw.repartition(tasks, *keys)
 
 
 def cut_into_blocks(

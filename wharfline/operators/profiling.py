@@ -75,20 +75,19 @@ def describe_columns(frame: DataFrame) -> DataFrame:
 
 def count_distinct_values(frame: DataFrame) -> DataFrame:
     """The exact number of different non-null values of every column."""
-    counts = _cells(frame).distinct().groupBy("column_name").count()
-    name, count = F.col("column_name"), F.col("count")
 
     def figures(field: StructField) -> dict[str, Column]:
-        return {"distinct_values": F.zeroifnull(F.max(F.when(name == field.name, count)))}
+        return {"distinct_values": F.count_if(F.col("place") == frame.columns.index(field.name))}
 
-    return per_column(counts, figures, frame.schema)
+    return per_column(_cells(frame).distinct(), figures, frame.schema)
 
 
 def value_frequencies(frame: DataFrame) -> DataFrame:
     """Every non-null value of every column as text, with its count and its rank in the column."""
-    counts = _cells(frame).groupBy("column_name", "value").count()
-    ranked = number_rows(counts, ["column_name"], most_first("count", "value"), "rank")
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    counts = _cells(frame).groupBy("place", "value").count()
+    ranked = number_rows(counts, ["place"], most_first("count", "value"), "rank")
+    name = F.get(F.lit(frame.columns), "place").alias("column_name")
+    return ranked.select(name, "value", "count", F.col("rank").cast("int"))
 
 
 def with_inferred_types(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -96,13 +95,11 @@ def with_inferred_types(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not columns:
         return frame
     formats = {form.name: form for form in FORMATS}
-    cells = _cells(frame.select(*map(quoted, columns)))
-    fits = cells.withColumn("bits", format_bits(F.col("value"))).groupBy("column_name")
-    # One row per column.
-    found = fits.agg(first_fitting(F.bit_and("bits"), list(formats), None)).collect()
-    return frame.withColumns(
-        {column: formats[name].parsed(F.col(quoted(column))) for column, name in found if name}
-    )
+    texts = [F.col(quoted(name)) for name in columns]
+    fits = _cells(frame.select(texts)).withColumn("bits", format_bits(F.col("value")))
+    per_place = fits.groupBy("place").agg(first_fitting(F.bit_and("bits"), list(formats), None))
+    found = {place: formats[name] for place, name in per_place.collect() if name}
+    return frame.withColumns({columns[n]: form.parsed(texts[n]) for n, form in found.items()})
 
 
 def preview(frame: DataFrame, rows: int) -> DataFrame:
@@ -118,5 +115,6 @@ def preview(frame: DataFrame, rows: int) -> DataFrame:
 
 
 def _cells(frame: DataFrame) -> DataFrame:
-    texts = [F.col(quoted(name)).cast("string").alias(name) for name in frame.columns]
-    return frame.select(texts).unpivot([], None, "column_name", "value").where("value IS NOT NULL")
+    """Every non-null ``value`` as text, with the ``place`` of its column from 0."""
+    texts = F.array(*(F.col(quoted(name)).cast("string") for name in frame.columns))
+    return frame.select(F.posexplode(texts).alias("place", "value")).where(F.isnotnull("value"))

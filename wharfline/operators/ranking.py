@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfline.operators.joins import lookup_join
-from wharfline.operators.partitioning import check_size, shuffle_partitions
+from wharfline.operators.partitioning import measure, shuffle_partitions
 from wharfline.operators.shaping import union_labelled
 from wharfline.storage import checkpointed, observed
 
@@ -44,9 +44,9 @@ def first_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Colu
     return frame.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def most_first(measure: str, *ties: str) -> list[Column]:
-    """An order by descending `measure`, then by the ascending `ties` with nulls last."""
-    return [F.desc_nulls_last(measure), *map(F.asc_nulls_last, ties)]
+def most_first(value: str, *ties: str) -> list[Column]:
+    """An order by descending `value`, then by the ascending `ties` with nulls last."""
+    return [F.desc_nulls_last(value), *map(F.asc_nulls_last, ties)]
 
 
 def least_first(*columns: str) -> list[Column]:
@@ -55,15 +55,23 @@ def least_first(*columns: str) -> list[Column]:
 
 
 def number_rows(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column], name: str
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    name: str,
+    frame_bytes: int | None = None,
 ) -> DataFrame:
     """Number all rows of each group from 1, or of the whole frame if `group` is empty.
 
-    A frame of checked small size uses a window. A larger one is sorted in ranges, which number
+    A frame measured to be small uses a window. A larger one is sorted in ranges, which number
     their own rows and are then shifted by the rows of the ranges before them.
+
+    Args:
+        frame_bytes: the size of the frame, if the caller has measured it already.
     """
-    frame, small = check_size(frame, ONE_TASK_BYTES)
-    if small:
+    if frame_bytes is None:
+        frame, frame_bytes = measure(frame)
+    if frame_bytes <= ONE_TASK_BYTES:
         number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return frame.withColumn(name, number.cast("bigint"))
 
@@ -93,17 +101,13 @@ def with_buckets(frame: DataFrame, order: Sequence[Column], buckets: int, name:
     return numbered.withColumn(name, bucket.cast("int"))
 
 
-def rank_values(frame: DataFrame, group: Sequence[str], measure: str, name: str) -> DataFrame:
-    """Each distinct `measure` of a group with its dense rank: the greatest is 1, null is last."""
-    values = frame.select(*group, measure).distinct()
-    ranks = number_rows(values, group, most_first(measure), name)
-    return ranks.withColumn(name, F.col(name).cast("int"))
-
-
-def with_dense_rank(frame: DataFrame, group: Sequence[str], measure: str, name: str) -> DataFrame:
-    """Add the dense rank of `measure` within each group to every row.
+def with_dense_rank(frame: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the dense rank of `value` within each group: the greatest is 1 and null is last.
 
     Only the distinct values are ranked and then joined back, so the rows are never sorted.
     """
-    ranks = rank_values(frame, group, measure, name)
-    return lookup_join(frame, ranks, [*group, measure], null_safe=True)
+    values, size = measure(frame.select(*group, value).distinct())
+    numbered = number_rows(values, group, most_first(value), name, size)
+    ranks = numbered.withColumn(name, F.col(name).cast("int"))
+    # One more number at most doubles the size of a row.
+    return lookup_join(frame, ranks, [*group, value], null_safe=True, lookup_bytes=2 * size)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharfline.functions.parsing import parse_date
+from wharfline.functions.text import null_to_empty
 from wharfline.operators.shaping import keep_where
 from wharfline.plans.rides.counts import daily_counts
 from wharfline.plans.rides.records import read_rides
@@ -49,12 +49,14 @@ def hottest_readings_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def rides_and_temperature_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each day's number of rides beside that day's temperatures from all climate files."""
     records = temperature_records(read_climate_files(spark, data_dir))
-    weather = records.groupBy(parse_date(F.substring("measured_at", 1, 10)).alias("date")).agg(
+    day = null_to_empty(F.substring("measured_at", 1, 10))
+    weather = records.groupBy(day.alias("day")).agg(
         F.count("temperature").alias("readings"),
         F.avg("temperature").alias("avg_temperature"),
         F.max("temperature").alias("max_temperature"),
     )
     rides = daily_counts(read_rides(spark, data_dir)).toDF("date", "ride_count")
-    dated = F.isnotnull("date")
-    days = keep_where(rides, dated).join(weather, "date", "left")
+    # Only a real yyyy-MM-dd equals the text of a date, so no reading's day has to be parsed.
+    dated = keep_where(rides, F.isnotnull("date")).withColumn("day", F.col("date").cast("string"))
+    days = dated.join(weather, "day", "left").drop("day")
     return days.withColumn("readings", F.zeroifnull("readings"))

@@ -24,7 +24,7 @@ TYPE_OVERRIDES = {"end_station_id": "string"}
 def infer_columns(lines: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
     """Per file and column, the first type that fits all its values, before and after overrides."""
     headers = read_headers(lines)
-    cells = fitting_records(lines, headers).select("file_path", F.posexplode("fields"))
+    cells = fitting_records(lines, headers).select("file_path", F.posexplode_outer("fields"))
     seen = (
         cells.where(F.col("col") != "")
         .withColumn("fits", plain_type_bits("col"))

@@ -12,6 +12,7 @@ from wharfline.functions.parsing import first_date_in
 from wharfline.functions.paths import archive_stem
 from wharfline.functions.text import hash_key
 from wharfline.operators.joins import lookup_join
+from wharfline.operators.partitioning import measure
 from wharfline.operators.ranking import most_first, with_buckets, with_dense_rank
 from wharfline.sinks.reports import write_csv
 from wharfline.sources.archives import (
@@ -22,7 +23,7 @@ from wharfline.sources.archives import (
     read_archives,
 )
 from wharfline.sources.tables import column_types, read_table
-from wharfline.storage import checkpointed, job_folder, staged
+from wharfline.storage import job_folder, staged
 
 UNKNOWN_BRAND = "unknown"
 
@@ -58,15 +59,14 @@ def model_capacities(reports: DataFrame) -> DataFrame:
     return models.agg(capacity, F.count("*").alias("reports"))
 
 
-def rank_models(reports: DataFrame) -> DataFrame:
-    """Each model's greatest capacity and its dense ``storage_ranking``, largest first."""
-    capacities = checkpointed(model_capacities(reports).drop("reports"))
-    return with_dense_rank(capacities, [], "model_capacity", "storage_ranking")
-
-
 def with_storage_ranking(reports: DataFrame) -> DataFrame:
-    """Add `rank_models` to every report; both columns are null for a null model."""
-    return lookup_join(reports, rank_models(reports), ["model"])
+    """Add the ``model_capacity`` and its dense ``storage_ranking`` over all models, largest first.
+
+    Both are null for a report without a model.
+    """
+    models, size = measure(model_capacities(reports).drop("reports"))
+    ranked = with_dense_rank(models, [], "model_capacity", "storage_ranking")
+    return lookup_join(reports, ranked, ["model"], lookup_bytes=2 * size)
 
 
 def drive_file_lineage(
@@ -124,15 +124,21 @@ def drive_enrichment_job(
     folder = job_folder(spark, "drive_enrichment_job", data_dir, output_dir)
     rows = staged(csv_records(csv_blocks(read_archives(spark, data_dir, "drives")), ZIPPED_TYPES))
     reports = only_records(rows)
-    enriched = with_storage_ranking(reports).transform(with_lineage, "url")
-    enriched = enriched.withColumns(
-        {"brand": brand_of("model"), "primary_key": hash_key("date", "serial_number")}
-    )
-    ranked = _brand_ranking_report(reports.withColumnRenamed("date", "report_date"))
-    run_together(
+
+    def write_enriched() -> DataFrame:
+        derived = {"brand": brand_of("model"), "primary_key": hash_key("date", "serial_number")}
+        enriched = with_lineage(with_storage_ranking(reports), "url").withColumns(derived)
+        write_csv(enriched, f"{folder}/enriched")
+        return enriched
+
+    def write_brand_ranking() -> None:
+        ranked = _brand_ranking_report(reports.withColumnRenamed("date", "report_date"))
+        write_csv(ranked, f"{folder}/drive_capacity_rank_in_brand")
+
+    enriched, *_ = run_together(
         spark,
-        lambda: write_csv(enriched, f"{folder}/enriched"),
-        lambda: write_csv(ranked, f"{folder}/drive_capacity_rank_in_brand"),
+        write_enriched,
+        write_brand_ranking,
         lambda: write_csv(only_problems(rows), f"{folder}/skipped_archives"),
     )
     source = ["url", "date", "serial_number", "model", "capacity_bytes"]

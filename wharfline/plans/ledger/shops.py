@@ -66,17 +66,16 @@ def ledger_load_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _with_shop(lines: DataFrame) -> DataFrame:
-    """Split ``ledger/<shop>/<file>`` paths; lines that lie in no shop's folder are left out."""
+    """Split ``ledger/<shop>/<file>`` paths. The ``file`` is null outside a shop's folder."""
     parts = F.split("file_path", "/", 3)
-    located = lines.withColumns({"shop": F.get(parts, 1), "file": F.get(parts, 2)})
-    return located.where(F.isnotnull("file"))
+    return lines.withColumns({"shop": F.get(parts, 1), "file": F.get(parts, 2)})
 
 
 def _expected_files(lines: DataFrame) -> DataFrame:
     """Three rows per shop: whether the file of ``table_name`` is ``present``, and ``rows_read``."""
     sizes = lines.groupBy("file_path").agg(F.count_if(F.col("line_no") > 1).alias("rows_read"))
     files = [f"{table.name}.csv" for table in SHOP_LEDGER]
-    per_shop = _with_shop(sizes).groupBy("shop")
+    per_shop = _with_shop(sizes).where(F.isnotnull("file")).groupBy("shop")
     wide = per_shop.agg(
         *(
             F.max(F.when(F.col("file") == file, F.col("rows_read"))).alias(table.name)
@@ -90,9 +89,10 @@ def _expected_files(lines: DataFrame) -> DataFrame:
 
 def _read_export(lines: DataFrame, table: Table) -> DataFrame:
     """A table's records as text columns, with a ``fault`` where the number of fields is wrong."""
-    file = f"{table.name}.csv"
-    own = _with_shop(lines.where(F.col("file_path").endswith(file))).where(F.col("file") == file)
-    return read_records(own).select(
+    path, file = F.col("file_path"), f"/{table.name}.csv"
+    in_shop_folder = path == F.concat(F.substring_index(path, "/", 2), F.lit(file))
+    records = read_records(lines.where(path.endswith(file) & in_shop_folder))
+    return _with_shop(records).select(
         "shop",
         *(F.get("fields", index).alias(field.name) for index, field in enumerate(table.fields)),
         F.when(F.size("fields") != len(table.fields), "wrong_field_count").alias("fault"),

@@ -10,7 +10,7 @@ from wharfline.operators.shaping import keep_where
 from wharfline.sinks.reports import write_csv, write_parquet
 from wharfline.sources.gzip_text import gzip_lines
 from wharfline.sources.tables import read_table
-from wharfline.storage import checkpointed, job_folder
+from wharfline.storage import checkpointed, job_folder, staged
 
 MANIFEST_SUFFIX = ".paths.gz"
 
@@ -45,7 +45,9 @@ def manifest_text_job(
     firsts = checkpointed(first_per_group(manifest_entries(files), ["manifest_url"], order))
     found = listed_files(files, firsts).withColumn("file_url", F.col("url"))
     fetched = lookup_join(firsts, found, ["file_url"]).withColumn("found", F.isnotnull("url"))
-    lines = gzip_lines(fetched, keep=["manifest_url", "file_url", "found"])
+    # Each manifest gets its own copy of the packed file, so many that name one file share the work.
+    copies = staged(fetched.hint("rebalance", "manifest_url"))
+    lines = gzip_lines(copies, "manifest_url", keep=["file_url", "found"])
     outcome = F.when(~F.col("found"), "missing").when(~F.col("readable"), "unreadable")
     rows = lines.withColumn("outcome", outcome.otherwise("ok")).drop("found", "readable")
     stored = write_parquet(rows, f"{folder}/lines")

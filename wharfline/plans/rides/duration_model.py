@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.dates import SECONDS_PER_DAY
@@ -19,35 +19,36 @@ KM_PER_DEGREE = 111.2
 MIN_KM, MAX_KM = 0.06, 100.0
 # What is predicted when there is no earlier ride to learn from.
 FALLBACK_SECONDS = 900.0
+# Distances are told apart in steps of about 10 percent, durations in steps of about 2.
+LOG_KM_STEP, LOG_SECONDS_STEP = 0.1, 0.02
 
+TRAITS = ["rideable_type", "member_casual", "course", "log_km"]
 FEATURES = ["course", "bike", "rider", "log_km", "log_km_squared"]
 
 
-def with_features(rides: DataFrame) -> DataFrame:
-    """Add the `FEATURES`: kind of course, bike and rider, and the distance in steps of a tenth."""
+def with_distance(rides: DataFrame) -> DataFrame:
+    """Add the kind of ``course`` and, for a direct one, the logarithm of its length, ``log_km``."""
     north = F.col("end_lat") - F.col("start_lat")
     east = (F.col("end_lng") - F.col("start_lng")) * F.cos(F.radians("start_lat"))
     km = F.col("km")
-    log_km = F.when(km.between(MIN_KM, MAX_KM), F.rint(F.ln(km) * 10) / 10).otherwise(0.0)
-    return rides.withColumn("km", KM_PER_DEGREE * F.hypot(north, east)).withColumns(
-        {
-            "course": F.when(km < MIN_KM, "loop").when(km <= MAX_KM, "direct").otherwise("unknown"),
-            "bike": F.lower(strip("rideable_type")),
-            "rider": F.lower(strip("member_casual")),
-            "log_km": log_km,
-            "log_km_squared": log_km * log_km,
-        }
-    )
+    log_km = F.when(km.between(MIN_KM, MAX_KM), _rounded_log(km, LOG_KM_STEP)).otherwise(0.0)
+    course = F.when(km < MIN_KM, "loop").when(km <= MAX_KM, "direct").otherwise("unknown")
+    measured = rides.withColumn("km", KM_PER_DEGREE * F.hypot(north, east))
+    return measured.withColumns({"course": course, "log_km": log_km})
 
 
 def fit_durations(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Learn from rides `with_features`; the result adds ``predicted_seconds`` to such rides.
+    """Learn from rides `with_distance`; the result adds ``predicted_seconds`` to such rides.
 
-    One pass reduces the rides to a median per combination of features, which outliers do not move.
-    A ridge regression is then fitted to the logarithms of those medians, weighted by their rides.
+    One pass reduces the rides to a histogram of durations per combination of `TRAITS`. A ridge
+    regression is then fitted to the medians, which outliers do not move, weighted by their rides.
     """
-    median = F.percentile_approx("duration_seconds", 0.5, 100)
-    cells = training.groupBy(FEATURES).agg(F.ln(median).alias("label"), F.count("*").alias("rides"))
+    log_seconds = _rounded_log(F.col("duration_seconds"), LOG_SECONDS_STEP).alias("log_seconds")
+    histograms = _with_features(training.groupBy(*TRAITS, log_seconds).count())
+    cells = histograms.groupBy(FEATURES).agg(
+        F.percentile("log_seconds", 0.5, F.col("count")).alias("label"),
+        F.sum("count").alias("rides"),
+    )
     cells, seen = observed(cells, cells=F.count("*"))
     if not seen["cells"]:
         return lambda rides: rides.withColumn("predicted_seconds", F.lit(FALLBACK_SECONDS))
@@ -59,7 +60,7 @@ def fit_durations(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
     seconds = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(float(SECONDS_PER_DAY)))
 
     def predict(rides: DataFrame) -> DataFrame:
-        scored = model.transform(hasher.transform(rides))
+        scored = model.transform(hasher.transform(_with_features(rides)))
         return scored.select(*rides.columns, seconds.alias("predicted_seconds"))
 
     return predict
@@ -84,4 +85,18 @@ def ride_duration_model(spark: SparkSession, data_dir: str, held_out_days: int =
 
 def _usable(raw: DataFrame) -> DataFrame:
     rides = with_date_and_duration(with_typed_times(raw))
-    return with_features(keep_where(rides, F.col("duration_seconds").between(1, SECONDS_PER_DAY)))
+    return with_distance(keep_where(rides, F.col("duration_seconds").between(1, SECONDS_PER_DAY)))
+
+
+def _with_features(traits: DataFrame) -> DataFrame:
+    return traits.withColumns(
+        {
+            "bike": F.lower(strip("rideable_type")),
+            "rider": F.lower(strip("member_casual")),
+            "log_km_squared": F.col("log_km") ** 2,
+        }
+    )
+
+
+def _rounded_log(value: Column, step: float) -> Column:
+    return F.rint(F.ln(value) / step) * step

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from wharfline.functions import quoted
 from wharfline.storage import checkpointed
 
 # RFC 4180 quoting, and none of the trimming that Spark's CSV writer does by default.
@@ -45,4 +46,5 @@ def write_parquet(frame: DataFrame, folder: str, partition_by: Sequence[str] = (
     """Write rows as Parquet and return them as read back. No earlier partition survives."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*frame.columns)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return stored.select(*map(quoted, frame.columns)) if partition_by else stored

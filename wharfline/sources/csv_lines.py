@@ -14,10 +14,13 @@ from wharfline.functions.parsing import parse_as
 from wharfline.functions.text import is_blank, strip
 from wharfline.operators.expectations import first_broken
 from wharfline.operators.joins import lookup_join
+from wharfline.operators.partitioning import spread
 from wharfline.operators.shaping import keep_where
 from wharfline.sources.tables import read_table
 
 ORIGIN = ("file_path", "line_no")
+# Where lines are shared out, this many neighbours stay together and are aggregated together.
+RUN_LINES = 1000
 
 
 def read_lines(spark: SparkSession, data_dir: str, folder: str = "", suffix: str = "") -> DataFrame:
@@ -27,6 +30,11 @@ def read_lines(spark: SparkSession, data_dir: str, folder: str = "", suffix: str
     return lines.where(path.startswith(folder) & path.endswith(suffix))
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """`spread` the lines in short runs, so that a long file does not stay in one task."""
+    return spread(lines, "file_path", F.floor(F.col("line_no") / RUN_LINES))
+
+
 def read_headers(lines: DataFrame) -> DataFrame:
     """Per file, its ``header_text`` as written and its column names in ``header``."""
     return lines.where(F.col("line_no") == 1).select(
@@ -38,7 +46,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
 
 def read_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The lines after the header with their ``fields``, and their file's row of any `headers`."""
-    records = lines.where(F.col("line_no") > 1)
+    records = spread_lines(lines.where(F.col("line_no") > 1))
     if headers is not None:
         records = lookup_join(records, headers, ["file_path"], "inner")
     return records.withColumn("fields", split_fields("line_text"))

@@ -14,7 +14,8 @@ from wharfline.functions.type_inference import first_fitting
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.ranking import first_per_group
 from wharfline.operators.shaping import keep_where
-from wharfline.storage import checkpointed
+from wharfline.sources.csv_lines import spread_lines
+from wharfline.storage import staged
 
 # The separators to try, each with a weight: commas also occur inside values, the others rarely do.
 SEPARATORS = {",": 1.0, ";": 1.7, "\t": 1.7, "|": 1.7}
@@ -23,7 +24,7 @@ QUOTES = "\"'"
 
 def filled_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not blank, without a byte order mark. The other steps expect these."""
-    filled = lines.where(~is_blank("line_text"))
+    filled = spread_lines(lines.where(~is_blank("line_text")))
     return filled.withColumn("line_text", F.ltrim("line_text", F.lit(BYTE_ORDER_MARK)))
 
 
@@ -52,10 +53,12 @@ def detect_dialects(lines: DataFrame) -> DataFrame:
     ]
     quoted_field = rf"(?:\A|[{separators}])([{QUOTES}]).*?\1(?:[{separators}]|\z)"
     uses_quote = F.col("quoted_with") == F.col("quote")
+    # Ignoring double quotes would split their fields, and so give a wider record that seems better.
+    respects_quotes = uses_quote | (F.col("quoted_with") != '"')
     agreeing = (
         outlines.withColumn("quoted_with", F.regexp_extract("outline", quoted_field, 1))
         .select("*", F.inline(F.array(*trials)))
-        .where((F.col("width") > 1) | (F.col("separator") == ","))
+        .where(respects_quotes & ((F.col("width") > 1) | (F.col("separator") == ",")))
         .groupBy("file_path", "separator", "quote", "weight", "width")
         .agg(
             F.sum("lines").alias("lines"),
@@ -74,12 +77,12 @@ def detect_dialects(lines: DataFrame) -> DataFrame:
 def detect_layouts(lines: DataFrame) -> DataFrame:
     """Per file, its dialect, its ``header`` fields if it has a header, and its ``columns``.
 
-    The first line is a header if it has text above a column of numbers or dates, or if it has
-    nothing but text and no gaps.
+    The first line is a header if it has text above at least half of the columns of numbers or
+    dates, or if it has nothing but text and no gaps.
     """
-    dialects = checkpointed(detect_dialects(lines))
+    dialects = staged(detect_dialects(lines))
     top, below = F.col("top"), F.col("below")
-    text_above_values = F.bool_or((top == 0) & (below != 0))
+    text_above_values = F.avg(F.when(below != 0, (top == 0).cast("int"))) >= 0.5
     only_text = F.bool_and(top.eqNullSafe(0))
     # A group is the columns of one line.
     files = _column_evidence(lines, dialects).groupBy("file_path")

@@ -14,18 +14,22 @@ from wharfline.sources.line_blocks import BLOCK_COLUMNS, explode_lines, line_blo
 from wharfline.sources.tables import HTTP_OK
 
 
-def gzip_lines(files: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:
+def gzip_lines(files: DataFrame, key: str = "url", keep: Sequence[str] = ()) -> DataFrame:
     """Every ``line`` of the files, stripped of white space, with its ``line_no``.
 
     A file is ``readable`` if its request succeeded and its body is complete gzip of valid UTF-8.
     A file that is unreadable or empty gives one row with a null line.
+
+    Args:
+        key: the column that tells the rows of `files` apart.
+        keep: more of their columns to repeat on every line.
     """
     columns = f"readable boolean, {BLOCK_COLUMNS}"
 
     def cut(some: DataFrame) -> DataFrame:
-        return expand_rows(some, _unpack, ["http_status", "body"], columns, keep)
+        return expand_rows(some, _unpack, ["http_status", "body"], columns, [key, *keep])
 
-    return explode_lines(cut_into_blocks(files, cut)).withColumn("line", strip("line"))
+    return explode_lines(cut_into_blocks(files, cut, key)).withColumn("line", strip("line"))
 
 
 def _unpack(http_status: int | None, body: bytes | None) -> Iterator[tuple]:

@@ -17,7 +17,7 @@ from wharfline.functions.markup import (
     text_pieces,
 )
 from wharfline.functions.parsing import parse_minute
-from wharfline.functions.text import strip
+from wharfline.functions.text import null_to_empty, strip
 from wharfline.functions.urls import resolve
 from wharfline.operators.partitioning import spread
 from wharfline.operators.shaping import keep_where
@@ -41,7 +41,7 @@ def page_links(pages: DataFrame, suffix: str = "") -> DataFrame:
         F.col("url").alias("page_url"),
         (F.col("offset") + 1).alias("link_no"),
         "href",
-        resolve("url", "href").alias("file_url"),
+        null_to_empty(resolve("url", "href")).alias("file_url"),
     )
 
 
@@ -75,7 +75,8 @@ def listing_rows(pages: DataFrame, target: str, suffix: str) -> DataFrame:
     return (
         decoded.withColumn("rows", F.filter(F.transform("hrefs", entry), is_listed))
         .withColumn("first_match", F.get(F.filter("rows", is_match), 0)["row_no"])
-        .select("page_url", "first_match", F.inline("rows"))
+        .select("page_url", "first_match", F.inline_outer("rows"))
+        .where(F.isnotnull("row_no"))
         .withColumn("listed_at", parse_minute("shown"))
         .withColumn("selected", F.equal_null("row_no", "first_match"))
         .drop("first_match")
