@@ -25,7 +25,7 @@ BAD_TIMES = [
 ]
 BAD_DATES = [None, "", "pending", "2022-02-30", "2022-6-1", " 2022-06-01", "2022-06-01 00:00:00"]
 # The last two sort one way by code point and the other way by UTF-16 unit.
-NAMES = [None, "", "Elm", "elm", " Elm", "Elm ", 'Oak, "Old"', "\N{LATIN SMALL LIGATURE FI}", "\N{BICYCLE}"]
+NAMES = [None, "", "Elm", "elm", " Elm", "Elm ", 'Oak, "Old"', "\ufb01", "\N{BICYCLE}"]
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 RIDE_HEADER = (
@@ -58,13 +58,19 @@ def tables() -> dict[str, list]:
 
 def rides(pick: random.Random) -> list[dict]:
     """Rides around the turn of the year, the daylight shifts and the cutoffs of the loads."""
-    starts = ["2022-12-25 23:59:59", "2023-03-12 01:30:00", "2023-06-30 12:00:00", "2023-11-05 00:30:00"]
+    starts = [
+        "2022-12-25 23:59:59",
+        "2023-03-12 01:30:00",
+        "2023-06-30 12:00:00",
+        "2023-11-05 00:30:00",
+    ]
     stations = [None, "", "1", "01", "a", "A", "b", "c"]
     rows = []
     for _ in range(400):
         start = datetime.fromisoformat(pick.choice(starts))
         start += timedelta(days=pick.choice([0, 0, 1, 7, 14, 28, 371]), hours=pick.randrange(2))
-        end = start + timedelta(seconds=pick.choice([-90000, -1, 0, 1, 600, 7200, 86400, 86401, 2.4e9]))
+        seconds = pick.choice([-90000, -1, 0, 1, 600, 7200, 86400, 86401, 2.4e9])
+        end = start + timedelta(seconds=seconds)
         rows.append(
             {
                 "ride_id": pick.choice([None, "", *(f"r{pick.randrange(150)}" for _ in range(12))]),
@@ -91,9 +97,11 @@ def rides(pick: random.Random) -> list[dict]:
 def trips(pick: random.Random) -> list[dict]:
     """Trips with ties everywhere, and days whose mean duration is exactly a half."""
     durations = [None, "", "n/a", "1e3", " 5", "5.", ".5", "+5", "NaN", "-7.25", "1,200.0", "1200"]
+    birth_years = [None, -3, 999, 1000, 2030, 9999, 10000, *range(1980, 1992)]
     rows = []
     for _ in range(300):
-        start = datetime(2019, 12, 1) + timedelta(days=pick.choice([-365, -190, -1, 0, 3, 4, 14, 15, 17]))
+        days = pick.choice([-365, -190, -1, 0, 3, 4, 14, 15, 17])
+        start = datetime(2019, 12, 1) + timedelta(days=days)
         start += timedelta(seconds=pick.choice([0, 86399]))
         rows.append(
             {
@@ -104,7 +112,7 @@ def trips(pick: random.Random) -> list[dict]:
                 "from_station_name": pick.choice(NAMES),
                 "usertype": pick.choice([None, "", "Subscriber"]),
                 "gender": pick.choice([None, "", "Male", "male ", "Female"]),
-                "birthyear": pick.choice([None, -3, 999, 1000, 2030, 9999, 10000, *range(1980, 1992)]),
+                "birthyear": pick.choice(birth_years),
             }
         )
     halves = {"2019-01-01": ["0.1", "0.6"], "2019-01-02": ["-0.1", "-0.2"], "2019-01-03": ["2.675"]}
@@ -218,11 +226,12 @@ def csv_lines() -> list[tuple]:
     """Ride exports, registers, shops and staff lists."""
     ride = "r,bike,{},{},Elm,007,Oak,A8,{},-68.1,,42,member".format
     noon, later = "2023-01-01 12:00:00", "2023-01-02 12:00:01"
+    latitudes = ["42.5", "42.5", "", '""', '"-1"', "4W", " 42", "NaN"]
     register = "Model,VIN (1-10),Make,Postal Code,Model Year,City,2020 Census Tract,DOL Vehicle ID"
     files = {
         "rides/a.csv": [
             RIDE_HEADER,
-            *(ride(noon, later, lat) for lat in ["42.5", "42.5", "", '""', '"-1"', "4W", " 42", "NaN"]),
+            *(ride(noon, later, latitude) for latitude in latitudes),
             ride("2023-01-08 00:00:00", noon, "1"),
             ride("2023-01-22 00:00:00", "soon", "1"),
             ride("2023-03-12 01:30:00", "2023-03-12 02:30:00", "1"),
@@ -270,7 +279,9 @@ def csv_lines() -> list[tuple]:
         **shop("long-code", products=["3,0123456789a,d"]),
         **shop("bad-date", accounts=["8,,,,,,,,2021-02-29"]),
         **shop("orphan", transactions=["t3,,3,,,,"]),
-        **{f"ledger/new/{table}.csv": ["header"] for table in ("products", "accounts", "transactions")},
+        "ledger/new/products.csv": ["header"],
+        "ledger/new/accounts.csv": ["header"],
+        "ledger/new/transactions.csv": ["header"],
     }
     headless = [("rides/cut.csv", 2, ride(noon, noon, "1")), ("vehicles/cut.csv", 2, "a,b")]
     return file_lines(files) + headless
@@ -299,7 +310,9 @@ def zip_archives() -> list[tuple]:
     stored = zipped(("a.csv", trips_csv), ("b.csv", "a\nSOUND\n"), method=zipfile.ZIP_STORED)
     bad_note = zipped(("a.csv", trips_csv), ("note.txt", "SOUND"), method=zipfile.ZIP_STORED)
     bodies = {
-        "both.zip?mirror=2": zipped(("old.csv", trips_csv + b"\xff\xfe"), ("sub/NEW.CSV", rides_csv)),
+        "both.zip?mirror=2": zipped(
+            ("old.csv", trips_csv + b"\xff\xfe"), ("sub/NEW.CSV", rides_csv)
+        ),
         "mac.zip": zipped(("__MACOSX/._a.csv", b"\x00\x05"), ("d/", ""), ("data.csv", trips_csv)),
         "slip.zip": zipped(("../../up.csv", "a\n1"), ("/abs.csv", "a\n"), ("..\\win.csv", "\n")),
         "twins.zip": zipped(("same.csv", ""), ("same.csv", "a\n1\n\n"), method=zipfile.ZIP_BZIP2),
@@ -312,7 +325,12 @@ def zip_archives() -> list[tuple]:
         "nothing.zip": b"",
         "null.zip": None,
     }
-    headers = ['attachment; filename="a b.zip"', "filename=a.zip; size=1", 'filename=""', "FILENAME=x"]
+    headers = [
+        'attachment; filename="a b.zip"',
+        "filename=a.zip; size=1",
+        'filename=""',
+        "FILENAME=x",
+    ]
     return [
         *((f"{SITE}/{name}", "trips", 200, None, body) for name, body in bodies.items()),
         *((f"{SITE}/named/{n}", "trips", 200, text, stored) for n, text in enumerate(headers)),
@@ -329,11 +347,14 @@ def index_pages() -> list[tuple]:
     root = f"""<!DOCTYPE html><html><head><script>var a = '<a href="script.csv"><table>';</script>
         <style>a > b {{}}</style></head><body><!-- <a href="comment.csv">x</a> <tr> -->
         <img alt='<a href="alt.csv">'> 1 < 2 <abbr href="abbr.csv">no</abbr>
-        <TABLE class="files wide"><tr><th><a href="?sort=name">Name</a></th><TH> Last <b>seen </b></TH></tr>
+        <TABLE class="files wide">
+        <tr><th><a href="?sort=name">Name</a></th><TH> Last <b>seen </b></TH></tr>
         <tr></tr>
         <tr><td><a href="../">Parent Directory</a></td><td>&nbsp; </td></tr>
-        <tr><td><a name="top">top</a><A title="a > b" HREF='gone.csv'>gone</A></td><td>soon</td></tr>
-        <tr><td><a href=UP.CSV>up</a></td><td>2024-01-19 10:27</td><td>&deg;F &amp;lt; "x", y</td></tr>
+        <tr><td><a name="top">top</a><A title="a > b" HREF='gone.csv'>gone</A></td>
+            <td>soon</td></tr>
+        <tr><td><a href=UP.CSV>up</a></td><td>2024-01-19 10:27</td>
+            <td>&deg;F &amp;lt; "x", y</td></tr>
         <tr><td><a data-href="no.csv"
             href = "./a&amp;b&#46;csv">a</a></td><td><b>2024-01-19</b> 10:27&nbsp;</td></tr>
         <tr><td><a href="d/../hot.csv">hot</a></td><td>2024-01-19 10:27</td></tr>
@@ -344,7 +365,8 @@ def index_pages() -> list[tuple]:
         <tr><td><a href="{SITE}/hot.csv">again</a></td><td></td></tr></table></body></html>"""
     bare = """<pre><a href="../">Parent Directory</a> <a href=..> Parent Directory</a>
         <a href="e/"><img src=e.gif></a> <a name=n>No <b>link</b> &amp; more</a> <a href>empty</a>
-        <a href="/failed.csv">&nbsp;</a> <a href="../../../iso.csv">iso</a> <a href=/late.csv>late</a>
+        <a href="/failed.csv">&nbsp;</a> <a href="../../../iso.csv">iso</a>
+        <a href=/late.csv>late</a>
         <a href="//a.example.org/bodiless.csv">b</a> <a href="/hot.csv">hot</a></pre>"""
     return [
         (f"{SITE}/", root),

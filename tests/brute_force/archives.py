@@ -25,7 +25,8 @@ def unpacked(data_dir, wanted=is_data, most=None):
             continue
         try:
             archive = zipfile.ZipFile(io.BytesIO(row["body"] or b""))
-            chosen = [(n, info) for n, info in enumerate(archive.infolist(), 1) if wanted(info.filename)]
+            entries = enumerate(archive.infolist(), 1)
+            chosen = [(n, info) for n, info in entries if wanted(info.filename)]
             members = [(n, info.filename, archive.read(info)) for n, info in chosen[:most]]
         except (zipfile.BadZipFile, zlib.error):
             yield row, "bad_archive", []
@@ -73,6 +74,15 @@ def zip_member_inventory(data_dir):
             yield row["url"], number, name, len(data), *flags, name == "data.csv", lines
 
 
+def zip_header_layouts(data_dir):
+    sizes = defaultdict(list)
+    for row, _, members in unpacked(data_dir):
+        for header, records in (named_records(data) for *_, data in members):
+            sizes[row["feed"], *header].append(len(records))
+    for (feed, *header), members in sizes.items():
+        yield feed, header or [""], len(members), sum(members)
+
+
 def stream_archive_ingest(data_dir):
     for row, problem, members in unpacked(data_dir):
         records = sum(len(named_records(data)[1]) for *_, data in members)

@@ -85,13 +85,15 @@ def ride_counts_job(data_dir):
     statistics = (fmean(weeks), max(weeks), min(weeks)) if weeks else (None, None, None)
     for day, count in days.items():
         earlier = day and days.get(day - timedelta(7))
-        yield day, day and day.isoweekday(), count, earlier, earlier and count - earlier, *statistics
+        change = earlier and count - earlier
+        yield day, day and day.isoweekday(), count, earlier, change, *statistics
 
 
 def ride_quality_gate_job(data_dir):
     days = defaultdict(list)
     for start, end in (row[4:6] for row in ride_csv_typed_scan(data_dir)):
-        days[start and str(start.date())] += [(end - start) // timedelta(0, 1)] if start and end else []
+        seconds = [(end - start) // timedelta(seconds=1)] if start and end else []
+        days[start and str(start.date())] += seconds
     passed = all(sum(seconds) <= 86400 for seconds in days.values())
     for day, seconds in days.items():
         yield day, sum(seconds) if seconds else None, int(sum(seconds) <= 86400), passed
@@ -120,7 +122,11 @@ def csv_schema_inference(data_dir):
         records = fitting(header, lines).values()
         for index, title in enumerate(fields_of(header)):
             values = [fields[index] for fields in records if fields[index]]
-            fit = (k for k, convert in conversions.items() if values and None not in map(convert, values))
+            fit = (
+                kind
+                for kind, convert in conversions.items()
+                if values and None not in map(convert, values)
+            )
             name, inferred = title.strip(WHITE_SPACE), next(fit, "string")
             final = "string" if name == "end_station_id" else inferred
             table = path.split("/")[-1].split(".")[0]
@@ -131,7 +137,10 @@ def vehicle_csv_to_table(data_dir):
     for path, header, lines in files(data_dir, "vehicles/"):
         for number, fields in fitting(header, lines).items() if header is not None else []:
             text = dict(zip(fields_of(header), fields)).get
-            values = (to_integer(text(n), bits) if bits else text(n) or None for n, bits in REGISTER.items())
+            values = (
+                to_integer(text(name), bits) if bits else text(name) or None
+                for name, bits in REGISTER.items()
+            )
             yield path, number, *values
 
 

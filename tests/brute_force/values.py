@@ -7,7 +7,9 @@ from collections.abc import Iterator
 from datetime import date, datetime
 
 # Python also counts four control characters as space, which Unicode does not.
-WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+WHITE_SPACE = "".join(
+    c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"
+)
 
 
 def to_time(text: str | None, form: str = "%Y-%m-%d %H:%M:%S") -> datetime | None:

@@ -116,7 +116,8 @@ def page_link_list(data_dir):
             for number, anchor in enumerate([] if list(page.iter("table")) else page.iter("a"), 1):
                 text = "".join(anchor.itertext())
                 if (label := text.strip(WHITE_SPACE)) and text != "Parent Directory":
-                    yield source, row.get("page_id"), row["url"], number, label, anchor.get("href", "")
+                    href = anchor.get("href", "")
+                    yield source, row.get("page_id"), row["url"], number, label, href
 
 
 def index_tree_depths(data_dir):
@@ -138,14 +139,18 @@ def climate_files(data_dir):
         if row["http_status"] == 200 and row["body"] is not None and url.endswith(".csv"):
             header, *records = list(records_of(row["body"].decode())) or [[]]
             named = [dict(zip(header, record)) for record in records]
-            pairs = [(r.get("DATE", ""), to_decimal(r.get("HourlyDryBulbTemperature"))) for r in named]
+            pairs = [
+                (record.get("DATE", ""), to_decimal(record.get("HourlyDryBulbTemperature")))
+                for record in named
+            ]
             yield url, len(records), [pair for pair in pairs if pair[1] is not None]
 
 
 def hottest_readings_per_file(data_dir):
     for url, records, readings in climate_files(data_dir):
         hottest = max((degrees for _, degrees in readings), default=None)
-        when = min((time for time, degrees in readings if time and degrees == hottest), default=None)
+        times = (time for time, degrees in readings if time and degrees == hottest)
+        when = min(times, default=None)
         yield url, records, len(readings), hottest, when
 
 
@@ -191,6 +196,7 @@ def manifest_entry_audit(data_dir):
     for manifest, number, url in manifest_entries(files):
         lines = gzip_lines(files[url]) if url in files else None
         if lines is None:
-            yield manifest, number, url, "unreadable" if url in files else "missing", None, None, None
+            outcome = "unreadable" if url in files else "missing"
+            yield manifest, number, url, outcome, None, None, None
         else:
             yield manifest, number, url, "ok", len(lines), lines.count(""), sum(map(len, lines))

@@ -14,7 +14,9 @@ BRUTE_FORCE = {
     for name in all_jobs()
     if hasattr(module, name)
 }
-EXACT_JOBS = [name for name, job in all_jobs().items() if name in BRUTE_FORCE or equivalent_sql(job)]
+EXACT_JOBS = [
+    name for name, job in all_jobs().items() if name in BRUTE_FORCE or equivalent_sql(job)
+]
 
 # Jobs whose last column has a free wording, and how to get at its meaning.
 MEANING_OF_LAST_COLUMN = {

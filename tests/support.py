@@ -74,7 +74,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     wanted = in_order(expected)
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(same, left, right)), f"{left} != {right}"
-    assert len(got) == len(wanted), f"extra {got[len(wanted) :][:3]}, lacks {wanted[len(got) :][:3]}"
+    extra, lacking = got[len(wanted) :], wanted[len(got) :]
+    assert len(got) == len(wanted), f"extra {extra[:3]}, lacks {lacking[:3]}"
 
 
 def zipped(*members: tuple[str, str | bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:

@@ -140,7 +140,8 @@ def test_durations_are_predicted_from_hardly_any_history(spark, tmp_path, earlie
 
 
 def station_days(data_dir):
-    starts = ((r["start_station_id"], to_time(r["started_at"])) for r in table_rows(data_dir, "rides"))
+    rows = table_rows(data_dir, "rides")
+    starts = ((row["start_station_id"], to_time(row["started_at"])) for row in rows)
     return Counter((key, start.date()) for key, start in starts if key is not None and start)
 
 

@@ -3,6 +3,7 @@
 import gzip
 import os
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,9 +58,15 @@ def test_a_malformed_record_fails_even_a_count(spark, tmp_path):
 
 def test_overrides_and_plain_names_on_an_inferred_scan(spark, tmp_path):
     text = "VIN (1-10),Postal Code,Range (mi),Sold\nA,01234,215,2020-02-29\n"
-    scanned = scan_csv_inferred(spark, make_files(tmp_path, {"a.csv": text}), {"Postal Code": "string"})
+    folder = make_files(tmp_path, {"a.csv": text})
+    scanned = scan_csv_inferred(spark, folder, {"Postal Code": "string"})
     (row,) = with_plain_names(scanned, {"VIN (1-10)": "vin"}).collect()
-    assert row.asDict() == {"vin": "A", "postal_code": "01234", "range_mi": 215, "sold": date(2020, 2, 29)}
+    assert row.asDict() == {
+        "vin": "A",
+        "postal_code": "01234",
+        "range_mi": 215,
+        "sold": date(2020, 2, 29),
+    }
 
 
 def test_documents_of_one_schema_flatten_to_dotted_columns(spark, tmp_path):
@@ -102,7 +109,15 @@ def test_imported_files_are_open_to_sql(command, tmp_path, capsys):
 def test_every_job_is_listed(command, capsys):
     command("list")
     listed = capsys.readouterr().out
-    assert all(f"{name}(" in listed for name in all_jobs())
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert all(f"{name}(" in listed and f"| `{name}`" in documented for name in all_jobs())
+
+
+def test_a_job_is_described_with_its_defaults(command, capsys):
+    command("describe", "longest_trip_per_age")
+    described = capsys.readouterr().out
+    assert "born on 1 January" in described
+    assert "today = '2019-12-31'" in described
 
 
 @pytest.mark.parametrize(

@@ -96,7 +96,12 @@ def test_no_change_of_two_characters_gets_another_form_through(spark, parse, exp
 
 
 def test_other_forms_of_the_right_length_are_no_times(spark):
-    texts = ["02020-2-19 10:20:30", "2020-02-19 1:2:3+01", "2020-2-1 1:2:3+1:00", "2020-02-19 1:20:3.5"]
+    texts = [
+        "02020-2-19 10:20:30",
+        "2020-02-19 1:2:3+01",
+        "2020-2-1 1:2:3+1:00",
+        "2020-02-19 1:20:3.5",
+    ]
     assert evaluate(spark, parsing.parse_timestamp("v"), texts) == [None] * len(texts)
 
 
@@ -135,7 +140,8 @@ def test_file_names_and_stems(spark):
 
 
 def test_hash_keys_keep_null_empty_and_shifted_values_apart(spark):
-    pairs = [(None, ""), ("", None), ("", ""), ("null", ""), ("ab", "c"), ("a", "bc"), ('a","b', "")]
+    pairs = [(None, ""), ("", None), ("", ""), ("null", "")]
+    pairs += [("ab", "c"), ("a", "bc"), ('a","b', "")]
     keys = spark.createDataFrame(pairs, "a string, b string").select(text.hash_key("a", "b"))
     assert keys.distinct().count() == len(pairs)
 

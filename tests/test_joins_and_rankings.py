@@ -24,7 +24,8 @@ def skewed(spark):
 @pytest.fixture
 def labels(spark):
     """A label for each even key and for the null key."""
-    return spark.range(-2, 997, 2).select(F.nullif("id", F.lit(-2)), -F.col("id")).toDF("key", "label")
+    numbers = spark.range(-2, 997, 2)
+    return numbers.select(F.nullif("id", F.lit(-2)), -F.col("id")).toDF("key", "label")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -39,7 +39,9 @@ def test_exactly_the_chosen_members_land(spark, awkward_dir, tmp_path, job, want
     assert files_under(downloads) == landed
 
 
-@pytest.mark.parametrize("name", ["../../up", "/abs", "..\\win", "..", "", "c:x", "n\0ul", "é" * 300])
+@pytest.mark.parametrize(
+    "name", ["../../up", "/abs", "..\\win", "..", "", "c:x", "n\0ul", "é" * 300]
+)
 def test_no_name_leads_out_of_the_folder(spark, tmp_path, name):
     folder = tmp_path / "with space%20and é"
     landed = Landing(spark, str(folder)).put("source", name, [b"ab", b"c"])
@@ -92,7 +94,8 @@ def converted(spark, data_dir, output_dir):
 def test_each_document_gets_a_csv_file_of_its_own_columns(spark, awkward_dir, tmp_path):
     outputs = converted(spark, awkward_dir, tmp_path)
     assert outputs["b/site.json"] == [["a.b", "a.c", "k"], ["later", "[]", "-2e-3"]]
-    assert outputs["b/site.v2.json"] == [["id", "site note"], *([id, ""] for id in ["1", "", "x", "1"])]
+    ids = ["1", "", "x", "1"]
+    assert outputs["b/site.v2.json"] == [["id", "site note"], *([id, ""] for id in ids)]
     assert len(list(tmp_path.rglob("site.csv"))) == 3
     assert outputs["no-cells.json"] == ""
     assert outputs["cut.json"].startswith("invalid JSON")
@@ -101,7 +104,8 @@ def test_each_document_gets_a_csv_file_of_its_own_columns(spark, awkward_dir, tm
 
 def test_a_rerun_replaces_the_file_of_a_changed_document(spark, tmp_path):
     for number in (1, 2):
-        data_dir = write_tables(tmp_path / str(number), json_files=[("a.json", f'{{"n": {number}}}')])
+        document = ("a.json", f'{{"n": {number}}}')
+        data_dir = write_tables(tmp_path / str(number), json_files=[document])
         assert converted(spark, data_dir, tmp_path) == {"a.json": [["n"], [str(number)]]}
     assert len(list(tmp_path.rglob("a.csv"))) == 1
 
@@ -109,7 +113,8 @@ def test_a_rerun_replaces_the_file_of_a_changed_document(spark, tmp_path):
 def test_long_lists_are_cut_without_changing_the_result(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(partitioning, "LARGE_FILE_BYTES", 200)
     monkeypatch.setattr(json_records, "BLOCK_CHARACTERS", 100)
-    records = [{"n": n, "text": "}, ] {", "more": {"last": True} if n == 49 else {}} for n in range(50)]
+    records = [{"n": n, "text": "}, ] {", "more": {}} for n in range(50)]
+    records[-1]["more"] = {"last": True}
     sound = json.dumps(records, indent=1)
     endings = {"sound": "] ", "cut": "", "comma": ",]", "mixed": ",1]", "trailing": "]]"}
     bodies = [(f"{name}.json", sound[:-1] + ending) for name, ending in endings.items()]

@@ -2,7 +2,7 @@
 
 import random
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -101,7 +101,7 @@ def test_a_later_run_merges_the_rides_that_arrived_since(spark, tmp_path):
 
     deliver_and_run("2023-01-01 10:00:00", datetime(2023, 1, 1))
     corrected = deliver_and_run("2023-01-02 10:00:00", datetime(2023, 1, 5))
-    assert [(str(row.started_date), row.ride_count) for row in corrected.collect()] == [("2023-01-02", 1)]
+    assert [row[:2] for row in corrected.collect()] == [(date(2023, 1, 2), 1)]
 
 
 @pytest.mark.parametrize(
@@ -136,7 +136,8 @@ def test_upserts_read_the_same_after_they_are_merged(spark, monkeypatch, tmp_pat
 def test_quarantined_rides_are_stored_unchanged(spark, tmp_path):
     received = {"received_at": datetime(2023, 1, 1), "ended_at": "2023-01-01 10:05:00"}
     good = {"ride_id": "a", "started_at": "2023-01-01 10:00:00", **received}
-    data_dir = write_tables(tmp_path, rides=[good, {"ride_id": "b", "started_at": "ten", **received}])
+    bad = {"ride_id": "b", "started_at": "ten", **received}
+    data_dir = write_tables(tmp_path, rides=[good, bad])
     streaming.stream_ride_validation(spark, data_dir, str(tmp_path))
     store = open_validated_rides(spark, str(tmp_path / "stream_ride_validation"))
     assert store.appended("accepted").first().started_at == datetime(2023, 1, 1, 10)

@@ -90,7 +90,10 @@ def test_extreme_trips_are_written_as_two_lists(spark, awkward_dir, tmp_path):
 def test_zipped_trip_reports_equal_those_of_a_table_of_the_same_trips(spark, sample_dir, tmp_path):
     def typed(field):
         columns = column_types("trips").items()
-        return {n: field(n) if kind == "string" else to_integer(field(n), 64) for n, kind in columns}
+        return {
+            name: field(name) if kind == "string" else to_integer(field(name), 64)
+            for name, kind in columns
+        }
 
     unzipped = write_tables(tmp_path, trips=list(map(typed, brute_force.older_trips(sample_dir))))
     trips.trip_reports_job(spark, sample_dir, str(tmp_path))
@@ -127,14 +130,16 @@ def test_enriched_drive_reports_keep_all_source_columns(spark, awkward_dir, tmp_
     assert len(enriched) == len(ranked) == reports
     assert {"failure", "smart_197_raw", "primary_key"} < set(enriched[0])
     assert '{"smart_1_raw":"9"}' in {row["other_columns"] for row in enriched}
-    unknown = {(r["capacity_bytes"], r["brand_wise_ranking"]) for r in ranked if r["brand"] == "unknown"}
+    unbranded = (row for row in ranked if row["brand"] == "unknown")
+    unknown = {(row["capacity_bytes"], row["brand_wise_ranking"]) for row in unbranded}
     assert unknown == {("500", "1"), ("", "2")}
 
 
 def test_the_combined_trips_have_the_columns_of_both_layouts(spark, awkward_dir, tmp_path):
     trips.zip_trip_layouts_union(spark, awkward_dir, str(tmp_path))
     stored = pq.read_table(tmp_path / "zip_trip_layouts_union").column_names
-    assert {LAYOUT_RENAMES.get(name, name) for name in column_types("trips") | RIDE_TYPES} < set(stored)
+    both = column_types("trips") | RIDE_TYPES
+    assert {LAYOUT_RENAMES.get(name, name) for name in both} < set(stored)
 
 
 def test_ride_counts_job_writes_its_three_reports(spark, awkward_dir, tmp_path):
@@ -184,7 +189,8 @@ def test_the_register_is_replaced_and_open_to_sql(spark, sample_dir, awkward_dir
     vehicles.vehicle_csv_to_table(spark, sample_dir, str(tmp_path), table="cars")
     answers = vehicles.vehicle_reports_job(spark, awkward_dir, str(tmp_path), table="cars")
     by_sql = spark.sql("SELECT city, count(*) FROM cars GROUP BY city")
-    assert_same_rows(answers.where("report = 'per_city'").select("city", "vehicles"), by_sql.collect())
+    per_city = answers.where("report = 'per_city'").select("city", "vehicles")
+    assert_same_rows(per_city, by_sql.collect())
     assert spark.table("cars").columns[2:] == list(column_types("vehicles"))
 
 

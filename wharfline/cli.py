@@ -1,4 +1,4 @@
-"""The command line: list the jobs, import files, run a job, or query the tables in SQL."""
+"""The command line: look up the jobs, import files, run a job, or query the tables in SQL."""
 
 import argparse
 import inspect
@@ -54,6 +54,10 @@ def _parser() -> argparse.ArgumentParser:
     listing = commands.add_parser("list", help="list the jobs and their parameters")
     listing.set_defaults(command=_list_jobs)
 
+    describing = commands.add_parser("describe", help="explain a job and give its defaults")
+    describing.add_argument("job", choices=sorted(all_jobs()), metavar="job")
+    describing.set_defaults(command=_describe_job)
+
     importing = commands.add_parser("import", parents=[session], help="add files to a raw table")
     importing.add_argument("table", choices=IMPORTS)
     importing.add_argument("folder", help="where the files are")
@@ -82,6 +86,13 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name}({', '.join(_parameters(job))})\n    {summary}")
 
 
+def _describe_job(options: argparse.Namespace) -> None:
+    job = all_jobs()[options.job]
+    print(inspect.getdoc(job), end="\n\n")
+    for name, parameter in _parameters(job).items():
+        print(f"{name} = {parameter.default!r}")
+
+
 def _import_files(options: argparse.Namespace) -> None:
     read, needed = IMPORTS[options.table]
     extra = {needed: getattr(options, needed)} if needed else {}

@@ -30,14 +30,14 @@ def resolve(base: ColumnOrName, link: ColumnOrName) -> Column:
     """The absolute URL that `link` stands for on the page at `base`."""
     base, link = as_column(base), as_column(link)
     keeps_path = link.rlike(r"\A(?:[?#]|\z)")
-    folder = F.concat(origin(base), F.lit("/"), F.regexp_extract(base, rf"\A{_ORIGIN}/([^?#]*/)", 1))
+    folders = F.regexp_extract(base, rf"\A{_ORIGIN}/([^?#]*/)", 1)
     inherited = (
         F.when(link.rlike(rf"\A{_SCHEME}"), "")
         .when(link.startswith("//"), _leading(base, _SCHEME))
         .when(link.startswith("/"), origin(base))
         .when(link.startswith("?"), _leading(base, "[^?#]*"))
         .when(keeps_path, without_fragment(base))
-        .otherwise(folder)
+        .otherwise(F.concat(origin(base), F.lit("/"), folders))
     )
     merged = F.concat(inherited, link)
     has_dots = (link.rlike(_DOT_SEGMENT) | base.contains("/.")) & ~keeps_path

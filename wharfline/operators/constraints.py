@@ -84,7 +84,7 @@ def key_violations(raw: DataFrame, table: Table) -> DataFrame:
 
 
 def conformance(raw: DataFrame, table: Table) -> DataFrame:
-    """Per checked column, how many values are ``missing``, were ``checked`` and are ``violations``."""
+    """Per checked column, the ``missing`` and ``checked`` values and the ``violations``."""
     violations = table.violations(raw)
 
     def figures(field: StructField) -> dict[str, Column]:

@@ -38,7 +38,10 @@ def count_rows_and_columns(frame: DataFrame) -> DataFrame:
 
 
 def count_nulls(frame: DataFrame) -> DataFrame:
-    """The position, type and number of nulls of every column."""
+    """The position, type and number of nulls of every column.
+
+    Only plain counts are used, so a session with Parquet aggregate pushdown reads only footers.
+    """
     positions = {name: position for position, name in enumerate(frame.columns, start=1)}
 
     def figures(field: StructField) -> dict[str, Column]:
@@ -46,7 +49,7 @@ def count_nulls(frame: DataFrame) -> DataFrame:
         return {
             "position": F.lit(positions[field.name]),
             "data_type": F.lit("timestamp" if is_wall_clock else field.dataType.simpleString()),
-            "null_count": F.count_if(F.isnull(quoted(field.name))),
+            "null_count": F.count("*") - F.count(quoted(field.name)),
         }
 
     return per_column(frame, figures)

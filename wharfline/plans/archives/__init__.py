@@ -2,6 +2,7 @@
 
 from wharfline.plans.archives.contents import (
     zip_csv_autoload,
+    zip_header_layouts,
     zip_lines_with_provenance,
     zip_member_inventory,
 )
@@ -10,6 +11,7 @@ from wharfline.plans.archives.landing import archive_landing_job, zip_top_level_
 __all__ = [
     "archive_landing_job",
     "zip_csv_autoload",
+    "zip_header_layouts",
     "zip_lines_with_provenance",
     "zip_member_inventory",
     "zip_top_level_extract",

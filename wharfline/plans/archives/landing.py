@@ -26,7 +26,11 @@ def land_archives(archives: DataFrame, choose: Policy, name: Column, folder: str
 def archive_landing_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Extract the first CSV member of every zip download and report what became of each."""
+    """Extract the first CSV member of every zip download and report what became of each.
+
+    The ``outcome`` is ``http_error``, ``bad_archive``, ``no_csv`` or ``extracted``, and only the
+    last leaves a file. Its size and SHA-256 are reported so that a later step can verify it.
+    """
     folder = job_folder(spark, "archive_landing_job", data_dir, output_dir)
     receipts = land_archives(read_archives(spark, data_dir), first_csv, file_name("url"), folder)
     return receipts.select("url", "file_name", "outcome", "member", "member_bytes", "member_sha256")
@@ -35,7 +39,11 @@ def archive_landing_job(
 def zip_top_level_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Extract all top-level CSV members of every download, named by its response header or URL."""
+    """Extract all top-level CSV members of every download, named by its response header or URL.
+
+    Gives one row per download, with the outcomes of `archive_landing_job`. If one chosen member is
+    corrupt, none of that archive is extracted.
+    """
     folder = job_folder(spark, "zip_top_level_extract", data_dir, output_dir)
     name = download_name("url", "content_disposition")
     receipts = land_archives(read_archives(spark, data_dir), top_level_csv, name, folder)

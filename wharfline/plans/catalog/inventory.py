@@ -25,7 +25,10 @@ def table_inventory(
 def column_report(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = LOADED_TABLES
 ) -> DataFrame:
-    """Describe every column of the tables: position, name, type and number of nulls."""
+    """Describe every column of the tables: position, name, type and number of nulls.
+
+    Empty text and NaN are values, not nulls.
+    """
     has_nulls = (F.col("null_count") > 0).alias("has_nulls")
     return _describe_each(spark, data_dir, tables, count_nulls).select(
         "table_name", "position", "column_name", "data_type", "null_count", has_nulls
@@ -35,7 +38,10 @@ def column_report(
 def table_samples(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = LEDGER_TABLES, rows: int = 5
 ) -> DataFrame:
-    """Show a small, repeatable preview of each table."""
+    """Show a small, repeatable preview of each table.
+
+    The rows shown are the first in the order of all columns, so they do not depend on the files.
+    """
     return _describe_each(spark, data_dir, tables, partial(preview, rows=rows))
 
 

@@ -1,4 +1,4 @@
-"""Temperatures from downloaded climate files: CSV of hourly readings, with text among the numbers."""
+"""Temperatures from climate files: CSV of hourly readings, with text among the numbers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,11 @@ def temperature_records(files: DataFrame) -> DataFrame:
 
 
 def hottest_readings_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the highest temperature of every climate file and when it was first measured."""
+    """Find the highest temperature of every climate file and when it was first measured.
+
+    Flagged values such as ``91s`` or ``*`` count as records but not as readings. A file without
+    readings keeps its row.
+    """
     temperature = F.col("temperature")
     hottest_first = F.struct(-temperature, F.isnull("measured_at"), "measured_at")
     hottest = F.min(F.when(temperature.isNotNull(), hottest_first))
@@ -47,7 +51,10 @@ def hottest_readings_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rides_and_temperature_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each day's number of rides beside that day's temperatures from all climate files."""
+    """Put each day's number of rides beside that day's temperatures from all climate files.
+
+    There is a row for every day with rides, whether or not it has readings.
+    """
     records = temperature_records(read_climate_files(spark, data_dir))
     day = null_to_empty(F.substring("measured_at", 1, 10))
     weather = records.groupBy(day.alias("day")).agg(

@@ -62,7 +62,11 @@ def csv_schema_inference(
     output_dir: str | None = None,
     overrides: Mapping[str, str] = TYPE_OVERRIDES,
 ) -> DataFrame:
-    """Infer the column types of every CSV file and write a table definition for each as JSON."""
+    """Infer the column types of every CSV file and write a table definition for each as JSON.
+
+    Every value is looked at, so a type never fails on a later line. `overrides` fixes the type of
+    columns by name. Records of the wrong width and copies of the header have no say.
+    """
     folder = job_folder(spark, "csv_schema_inference", data_dir, output_dir)
     columns = checkpointed(infer_columns(read_lines(spark, data_dir, suffix=".csv"), overrides))
     write_json(table_definitions(columns), folder)
@@ -70,7 +74,11 @@ def csv_schema_inference(
 
 
 def csv_ragged_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit every CSV record to its file's header by padding short records and cutting long ones."""
+    """Fit every CSV record to its file's header by padding short records and cutting long ones.
+
+    For feeds where a damaged record is worth more than none. ``repair`` and ``fields_found`` show
+    what was done to each.
+    """
     return repair_ragged_rows(read_lines(spark, data_dir, suffix=".csv"))
 
 

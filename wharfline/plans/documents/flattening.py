@@ -25,5 +25,8 @@ def json_tree_to_csv_job(
 
 
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records and documents that have each dotted column, by kind of value."""
+    """Count the records and documents that have each dotted column, by kind of value.
+
+    Run it before converting a tree, to see which columns are rare and which change their kind.
+    """
     return json_documents.field_census(read_documents(spark, data_dir))

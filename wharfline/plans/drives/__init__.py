@@ -6,6 +6,7 @@ from wharfline.plans.drives.enrichment import (
     drive_enrichment_job,
     drive_file_lineage,
     drive_primary_key,
+    drive_rank_frequency,
     drive_storage_ranking,
 )
 from wharfline.plans.drives.failures import drive_failure_rate_by_model, drive_failure_risk_model
@@ -18,5 +19,6 @@ __all__ = [
     "drive_failure_risk_model",
     "drive_file_lineage",
     "drive_primary_key",
+    "drive_rank_frequency",
     "drive_storage_ranking",
 ]

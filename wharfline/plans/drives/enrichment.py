@@ -13,7 +13,7 @@ from wharfline.functions.paths import archive_stem
 from wharfline.functions.text import hash_key
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.partitioning import measure
-from wharfline.operators.ranking import most_first, with_buckets, with_dense_rank
+from wharfline.operators.ranking import most_first, number_rows, with_buckets, with_dense_rank
 from wharfline.sinks.reports import write_csv
 from wharfline.sources.archives import (
     csv_blocks,
@@ -72,7 +72,10 @@ def with_storage_ranking(reports: DataFrame) -> DataFrame:
 def drive_file_lineage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Tag every drive report with its source file and the date in that name, and write CSV."""
+    """Tag every drive report with its source file and the date in that name, and write CSV.
+
+    A ``file_date`` that differs from the ``report_date`` shows a report that came in a later file.
+    """
     reports = read_table(spark, data_dir, "drive_stats")
     identified = reports.select("source_path", "report_date", "serial_number")
     tagged = with_lineage(identified, "source_path")
@@ -83,14 +86,34 @@ def drive_file_lineage(
 def drive_capacity_rank_in_brand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rank every drive report's capacity within its brand, and write CSV."""
+    """Rank every drive report's capacity within its brand, and write CSV.
+
+    Equal capacities share a rank and leave no gap. An unknown capacity ranks last.
+    """
     ranked = _brand_ranking_report(read_table(spark, data_dir, "drive_stats"))
     write_csv(ranked, job_folder(spark, "drive_capacity_rank_in_brand", data_dir, output_dir))
     return ranked
 
 
+def drive_rank_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the brands and reports at each capacity rank of `drive_capacity_rank_in_brand`.
+
+    This shows how much of the fleet is its brand's largest size, second largest and so on.
+    """
+    reports = read_table(spark, data_dir, "drive_stats")
+    sizes = reports.groupBy(brand_of("model").alias("brand"), "capacity_bytes").count()
+    ranked = number_rows(sizes, ["brand"], most_first("capacity_bytes"), "rank")
+    return ranked.groupBy(F.col("rank").cast("int").alias("brand_wise_ranking")).agg(
+        F.count("*").alias("brands"), F.sum("count").alias("reports")
+    )
+
+
 def drive_storage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the drive models by capacity and put that ranking on every report."""
+    """Rank the drive models by capacity and put that ranking on every report.
+
+    A model counts with the greatest capacity ever reported for it, since some reports lack the true
+    one. Equal capacities share a rank.
+    """
     return with_storage_ranking(read_table(spark, data_dir, "drive_stats")).select(
         "report_date", "serial_number", "model", "model_capacity", "storage_ranking"
     )
@@ -103,7 +126,11 @@ def drive_capacity_buckets(spark: SparkSession, data_dir: str, buckets: int = 4)
 
 
 def drive_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every drive report a hash of its date and serial number, and count the rows sharing it."""
+    """Give every drive report a hash of its date and serial number, and count the rows sharing it.
+
+    The key depends on nothing else, so it is the same in every run. ``key_rows`` above 1 marks a
+    drive that was reported more than once for a day.
+    """
     key = ["report_date", "serial_number"]
     reports = read_table(spark, data_dir, "drive_stats").select(*key)
     # Nearly all keys are unique, so only the repeated ones are joined back.

@@ -16,13 +16,26 @@ MAGNITUDES = 64
 
 
 def drive_failure_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the drive models by capacity and yearly failure rate, counting a drive's day once."""
-    key = ["model", "serial_number", "report_date"]
+    """Compare the drive models by capacity and by failures per 100 drives and year.
+
+    A drive's day counts once, however often it was reported. Reports without a model, serial
+    number or date are left out.
+    """
+    reports = read_table(spark, data_dir, "drive_stats")
+    identified = reports.dropna(subset=["model", "serial_number", "report_date"])
     capacity = F.max("capacity_bytes").alias("capacity_bytes")
-    reports = read_table(spark, data_dir, "drive_stats").dropna(subset=key)
-    days = reports.groupBy(*key).agg(capacity, _any_failure())
-    drives = days.groupBy("model", "serial_number").agg(
-        capacity, F.count("*").alias("drive_days"), F.count_if("failed").alias("failures")
+    # A day is one bit of a 64-day span, so repeats vanish and a drive has few rows to shuffle.
+    day = F.unix_date("report_date")
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, 64))
+    spans = identified.groupBy("model", "serial_number", F.floor(day / 64)).agg(
+        capacity,
+        F.bit_or(day_bit).alias("reported"),
+        F.bit_or(F.when(F.col("failure") == 1, day_bit).otherwise(0)).alias("failed"),
+    )
+    drives = spans.groupBy("model", "serial_number").agg(
+        capacity,
+        F.sum(F.bit_count("reported")).alias("drive_days"),
+        F.sum(F.bit_count("failed")).alias("failures"),
     )
     return drives.groupBy("model").agg(
         brand_of("model").alias("brand"),
@@ -44,8 +57,8 @@ def drive_days(reports: DataFrame) -> DataFrame:
     def magnitude(counter: str) -> Column:
         return F.ceil(F.log2(F.greatest(F.max(counter), F.lit(0)) + 1.0)).cast("int").alias(counter)
 
-    days = reports.dropna(subset=key).groupBy(*key)
-    return days.agg(_any_failure(), *map(magnitude, RISK_COUNTERS))
+    failed = F.bool_or(F.col("failure").eqNullSafe(1)).alias("failed")
+    return reports.dropna(subset=key).groupBy(*key).agg(failed, *map(magnitude, RISK_COUNTERS))
 
 
 def drive_failure_risk_model(
@@ -62,7 +75,3 @@ def drive_failure_risk_model(
     training = drive_days(reports.where(~held_out))
     risk = fit_naive_bayes(training, "failed", RISK_COUNTERS, MAGNITUDES)
     return drive_days(reports.where(held_out)).withColumn("risk", risk).drop(*RISK_COUNTERS)
-
-
-def _any_failure() -> Column:
-    return F.bool_or(F.col("failure").eqNullSafe(1)).alias("failed")

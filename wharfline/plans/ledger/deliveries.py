@@ -62,7 +62,11 @@ def merge_accounts(store: BatchStore, delivery: DataFrame) -> None:
 def transaction_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = "2022-08-01"
 ) -> DataFrame:
-    """Fill a table with the transactions received before `cutoff`, then append the later ones."""
+    """Fill a table with the transactions received before `cutoff`, then append the later ones.
+
+    A stored transaction is never changed or inserted again. Returns the table, with ``appended``
+    set for the rows of the second delivery.
+    """
     store = open_transactions(spark, state_folder(spark, "transaction_append", output_dir))
     transactions = read_table(spark, data_dir, TRANSACTIONS.name)
     is_later = F.col("received_at") >= time_literal(cutoff)
@@ -75,7 +79,10 @@ def transaction_append(
 def account_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = "2022-07-01"
 ) -> DataFrame:
-    """Fill a table with the accounts received before `cutoff`, then merge in the later ones."""
+    """Fill a table with the accounts received before `cutoff`, then merge in the later ones.
+
+    Returns the table: per customer the whole row received last, and how the merge changed it.
+    """
     store = open_accounts(spark, state_folder(spark, "account_upsert", output_dir))
     accounts = read_table(spark, data_dir, ACCOUNTS.name)
     is_later = F.col("received_at") >= time_literal(cutoff)

@@ -17,7 +17,10 @@ from wharfline.storage import job_folder
 
 
 def ledger_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the null and repeated primary keys that would make a load of the ledger fail."""
+    """Find the null and repeated primary keys that would make a load of the ledger fail.
+
+    Identical rows repeat their key too, and empty text is a null key.
+    """
 
     def violations(table: Table) -> DataFrame:
         return constraints.key_violations(read_table(spark, data_dir, table.name), table).select(
@@ -30,7 +33,10 @@ def ledger_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each transaction once for every product or account it names that does not exist."""
+    """List each transaction once for every product or account it names that does not exist.
+
+    A null reference is allowed, and a parent row counts whatever else is wrong with it.
+    """
     transactions = read_table(spark, data_dir, TRANSACTIONS.name)
     key_names = {table.name: table.key.name for table in LEDGER}
 
@@ -47,7 +53,10 @@ def ledger_orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ledger values that do not fit their declared length or type."""
+    """Count the ledger values that do not fit their declared length or type.
+
+    Gives one row per column that has a rule. Null and empty values are ``missing`` and break none.
+    """
     reports = {
         table.name: constraints.conformance(read_table(spark, data_dir, table.name), table)
         for table in LEDGER

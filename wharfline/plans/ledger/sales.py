@@ -17,7 +17,9 @@ def top_products_per_state(spark: SparkSession, data_dir: str, count: int = 3) -
     out. Repeated products or accounts never multiply a transaction.
     """
     accounts = read_table(spark, data_dir, "accounts").select(
-        F.col("customer_id").alias("account_id"), empty_to_null("state").alias("state"), "received_at"
+        F.col("customer_id").alias("account_id"),
+        empty_to_null("state").alias("state"),
+        "received_at",
     )
     states = first_per_group(accounts, ["account_id"], most_first("received_at", "state"))
     transactions = read_table(spark, data_dir, "account_transactions").select(

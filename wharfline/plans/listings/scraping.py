@@ -21,7 +21,10 @@ from wharfline.storage import checkpointed, job_folder, staged
 
 
 def index_csv_links(spark: SparkSession, data_dir: str, suffix: str = ".csv") -> DataFrame:
-    """Extract the links of every folder listing that end in `suffix`, as absolute URLs."""
+    """Extract the links of every folder listing that end in `suffix`, as absolute URLs.
+
+    Case matters in the suffix. Repeated and dead links stay, in the order of the page.
+    """
     links = page_links(read_listings(spark, data_dir), suffix)
     return links.withColumn("file_name", file_name("file_url"))
 
@@ -29,7 +32,11 @@ def index_csv_links(spark: SparkSession, data_dir: str, suffix: str = ".csv") ->
 def index_listing_rows(
     spark: SparkSession, data_dir: str, target: str = "2024-01-19 10:27", suffix: str = ".csv"
 ) -> DataFrame:
-    """Read links and shown times from the listings' rows, and pick the first CSV at `target`."""
+    """Read links and shown times from the listings' rows, and pick the first CSV at `target`.
+
+    This trusts the time that the page shows, so unlike `index_minute_matches` it needs no response
+    for any file.
+    """
     return html_pages.listing_rows(read_listings(spark, data_dir), target, suffix)
 
 
@@ -52,7 +59,10 @@ def html_table_rows(
 
 
 def page_link_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the links of the listings and web pages that have no table, and write them as CSV."""
+    """List the links of the listings and web pages that have no table, and write them as CSV.
+
+    This is the fallback for the pages in which `html_table_rows` finds nothing.
+    """
     pages = union_all(
         read_table(spark, data_dir, table).withColumn("source", F.lit(table))
         for table in ("index_pages", "pages")
@@ -63,7 +73,11 @@ def page_link_list(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def index_tree_depths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many links each listing lies from the nearest site root, if any leads to it."""
+    """Find how many links each listing lies from the nearest site root, if any leads to it.
+
+    A null ``depth`` marks a folder that a crawl from the roots would miss. Links to parents and to
+    other hosts count like any other.
+    """
     urls = read_table(spark, data_dir, "index_pages").select(F.col("url").alias("node"))
     links = page_links(read_listings(spark, data_dir)).select(
         F.col("page_url").alias("node"), without_fragment("file_url").alias("target")

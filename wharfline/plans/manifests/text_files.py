@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.urls import origin
 from wharfline.operators.joins import lookup_join
+from wharfline.operators.partitioning import measure
 from wharfline.operators.ranking import first_per_group, least_first, number_rows
 from wharfline.operators.shaping import keep_where
 from wharfline.sinks.reports import write_csv, write_parquet
 from wharfline.sources.gzip_text import gzip_lines
 from wharfline.sources.tables import read_table
-from wharfline.storage import checkpointed, job_folder, staged
+from wharfline.storage import job_folder, staged
 
 MANIFEST_SUFFIX = ".paths.gz"
 
@@ -25,10 +26,11 @@ def manifest_entries(files: DataFrame) -> DataFrame:
     )
 
 
-def listed_files(files: DataFrame, entries: DataFrame) -> DataFrame:
-    """The files that some entry names, each once."""
+def listed_files(files: DataFrame, entries: DataFrame, entries_bytes: int) -> DataFrame:
+    """The files that some of the measured `entries` name, each once."""
     listed = entries.select(F.col("file_url").alias("url")).distinct()
-    return lookup_join(files.select("url", "http_status", "body"), listed, ["url"], "left_semi")
+    downloads = files.select("url", "http_status", "body")
+    return lookup_join(downloads, listed, ["url"], "left_semi", lookup_bytes=entries_bytes)
 
 
 def manifest_text_job(
@@ -42,8 +44,8 @@ def manifest_text_job(
     folder = job_folder(spark, "manifest_text_job", data_dir, output_dir)
     files = read_table(spark, data_dir, "web_files")
     order = least_first("manifest_line_no")
-    firsts = checkpointed(first_per_group(manifest_entries(files), ["manifest_url"], order))
-    found = listed_files(files, firsts).withColumn("file_url", F.col("url"))
+    firsts, size = measure(first_per_group(manifest_entries(files), ["manifest_url"], order))
+    found = listed_files(files, firsts, size).withColumn("file_url", F.col("url"))
     fetched = lookup_join(firsts, found, ["file_url"]).withColumn("found", F.isnotnull("url"))
     # Each manifest gets its own copy of the packed file, so many that name one file share the work.
     copies = staged(fetched.hint("rebalance", "manifest_url"))
@@ -62,7 +64,7 @@ def manifest_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A file is unpacked once, however often it is listed.
     """
     files = read_table(spark, data_dir, "web_files")
-    entries = checkpointed(manifest_entries(files))
+    entries, size = measure(manifest_entries(files))
     readable = F.col("readable")
     figures = {
         "lines": F.count("line"),
@@ -70,11 +72,12 @@ def manifest_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "characters": F.zeroifnull(F.sum(F.length("line"))),
     }
     sizes = (
-        gzip_lines(listed_files(files, entries))
+        gzip_lines(listed_files(files, entries, size))
         .groupBy(F.col("url").alias("file_url"), readable)
         .agg(*(F.when(readable, figure).alias(name) for name, figure in figures.items()))
     )
-    numbered = number_rows(entries, ["manifest_url"], least_first("manifest_line_no"), "entry_no")
+    order = least_first("manifest_line_no")
+    numbered = number_rows(entries, ["manifest_url"], order, "entry_no", size)
     return lookup_join(numbered, sizes, ["file_url"]).select(
         "manifest_url",
         F.col("entry_no").cast("int"),

@@ -59,7 +59,11 @@ def rides_per_day(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def weekly_ride_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, by_year: bool = False
 ) -> DataFrame:
-    """Write the average, highest and lowest number of rides per week as one CSV file."""
+    """Write the average, highest and lowest number of rides per week as one CSV file.
+
+    Equal ISO week numbers of different years are one week unless `by_year` is set. Incomplete weeks
+    count, and weeks without rides do not.
+    """
     folder = job_folder(spark, "weekly_ride_stats", data_dir, output_dir)
     daily = daily_counts(read_rides(spark, data_dir))
     return write_report(weekly_statistics(daily, by_year), folder)
@@ -68,7 +72,11 @@ def weekly_ride_stats(
 def rides_vs_last_week(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write how far each day lies above or below the same day a week before as one CSV file."""
+    """Write how far each day lies above or below the same day a week before as one CSV file.
+
+    If that earlier day had no rides the comparison is null, which keeps an outage from looking like
+    growth.
+    """
     folder = job_folder(spark, "rides_vs_last_week", data_dir, output_dir)
     return write_report(weekday_comparison(daily_counts(read_rides(spark, data_dir))), folder)
 

@@ -1,8 +1,10 @@
 WITH parsed AS (
     SELECT
-        CASE WHEN length(started_at) = 19 AND TRY_CAST(started_at AS TIMESTAMP)::VARCHAR = started_at
+        CASE WHEN length(started_at) = 19
+            AND TRY_CAST(started_at AS TIMESTAMP)::VARCHAR = started_at
             THEN TRY_CAST(started_at AS TIMESTAMP) END AS started,
-        CASE WHEN length(ended_at) = 19 AND TRY_CAST(ended_at AS TIMESTAMP)::VARCHAR = ended_at
+        CASE WHEN length(ended_at) = 19
+            AND TRY_CAST(ended_at AS TIMESTAMP)::VARCHAR = ended_at
             THEN TRY_CAST(ended_at AS TIMESTAMP) END AS ended
     FROM rides
 )

@@ -30,7 +30,10 @@ def daily_totals(rides: DataFrame) -> DataFrame:
 def daily_ride_duration_flag(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each day's total ride time and 24-hour flag as Parquet, and read them back."""
+    """Store each day's total ride time and 24-hour flag as Parquet, and read them back.
+
+    The flag judges the sum of a day, so any busy day gets 0. `overlong_rides` judges single rides.
+    """
     folder = job_folder(spark, "daily_ride_duration_flag", data_dir, output_dir)
     return write_parquet(daily_totals(read_rides(spark, data_dir)).drop("ride_count"), folder)
 
@@ -53,7 +56,10 @@ def overlong_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_day_span_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rides by the calendar days from start to end, which exposes impossible end dates."""
+    """Count rides by the calendar days from start to end, which exposes impossible end dates.
+
+    A short ride across midnight spans 1 day. Rides with a malformed time share a null span.
+    """
     return read_rides(spark, data_dir).groupBy(_days_spanned()).agg(F.count("*").alias("rides"))
 
 
@@ -66,7 +72,11 @@ def rides_with_day_span(spark: SparkSession, data_dir: str, days: int | None = N
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of ride duration per start station."""
+    """Estimate the median, 90th and 99th percentile of ride duration per start station.
+
+    One ride that seems to last decades ruins an average but does not move these. Each estimate is a
+    real duration within a thousandth of the station's rides of its true place.
+    """
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("duration_seconds", [*quantiles.values()], PERCENTILE_ACCURACY)
     timed = keep_where(read_rides(spark, data_dir), F.isnotnull("duration_seconds"))

@@ -45,14 +45,21 @@ def with_same_day(rides: DataFrame) -> DataFrame:
 def ride_expectation_report(
     spark: SparkSession, data_dir: str, suite: tuple[Expectation, ...] = RIDE_SUITE
 ) -> DataFrame:
-    """Run a suite of expectations over the rides in one scan and report each result."""
+    """Run a suite of expectations over the rides in one scan and report each result.
+
+    A row is ``evaluated`` unless it lacks a value that the check needs. A failed check stops no
+    other.
+    """
     return validate(with_same_day(read_rides(spark, data_dir)), suite)
 
 
 def ride_quality_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate each day's delivery of rides and write its statistics and alert as a JSON line."""
+    """Validate each day's delivery of rides and write its statistics and alert as a JSON line.
+
+    A delivery is all rides received on one date, and one bad ride fails a check for all of it.
+    """
     folder = job_folder(spark, "ride_quality_alerts", data_dir, output_dir)
     rides = with_same_day(read_rides(spark, data_dir))
     delivered = rides.withColumn("delivery_date", F.to_date("received_at"))
@@ -87,5 +94,8 @@ def ride_quality_gate_job(
 
 
 def approx_ride_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of different values of every ride column, as stored."""
+    """Estimate the number of different values of every ride column, as stored.
+
+    The standard error is under one percent, and no value has to be shuffled.
+    """
     return estimate_distinct_values(read_table(spark, data_dir, "rides"))

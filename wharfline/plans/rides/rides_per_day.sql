@@ -1,6 +1,7 @@
 WITH parsed AS (
     SELECT
-        CASE WHEN length(started_at) = 19 AND TRY_CAST(started_at AS TIMESTAMP)::VARCHAR = started_at
+        CASE WHEN length(started_at) = 19
+            AND TRY_CAST(started_at AS TIMESTAMP)::VARCHAR = started_at
             THEN TRY_CAST(started_at AS TIMESTAMP) END AS started
     FROM rides
 )

@@ -23,7 +23,10 @@ def station_days(rides: DataFrame) -> DataFrame:
 
 
 def station_rides_vs_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each station's daily rides with a week before, and rank the stations of each day."""
+    """Compare each station's daily rides with a week before, and rank the stations of each day.
+
+    Only days on which a station had rides appear. Stations with equal counts share a ``day_rank``.
+    """
     counts = checkpointed(station_days(read_rides(spark, data_dir)))
     compared = with_last_week(counts, "start_station_id")
     return with_dense_rank(compared, ["started_date"], "ride_count", "day_rank")

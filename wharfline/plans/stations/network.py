@@ -13,7 +13,11 @@ ROUTE = ("start_station_id", "end_station_id")
 
 
 def station_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the stations into networks that no ride connects, each named by its smallest id."""
+    """Split the stations into networks that no ride connects, each named by its smallest id.
+
+    A ride connects its two stations in both directions. A station without such rides is a network
+    of its own.
+    """
     # A ride with only one station becomes a loop, which keeps that station in the graph.
     ends = read_table(spark, data_dir, "rides").select(
         F.coalesce(*ROUTE).alias("source"), F.coalesce(*reversed(ROUTE)).alias("target")
@@ -27,13 +31,20 @@ def station_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_flow_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
-    """Score the stations by where bikes end up in the long run: PageRank weighted by rides."""
+    """Score the stations by where bikes end up in the long run: PageRank weighted by rides.
+
+    Unlike ``arrivals``, the ``score`` also rewards being reached from stations that are reached
+    often. The scores sum to 1.
+    """
     routes = _routes(spark, data_dir).groupBy(*ROUTE).count().toDF("source", "target", "weight")
     return pagerank(routes, damping).toDF("station_id", "departures", "arrivals", "score")
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Find the routes that carry at least `share` of all rides, with estimated counts."""
+    """Find the routes that carry at least `share` of all rides, with estimated counts.
+
+    A route is a known start and end station, in that order. `frequent_keys` states the error.
+    """
     frequent = frequent_keys(_routes(spark, data_dir), ROUTE, share)
     return frequent.toDF(*ROUTE, "approx_rides", "total_rides")
 

@@ -2,7 +2,8 @@ WITH parsed AS (
     SELECT
         trip_id,
         birthyear,
-        CASE WHEN length(start_time) = 19 AND TRY_CAST(start_time AS TIMESTAMP)::VARCHAR = start_time
+        CASE WHEN length(start_time) = 19
+            AND TRY_CAST(start_time AS TIMESTAMP)::VARCHAR = start_time
             THEN TRY_CAST(start_time AS TIMESTAMP) END AS started,
         CASE WHEN regexp_full_match(replace(tripduration, ',', ''), '-?\d+(\.\d+)?')
             THEN TRY_CAST(replace(tripduration, ',', '') AS DOUBLE) END AS duration

@@ -1,7 +1,8 @@
 WITH older AS (
     SELECT
         from_station_name AS station,
-        CASE WHEN length(start_time) = 19 AND TRY_CAST(start_time AS TIMESTAMP)::VARCHAR = start_time
+        CASE WHEN length(start_time) = 19
+            AND TRY_CAST(start_time AS TIMESTAMP)::VARCHAR = start_time
             THEN TRY_CAST(start_time AS TIMESTAMP) END AS started,
         CASE WHEN regexp_full_match(replace(tripduration, ',', ''), '-?\d+(\.\d+)?')
             THEN TRY_CAST(replace(tripduration, ',', '') AS DOUBLE) END AS duration
@@ -10,9 +11,11 @@ WITH older AS (
 newer AS (
     SELECT
         start_station_name AS station,
-        CASE WHEN length(started_at) = 19 AND TRY_CAST(started_at AS TIMESTAMP)::VARCHAR = started_at
+        CASE WHEN length(started_at) = 19
+            AND TRY_CAST(started_at AS TIMESTAMP)::VARCHAR = started_at
             THEN TRY_CAST(started_at AS TIMESTAMP) END AS started,
-        CASE WHEN length(ended_at) = 19 AND TRY_CAST(ended_at AS TIMESTAMP)::VARCHAR = ended_at
+        CASE WHEN length(ended_at) = 19
+            AND TRY_CAST(ended_at AS TIMESTAMP)::VARCHAR = ended_at
             THEN TRY_CAST(ended_at AS TIMESTAMP) END AS ended
     FROM rides
 ),

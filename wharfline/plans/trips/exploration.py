@@ -32,7 +32,11 @@ def station_trips_in_date_windows(
 def longest_trip_per_age(
     spark: SparkSession, data_dir: str, today: str = "2019-12-31"
 ) -> DataFrame:
-    """Find the longest trip of each of the ten youngest and ten oldest rider ages on `today`."""
+    """Find the longest trip of each of the ten youngest and ten oldest rider ages on `today`.
+
+    Only the year of birth is known, so every rider is taken to be born on 1 January. Impossible
+    ages stay in, since exposing them is the point.
+    """
     trips = _ages_and_durations(read_trips(spark, data_dir), today)
     longest = trips.groupBy("age").agg(F.max("trip_duration").alias("longest"))
     lists = top_lists(longest, 10, youngest=least_first("age"), oldest=most_first("age"))
@@ -59,7 +63,10 @@ def shortest_distinct_durations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the count, mean, standard deviation and range of every trip column."""
+    """Give the count, mean, standard deviation and range of every trip column.
+
+    The duration is profiled as a number, since as text 90 would exceed 1,000.
+    """
     trips = read_table(spark, data_dir, "trips")
     return describe_columns(trips.withColumn("tripduration", parse_grouped_decimal("tripduration")))
 

@@ -9,7 +9,11 @@ from wharfline.plans.trips.records import read_trips
 
 
 def both_layouts_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report journeys, average duration and the busiest named start station per calendar month."""
+    """Report journeys, average duration and the busiest named start station per calendar month.
+
+    Stations are matched by name, because the layouts number them differently. A trip states its
+    duration; a ride's is the time from start to end.
+    """
     trips = read_trips(spark, data_dir).select("date", "from_station_name", "trip_duration")
     rides = read_rides(spark, data_dir).select(
         "started_date", "start_station_name", F.col("duration_seconds").cast("double")

@@ -77,7 +77,10 @@ def write_extreme_trips(trips: DataFrame, folder: str) -> DataFrame:
 def trip_avg_duration_per_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the average trip duration of each day as one CSV file."""
+    """Write the average trip duration of each day as one CSV file.
+
+    The average is in seconds, to one decimal. No outlier is removed.
+    """
     folder = job_folder(spark, "trip_avg_duration_per_day", data_dir, output_dir)
     return write_report(daily_figures(read_trips(spark, data_dir)).drop("total_trips"), folder)
 
@@ -103,7 +106,10 @@ def top_start_station_per_month(
 def top_three_stations_last_two_weeks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each day's three busiest start stations in the data's last two weeks as one CSV file."""
+    """Write each day's three busiest start stations in the data's last two weeks as one CSV file.
+
+    The two weeks end on the latest start date, not today. Ties go to the smaller name.
+    """
     folder = job_folder(spark, "top_three_stations_last_two_weeks", data_dir, output_dir)
     report = busiest_stations_of_last_days(read_trips(spark, data_dir))
     return write_report(report, folder, ["date", "rank"])
@@ -120,6 +126,9 @@ def trip_avg_duration_by_gender(
 def ages_of_longest_and_shortest_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the riders' ages for the ten longest and ten shortest trips as two CSV files."""
+    """Write the riders' ages for the ten longest and ten shortest trips as two CSV files.
+
+    Trips without an age or a duration are left out. Ties go to the smaller trip id.
+    """
     folder = job_folder(spark, "ages_of_longest_and_shortest_trips", data_dir, output_dir)
     return write_extreme_trips(read_trips(spark, data_dir), folder)

@@ -1,7 +1,8 @@
 WITH parsed AS (
     SELECT
         from_station_name,
-        CASE WHEN length(start_time) = 19 AND TRY_CAST(start_time AS TIMESTAMP)::VARCHAR = start_time
+        CASE WHEN length(start_time) = 19
+            AND TRY_CAST(start_time AS TIMESTAMP)::VARCHAR = start_time
             THEN TRY_CAST(start_time AS TIMESTAMP) END AS started
     FROM trips
 )

@@ -51,7 +51,11 @@ def combine_layouts(archives: DataFrame) -> DataFrame:
 def zip_trip_layouts_union(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the zipped trips of both layouts as one Parquet table and return its main columns."""
+    """Store the zipped trips of both layouts as one Parquet table and return its main columns.
+
+    Columns that mean the same get one name by `LAYOUT_RENAMES`. The others are null in the layout
+    that lacks them.
+    """
     folder = job_folder(spark, "zip_trip_layouts_union", data_dir, output_dir)
     combined = write_parquet(combine_layouts(read_archives(spark, data_dir, "trips")), folder)
     return combined.select(

@@ -30,7 +30,11 @@ def parse_register(lines: DataFrame) -> DataFrame:
 def vehicle_csv_to_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = REGISTER_TABLE
 ) -> DataFrame:
-    """Replace the catalog table `table` with the register files under ``vehicles/``."""
+    """Replace the catalog table `table` with the register files under ``vehicles/``.
+
+    Headers become names that SQL can use unquoted. Records of the wrong width are skipped, a number
+    that does not parse becomes null, and text keeps its leading zeros.
+    """
     folder = job_folder(spark, "vehicle_csv_to_table", data_dir, output_dir)
     return replace_table(parse_register(read_lines(spark, data_dir, "vehicles/")), table, folder)
 

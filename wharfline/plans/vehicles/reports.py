@@ -43,7 +43,10 @@ def write_count_per_model_year(vehicles: DataFrame, folder: str) -> DataFrame:
 
 
 def vehicles_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the electric vehicles of each city."""
+    """Count the electric vehicles of each city.
+
+    Cities of one name in different states are counted together.
+    """
     return count_per_city(read_table(spark, data_dir, "vehicles"))
 
 
@@ -65,13 +68,19 @@ def top_vehicle_per_postal_code(spark: SparkSession, data_dir: str) -> DataFrame
 def vehicles_per_model_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count vehicles by model year and publish the counts as Parquet partitioned by that year."""
+    """Count vehicles by model year and publish the counts as Parquet partitioned by that year.
+
+    Returns the counts as read back. A year that no longer occurs loses its partition.
+    """
     folder = job_folder(spark, "vehicles_per_model_year", data_dir, output_dir)
     return write_count_per_model_year(read_table(spark, data_dir, "vehicles"), folder)
 
 
 def postal_code_vehicle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the postal codes from fewest vehicles to most, each with its last model by name."""
+    """Number the postal codes from fewest vehicles to most, each with its last model by name.
+
+    That model is not the most frequent one; `top_vehicle_per_postal_code` gives that.
+    """
     summary = (
         read_table(spark, data_dir, "vehicles")
         .groupBy("postal_code")

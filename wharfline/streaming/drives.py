@@ -46,7 +46,11 @@ def stream_drive_state(
     output_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Keep one stored row per drive, writing only the drives that each micro-batch reports on."""
+    """Keep one stored row per drive, writing only the drives that each micro-batch reports on.
+
+    An old report that arrives late extends the drive's history but never replaces its current model
+    and capacity.
+    """
     store = open_drive_state(spark, state_folder(spark, "stream_drive_state", output_dir))
     state = drive_state(stream_table(spark, data_dir, "drive_stats", batch_bytes))
     run_into_store(state, store, lambda rows, batch: store.upsert(batch, "drives", rows), "update")
