@@ -14,3 +14,8 @@ def as_column(column: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name as an identifier, safe for names with dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """Any text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

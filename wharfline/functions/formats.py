@@ -64,11 +64,12 @@ FORMATS = (
 )
 
 
-def format_bits(text: Column) -> Column:
-    """One bit for each of the `FORMATS` that a text fits.
+def format_bits(column: str) -> Column:
+    """One bit for each of the `FORMATS` that the value of a text column fits.
 
     Compute it in a column of its own: ``bit_and`` evaluates its argument more than once.
     """
+    text = F.col(column)
     bits = {form: 1 << place for place, form in enumerate(FORMATS)}
 
     def tried(*types: str) -> Column:
@@ -79,7 +80,7 @@ def format_bits(text: Column) -> Column:
     any_number = sum(bit for form, bit in bits.items() if form.data_type in _NUMBER_TYPES)
     # A first look tells which formats are worth trying. Only a date has a short middle group.
     return (
-        F.when(is_wording(text), 0)
+        F.when(is_wording(column), 0)
         .when(text.contains(":"), tried("timestamp_ntz"))
         .when(text.rlike(rf"\A{_WHOLE}\z"), any_number)
         .when(text.rlike(r"\A\d++[-./]\d\d?[-./]"), tried("date"))

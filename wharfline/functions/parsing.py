@@ -2,23 +2,38 @@
 
 Spark's casts forgive too much for checking data (``' 7'``, ``'1e3'``, ``'2024-1'``), so each
 conversion checks the spelling first and leaves only the range to the cast.
+
+A `text` is a column name or a SQL expression. The conversions are SQL too: jobs apply them to
+dozens of columns, and every operator on a ``Column`` would be one more call into the JVM.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wharfline.functions import ColumnOrName, as_column
-from wharfline.functions.text import empty_to_null
 
-_INTEGER = r"\A-?\d++\z"
-_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
-_NUMBER_PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, "float": _DECIMAL, "double": _DECIMAL}
+def _calendar_spelling(length: int, marks: dict[int, str]) -> str:
+    """Text of a length that starts with a year, has `marks` at their places and ends in a digit.
 
-# The length of yyyy-MM-dd and of yyyy-MM-dd HH:mm:ss, and the places of enough of their marks to
-# rule out every other form that a cast accepts.
-_CALENDAR_SHAPES = {
-    "date": (10, {5: b"-", 8: b"-"}),
-    "timestamp_ntz": (19, {5: b"-", 11: b" ", 17: b":"}),
+    That rules out every other form a cast accepts, in a fraction of the time of a pattern.
+    """
+    tests = [f"octet_length({{0}}) = {length}", "{0} >= '0001'"]
+    tests += [f"substr(binary({{0}}), {at}, 1) = binary('{mark}')" for at, mark in marks.items()]
+    tests += [f"contains('0123456789', string(substr(binary({{0}}), {length})))"]
+    return " AND ".join(tests)
+
+
+_INTEGER = r"{0} RLIKE r'\A-?\d++\z'"
+_DECIMAL = r"{0} RLIKE r'\A-?\d++(?:\.\d++)?\z'"
+
+# How each type must be written, as a condition on {0}.
+SPELLINGS = {
+    "string": "{0} != ''",
+    "int": _INTEGER,
+    "bigint": _INTEGER,
+    "float": _DECIMAL,
+    "double": _DECIMAL,
+    "date": _calendar_spelling(10, {5: "-", 8: "-"}),
+    "timestamp_ntz": _calendar_spelling(19, {5: "-", 11: " ", 17: ":"}),
 }
 
 # The day and month names of an HTTP date.
@@ -27,63 +42,44 @@ _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 _HTTP_DATE = rf"\A(?:{_WEEKDAYS}), \d\d (?:{_MONTHS}) (?!0000)\d{{4}} \d\d:\d\d:\d\d GMT\z"
 
 
-def is_spelled_as(text: ColumnOrName, data_type: str) -> Column:
-    """Whether a cast of the text, should it succeed, reads the one spelling allowed for a type."""
-    text = as_column(text)
-    if data_type in _NUMBER_PATTERNS:
-        return text.rlike(_NUMBER_PATTERNS[data_type])
-    # Nearly every job parses times, and comparing a few bytes takes a fraction of a pattern's time.
-    length, marks = _CALENDAR_SHAPES[data_type]
-    raw = text.cast("binary")
-    spelled = (F.octet_length(text) == length) & (text >= "0001")
-    for place, mark in marks.items():
-        spelled &= F.substring(raw, place, 1) == F.lit(mark)
-    return spelled & F.substring(raw, length, 1).between(F.lit(b"0"), F.lit(b"9"))
-
+def conversion(text: str, data_type: str) -> str:
+    """The SQL of `parse_as`, for use inside other SQL."""
+    return f"if({SPELLINGS[data_type].format(text)}, try_cast({text} AS {data_type}), NULL)"
 
-def parse_as(text: ColumnOrName, data_type: str) -> Column:
-    """Convert text to ``string``, a type of number, ``date`` or ``timestamp_ntz``.
 
-    Empty text is null in every type.
-    """
-    if data_type == "string":
-        return empty_to_null(text)
-    return F.when(is_spelled_as(text, data_type), as_column(text).try_cast(data_type))
+def parse_as(text: str, data_type: str) -> Column:
+    """Convert text to a type in `SPELLINGS`. Empty text is null in every type."""
+    return F.expr(conversion(text, data_type))
 
 
-def parse_timestamp(text: ColumnOrName) -> Column:
+def parse_timestamp(text: str) -> Column:
     """A real wall-clock time written exactly ``yyyy-MM-dd HH:mm:ss``."""
     return parse_as(text, "timestamp_ntz")
 
 
-def parse_minute(text: ColumnOrName) -> Column:
+def parse_minute(text: str) -> Column:
     """A real wall-clock time written exactly ``yyyy-MM-dd HH:mm``."""
-    return parse_timestamp(F.concat(text, F.lit(":00")))
+    return parse_timestamp(f"concat({text}, ':00')")
 
 
-def parse_date(text: ColumnOrName) -> Column:
+def parse_date(text: str) -> Column:
     """A real date written exactly ``yyyy-MM-dd``."""
     return parse_as(text, "date")
 
 
-def parse_decimal(text: ColumnOrName) -> Column:
-    """A plain decimal: an optional minus, digits and an optional fraction."""
-    return parse_as(text, "double")
-
-
-def parse_grouped_decimal(text: ColumnOrName) -> Column:
-    """A plain decimal that may hold thousands commas, such as ``2,417.0``."""
-    return parse_decimal(F.replace(text, F.lit(",")))
+def parse_grouped_decimal(text: str) -> Column:
+    """An optional minus, digits and an optional fraction, with any commas: ``2,417.0``."""
+    return parse_as(f"replace({text}, ',')", "double")
 
 
-def parse_http_date(text: ColumnOrName) -> Column:
+def parse_http_date(text: str) -> Column:
     """The GMT time of a header written like ``Fri, 19 Jan 2024 15:45:07 GMT``."""
-    month = F.find_in_set(F.substring(text, 9, 3), F.lit(_MONTHS.replace("|", ",")))
-    day = F.concat_ws("-", F.substring(text, 13, 4), month.cast("string"), F.substring(text, 6, 2))
-    moment = F.concat(day, F.substring(text, 17, 9)).try_cast("timestamp_ntz")
-    return F.when(as_column(text).rlike(_HTTP_DATE), moment)
+    month = f"find_in_set(substr({text}, 9, 3), '{_MONTHS.replace('|', ',')}')"
+    day = f"concat_ws('-', substr({text}, 13, 4), string({month}), substr({text}, 6, 2))"
+    moment = f"try_cast({day} || substr({text}, 17, 9) AS timestamp_ntz)"
+    return F.expr(f"if({text} RLIKE r'{_HTTP_DATE}', {moment}, NULL)")
 
 
-def first_date_in(text: ColumnOrName) -> Column:
+def first_date_in(text: str) -> Column:
     """The first ``dddd-dd-dd`` run in a text as a date; null if it is absent or impossible."""
-    return parse_date(F.regexp_extract(text, r"\d{4}-\d{2}-\d{2}", 0))
+    return parse_date(rf"regexp_extract({text}, r'\d{{4}}-\d\d-\d\d', 0)")

@@ -10,37 +10,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wharfline.functions import ColumnOrName, as_column
-from wharfline.functions.parsing import is_spelled_as, parse_as
+from wharfline.functions.parsing import SPELLINGS, conversion
 
 # The types that `parse_as` can tell apart, narrowest first.
 PLAIN_TYPES = ("bigint", "double", "date", "timestamp_ntz")
 
 
-def is_wording(text: Column) -> Column:
-    """Whether text starts like no number or time does, which spares it all other tests."""
-    return (text < "-") | (text >= ":")
+def is_wording(text: str) -> Column:
+    """Whether a column starts like no number or time does, which spares it all other tests."""
+    return F.expr(f"{text} < '-' OR {text} >= ':'")
 
 
-def plain_type_bits(text: ColumnOrName) -> Column:
-    """One bit for each of the `PLAIN_TYPES` that a text fits.
+def plain_type_bits(text: str) -> Column:
+    """One bit for each of the `PLAIN_TYPES` that the value of a text column fits.
 
     Compute it in a column of its own: ``bit_and`` evaluates its argument more than once.
     """
-    text = as_column(text)
     bigint, double, date, time = (1 << place for place in range(len(PLAIN_TYPES)))
-
-    def bit_if_parsed(bit: int, data_type: str) -> Column:
-        return F.when(parse_as(text, data_type).isNotNull(), bit).otherwise(0)
-
     # Up to 18 digits always fit 64 bits.
-    if_whole = F.when(F.octet_length(text) <= 18, bigint).otherwise(bit_if_parsed(bigint, "bigint"))
-    as_number = F.when(text.contains("."), double).otherwise(double + if_whole)
-    return (
-        F.when(is_wording(text), 0)
-        .when(parse_as(text, "timestamp_ntz").isNotNull(), time)
-        .when(is_spelled_as(text, "double"), as_number)
-        .otherwise(bit_if_parsed(date, "date"))
-    )
+    tried = f"""CASE
+        WHEN {conversion(text, "timestamp_ntz")} IS NOT NULL THEN {time}
+        WHEN {conversion(text, "date")} IS NOT NULL THEN {date}
+        WHEN NOT {SPELLINGS["double"].format(text)} THEN 0
+        WHEN contains({text}, '.') THEN {double}
+        WHEN octet_length({text}) > 18 AND try_cast({text} AS bigint) IS NULL THEN {double}
+        ELSE {bigint | double}
+    END"""
+    return F.when(is_wording(text), 0).otherwise(F.expr(tried))
 
 
 def first_fitting(bits: ColumnOrName, labels: Sequence[str], otherwise: str | None) -> Column:

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
-from wharfline.functions.parsing import parse_as
+from wharfline.functions import quoted
+from wharfline.functions.parsing import conversion
 from wharfline.operators.expectations import first_broken
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.partitioning import measure
@@ -30,17 +31,20 @@ class Field:
 
     def typed(self, raw: DataFrame) -> Column:
         """The column of `raw` in its declared type; null where it does not convert."""
-        return parse_as(self.name, self.data_type) if self._is_text(raw) else F.col(self.name)
+        name = quoted(self.name)
+        return F.expr(conversion(name, self.data_type) if self._is_text(raw) else name)
 
     def can_be_violated(self, raw: DataFrame) -> bool:
         """Whether the column of `raw` could hold a value that does not fit the declaration."""
         return self._is_text(raw) and (self.data_type != "string" or self.max_length is not None)
 
-    def violated(self) -> Column:
-        """Whether a text is too long or not of the declared type."""
+    @property
+    def violation(self) -> str:
+        """SQL for whether a text is too long or not of the declared type."""
+        name = quoted(self.name)
         if self.max_length is not None:
-            return F.length(self.name) > self.max_length
-        return (F.col(self.name) != "") & parse_as(self.name, self.data_type).isNull()
+            return f"length({name}) > {self.max_length}"
+        return f"{name} != '' AND {conversion(name, self.data_type)} IS NULL"
 
     def _is_text(self, raw: DataFrame) -> bool:
         return isinstance(raw.schema[self.name].dataType, StringType)
@@ -74,7 +78,8 @@ class Table:
 
     def violations(self, raw: DataFrame) -> dict[str, Column]:
         """For each column that needs checking, whether a row's value breaks its rule."""
-        return {field.name: field.violated() for field in self.fields if field.can_be_violated(raw)}
+        checked = (field for field in self.fields if field.can_be_violated(raw))
+        return {field.name: F.expr(field.violation) for field in checked}
 
 
 def key_violations(raw: DataFrame, table: Table) -> DataFrame:
@@ -85,17 +90,17 @@ def key_violations(raw: DataFrame, table: Table) -> DataFrame:
 
 def conformance(raw: DataFrame, table: Table) -> DataFrame:
     """Per checked column, the ``missing`` and ``checked`` values and the ``violations``."""
-    violations = table.violations(raw)
+    fields = {field.name: field for field in table.fields if field.can_be_violated(raw)}
 
-    def figures(field: StructField) -> dict[str, Column]:
-        checked = F.count_if(F.col(field.name) != "")
+    def figures(column: StructField) -> dict[str, str]:
+        checked = f"count_if({quoted(column.name)} != '')"
         return {
-            "missing": F.count("*") - checked,
+            "missing": f"count(*) - {checked}",
             "checked": checked,
-            "violations": F.count_if(violations[field.name]),
+            "violations": f"count_if({fields[column.name].violation})",
         }
 
-    return per_column(raw.select(*violations), figures)
+    return per_column(raw, figures, StructType([raw.schema[name] for name in fields]))
 
 
 def missing_keys(raw: DataFrame, foreign_key: Field, parent_keys: DataFrame) -> DataFrame:

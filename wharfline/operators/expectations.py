@@ -104,6 +104,6 @@ def _tally(frame: DataFrame, suite: Sequence[Expectation], by: Sequence[str]) ->
     verdicts = {f"_met_{number}": check.met() for number, check in enumerate(suite)}
     counts = []
     for number, verdict in enumerate(verdicts):
-        counts.append(F.count(verdict).alias(f"_evaluated_{number}"))
-        counts.append(F.count_if(~F.col(verdict)).alias(f"_unexpected_{number}"))
+        counts.append(F.expr(f"count({verdict}) AS _evaluated_{number}"))
+        counts.append(F.expr(f"count_if(NOT {verdict}) AS _unexpected_{number}"))
     return frame.withColumns(verdicts).groupBy(*by).agg(*counts)

@@ -30,29 +30,24 @@ def nearest_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
     node that is reached offers its path to its targets and then drops them, so the state shrinks.
     Offers to the same node are combined before the shuffle, however many links lead there.
     """
-    is_frontier = F.isnotnull("path") & F.isnotnull("targets")
-
-    def best_per_node(rows: DataFrame) -> DataFrame:
-        targets = F.any_value("targets", ignoreNulls=True)
-        return rows.groupBy("node").agg(F.min("path").alias("path"), targets.alias("targets"))
+    is_frontier = "path IS NOT NULL AND targets IS NOT NULL"
+    best = [F.expr("min(path) AS path"), F.expr("any_value(targets, true) AS targets")]
 
     def hop(nodes: DataFrame) -> DataFrame:
-        itself = F.array("node")
-        receivers = F.when(is_frontier, F.concat(itself, "targets")).otherwise(itself)
-        longer = F.col("path").withField("depth", F.col("path.depth") + 1)
-        offers = nodes.select("path", "targets", F.posexplode(receivers)).select(
-            F.col("col").alias("node"),
-            F.when(F.col("pos") > 0, longer).otherwise(F.col("path")).alias("path"),
-            F.when(F.isnull("path"), F.col("targets")).alias("targets"),
+        receivers = f"if({is_frontier}, array_prepend(targets, node), array(node))"
+        offers = nodes.selectExpr("path", "targets", f"posexplode({receivers})").selectExpr(
+            "col AS node",
+            "if(pos > 0, struct(path.depth + 1 AS depth, path.root AS root), path) AS path",
+            "if(path IS NULL, targets, NULL) AS targets",
         )
-        return best_per_node(offers)
+        return offers.groupBy("node").agg(*best)
 
     start = F.struct(F.lit(0).alias("depth"), F.col("node").alias("root"))
-    nodes = best_per_node(union_all([roots.select("node", start.alias("path")), links]))
+    nodes = union_all([roots.select("node", start.alias("path")), links]).groupBy("node").agg(*best)
     while True:
         for _ in range(HOPS_PER_CHECKPOINT):
             nodes = hop(nodes)
-        nodes, seen = observed(nodes, frontier=F.count_if(is_frontier))
+        nodes, seen = observed(nodes, frontier=F.expr(f"count_if({is_frontier})"))
         if not seen["frontier"]:
             return nodes.where(F.isnotnull("path")).select("node", "path.*")
 

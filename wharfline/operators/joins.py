@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wharfline.functions import quoted
 from wharfline.operators.partitioning import (
     broadcast_limit,
     check_size,
@@ -103,8 +104,7 @@ def _join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = [
-        F.equal_null(key, other) if null_safe else F.col(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
+    equals = "<=>" if null_safe else "="
+    pairs = (f"{quoted(key)} {equals} {quoted(other)}" for key, other in renamed.items())
+    matches = F.expr(" AND ".join(pairs))
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -36,13 +36,13 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def row_bytes(frame: DataFrame) -> Column:
     """An expression for the memory that a row of the frame takes."""
-    size = F.lit(16 * len(frame.columns)).cast("bigint")
+    sizes = [f"bigint({16 * len(frame.columns)})"]
     for field in frame.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(quoted(field.name)))
+            sizes.append(f"zeroifnull(octet_length({quoted(field.name)}))")
         elif not isinstance(field.dataType, AtomicType):
-            size += F.zeroifnull(F.octet_length(F.to_json(quoted(field.name))))
-    return size
+            sizes.append(f"zeroifnull(octet_length(to_json({quoted(field.name)})))")
+    return F.expr(" + ".join(sizes))
 
 
 def measure(

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import NumericType, StructField, StructType
 
-from wharfline.functions import quoted
+from wharfline.functions import quoted, text_literal
 from wharfline.functions.formats import FORMATS, format_bits
 from wharfline.functions.type_inference import first_fitting
 from wharfline.operators.ranking import least_first, most_first, number_rows, top_rows
@@ -14,21 +14,20 @@ from wharfline.operators.ranking import least_first, most_first, number_rows, to
 
 def per_column(
     frame: DataFrame,
-    figures: Callable[[StructField], Mapping[str, Column]],
+    figures: Callable[[StructField], Mapping[str, str]],
     schema: StructType | None = None,
 ) -> DataFrame:
-    """One row per column: its ``column_name`` and the aggregates that `figures` gives for it.
+    """One row per column: its ``column_name`` and the SQL aggregates that `figures` gives for it.
 
     The columns are those of `schema`, by default the frame's own. An empty frame keeps them all.
     """
-    rows = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            *(figure.alias(name) for name, figure in figures(field).items()),
-        )
-        for field in schema or frame.schema
-    ]
-    return frame.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))
+
+    def row(field: StructField) -> str:
+        named = {"column_name": text_literal(field.name), **figures(field)}
+        return f"struct({', '.join(f'{sql} AS {name}' for name, sql in named.items())})"
+
+    rows = ", ".join(map(row, schema or frame.schema))
+    return frame.agg(F.expr(f"array({rows}) AS columns")).select(F.inline("columns"))
 
 
 def count_rows_and_columns(frame: DataFrame) -> DataFrame:
@@ -44,12 +43,11 @@ def count_nulls(frame: DataFrame) -> DataFrame:
     """
     positions = {name: position for position, name in enumerate(frame.columns, start=1)}
 
-    def figures(field: StructField) -> dict[str, Column]:
-        is_wall_clock = isinstance(field.dataType, TimestampNTZType)
+    def figures(field: StructField) -> dict[str, str]:
         return {
-            "position": F.lit(positions[field.name]),
-            "data_type": F.lit("timestamp" if is_wall_clock else field.dataType.simpleString()),
-            "null_count": F.count("*") - F.count(quoted(field.name)),
+            "position": str(positions[field.name]),
+            "data_type": text_literal(field.dataType.simpleString().removesuffix("_ntz")),
+            "null_count": f"count(*) - count({quoted(field.name)})",
         }
 
     return per_column(frame, figures)
@@ -57,21 +55,21 @@ def count_nulls(frame: DataFrame) -> DataFrame:
 
 def describe_columns(frame: DataFrame) -> DataFrame:
     """Count, mean, sample deviation and range of numeric columns; count and range of the others."""
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
-    numeric = [field for field in frame.schema if isinstance(field.dataType, NumericType)]
 
-    def figures(field: StructField) -> dict[str, Column]:
+    def figures(field: StructField) -> dict[str, str]:
         name = quoted(field.name)
-        is_number = field in numeric
-        return {
-            "count": F.count(name),
-            "mean": F.avg(name).cast("double") if is_number else no_number,
-            "stddev": F.stddev_samp(name) if is_number else no_number,
-            "min_number": F.min(name).cast("double") if is_number else no_number,
-            "max_number": F.max(name).cast("double") if is_number else no_number,
-            "min_text": no_text if is_number else F.min(name).cast("string"),
-            "max_text": no_text if is_number else F.max(name).cast("string"),
+        of_numbers = {
+            "mean": f"double(avg({name}))",
+            "stddev": f"stddev_samp({name})",
+            "min_number": f"double(min({name}))",
+            "max_number": f"double(max({name}))",
         }
+        of_text = {"min_text": f"string(min({name}))", "max_text": f"string(max({name}))"}
+        if isinstance(field.dataType, NumericType):
+            of_text = dict.fromkeys(of_text, "string(NULL)")
+        else:
+            of_numbers = dict.fromkeys(of_numbers, "double(NULL)")
+        return {"count": f"count({name})", **of_numbers, **of_text}
 
     return per_column(frame, figures)
 
@@ -79,8 +77,8 @@ def describe_columns(frame: DataFrame) -> DataFrame:
 def count_distinct_values(frame: DataFrame) -> DataFrame:
     """The exact number of different non-null values of every column."""
 
-    def figures(field: StructField) -> dict[str, Column]:
-        return {"distinct_values": F.count_if(F.col("place") == frame.columns.index(field.name))}
+    def figures(field: StructField) -> dict[str, str]:
+        return {"distinct_values": f"count_if(place = {frame.columns.index(field.name)})"}
 
     return per_column(_cells(frame).distinct(), figures, frame.schema)
 
@@ -98,11 +96,10 @@ def with_inferred_types(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not columns:
         return frame
     formats = {form.name: form for form in FORMATS}
-    texts = [F.col(quoted(name)) for name in columns]
-    fits = _cells(frame.select(texts)).withColumn("bits", format_bits(F.col("value")))
+    fits = _cells(frame.selectExpr(*map(quoted, columns))).withColumn("bits", format_bits("value"))
     per_place = fits.groupBy("place").agg(first_fitting(F.bit_and("bits"), list(formats), None))
-    found = {place: formats[name] for place, name in per_place.collect() if name}
-    return frame.withColumns({columns[n]: form.parsed(texts[n]) for n, form in found.items()})
+    found = {columns[place]: formats[name] for place, name in per_place.collect() if name}
+    return frame.withColumns({name: found[name].parsed(F.col(quoted(name))) for name in found})
 
 
 def preview(frame: DataFrame, rows: int) -> DataFrame:
@@ -119,5 +116,6 @@ def preview(frame: DataFrame, rows: int) -> DataFrame:
 
 def _cells(frame: DataFrame) -> DataFrame:
     """Every non-null ``value`` as text, with the ``place`` of its column from 0."""
-    texts = F.array(*(F.col(quoted(name)).cast("string") for name in frame.columns))
-    return frame.select(F.posexplode(texts).alias("place", "value")).where(F.isnotnull("value"))
+    texts = ", ".join(f"string({quoted(name)})" for name in frame.columns)
+    cells = frame.selectExpr(f"posexplode(array({texts})) AS (place, value)")
+    return cells.where("value IS NOT NULL")

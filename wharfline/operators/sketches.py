@@ -21,18 +21,19 @@ def estimate_distinct_values(frame: DataFrame) -> DataFrame:
 
     def sketch(name: str) -> Column:
         # Hashing first admits every type, and empty text, which the sketch would pass over.
-        hashed = F.when(F.isnotnull(quoted(name)), F.xxhash64(quoted(name)))
-        values = F.hll_sketch_agg(hashed, HLL_LOG_REGISTERS)
-        return F.struct(F.count(quoted(name)).alias("filled"), values.alias("values")).alias(name)
+        hashed = f"if({name} IS NULL, NULL, xxhash64({name}))"
+        values = f"hll_sketch_agg({hashed}, {HLL_LOG_REGISTERS})"
+        return F.expr(f"struct(count({name}) AS filled, {values} AS sketch) AS {name}")
 
-    def figures(field: StructField) -> dict[str, Column]:
+    def figures(field: StructField) -> dict[str, str]:
         name = quoted(field.name)
         return {
-            "filled": F.zeroifnull(F.sum(f"{name}.filled")),
-            "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(f"{name}.values")),
+            "filled": f"zeroifnull(sum({name}.filled))",
+            "approx_distinct": f"hll_sketch_estimate(hll_union_agg({name}.sketch))",
         }
 
-    return per_column(_merge_groups(frame).agg(*map(sketch, frame.columns)), figures, frame.schema)
+    sketches = _merge_groups(frame).agg(*(sketch(quoted(name)) for name in frame.columns))
+    return per_column(sketches, figures, frame.schema)
 
 
 def frequent_keys(frame: DataFrame, keys: Sequence[str], share: float) -> DataFrame:

@@ -92,8 +92,8 @@ def _read_export(lines: DataFrame, table: Table) -> DataFrame:
     path, file = F.col("file_path"), f"/{table.name}.csv"
     in_shop_folder = path == F.concat(F.substring_index(path, "/", 2), F.lit(file))
     records = read_records(lines.where(path.endswith(file) & in_shop_folder))
-    return _with_shop(records).select(
+    return _with_shop(records).selectExpr(
         "shop",
-        *(F.get("fields", index).alias(field.name) for index, field in enumerate(table.fields)),
-        F.when(F.size("fields") != len(table.fields), "wrong_field_count").alias("fault"),
+        *(f"get(fields, {place}) AS {field.name}" for place, field in enumerate(table.fields)),
+        f"if(size(fields) != {len(table.fields)}, 'wrong_field_count', NULL) AS fault",
     )

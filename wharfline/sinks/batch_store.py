@@ -55,7 +55,7 @@ class BatchStore:
         if batch < self.next_batch:
             raise ValueError(f"{self.folder} is already past batch {batch}")
         columns = StructType.fromDDL(self._schemas[table]).names
-        return write_parquet(rows.select(columns), f"{self.folder}/{table}/batch={batch}")
+        return write_parquet(rows.selectExpr(*columns), f"{self.folder}/{table}/batch={batch}")
 
     def upsert(self, batch: int, table: str, rows: DataFrame) -> DataFrame:
         """`write` rows, one per key, that replace the stored rows with the same key."""

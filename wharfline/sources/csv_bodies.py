@@ -31,6 +31,6 @@ def body_records(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
         )
 
     records = cut_into_blocks(files, cut).withColumn("record", F.explode_outer("records"))
-    return records.withColumn("fields", split_fields("record")).select(
-        "url", F.isnotnull("record").alias("is_record"), *typed_fields(types)
+    return records.withColumn("fields", split_fields("record")).selectExpr(
+        "url", "record IS NOT NULL AS is_record", *typed_fields(types)
     )

@@ -9,8 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharfline.functions import quoted
 from wharfline.functions.delimited import field_index, split_fields, split_header
-from wharfline.functions.parsing import parse_as
+from wharfline.functions.parsing import conversion
 from wharfline.functions.text import is_blank, strip
 from wharfline.operators.expectations import first_broken
 from wharfline.operators.joins import lookup_join
@@ -89,14 +90,14 @@ def scan_by_name(lines: DataFrame, types: Mapping[str, str], column_names: Colum
     indexes = F.transform(F.lit(list(types)), lambda name: field_index("column_names", name))
     headers = read_headers(lines).withColumn("column_names", column_names)
     records = fitting_records(lines, headers.withColumn("indexes", indexes).drop("column_names"))
-    return records.select(*ORIGIN, *typed_fields(types))
+    return records.selectExpr(*ORIGIN, *typed_fields(types))
 
 
-def typed_fields(types: Mapping[str, str]) -> list[Column]:
-    """The columns of `types`, taken from ``fields`` at the positions listed in ``indexes``."""
+def typed_fields(types: Mapping[str, str]) -> list[str]:
+    """SQL for the columns of `types`, taken from ``fields`` at the places listed in ``indexes``."""
     return [
-        parse_as(F.expr(f"get(fields, indexes[{position}])"), data_type).alias(name)
-        for position, (name, data_type) in enumerate(types.items())
+        f"{conversion(f'get(fields, indexes[{place}])', data_type)} AS {quoted(name)}"
+        for place, (name, data_type) in enumerate(types.items())
     ]
 
 
@@ -125,8 +126,9 @@ def repair_ragged_rows(lines: DataFrame) -> DataFrame:
 
 def _with_fault(lines: DataFrame, types: Mapping[str, str], must_parse: Sequence[str]) -> DataFrame:
     """Typed records with a ``fault``: ``wrong_field_count``, ``bad_<column>`` or null."""
-    texts = {name: F.get("fields", position) for position, name in enumerate(types)}
-    values = {name: parse_as(texts[name], data_type) for name, data_type in types.items()}
+    texts = {name: f"get(fields, {place})" for place, name in enumerate(types)}
+    values = (f"{conversion(texts[name], types[name])} AS {quoted(name)}" for name in types)
     rules = {"wrong_field_count": F.size("fields") != len(types)}
-    rules |= {f"bad_{name}": F.isnull(name) & (texts[name] != "") for name in must_parse}
-    return read_records(lines).withColumns(values).withColumn("fault", first_broken(rules))
+    for name in must_parse:
+        rules[f"bad_{name}"] = F.expr(f"{quoted(name)} IS NULL AND {texts[name]} != ''")
+    return read_records(lines).selectExpr("*", *values).withColumn("fault", first_broken(rules))

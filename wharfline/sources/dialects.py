@@ -143,7 +143,7 @@ def _column_evidence(lines: DataFrame, dialects: DataFrame) -> DataFrame:
     text, title = F.col("text"), F.col("title")
     return (
         cells.withColumn("text", F.trim("field"))
-        .withColumn("bits", F.when(text != "", format_bits(text)))
+        .withColumn("bits", F.when(text != "", format_bits("text")))
         .groupBy("file_path", "pos", F.when(F.col("on_top"), F.col("field")).alias("title"))
         .agg(F.bit_and("bits").alias("bits"))
         .repartition("file_path")
