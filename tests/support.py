@@ -5,8 +5,7 @@ import io
 import math
 import warnings
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -125,19 +124,6 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> list:
     """The value of an expression over column ``v`` for each of the texts, in order."""
     frame = spark.createDataFrame(pa.table({"v": pa.array(list(texts), pa.string())}))

@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import CLIMATE_HEADER, RIDE_HEADER, SITE, TRIP_HEADER
-from tests.support import assert_same_rows, settings, single_csv, zipped
+from tests.support import assert_same_rows, single_csv, table_rows, zipped
 from wharfline import cli
 from wharfline.jobs import all_jobs
 from wharfline.operators.shaping import flatten_structs, with_plain_names
+from wharfline.session import settings
 from wharfline.sources import files
 from wharfline.sources.csv_scan import scan_csv, scan_csv_inferred
 
@@ -75,6 +76,29 @@ def test_documents_of_one_schema_flatten_to_dotted_columns(spark, tmp_path):
     assert row.asDict() == {"a.b.c.d": 1, "a.e": "[1,2]", "f": "x"}
 
 
+def test_records_are_imported_from_plain_and_zipped_files_by_header(command, tmp_path):
+    member = 'date,Serial Number,model\n2022-01-05,s1,"ACME, A1"\n'
+    plain = "failure, serial_number\n1,s2,surplus\n\nfailure, serial_number\n0\n"
+    contents = {"d/s-2022-01-05.zip": zipped(("s.csv", member)), "late.csv": plain, "a.txt": "b\nc"}
+    command("import", "drive_stats", make_files(tmp_path / "files", contents), tmp_path)
+    assert_same_rows(
+        (list(row.values())[:6] for row in table_rows(str(tmp_path), "drive_stats")),
+        [
+            ("d/s-2022-01-05.zip", date(2022, 1, 5), "s1", "ACME, A1", None, None),
+            ("late.csv", None, "s2", None, None, 1),
+            ("late.csv", None, None, None, None, 0),
+        ],
+    )
+
+
+def test_imported_rides_are_stamped_and_a_corrupt_archive_is_refused(spark, tmp_path):
+    folder = make_files(tmp_path, {"a.csv": f"{RIDE_HEADER}\nr1"})
+    assert files.record_files(spark, folder, "rides").first().received_at is not None
+    make_files(tmp_path, {"b.zip": "made-up error page"})
+    with pytest.raises(Exception, match="b.zip is unreadable"):
+        files.record_files(spark, folder, "rides").count()
+
+
 def test_from_zip_files_to_trip_reports(command, tmp_path):
     member = f'{TRIP_HEADER}\n1,2019-12-01 10:00:00,,"1,200.0",Elm,,1990\n'
     folder = make_files(tmp_path / "files", {"q4/trips.zip": zipped(("trips.csv", member))})

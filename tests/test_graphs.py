@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import stations as brute_force
-from tests.support import assert_same_rows, settings, write_tables
+from tests.support import assert_same_rows, write_tables
 from wharfline.operators import pagerank
 from wharfline.operators.graphs import connected_components, nearest_roots
 from wharfline.plans.stations import station_flow_rank
+from wharfline.session import settings
 
 
 def test_search_follows_a_long_chain_and_prefers_the_smaller_root(spark):

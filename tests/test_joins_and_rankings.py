@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, settings
+from tests.support import assert_same_rows, physical_plan
 from wharfline.operators import ranking
 from wharfline.operators.joins import lookup_join, prefilter, salted_join
 from wharfline.operators.partitioning import check_size
 from wharfline.operators.ranking import least_first, most_first
+from wharfline.session import settings
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 

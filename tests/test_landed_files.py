@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.awkward_data import SITE
 from tests.brute_force.archives import unpacked
@@ -14,6 +15,8 @@ from wharfline.operators import partitioning
 from wharfline.plans import archives, documents, listings
 from wharfline.sinks.landing import Landing, safe_name
 from wharfline.sources import json_records
+from wharfline.sources.archives import extract_members, read_archives
+from wharfline.sources.zip_members import first_csv
 
 
 def names_and_contents(folder):
@@ -48,6 +51,21 @@ def test_no_name_leads_out_of_the_folder(spark, tmp_path, name):
     assert files_under(tmp_path) == {f"{folder.name}/{landed.path}": b"abc"}
 
 
+def test_a_task_that_dies_after_landing_its_files_leaves_no_doubles(spark, awkward_dir, tmp_path):
+    def die_on_first_attempt(batches):
+        receipts = list(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+        yield from receipts
+
+    landing = Landing(spark, str(tmp_path / "downloads"))
+    landed = extract_members(read_archives(spark, awkward_dir), first_csv, landing)
+    receipts = landed.mapInArrow(die_on_first_attempt, landed.schema).collect()
+    assert sorted(files_under(tmp_path)) == sorted(
+        f"downloads/{receipt.path}" for receipt in receipts if receipt.path
+    )
+
+
 def test_a_file_that_fails_half_way_leaves_nothing(spark, tmp_path):
     def chunks():
         yield b"half"

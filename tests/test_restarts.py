@@ -128,6 +128,9 @@ def test_upserts_read_the_same_after_they_are_merged(spark, monkeypatch, tmp_pat
         store.upsert(batch, "t", spark.range(batch, 5).selectExpr("id", f"{batch} AS version"))
         store.commit(batch)
     assert (tmp_path / "t.merged").exists()
+    obsolete = store.obsolete_folders("t")
+    assert obsolete == [f"{tmp_path}/t/batch={batch}" for batch in range(3)]
+    assert not any(old in file for old in obsolete for file in store.current("t").inputFiles())
     assert_same_rows(store.current("t"), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
     with pytest.raises(ValueError, match="already past"):
         store.write(3, "t", store.current("t"))

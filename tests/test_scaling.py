@@ -4,19 +4,23 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.expected import assert_right_result
-from tests.support import physical_plan, settings
+from tests.support import file_lines, physical_plan, write_tables, zipped
 from wharfline import storage
 from wharfline.jobs import all_jobs
 from wharfline.operators import expanding, partitioning, ranking
+from wharfline.session import settings
 from wharfline.sources import csv_bodies, line_blocks, zip_members
 
 # The jobs that check a size, cut files into blocks or number rows.
 SIZE_DEPENDENT_JOBS = [
     "csv_ragged_row_repair",
+    "csv_schema_inference",
     "drive_capacity_rank_in_brand",
     "drive_primary_key",
+    "drive_rank_frequency",
     "drive_storage_ranking",
     "hottest_readings_per_file",
     "index_match_max_temperature_job",
@@ -30,6 +34,7 @@ SIZE_DEPENDENT_JOBS = [
     "stream_archive_ingest",
     "top_products_per_state",
     "trip_value_frequencies",
+    "zip_header_layouts",
     "zip_lines_with_provenance",
     "zip_trip_layouts_union",
 ]
@@ -48,6 +53,27 @@ def test_results_are_the_same_when_nothing_counts_as_small(spark, monkeypatch, a
         assert_right_result(name, all_jobs()[name](spark, awkward_dir), awkward_dir)
 
 
+def largest_share(rows):
+    """The share of the rows that the busiest task holds."""
+    counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_one_long_file_is_parsed_by_many_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(partitioning, "MIN_TASK_BYTES", 100)
+    data_dir = write_tables(tmp_path, csv_lines=file_lines({"a.csv": ["a,b", *["1,2"] * 50_000]}))
+    assert largest_share(all_jobs()["csv_ragged_row_repair"](spark, data_dir)) < 0.7
+
+
+def test_one_large_archive_is_parsed_by_many_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(partitioning, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(line_blocks, "BLOCK_CHARACTERS", 1000)
+    body = zipped(("a.csv", "\n".join(map(str, range(50_000)))))
+    data_dir = write_tables(tmp_path, zip_archives=[("u", "trips", 200, None, body)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1000}):
+        assert largest_share(all_jobs()["zip_lines_with_provenance"](spark, data_dir)) < 0.7
+
+
 @pytest.fixture
 def plan_of(spark, sample_dir):
     """Gives the plan of a job that writes nothing."""

@@ -15,7 +15,6 @@ from tests.support import (
     csv_rows,
     file_lines,
     run_sql,
-    settings,
     single_csv,
     write_tables,
 )
@@ -23,6 +22,7 @@ from wharfline.jobs import equivalent_sql
 from wharfline.plans import csv_files, drives, listings, manifests, rides, trips, vehicles
 from wharfline.plans.rides.records import RIDE_TYPES
 from wharfline.plans.trips.zipped import LAYOUT_RENAMES
+from wharfline.session import settings
 from wharfline.sources.tables import column_types
 
 ONE_FILE_REPORTS = [

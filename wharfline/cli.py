@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wharfline.jobs import Job, all_jobs
 from wharfline.session import build_session
 from wharfline.sources import files
-from wharfline.sources.tables import register_views, table_path
+from wharfline.sources.tables import RECORD_TABLES, register_views, table_path
 
 # For each table that can be made from a folder of files: its reader, and the option that it needs.
 IMPORTS = {
@@ -21,6 +22,7 @@ IMPORTS = {
     "zip_archives": (files.zip_files, "feed"),
     "web_files": (files.mirrored_files, "site"),
     "index_pages": (files.mirrored_listings, "site"),
+    **{table: (partial(files.record_files, table=table), None) for table in RECORD_TABLES},
 }
 
 

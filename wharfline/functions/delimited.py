@@ -7,10 +7,13 @@ A separator or quote is one character that is no letter or digit. It may be a co
 several dialects.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wharfline.functions import ColumnOrName, as_column
+from wharfline.functions.text import ascii_lower
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -50,6 +53,16 @@ def split_header(header: ColumnOrName) -> Column:
     return split_fields(F.ltrim(header, F.lit(BYTE_ORDER_MARK)))
 
 
+def plain_names(header: ColumnOrName, exceptions: Mapping[str, str]) -> Column:
+    """A header's names in lower case, without brackets and with underscores for spaces."""
+
+    def plain(name: Column) -> Column:
+        irregular = (F.when(name == written, new) for written, new in exceptions.items())
+        return F.coalesce(*irregular, F.translate(ascii_lower(name), " ()[]", "_"))
+
+    return F.transform(header, plain)
+
+
 def split_records(text: ColumnOrName) -> Column:
     """The non-blank records of a whole CSV text. A quoted line break stays inside its record."""
     field = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'

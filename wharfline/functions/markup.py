@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from wharfline.functions import ColumnOrName, as_column
 
 _NAME_END = r"(?=[\s/>])"
+# An equals sign and a value in double, single or no quotes.
 _VALUE = r"""=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
+# What follows a tag's name, up to the first ">" that is in no value.
 _TAG_REST = rf"(?:[^>=]++|{_VALUE})*+>?"
 _COMMENT = r"<!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)"
+# A script or style up to its end tag. Nothing in between is markup.
 _RAW_TEXT = "|".join(
     rf"<{tag}{_NAME_END}{_TAG_REST}(?:[^<]++|<(?!/{tag}{_NAME_END}))*+"
     for tag in ("script", "style")
 )
+# Any one thing that is not text: a comment, script, style, tag or declaration.
 _MARKUP = rf"(?>{_COMMENT}|{_RAW_TEXT}|</?[a-z]{_TAG_REST}|<[!?][^>]*+>?)"
 
 # In an attribute, a name without its semicolon is an entity only if the name ends there and no
@@ -50,6 +54,7 @@ def has_element(markup: ColumnOrName, tag: str) -> Column:
 
 def first_table(markup: ColumnOrName, css_class: str | None = None) -> Column:
     """The first table, or the first of a class, with any tables nested in it; else empty text."""
+    # The page is cut at every table tag, and the stretches are joined until the table closes.
     edge = rf"</?table{_NAME_END}"
     pattern = rf"(?i)\G{_up_to(edge)}({edge}{_TAG_REST}{_up_to(edge)})"
 
@@ -116,4 +121,5 @@ def _unescape_attribute(value: str) -> str:
 
 
 def _up_to(stop: str) -> str:
+    """A pattern for all text and markup before the next tag that starts with `stop`."""
     return rf"(?:[^<]++|(?!{stop})(?:{_MARKUP}|<))*+"

@@ -1,5 +1,7 @@
 """White space, empty text and row keys."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """Text with A to Z in lower case. ``lower`` takes seconds to load its tables in each JVM."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def empty_to_null(text: ColumnOrName) -> Column:
     """Null in place of empty text."""
     text = as_column(text)

@@ -78,6 +78,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _spanning_stars(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Tie each node of one partition to its ``hub``: the connected node with the least ``lot``."""
     parents: dict[str, str] = {}
 
     def lot(node: str) -> int:

@@ -41,48 +41,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         raise ValueError("damping must be at least 0 and less than 1")
     edges, graph = observed(edges, edges=F.count("*"))
     nodes = _with_blocks(weighted_degrees(edges), edges, graph["edges"])
-    nodes, sizes = observed(nodes, count=F.count("*"), bytes=F.sum(row_bytes(nodes)))
-    if not sizes["count"]:
+    nodes, seen = observed(nodes, count=F.count("*"), size=F.sum(row_bytes(nodes)))
+    node_count, size = seen["count"], seen["size"]
+    if not node_count:
         return nodes.drop("block").withColumn("score", F.lit(0.0))
 
-    def with_node(rows: DataFrame, end: str, values: DataFrame) -> DataFrame:
-        lookup = values.withColumnRenamed("node", end)
-        return lookup_join(rows, lookup, [end], "inner", lookup_bytes=sizes["bytes"])
-
-    links = with_node(edges, "source", nodes.drop("incoming"))
-    links = with_node(links, "target", nodes.select("node", F.col("block").alias("target_block")))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    crosses = (F.col("block") != F.col("target_block")).alias("crosses")
-    links, cut = observed(
-        links.select("block", "source", "target", share, crosses), edges=F.count_if("crosses")
-    )
-
-    def settle(inflows: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-        blocks = inflows.groupBy("block").cogroup(links.where("NOT crosses").groupBy("block"))
-        schema = inflows.withColumn("mass", F.lit(None).cast("double")).schema
-        return observed(
-            blocks.applyInArrow(_settle_block, schema),
-            mass=F.sum("mass"),
-            passed_on=F.sum(F.when(F.col("outgoing") > 0, damping * F.col("mass"))),
-            change=F.sum("change"),
-        )
-
-    state, totals = settle(nodes.withColumns({"inflow": F.lit(1.0), "change": F.lit(1.0)}))
+    links, cut = observed(_links(edges, nodes, size, damping), edges=F.count_if("crosses"))
+    inflows = nodes.withColumns({"inflow": F.lit(1.0), "change": F.lit(1.0)})
+    state, totals = _settle(inflows, links)
     while cut["edges"] and totals["change"] > tolerance * (1 - damping) * totals["mass"]:
-        spread_evenly = (totals["mass"] - totals["passed_on"]) / sizes["count"]
-        flows = with_node(links.where("crosses"), "source", state.select("node", "mass")).select(
-            F.col("target").alias("node"), (F.col("share") * F.col("mass")).alias("flow")
-        )
-        inflow = spread_evenly + F.zeroifnull(F.sum("flow"))
-        state, totals = settle(
-            union_all([state, flows])
-            .groupBy("node")
-            .agg(
-                *(F.max(name).alias(name) for name in nodes.columns[1:]),
-                inflow.alias("inflow"),
-                F.abs(inflow - F.max("inflow")).alias("change"),
-            )
-        )
+        masses = state.select(F.col("node").alias("source"), "mass")
+        crossing = lookup_join(links.where("crosses"), masses, ["source"], lookup_bytes=size)
+        spread_evenly = (totals["mass"] - damping * totals["linked_mass"]) / node_count
+        state, totals = _settle(_next_inflows(state, crossing, spread_evenly), links)
     score = (F.col("mass") / totals["mass"]).alias("score")
     return state.select("node", "outgoing", "incoming", score)
 
@@ -102,6 +73,44 @@ def _with_blocks(nodes: DataFrame, edges: DataFrame, edge_count: int) -> DataFra
     return members.select(*nodes.columns, F.pmod(F.xxhash64(unit), F.lit(blocks)).alias("block"))
 
 
+def _links(edges: DataFrame, nodes: DataFrame, nodes_bytes: int, damping: float) -> DataFrame:
+    """Per edge, its ``share`` of its source's mass and whether it ``crosses`` to another block."""
+    sources = nodes.selectExpr("node AS source", "outgoing", "block")
+    targets = nodes.selectExpr("node AS target", "block AS target_block")
+    links = lookup_join(edges, sources, ["source"], lookup_bytes=nodes_bytes)
+    links = lookup_join(links, targets, ["target"], lookup_bytes=nodes_bytes)
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    crosses = (F.col("block") != F.col("target_block")).alias("crosses")
+    return links.select("block", "source", "target", share, crosses)
+
+
+def _next_inflows(state: DataFrame, crossing: DataFrame, spread_evenly: float) -> DataFrame:
+    """What each node now gets from outside its block, and the ``change`` since the last pass."""
+    flows = crossing.selectExpr("target AS node", "share * mass AS flow")
+    inflow = spread_evenly + F.zeroifnull(F.sum("flow"))
+    return (
+        union_all([state, flows])
+        .groupBy("node")
+        .agg(
+            *(F.max(name).alias(name) for name in ("outgoing", "incoming", "block")),
+            inflow.alias("inflow"),
+            F.abs(inflow - F.max("inflow")).alias("change"),
+        )
+    )
+
+
+def _settle(inflows: DataFrame, links: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Add the ``mass`` that each node ends up with inside its block, and total the columns."""
+    blocks = inflows.groupBy("block").cogroup(links.where("NOT crosses").groupBy("block"))
+    schema = inflows.withColumn("mass", F.lit(None).cast("double")).schema
+    return observed(
+        blocks.applyInArrow(_settle_block, schema),
+        mass=F.sum("mass"),
+        linked_mass=F.sum(F.when(F.col("outgoing") > 0, F.col("mass"))),
+        change=F.sum("change"),
+    )
+
+
 def _settle_block(nodes: pa.Table, links: pa.Table) -> pa.Table:
     names = nodes["node"].combine_chunks()
     source, target = (pc.index_in(links[end], names).to_numpy() for end in ("source", "target"))

@@ -101,5 +101,5 @@ def cut_into_blocks(
         return cut(files)
     large = F.zeroifnull(F.octet_length("body")) > LARGE_FILE_BYTES
     in_place = cut_small(spread(files.where(~large), key))
-    dealt = cut(spread(files.where(large), key)).repartition(shuffle_partitions(spark))
+    dealt = cut(spread(files.where(large), key)).hint("rebalance")
     return in_place.unionByName(dealt)

@@ -9,21 +9,18 @@ from pyspark.sql import functions as F
 from wharfline.concurrency import run_together
 from wharfline.operators.profiling import count_nulls, count_rows_and_columns, preview
 from wharfline.operators.shaping import union_all
-from wharfline.sources.tables import read_as_stored
-
-LEDGER_TABLES = ("products", "accounts", "account_transactions")
-LOADED_TABLES = ("rides", "trips", "drive_stats", "vehicles", *LEDGER_TABLES)
+from wharfline.sources.tables import LEDGER_TABLES, RECORD_TABLES, read_as_stored
 
 
 def table_inventory(
-    spark: SparkSession, data_dir: str, tables: Sequence[str] = LOADED_TABLES
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = RECORD_TABLES
 ) -> DataFrame:
     """List the tables with their exact numbers of rows and columns."""
     return _describe_each(spark, data_dir, tables, count_rows_and_columns)
 
 
 def column_report(
-    spark: SparkSession, data_dir: str, tables: Sequence[str] = LOADED_TABLES
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = RECORD_TABLES
 ) -> DataFrame:
     """Describe every column of the tables: position, name, type and number of nulls.
 

@@ -48,7 +48,7 @@ def infer_columns(lines: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
 
 def table_definitions(columns: DataFrame) -> DataFrame:
     """One ``CREATE TABLE`` ``statement`` per file of `infer_columns`."""
-    definition = F.concat_ws(" ", _identifier("column_name"), F.upper("final_type"))
+    definition = F.concat_ws(" ", _identifier("column_name"), "final_type")
     # A group is the columns of one header line.
     in_order = F.array_sort(F.collect_list(F.struct("position", definition.alias("text"))))
     listed = F.array_join(in_order["text"], ", ")

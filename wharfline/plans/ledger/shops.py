@@ -1,5 +1,6 @@
 """Loading every shop's CSV export (``ledger/<shop>/<table>.csv``), each all or nothing."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from wharfline.sinks.batch_store import BatchStore
 from wharfline.sources.csv_lines import read_lines, read_records
 from wharfline.storage import job_folder
 
+TABLE_NAMES = [table.name for table in SHOP_LEDGER]
 FAILURES_SCHEMA = "shop string, table_name string, fault string, rows bigint, example_key string"
 
 
@@ -30,70 +32,60 @@ def ledger_load_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     The tables change together and can then be queried as the views ``shop_<table>``. Returns the
     rows read and loaded per shop and table.
     """
-    folder = job_folder(spark, "ledger_load_job", data_dir, output_dir)
-    store = open_shop_ledger(spark, folder)
+    store = open_shop_ledger(spark, job_folder(spark, "ledger_load_job", data_dir, output_dir))
     batch = store.next_batch
-    lines = read_lines(spark, data_dir, "ledger/")
-    files = _expected_files(lines)
+    lines = _shop_lines(read_lines(spark, data_dir, "ledger/"))
     exports = {table: _read_export(lines, table) for table in SHOP_LEDGER}
+    faults = union_all([faults_per_scope(exports, "shop"), _missing_files(lines)])
+    failed = store.write(batch, "failures", faults).select("shop")
 
-    missing = files.where("NOT present").select("shop", "table_name")
-    faults = [faults_per_scope(exports, "shop"), missing.withColumn("fault", F.lit("missing_file"))]
-    failed = store.write(batch, "failures", union_all(faults)).select("shop").distinct()
-
-    def load(table: Table) -> None:
+    def load(table: Table) -> DataFrame:
         sound = lookup_join(exports[table], failed, ["shop"], "left_anti")
-        store.write(batch, table.name, table.typed(sound))
+        return store.write(batch, table.name, table.typed(sound))
 
-    run_together(spark, *(partial(load, table) for table in SHOP_LEDGER))
+    written = run_together(spark, *(partial(load, table) for table in SHOP_LEDGER))
     store.commit(batch)
 
-    tables = {table.name: store.latest(table.name) for table in SHOP_LEDGER}
+    tables = dict(zip(TABLE_NAMES, written))
     for name, rows in tables.items():
         rows.createOrReplaceTempView(f"shop_{name}")
-    loaded = union_labelled("table_name", tables).groupBy("shop", "table_name").count()
-    return (
-        files.join(failed.withColumn("failed", F.lit(True)), "shop", "left")
-        .join(loaded, ["shop", "table_name"], "left")
-        .select(
-            "shop",
-            "table_name",
-            F.isnull("failed").alias("committed"),
-            "rows_read",
-            F.zeroifnull("count").alias("rows_loaded"),
-        )
-    )
-
+    return _load_report(lines, tables, failed)
 
-def _with_shop(lines: DataFrame) -> DataFrame:
-    """Split ``ledger/<shop>/<file>`` paths. The ``file`` is null outside a shop's folder."""
-    parts = F.split("file_path", "/", 3)
-    return lines.withColumns({"shop": F.get(parts, 1), "file": F.get(parts, 2)})
 
-
-def _expected_files(lines: DataFrame) -> DataFrame:
-    """Three rows per shop: whether the file of ``table_name`` is ``present``, and ``rows_read``."""
-    sizes = lines.groupBy("file_path").agg(F.count_if(F.col("line_no") > 1).alias("rows_read"))
-    files = [f"{table.name}.csv" for table in SHOP_LEDGER]
-    per_shop = _with_shop(sizes).where(F.isnotnull("file")).groupBy("shop")
-    wide = per_shop.agg(
-        *(
-            F.max(F.when(F.col("file") == file, F.col("rows_read"))).alias(table.name)
-            for table, file in zip(SHOP_LEDGER, files)
-        )
-    )
-    return wide.unpivot("shop", None, "table_name", "rows_read").withColumns(
-        {"present": F.isnotnull("rows_read"), "rows_read": F.zeroifnull("rows_read")}
-    )
+def _shop_lines(lines: DataFrame) -> DataFrame:
+    """The lines that lie in a shop's folder, with that ``shop`` and their ``file`` below it."""
+    folder = F.substring_index("file_path", "/", 2)
+    shop, file = F.substring_index(folder, "/", -1), F.substr("file_path", F.length(folder) + 2)
+    return lines.where(F.col("file_path") != folder).withColumns({"shop": shop, "file": file})
 
 
 def _read_export(lines: DataFrame, table: Table) -> DataFrame:
     """A table's records as text columns, with a ``fault`` where the number of fields is wrong."""
-    path, file = F.col("file_path"), f"/{table.name}.csv"
-    in_shop_folder = path == F.concat(F.substring_index(path, "/", 2), F.lit(file))
-    records = read_records(lines.where(path.endswith(file) & in_shop_folder))
-    return _with_shop(records).selectExpr(
+    return read_records(lines.where(F.col("file") == f"{table.name}.csv")).selectExpr(
         "shop",
         *(f"get(fields, {place}) AS {field.name}" for place, field in enumerate(table.fields)),
         f"if(size(fields) != {len(table.fields)}, 'wrong_field_count', NULL) AS fault",
     )
+
+
+def _missing_files(lines: DataFrame) -> DataFrame:
+    found = (F.bool_or(F.col("file") == f"{name}.csv").alias(name) for name in TABLE_NAMES)
+    files = lines.groupBy("shop").agg(*found).unpivot("shop", None, "table_name", "found")
+    return files.where("NOT found").drop("found").withColumn("fault", F.lit("missing_file"))
+
+
+def _load_report(lines: DataFrame, tables: Mapping[str, DataFrame], failed: DataFrame) -> DataFrame:
+    """Three rows per shop, from one aggregation of its lines, stored rows and failures."""
+    stored = union_labelled("stored_in", {name: tables[name].select("shop") for name in tables})
+    facts = union_all([lines, stored, failed.withColumn("failed", F.lit(True))])
+    counts = (
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.expr("count(failed) = 0 AS committed"),
+            F.expr(f"count_if(file = '{name}.csv' AND line_no > 1) AS rows_read"),
+            F.expr(f"count_if(stored_in = '{name}') AS rows_loaded"),
+        )
+        for name in tables
+    )
+    per_shop = facts.groupBy("shop").agg(F.array(*counts).alias("tables"))
+    return per_shop.select("shop", F.inline("tables"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.dates import SECONDS_PER_DAY
-from wharfline.functions.text import strip
+from wharfline.functions.text import ascii_lower, strip
 from wharfline.operators.shaping import keep_where
 from wharfline.plans.rides.records import COORDINATES, with_date_and_duration, with_typed_times
 from wharfline.sources.tables import read_table
@@ -91,8 +91,8 @@ def _usable(raw: DataFrame) -> DataFrame:
 def _with_features(traits: DataFrame) -> DataFrame:
     return traits.withColumns(
         {
-            "bike": F.lower(strip("rideable_type")),
-            "rider": F.lower(strip("member_casual")),
+            "bike": ascii_lower(strip("rideable_type")),
+            "rider": ascii_lower(strip("member_casual")),
             "log_km_squared": F.col("log_km") ** 2,
         }
     )

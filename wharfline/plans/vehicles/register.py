@@ -1,30 +1,21 @@
 """Loading the vehicle register from its CSV files into a table that SQL can query."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from wharfline.functions.delimited import plain_names
 from wharfline.operators.shaping import union_labelled
 from wharfline.plans.vehicles import reports
 from wharfline.sinks.tables import replace_table
 from wharfline.sources.csv_lines import read_lines, scan_by_name
-from wharfline.sources.tables import column_types
+from wharfline.sources.tables import IRREGULAR_HEADERS, column_types
 from wharfline.storage import job_folder
 
 REGISTER_TABLE = "vehicle_register"
 
-# The headers whose column name does not follow from the general rule.
-IRREGULAR_HEADERS = {"VIN (1-10)": "vin", "2020 Census Tract": "census_2020_tract"}
-
-
-def column_name(header: Column) -> Column:
-    """A header as a column name: lower case, without brackets, with underscores for spaces."""
-    irregular = (F.when(header == written, name) for written, name in IRREGULAR_HEADERS.items())
-    return F.coalesce(*irregular, F.translate(F.lower(header), " ()[]", "_"))
-
 
 def parse_register(lines: DataFrame) -> DataFrame:
     """Typed vehicles from the lines of register files, whatever the order of their columns."""
-    return scan_by_name(lines, column_types("vehicles"), F.transform("header", column_name))
+    return scan_by_name(lines, column_types("vehicles"), plain_names("header", IRREGULAR_HEADERS))
 
 
 def vehicle_csv_to_table(

@@ -1,6 +1,7 @@
 """A Spark session tuned for the jobs. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,19 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with `DEFAULT_SETTINGS`, overridden by `settings`."""
-    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session with the `DEFAULT_SETTINGS` and any `overrides`."""
+    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

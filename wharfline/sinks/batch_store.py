@@ -87,19 +87,40 @@ class BatchStore:
         """
         key = self._keys[table]
         merged, changes = self._unmerged(table)
-        rows = self._read(table, table, changes)
         if merged:
-            rows = rows.union(self._read(table, f"{table}.merged", merged))
+            base = self._read(table, f"{table}.merged", merged)
+        else:
+            base, changes = self._read(table, table, changes[:1]), changes[1:]
+        if not changes:
+            return (base if needed is None else prefilter(base, needed, key)).drop("batch")
+        changed, newest = self._read(table, table, changes), most_first("batch")
         if needed is not None:
-            rows = prefilter(rows, needed, key)
-        if len(merged + changes) > 1:
-            rows = first_per_group(rows, key, most_first("batch"))
-        return rows.drop("batch")
+            versions = prefilter(base.union(changed), needed, key)
+            return first_per_group(versions, key, newest).drop("batch")
+        # While the changes are few, their keys are broadcast and the bulk of the table stays put.
+        untouched = base.join(changed.select(*key), list(key), "left_anti").select(base.columns)
+        return untouched.union(first_per_group(changed, key, newest)).drop("batch")
+
+    def obsolete_folders(self, table: str) -> list[str]:
+        """What `current` no longer reads of an upserted table, or `latest` of any other table.
+
+        Nothing here deletes them, since a reader that began earlier may still need them. A table
+        that is read by `appended` needs all of its folders for good.
+        """
+        if table not in self._keys:
+            return [f"{self.folder}/{table}/batch={batch}" for batch in self.batches[:-1]]
+        rewrites = self._rewrites(table)
+        absorbed = (batch for batch in self.batches if batch <= max(rewrites, default=-1))
+        folders = [f"{self.folder}/{table}/batch={batch}" for batch in absorbed]
+        return folders + [f"{self.folder}/{table}.merged/batch={batch}" for batch in rewrites[:-1]]
+
+    def _rewrites(self, table: str) -> list[int]:
+        names = set(list_names(self.spark, f"{self.folder}/{table}.merged"))
+        return [batch for batch in self.batches if f"batch={batch}" in names]
 
     def _unmerged(self, table: str) -> tuple[list[int], list[int]]:
         """The last batch that rewrote the table whole, if any, and the batches after it."""
-        names = set(list_names(self.spark, f"{self.folder}/{table}.merged"))
-        merged = [batch for batch in self.batches if f"batch={batch}" in names][-1:]
+        merged = self._rewrites(table)[-1:]
         return merged, [batch for batch in self.batches if batch > max(merged, default=-1)]
 
     def _read(self, table: str, subfolder: str, batches: Sequence[int]) -> DataFrame:

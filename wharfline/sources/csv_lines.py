@@ -47,17 +47,18 @@ def read_headers(lines: DataFrame) -> DataFrame:
 
 def read_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The lines after the header with their ``fields``, and their file's row of any `headers`."""
-    records = spread_lines(lines.where(F.col("line_no") > 1))
+    records = lines.where(F.col("line_no") > 1)
     if headers is not None:
         records = lookup_join(records, headers, ["file_path"], "inner")
     return records.withColumn("fields", split_fields("line_text"))
 
 
-def fitting_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """`read_records` without copies of the header and records of another width."""
+def fitting_records(lines: DataFrame, headers: DataFrame, ragged: bool = False) -> DataFrame:
+    """`read_records` without copies of the header and, unless `ragged`, those of another width."""
     fields, header = F.col("fields"), F.col("header")
     is_copy = (fields == header) | (F.col("line_text") == F.col("header_text"))
-    return keep_where(read_records(lines, headers), (F.size(fields) == F.size(header)) & ~is_copy)
+    fits = ~is_blank("line_text") if ragged else F.size(fields) == F.size(header)
+    return keep_where(read_records(spread_lines(lines), headers), fits & ~is_copy)
 
 
 def scan_by_position(
@@ -81,16 +82,19 @@ def malformed_lines(
     return keep_where(records, F.isnotnull("fault")).select(*ORIGIN, "fault", "line_text")
 
 
-def scan_by_name(lines: DataFrame, types: Mapping[str, str], column_names: Column) -> DataFrame:
+def scan_by_name(
+    lines: DataFrame, types: Mapping[str, str], column_names: Column, ragged: bool = False
+) -> DataFrame:
     """Read the `fitting_records` of files whose columns may come in any order, or be absent.
 
     Args:
         column_names: an expression over ``header`` that gives the names used in `types`.
+        ragged: whether to keep short records, with nulls, and long ones, without their surplus.
     """
-    indexes = F.transform(F.lit(list(types)), lambda name: field_index("column_names", name))
-    headers = read_headers(lines).withColumn("column_names", column_names)
-    records = fitting_records(lines, headers.withColumn("indexes", indexes).drop("column_names"))
-    return records.selectExpr(*ORIGIN, *typed_fields(types))
+    indexes = F.transform(F.lit(list(types)), lambda name: field_index("names", name))
+    named = read_headers(lines).withColumn("names", column_names)
+    headers = named.withColumn("indexes", indexes).drop("names")
+    return fitting_records(lines, headers, ragged).selectExpr(*ORIGIN, *typed_fields(types))
 
 
 def typed_fields(types: Mapping[str, str]) -> list[str]:
@@ -112,7 +116,7 @@ def repair_ragged_rows(lines: DataFrame) -> DataFrame:
     padded = F.concat("fields", F.array_repeat(F.lit(""), width - found))
     repair = F.when(found < width, "padded").when(found > width, "cut").otherwise("none")
     return (
-        read_records(lines, headers)
+        read_records(spread_lines(lines), headers)
         .where(is_record)
         .select(
             *ORIGIN,
@@ -131,4 +135,5 @@ def _with_fault(lines: DataFrame, types: Mapping[str, str], must_parse: Sequence
     rules = {"wrong_field_count": F.size("fields") != len(types)}
     for name in must_parse:
         rules[f"bad_{name}"] = F.expr(f"{quoted(name)} IS NULL AND {texts[name]} != ''")
-    return read_records(lines).selectExpr("*", *values).withColumn("fault", first_broken(rules))
+    records = read_records(spread_lines(lines)).selectExpr("*", *values)
+    return records.withColumn("fault", first_broken(rules))

@@ -8,8 +8,13 @@ start with a dot or an underscore.
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wharfline.functions.delimited import plain_names
+from wharfline.functions.text import strip
 from wharfline.operators.joins import lookup_join
-from wharfline.sources.tables import HTTP_OK
+from wharfline.operators.shaping import union_all
+from wharfline.sources.archives import csv_blocks, csv_records, only_records
+from wharfline.sources.csv_lines import scan_by_name
+from wharfline.sources.tables import HTTP_OK, IRREGULAR_HEADERS, column_types
 from wharfline.storage import qualified_path
 
 # The name under which a mirror of a site stores a folder's listing.
@@ -52,6 +57,29 @@ def zip_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     )
 
 
+def record_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """CSV files, plain or zipped, as a table of records such as ``rides`` or ``vehicles``.
+
+    Columns are found by their headers, and ragged records are kept. Where the table has them,
+    ``source_path`` is the record's file and ``received_at`` the time of reading. A corrupt
+    archive fails the read, since the table has no place to report it.
+    """
+    columns = column_types(table)
+    types = {name: columns[name] for name in columns if name not in ("source_path", "received_at")}
+    names = plain_names(F.transform("header", strip), IRREGULAR_HEADERS)
+    plain = scan_by_name(text_lines(spark, folder, "*.{csv,csv.gz}"), types, names, ragged=True)
+    blocks = csv_blocks(zip_files(spark, folder, table)).withColumn("header", names)
+    refusal = F.raise_error(F.concat_ws(" is unreadable: ", "url", "error"))
+    zipped = csv_records(blocks.where(F.when(F.isnull("error"), True).otherwise(refusal)), types)
+    records = union_all(
+        [
+            plain.withColumnRenamed("file_path", "source_path"),
+            only_records(zipped).withColumn("source_path", _below(spark, folder, F.col("url"))),
+        ]
+    )
+    return records.withColumn("received_at", F.localtimestamp()).select(*columns)
+
+
 def json_files(spark: SparkSession, folder: str) -> DataFrame:
     """JSON documents as ``json_files``."""
     files = _whole_files(spark, folder, "*.json")

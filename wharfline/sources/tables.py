@@ -43,6 +43,17 @@ SCHEMAS = {
     "json_files": "file_path string, body string",
 }
 
+LEDGER_TABLES = ("products", "accounts", "account_transactions")
+# The tables whose rows are records. A row of any other table is a file, a page or a line.
+RECORD_TABLES = ("rides", "trips", "drive_stats", "vehicles", *LEDGER_TABLES)
+
+# The CSV headers whose column name is not simply the header in plain form.
+IRREGULAR_HEADERS = {
+    "VIN (1-10)": "vin",
+    "2020 Census Tract": "census_2020_tract",
+    "date": "report_date",
+}
+
 HTTP_OK = 200
 
 

@@ -23,6 +23,8 @@ from wharfline.storage import observed, state_folder
 from wharfline.streaming.runner import BATCH_BYTES, run_into_store
 
 STATION_HOUR = ["start_station_id", "hour_start"]
+# The daily totals are one row per calendar day, however many rides there are.
+DAILY_STATE_PARTITIONS = 4
 
 
 def open_daily_totals(spark: SparkSession, folder: str) -> BatchStore:
@@ -39,12 +41,16 @@ def stream_daily_ride_totals(
 ) -> DataFrame:
     """Keep each day's ride count, total ride time and 24-hour flag current.
 
-    The stream's state is one row per calendar day.
+    A late ride still counts under its own start date. The flag is 0 above 24 hours in total.
     """
     store = open_daily_totals(spark, state_folder(spark, "stream_daily_ride_totals", output_dir))
     rides = with_typed_times(stream_table(spark, data_dir, "rides", batch_bytes))
     totals = daily_totals(with_date_and_duration(rides))
-    run_into_store(totals, store, lambda rows, batch: store.write(batch, "daily", rows), "complete")
+
+    def write(rows: DataFrame, batch: int) -> None:
+        store.write(batch, "daily", rows)
+
+    run_into_store(totals, store, write, "complete", DAILY_STATE_PARTITIONS)
     return store.latest("daily")
 
 

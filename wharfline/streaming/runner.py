@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from wharfline.session import settings
 from wharfline.sinks.batch_store import BatchStore
 from wharfline.storage import list_names
 
@@ -16,12 +17,17 @@ def run_into_store(
     store: BatchStore,
     write: Callable[[DataFrame, int], object],
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Pass everything that has arrived to `write`, a micro-batch at a time, and then stop.
 
     Progress is saved in the store's folder, so the next run takes up only new files. After a
     failure Spark repeats the last micro-batch under its old number; if the store has committed
     that number already, nothing is written again.
+
+    Args:
+        state_partitions: how many parts the stream's state has, if not the session's shuffle
+            width. Each part is saved in every micro-batch, even when it is empty.
     """
     progress = f"{store.folder}/_progress"
     if store.batches and not list_names(store.spark, progress):
@@ -36,13 +42,16 @@ def run_into_store(
             write(rows, batch)
             store.commit(batch)
 
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", progress)
         .trigger(availableNow=True)
         .foreachBatch(write_once)
-        .start()
     )
+    # A query copies the session's settings as it starts.
+    width = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with settings(store.spark, width):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
