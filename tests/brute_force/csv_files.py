@@ -53,9 +53,9 @@ def files(data_dir, folder="", suffix=""):
 
 
 def fitting(header, lines):
-    width = len(fields_of(header))
-    records = {number: fields_of(line) for number, line in lines.items() if line != header}
-    return {number: fields for number, fields in records.items() if len(fields) == width}
+    names = fields_of(header)
+    records = ((number, fields_of(line)) for number, line in lines.items())
+    return {n: fields for n, fields in records if len(fields) == len(names) and fields != names}
 
 
 def ride_csv_typed_scan(data_dir):

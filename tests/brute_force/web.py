@@ -22,20 +22,36 @@ class Page(HTMLParser):
         super().__init__()
         self.root = Element("page")
         self.path = [self.root]
+        self.piece = None
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        self.piece = None
         self.path.append(SubElement(self.path[-1], tag, {k: v or "" for k, v in reversed(attrs)}))
 
+    def handle_comment(self, data):
+        self.piece = None
+
     def handle_endtag(self, tag):
+        self.piece = None
         if any(element.tag == tag for element in self.path):
             while self.path.pop().tag != tag:
                 pass
 
     def handle_data(self, data):
-        if self.path[-1].tag not in ("script", "style"):
-            SubElement(self.path[-1], "#text").text = data
+        if self.path[-1].tag in ("script", "style"):
+            return
+        # The parser reports a stray "<" apart from the text around it, though no tag lies between.
+        if self.piece is None:
+            self.piece = SubElement(self.path[-1], "#text")
+        self.piece.text = (self.piece.text or "") + data
+
+
+def resolve(base, href):
+    """``urljoin``, but as in RFC 3986 an absolute link loses its dot segments too."""
+    joined = urlsplit(urljoin(base, href))
+    return joined._replace(path=urlsplit(urljoin("http://host", joined.path)).path).geturl()
 
 
 def listings(data_dir):
@@ -53,7 +69,7 @@ def web_files(data_dir):
 def index_csv_links(data_dir):
     for url, page in listings(data_dir).items():
         for number, href in enumerate((h for h in hrefs(page) if h.endswith(".csv")), 1):
-            yield url, number, href, urljoin(url, href), urljoin(url, href).split("/")[-1]
+            yield url, number, href, resolve(url, href), resolve(url, href).split("/")[-1]
 
 
 def index_minute_matches(data_dir):
@@ -129,7 +145,7 @@ def index_tree_depths(data_dir):
         depth, root, url = queue.pop(0)
         if url in pages and url not in reached:
             reached[url] = depth, root
-            queue += [(depth + 1, root, urldefrag(urljoin(url, h)).url) for h in hrefs(pages[url])]
+            queue += [(depth + 1, root, urldefrag(resolve(url, h)).url) for h in hrefs(pages[url])]
     return [(url, *reached.get(url, (None, None))) for url in pages]
 
 

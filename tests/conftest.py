@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import awkward_data
+from tests import awkward_data, scrambled_data
 from tests.support import write_tables
 from wharfline.session import build_session
 from wharfline.sources.tables import SCHEMAS
@@ -50,6 +50,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_data.tables())
 
 
+@pytest.fixture(scope="session")
+def scrambled_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The tables that hold files, filled at random from a fixed seed."""
+    return write_tables(tmp_path_factory.mktemp("scrambled"), **scrambled_data.tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables, without rows."""
