@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from wharfline.functions import ColumnOrName, quoted
+from wharfline.session import SHUFFLE_WIDTH
 from wharfline.storage import checkpointed, observed
 
 # Below this much input, one more task costs more than it saves.
@@ -21,7 +22,7 @@ Cutter = Callable[[DataFrame], DataFrame]
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_WIDTH))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from wharfline.operators.partitioning import measure
 from wharfline.operators.ranking import first_per_group, least_first, number_rows
 from wharfline.operators.shaping import keep_where
 from wharfline.sinks.reports import write_csv, write_parquet
-from wharfline.sources.gzip_text import gzip_lines
+from wharfline.sources.gzip_text import gzip_downloads, gzip_lines
 from wharfline.sources.tables import read_table
 from wharfline.storage import job_folder, staged
 
@@ -29,7 +29,7 @@ def manifest_entries(files: DataFrame) -> DataFrame:
 def listed_files(files: DataFrame, entries: DataFrame, entries_bytes: int) -> DataFrame:
     """The files that some of the measured `entries` name, each once."""
     listed = entries.select(F.col("file_url").alias("url")).distinct()
-    downloads = files.select("url", "http_status", "body")
+    downloads = gzip_downloads(files)
     return lookup_join(downloads, listed, ["url"], "left_semi", lookup_bytes=entries_bytes)
 
 

@@ -70,8 +70,9 @@ def ride_merge_and_daily_refresh(
 ) -> DataFrame:
     """Split the rides into loads by when they were received, merge each, and return the report.
 
-    Given the `output_dir` of a stopped run, it resumes with the first unfinished load. The last
-    load has no end, so every run applies it and takes in what has arrived since.
+    Each ride id keeps the row received last, so a correction can move a ride to another date.
+    Given the `output_dir` and `cutoffs` of a stopped run, it resumes with the first unfinished
+    load. The last load has no end, so every run applies it and takes in what has arrived since.
     """
     store = open_rides(spark, state_folder(spark, "ride_merge_and_daily_refresh", output_dir))
     rides = read_table(spark, data_dir, "rides")

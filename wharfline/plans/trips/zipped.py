@@ -81,7 +81,7 @@ def trip_reports_job(
     blocks = csv_blocks(read_archives(spark, data_dir))
     older = keep_where(blocks, F.isnotnull("problem") | F.array_contains("header", "tripduration"))
     prepared = prepare_trips(csv_records(older, REPORT_INPUT))
-    rows = staged(prepared.drop("other_columns", "tripduration"))
+    rows = staged(prepared.drop("member", "other_columns", "tripduration"))
     trips = only_records(rows)
     numbered = trips.withColumn("trip_id", parse_as("trip_id", "bigint"))
 

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.app.name": "wharfline",
     "spark.ui.enabled": "false",
@@ -22,8 +24,15 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the `DEFAULT_SETTINGS` and any `overrides`."""
-    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(overrides or {})}).getOrCreate()
+    """Start or join a session with the `DEFAULT_SETTINGS` and any `overrides`.
+
+    On a single machine, a shuffle is by default as wide as there are cores.
+    """
+    spark = SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(overrides or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_WIDTH, None) is None:
+        spark.conf.set(SHUFFLE_WIDTH, context.defaultParallelism)
+    return spark
 
 
 @contextmanager

@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wharfline.functions.text import strip
 from wharfline.operators.expanding import expand_rows
@@ -13,6 +14,14 @@ from wharfline.operators.partitioning import cut_into_blocks
 from wharfline.sources.line_blocks import BLOCK_COLUMNS, explode_lines, line_blocks
 from wharfline.sources.tables import HTTP_OK
 
+GZIP_MAGIC = b"\x1f\x8b"
+
+
+def gzip_downloads(files: DataFrame) -> DataFrame:
+    """What `gzip_lines` needs of the files. Bodies that are no gzip are null, to spare a shuffle."""
+    body = F.when(F.substring("body", 1, 2) == F.lit(GZIP_MAGIC), F.col("body"))
+    return files.select("url", "http_status", body.alias("body"))
+
 
 def gzip_lines(files: DataFrame, key: str = "url", keep: Sequence[str] = ()) -> DataFrame:
     """Every ``line`` of the files, stripped of white space, with its ``line_no``.

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wharfline.session import settings
+from wharfline.session import SHUFFLE_WIDTH, settings
 from wharfline.sinks.batch_store import BatchStore
 from wharfline.storage import list_names
 
@@ -49,7 +49,7 @@ def run_into_store(
         .foreachBatch(write_once)
     )
     # A query copies the session's settings as it starts.
-    width = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    width = {SHUFFLE_WIDTH: state_partitions} if state_partitions else {}
     with settings(store.spark, width):
         query = writer.start()
     try:
