@@ -23,7 +23,7 @@ from wharfline.plans import csv_files, drives, listings, manifests, rides, trips
 from wharfline.plans.rides.records import RIDE_TYPES
 from wharfline.plans.trips.zipped import LAYOUT_RENAMES
 from wharfline.session import settings
-from wharfline.sources.tables import column_types
+from wharfline.sources.tables import column_types, register_views
 
 ONE_FILE_REPORTS = [
     trips.trip_avg_duration_per_day,
@@ -194,6 +194,20 @@ def test_the_register_is_replaced_and_open_to_sql(spark, sample_dir, awkward_dir
     assert spark.table("cars").columns[2:] == list(column_types("vehicles"))
 
 
+def test_a_window_in_sql_gives_the_same_favourites_as_the_job(spark, awkward_dir):
+    register_views(spark, awkward_dir)
+    by_sql = spark.sql("""
+        WITH counted AS (SELECT postal_code, make, model, count(*) AS n FROM vehicles GROUP BY ALL)
+        SELECT * EXCEPT (place) FROM (
+            SELECT *, row_number() OVER (
+                PARTITION BY postal_code ORDER BY n DESC, make NULLS LAST, model NULLS LAST
+            ) AS place
+            FROM counted
+        )
+        WHERE place = 1""")
+    assert_same_rows(vehicles.top_vehicle_per_postal_code(spark, awkward_dir), by_sql.collect())
+
+
 def test_inferred_table_definitions_are_valid_sql(spark, tmp_path):
     lines = ["id, odd `name`,end_station_id,day", "1,1.5,7,2020-02-29"]
     data_dir = write_tables(tmp_path, csv_lines=file_lines({"x/inferred.v1.csv": lines}))

@@ -15,7 +15,7 @@ from wharfline.functions import quoted
 from wharfline.functions.parsing import conversion
 from wharfline.operators.expectations import first_broken
 from wharfline.operators.joins import lookup_join
-from wharfline.operators.partitioning import measure
+from wharfline.operators.partitioning import broadcast_limit, estimated_bytes, measure
 from wharfline.operators.profiling import per_column
 from wharfline.operators.shaping import union_all
 
@@ -103,11 +103,18 @@ def conformance(raw: DataFrame, table: Table) -> DataFrame:
     return per_column(raw, figures, StructType([raw.schema[name] for name in fields]))
 
 
-def missing_keys(raw: DataFrame, foreign_key: Field, parent_keys: DataFrame) -> DataFrame:
-    """The distinct non-null values of a foreign key that the one-column `parent_keys` lacks."""
-    name = foreign_key.name
-    used = raw.select(foreign_key.typed(raw).alias(name)).dropna().distinct()
-    return used.join(parent_keys.toDF(name).distinct(), name, "left_anti")
+def orphans(rows: DataFrame, foreign_key: str, parent_keys: DataFrame) -> DataFrame:
+    """The rows whose foreign key is neither null nor in the one-column `parent_keys`.
+
+    A parent too large to broadcast meets only the distinct values in use. The few that it lacks
+    are then joined back, so the rows themselves rarely need a shuffle.
+    """
+    referring, known = rows.where(F.isnotnull(foreign_key)), parent_keys.toDF(foreign_key)
+    if estimated_bytes(known) <= broadcast_limit(rows.sparkSession):
+        return lookup_join(referring, known, [foreign_key], "left_anti")
+    used = referring.select(foreign_key).distinct()
+    missing = used.join(known.distinct(), foreign_key, "left_anti")
+    return lookup_join(referring, missing, [foreign_key], "left_semi")
 
 
 def rejected_keys(raw: DataFrame, table: Table, parent_keys: Mapping[str, DataFrame]) -> DataFrame:

@@ -42,8 +42,7 @@ def ledger_orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def orphans(field: Field) -> DataFrame:
         parent_keys = read_table(spark, data_dir, field.parent).select(key_names[field.parent])
-        missing = constraints.missing_keys(transactions, field, parent_keys)
-        return lookup_join(transactions, missing, [field.name], "inner").select(
+        return constraints.orphans(transactions, field.name, parent_keys).select(
             "transaction_id",
             F.lit(field.name).alias("foreign_key"),
             F.col(field.name).alias("missing_value"),
