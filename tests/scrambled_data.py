@@ -10,9 +10,9 @@ from tests.awkward_data import CLIMATE_HEADER, IN_MINUTE, RIDE_HEADER, SITE, TRI
 from tests.support import file_lines, zipped
 
 LINE_ENDS = ["\n", "\r\n", "\r"]
-CHARACTERS = 'ab1 ,".-\\\t\f\x85\xa0 \N{BICYCLE}'
-VALUES = ["", "7", "-5", "88.25", "1,200.0", "9" * 18, "9" * 19, "١", "2023-01-02"]
-TIMES = ["2023-01-00 10:00:00", "2023-01-02 10:00:00", "2023-01-09 11:00:00"]
+CHARACTERS = 'ab1 ,".-\\\t\f\x85\xa0\N{LINE SEPARATOR}\N{BICYCLE}'
+VALUES = ["", "7", "-5", "88.25", "1,200.0", "9" * 18, "9" * 19, "\N{ARABIC-INDIC DIGIT ONE}"]
+TIMES = ["2023-01-02", "2023-01-00 10:00:00", "2023-01-02 10:00:00", "2023-01-09 11:00:00"]
 FOLDER_HEADERS = {
     "staff": "a,b,c, d",
     "vehicles": "Model,VIN (1-10),Make,Postal Code,Model Year,City",
@@ -54,7 +54,8 @@ class Scrambler(random.Random):
     def csv_lines(self, names, characters=CHARACTERS):
         def line():
             width = max(len(names) + self.choice([-1, 0, 0, 0, 0, 1]), 1)
-            fields = self.choices([*VALUES, *TIMES, *(self.text(characters) for _ in names)], k=width)
+            texts = [self.text(characters) for _ in names]
+            fields = self.choices(VALUES + TIMES + texts, k=width)
             no_records = [",".join(names), self.record(names), "", "\t\xa0"]
             return self.choice(no_records + [self.record(fields)] * 12)
 
@@ -99,7 +100,8 @@ class Scrambler(random.Random):
     def json_value(self, depth=3):
         values = [None, True, self.random(), self.randrange(10**20), self.text()]
         if depth > 0:
-            values += [self.json_object(depth), self.several(lambda: self.json_object(depth), 2)] * 3
+            objects = self.several(lambda: self.json_object(depth), 2)
+            values += [self.json_object(depth), objects] * 3
         return self.choice(values)
 
 

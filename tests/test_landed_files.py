@@ -14,8 +14,9 @@ from tests.support import csv_rows, files_under, read_csv, write_tables
 from wharfline.operators import partitioning
 from wharfline.plans import archives, documents, listings
 from wharfline.sinks.landing import Landing, safe_name
+from wharfline.sinks.named_files import extract_members
 from wharfline.sources import json_records
-from wharfline.sources.archives import extract_members, read_archives
+from wharfline.sources.archives import read_archives
 from wharfline.sources.zip_members import first_csv
 
 

@@ -7,6 +7,7 @@ from wharfline.plans.catalog import column_report
 from wharfline.session import settings
 
 NAMES = ["VIN (1-10)", "a.b", "it's `odd`", "back\\slash"]
+PUSHDOWN = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": True}
 
 
 def test_any_column_name_can_be_profiled(spark):
@@ -17,8 +18,7 @@ def test_any_column_name_can_be_profiled(spark):
 
 def test_nulls_can_be_counted_from_the_footers_alone(spark, sample_dir):
     scanned = column_report(spark, sample_dir, ["trips"]).collect()
-    pushdown = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": True}
-    with settings(spark, pushdown):
+    with settings(spark, PUSHDOWN):
         from_footers = column_report(spark, sample_dir, ["trips"])
         assert "PushedAggregation: [COUNT(*)" in physical_plan(from_footers)
         assert_same_rows(from_footers, scanned)

@@ -209,7 +209,7 @@ def test_a_window_in_sql_gives_the_same_favourites_as_the_job(spark, awkward_dir
 
 
 def test_inferred_table_definitions_are_valid_sql(spark, tmp_path):
-    lines = ["id, odd `name`,end_station_id,day", "1,1.5,7,2020-02-29"]
+    lines = ["id, odd `name`,end_station_id,day,,ID", "1,1.5,7,2020-02-29,x,y"]
     data_dir = write_tables(tmp_path, csv_lines=file_lines({"x/inferred.v1.csv": lines}))
     csv_files.csv_schema_inference(spark, data_dir, str(tmp_path))
     (definition,) = json_lines(tmp_path / "csv_schema_inference")
@@ -219,6 +219,8 @@ def test_inferred_table_definitions_are_valid_sql(spark, tmp_path):
         ("odd `name`", "double"),
         ("end_station_id", "string"),
         ("day", "date"),
+        ("_5", "string"),
+        ("ID_6", "string"),
     ]
 
 

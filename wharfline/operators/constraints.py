@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wharfline.functions import quoted
 from wharfline.functions.parsing import conversion
-from wharfline.operators.expectations import first_broken
+from wharfline.functions.verdicts import first_broken
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.partitioning import broadcast_limit, estimated_bytes, measure
 from wharfline.operators.profiling import per_column

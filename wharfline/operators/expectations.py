@@ -92,12 +92,6 @@ def summarize(frame: DataFrame, suite: Sequence[Expectation], by: Sequence[str]
     )
 
 
-def first_broken(rules: Mapping[str, Column], otherwise: str | None = None) -> Column:
-    """The name of the first rule whose condition is true for a row, else `otherwise`."""
-    names = (F.when(broken, name) for name, broken in rules.items())
-    return F.coalesce(*names, F.lit(otherwise).cast("string"))
-
-
 def _tally(frame: DataFrame, suite: Sequence[Expectation], by: Sequence[str]) -> DataFrame:
     if not suite:
         raise ValueError("a suite needs at least one expectation")

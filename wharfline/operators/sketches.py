@@ -50,6 +50,7 @@ def frequent_keys(frame: DataFrame, keys: Sequence[str], share: float) -> DataFr
         F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"),
         F.count("*").alias("total"),
     )
+    # Grouping by a constant gives no row for no input, where there would be nothing to estimate.
     merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),

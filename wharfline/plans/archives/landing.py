@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.paths import download_name, file_name
 from wharfline.sinks.landing import Landing
+from wharfline.sinks.named_files import extract_members
 from wharfline.sinks.reports import write_parquet
-from wharfline.sources.archives import extract_members, read_archives
+from wharfline.sources.archives import read_archives
 from wharfline.sources.zip_members import Policy, first_csv, top_level_csv
 from wharfline.storage import job_folder
 

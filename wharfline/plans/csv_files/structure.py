@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.paths import file_stem
-from wharfline.functions.text import strip
+from wharfline.functions.text import ascii_lower, strip
 from wharfline.functions.type_inference import PLAIN_TYPES, first_fitting, plain_type_bits
 from wharfline.sinks.reports import write_json
 from wharfline.sources.csv_lines import (
@@ -47,13 +47,24 @@ def infer_columns(lines: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
 
 
 def table_definitions(columns: DataFrame) -> DataFrame:
-    """One ``CREATE TABLE`` ``statement`` per file of `infer_columns`."""
-    definition = F.concat_ws(" ", _identifier("column_name"), "final_type")
+    """One ``CREATE TABLE`` ``statement`` per file of `infer_columns`.
+
+    A column whose name is empty, or was used before, gets its position added to the name.
+    """
+
+    def definition(column: Column) -> Column:
+        name, position = column["column_name"], column["position"]
+        is_usable = (name != "") & (F.array_position("names", ascii_lower(name)) == position)
+        usable = F.when(is_usable, name).otherwise(F.format_string("%s_%d", name, position))
+        return F.concat_ws(" ", _identifier(usable), column["final_type"])
+
     # A group is the columns of one header line.
-    in_order = F.array_sort(F.collect_list(F.struct("position", definition.alias("text"))))
-    listed = F.array_join(in_order["text"], ", ")
-    statement = F.format_string("CREATE TABLE %s (%s)", _identifier("table_name"), listed)
-    return columns.groupBy("file_path", "table_name").agg(statement.alias("statement"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "column_name", "final_type")))
+    files = columns.groupBy("file_path", "table_name").agg(in_order.alias("columns"))
+    named = files.withColumn("names", F.transform("columns.column_name", ascii_lower))
+    listed = F.array_join(F.transform("columns", definition), ", ")
+    statement = F.format_string("CREATE TABLE %s (%s)", _identifier(F.col("table_name")), listed)
+    return named.select("file_path", "table_name", statement.alias("statement"))
 
 
 def csv_schema_inference(
@@ -82,5 +93,5 @@ def csv_ragged_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_ragged_rows(read_lines(spark, data_dir, suffix=".csv"))
 
 
-def _identifier(name: str) -> Column:
+def _identifier(name: Column) -> Column:
     return F.format_string("`%s`", F.replace(name, F.lit("`"), F.lit("``")))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wharfline.sinks.landing import Landing
+from wharfline.sinks.named_files import convert_to_csv
 from wharfline.sinks.reports import write_csv
-from wharfline.sources import json_documents
-from wharfline.sources.json_documents import read_documents
+from wharfline.sources.json_documents import document_cells, field_census, read_documents
 from wharfline.storage import job_folder
 
 
@@ -19,9 +19,9 @@ def json_tree_to_csv_job(
     """
     folder = job_folder(spark, "json_tree_to_csv_job", data_dir, output_dir)
     documents = read_documents(spark, data_dir)
-    receipts = json_documents.convert_to_csv(documents, Landing(spark, f"{folder}/csv"))
+    receipts = convert_to_csv(documents, Landing(spark, f"{folder}/csv"))
     write_csv(receipts, f"{folder}/receipts")
-    return json_documents.document_cells(documents)
+    return document_cells(documents)
 
 
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,4 +29,4 @@ def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Run it before converting a tree, to see which columns are rare and which change their kind.
     """
-    return json_documents.field_census(read_documents(spark, data_dir))
+    return field_census(read_documents(spark, data_dir))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wharfline.concurrency import run_together
 from wharfline.operators import constraints
 from wharfline.operators.constraints import Field, Table
-from wharfline.operators.joins import lookup_join
 from wharfline.operators.shaping import union_all, union_labelled
 from wharfline.plans.ledger.schema import ACCOUNTS, LEDGER, PRODUCTS, TRANSACTIONS
 from wharfline.sinks.batch_store import BatchStore

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from wharfline.functions.dates import seconds_between, time_literal
 from wharfline.functions.parsing import parse_http_date
 from wharfline.functions.paths import file_name
-from wharfline.operators.expectations import first_broken
+from wharfline.functions.verdicts import first_broken
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.ranking import first_per_group, least_first
 from wharfline.plans.climate.temperatures import temperature_records
-from wharfline.sinks.landing import Landing, save_downloads
+from wharfline.sinks.landing import Landing
+from wharfline.sinks.named_files import save_downloads
 from wharfline.sinks.reports import write_csv
 from wharfline.sources.html_pages import page_links, read_listings
 from wharfline.sources.tables import HTTP_OK, read_table

@@ -1,18 +1,16 @@
 """Links and tables scraped from HTML folder listings."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.paths import file_name
 from wharfline.functions.urls import is_site_root, without_fragment
-from wharfline.operators.expanding import expand_rows
 from wharfline.operators.graphs import nearest_roots
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.partitioning import spread
 from wharfline.operators.shaping import union_all
-from wharfline.sinks.landing import Landing, csv_chunks
+from wharfline.sinks.landing import Landing
+from wharfline.sinks.named_files import save_tables
 from wharfline.sinks.reports import write_csv, write_parquet
 from wharfline.sources import html_pages
 from wharfline.sources.html_pages import page_links, read_listings
@@ -48,13 +46,8 @@ def html_table_rows(
     Each table is saved as a CSV file under ``tables``; ``receipts`` says which page went where.
     """
     folder = job_folder(spark, "html_table_rows", data_dir, output_dir)
-    landing = Landing(spark, f"{folder}/tables")
-
-    def save(page_url: str, headers: list[str], rows: list[list[str]]) -> Iterator[tuple]:
-        yield (landing.put(page_url, "table.csv", csv_chunks([headers, *filter(None, rows)])).path,)
-
     tables = html_pages.page_tables(read_listings(spark, data_dir), css_class)
-    saved = expand_rows(tables, save, tables.columns, "path string", keep=tables.columns)
+    saved = save_tables(tables, Landing(spark, f"{folder}/tables"))
     return html_pages.table_cells(write_parquet(saved, f"{folder}/receipts"))
 
 

@@ -4,24 +4,19 @@ Spark's writers name their files themselves and give them all one schema, which
 download that must stay unchanged nor one CSV per document.
 """
 
-import csv
 import hashlib
-import io
-import itertools
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable
 from functools import cached_property
 from typing import NamedTuple
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from wharfline.operators.expanding import expand_rows
 from wharfline.storage import qualified_uri
 
 MAX_NAME_BYTES = 200
-CSV_CHUNK_ROWS = 1000
 
 _UNSAFE_IN_NAME = re.compile(r"[\x00-\x1f\\:]")
 
@@ -80,22 +75,3 @@ def safe_name(name: str) -> str:
     last = _UNSAFE_IN_NAME.sub("_", name.rpartition("/")[2])
     last = last.encode()[-MAX_NAME_BYTES:].decode(errors="ignore")
     return last if last.strip(".") else "unnamed"
-
-
-def csv_chunks(rows: Iterable[Sequence[str | None]]) -> Iterator[bytes]:
-    """Rows as UTF-8 CSV, a few at a time."""
-    rows = iter(rows)
-    while some := list(itertools.islice(rows, CSV_CHUNK_ROWS)):
-        text = io.StringIO()
-        csv.writer(text).writerows(some)
-        yield text.getvalue().encode()
-
-
-def save_downloads(files: DataFrame, landing: Landing) -> DataFrame:
-    """Write each ``body`` under the name in its ``url`` when the result, a receipt, is computed."""
-
-    def save(url: str, body: bytes | None) -> list[Landed]:
-        return [] if body is None else [landing.put(url, url, [body])]
-
-    receipt = "path string, size bigint, sha256 string"
-    return expand_rows(files, save, ["url", "body"], receipt, ["url"])

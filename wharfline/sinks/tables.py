@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wharfline.operators.constraints import Table, rejected_keys
 from wharfline.operators.joins import prefilter
+from wharfline.storage import qualified_path
 
 # How many offending keys an error message names.
 EXAMPLES = 5
@@ -16,7 +17,9 @@ class ConstraintError(ValueError):
 
 def replace_table(frame: DataFrame, name: str, folder: str) -> DataFrame:
     """Drop and create a catalog table that keeps its Parquet files in `folder`, and return it."""
-    frame.write.mode("overwrite").format("parquet").option("path", folder).saveAsTable(name)
+    # The catalog would take a relative folder to lie in the warehouse.
+    location = qualified_path(frame.sparkSession, folder)
+    frame.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     return frame.sparkSession.table(name)
 
 

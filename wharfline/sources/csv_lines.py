@@ -13,7 +13,7 @@ from wharfline.functions import quoted
 from wharfline.functions.delimited import field_index, split_fields, split_header
 from wharfline.functions.parsing import conversion
 from wharfline.functions.text import is_blank, strip
-from wharfline.operators.expectations import first_broken
+from wharfline.functions.verdicts import first_broken
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.partitioning import spread
 from wharfline.operators.shaping import keep_where

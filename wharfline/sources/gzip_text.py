@@ -18,7 +18,7 @@ GZIP_MAGIC = b"\x1f\x8b"
 
 
 def gzip_downloads(files: DataFrame) -> DataFrame:
-    """What `gzip_lines` needs of the files. Bodies that are no gzip are null, to spare a shuffle."""
+    """What `gzip_lines` needs of the files. Only gzip bodies are kept, so no other is moved."""
     body = F.when(F.substring("body", 1, 2) == F.lit(GZIP_MAGIC), F.col("body"))
     return files.select("url", "http_status", body.alias("body"))
 

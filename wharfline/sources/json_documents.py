@@ -5,19 +5,15 @@ keys, which decides between colliding names. So the records are flattened by Pyt
 Documents of one schema need only Spark's reader and `wharfline.operators.shaping.flatten_structs`.
 """
 
-import functools
-import itertools
 from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharfline.functions.paths import file_stem
 from wharfline.operators.expanding import expand_rows
-from wharfline.operators.partitioning import cut_into_blocks, spread
-from wharfline.sinks.landing import Landing, csv_chunks
-from wharfline.sources.json_records import FlatRecord, flatten_document, list_blocks
+from wharfline.operators.partitioning import cut_into_blocks
+from wharfline.sources.json_records import flatten_document, list_blocks
 from wharfline.sources.tables import read_table
 
 
@@ -67,34 +63,6 @@ def field_census(documents: DataFrame) -> DataFrame:
     )
 
 
-def convert_to_csv(documents: DataFrame, landing: Landing) -> DataFrame:
-    """Write one CSV file per document that has cells, when the result is computed.
-
-    Gives one row per document: the ``path`` of its file, or why it was ``rejected``.
-    """
-
-    def convert(file_path: str, stem: str, body: str) -> Iterator[tuple]:
-        # A long list is flattened twice, for its header and its rows, so that it is never held
-        # whole. A short document is one block, which the second pass finds in the cache.
-        flatten = functools.lru_cache(maxsize=1)(flatten_document)
-        blocks = [block for _, block in list_blocks(body)]
-
-        def records() -> Iterator[FlatRecord]:
-            return (record for block in blocks for record in flatten(block)[0])
-
-        header = list(dict.fromkeys(name for record in records() for name in record))
-        if not header:
-            yield None, flatten(blocks[0])[1]
-            return
-        rows = ([record.get(name, (None, None))[1] for name in header] for record in records())
-        content = csv_chunks(itertools.chain([header], rows))
-        yield landing.put(file_path, f"{stem}.csv", content).path, None
-
-    named = spread(documents, "file_path").withColumn("stem", file_stem("file_path"))
-    receipt = "path string, rejected string"
-    return expand_rows(named, convert, ["file_path", "stem", "body"], receipt, ["file_path"])
-
-
 def _blocks(documents: DataFrame) -> DataFrame:
     """The documents, with each very long list of records cut up and dealt out over the tasks."""
     columns = "first_record_no bigint, body string, is_cut boolean"

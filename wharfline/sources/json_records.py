@@ -10,6 +10,7 @@ FlatRecord = dict[str, tuple[str, str | None]]
 
 BLOCK_CHARACTERS = 256 << 10
 
+_LITERALS = {True: "true", False: "false", None: "null"}
 _LIST_MARK = re.compile(r"[ \t\n\r]*([\[,\]])[ \t\n\r]*")
 _SURROGATE = re.compile("[\ud800-\udfff]")
 
@@ -81,22 +82,28 @@ def _flatten(root: dict) -> FlatRecord:
 
 
 def _cell(value: Any) -> tuple[str, str | None]:
+    if isinstance(value, _Number):
+        return "number", value
     if isinstance(value, str):
-        return "number" if isinstance(value, _Number) else "string", _encodable(value)
-    if value is None:
-        return "null", None
-    return "list" if isinstance(value, list) else "boolean", _as_json(value)
+        return "string", _encodable(value)
+    if isinstance(value, list):
+        return "list", _as_json(value)
+    return ("null", None) if value is None else ("boolean", _LITERALS[value])
 
 
 def _as_json(value: Any) -> str:
+    """Like ``json.dumps``, but with every number as it was written."""
+    if isinstance(value, str):
+        return value if isinstance(value, _Number) else json.dumps(value)
     if isinstance(value, list):
         return "[" + ",".join(map(_as_json, value)) + "]"
     if isinstance(value, dict):
         return "{" + ",".join(f"{json.dumps(k)}:{_as_json(v)}" for k, v in value.items()) + "}"
-    return value if isinstance(value, _Number) else json.dumps(value)
+    return _LITERALS[value]
 
 
 def _encodable(text: str) -> str:
+    """JSON can spell half of a surrogate pair, which UTF-8 cannot hold."""
     return text if text.isascii() else _SURROGATE.sub("\ufffd", text)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wharfline.concurrency import run_together
 from wharfline.functions.dates import hour_start
-from wharfline.operators.expectations import first_broken
+from wharfline.functions.verdicts import first_broken
 from wharfline.operators.shaping import keep_where
 from wharfline.plans.rides import quality
 from wharfline.plans.rides.durations import daily_totals
