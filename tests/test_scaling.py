@@ -3,6 +3,8 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ SIZE_DEPENDENT_JOBS = [
     "drive_storage_ranking",
     "hottest_readings_per_file",
     "index_match_max_temperature_job",
+    "index_tree_depths",
     "ledger_load_job",
     "ledger_load_with_quarantine",
     "ledger_orphan_transactions",
@@ -65,6 +68,19 @@ def test_one_long_file_is_parsed_by_many_tasks(spark, monkeypatch, tmp_path):
     assert largest_share(all_jobs()["csv_ragged_row_repair"](spark, data_dir)) < 0.7
 
 
+@pytest.mark.parametrize(("group_rows", "shuffled"), [(10, False), (10_000, True)])
+def test_a_table_is_spread_only_if_its_scan_cannot_be_split(
+    spark, monkeypatch, tmp_path, group_rows, shuffled
+):
+    monkeypatch.setattr(partitioning, "MIN_TASK_BYTES", 100)
+    file = tmp_path / "with space.parquet"
+    pq.write_table(pa.table({"id": range(10_000)}), file, row_group_size=group_rows)
+    with settings(spark, {"spark.sql.files.openCostInBytes": 100}):
+        rows = partitioning.spread(spark.read.parquet(str(file)), "id")
+        assert ("Exchange" in physical_plan(rows)) == shuffled
+        assert largest_share(rows) < 1
+
+
 def test_one_large_archive_is_parsed_by_many_tasks(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(partitioning, "LARGE_FILE_BYTES", 1000)
     monkeypatch.setattr(line_blocks, "BLOCK_CHARACTERS", 1000)

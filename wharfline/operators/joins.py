@@ -13,6 +13,7 @@ from wharfline.operators.partitioning import (
     estimated_bytes,
     shuffle_partitions,
 )
+from wharfline.storage import staged
 
 # Keys are counted in this many hash buckets, so the census has a fixed size whatever the data.
 KEY_BUCKETS = 4096
@@ -29,6 +30,7 @@ def lookup_join(
     how: str = "left",
     null_safe: bool = False,
     lookup_bytes: int | None = None,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key.
 
@@ -39,6 +41,7 @@ def lookup_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         null_safe: whether null keys match each other.
         lookup_bytes: the size of the lookup, if the caller has measured it already.
+        costly_rows: whether to store the rows before salting, which reads their keys twice.
     """
     limit = broadcast_limit(rows.sparkSession)
     if lookup_bytes is None:
@@ -47,7 +50,7 @@ def lookup_join(
         small = lookup_bytes <= limit
     if small:
         return _join(rows, F.broadcast(lookup), keys, how, null_safe)
-    return salted_join(rows, lookup, keys, how, null_safe)
+    return salted_join(staged(rows) if costly_rows else rows, lookup, keys, how, null_safe)
 
 
 def salted_join(

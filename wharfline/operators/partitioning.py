@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from wharfline.functions import ColumnOrName, quoted
 from wharfline.session import SHUFFLE_WIDTH
-from wharfline.storage import checkpointed, observed
+from wharfline.storage import checkpointed, count_row_groups, observed
 
 # Below this much input, one more task costs more than it saves.
 MIN_TASK_BYTES = 128 << 10
@@ -70,16 +70,21 @@ def check_size(frame: DataFrame, limit: int) -> tuple[DataFrame, bool]:
 def spread(raw: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Share out a table of files or lines by `keys`, if its scan would leave cores idle.
 
-    Unpacking and parsing cost far more than reading. A table with a Parquet file or a full input
-    split per core is left alone, so the shuffle never grows with the data.
+    Unpacking and parsing cost far more than reading. A table that can be read in a piece per core
+    is left alone, as is every large one, so this shuffle never grows with the data.
     """
-    spark = raw.sparkSession
+    spark, size = raw.sparkSession, estimated_bytes(raw)
     cores = spark.sparkContext.defaultParallelism
-    size = estimated_bytes(raw)
     tasks = min(cores, size // MIN_TASK_BYTES)
     if tasks < 2 or size >= cores * spark._jconf.filesMaxPartitionBytes():
         return raw
-    return raw if len(raw.inputFiles()) >= tasks else raw.repartition(tasks, *keys)
+    files = raw.inputFiles()
+    pieces = len(files)
+    # Spark splits a file only if it is large enough, and a Parquet file only between row groups.
+    is_split = size >= tasks * spark._jconf.filesOpenCostInBytes()
+    if is_split and files and files[0].endswith(".parquet"):
+        pieces *= count_row_groups(spark, files[0])
+    return raw if pieces >= tasks else raw.repartition(tasks, *keys)
 
 
 def cut_into_blocks(

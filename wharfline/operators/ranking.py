@@ -101,11 +101,17 @@ def with_buckets(frame: DataFrame, order: Sequence[Column], buckets: int, name:
     return numbered.withColumn(name, bucket.cast("int"))
 
 
-def with_dense_rank(frame: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+def with_dense_rank(
+    frame: DataFrame, group: Sequence[str], value: str, name: str, frame_bytes: int | None = None
+) -> DataFrame:
     """Add the dense rank of `value` within each group: the greatest is 1 and null is last.
 
-    Only the distinct values are ranked and then joined back, so the rows are never sorted.
+    Only the distinct values are ranked and then joined back, so the rows are never sorted, unless
+    `frame_bytes` shows that they are few.
     """
+    if frame_bytes is not None and frame_bytes <= ONE_TASK_BYTES:
+        window = Window.partitionBy(*group).orderBy(*most_first(value))
+        return frame.withColumn(name, F.dense_rank().over(window))
     values, size = measure(frame.select(*group, value).distinct())
     numbered = number_rows(values, group, most_first(value), name, size)
     ranks = numbered.withColumn(name, F.col(name).cast("int"))

@@ -65,7 +65,7 @@ def with_storage_ranking(reports: DataFrame) -> DataFrame:
     Both are null for a report without a model.
     """
     models, size = measure(model_capacities(reports).drop("reports"))
-    ranked = with_dense_rank(models, [], "model_capacity", "storage_ranking")
+    ranked = with_dense_rank(models, [], "model_capacity", "storage_ranking", size)
     return lookup_join(reports, ranked, ["model"], lookup_bytes=2 * size)
 
 

@@ -22,15 +22,15 @@ TARGET_MINUTE = "2024-01-19 15:45"
 
 def modified_in_minute(files: DataFrame, minute: str) -> DataFrame:
     """The received files whose Last-Modified header, as ``modified_at``, lies in a GMT minute."""
-    dated = files.withColumn("modified_at", parse_http_date("last_modified"))
-    in_minute = seconds_between(time_literal(minute), "modified_at").between(0, 59)
-    return dated.where((F.col("http_status") == HTTP_OK) & in_minute)
+    received = files.where(F.col("http_status") == HTTP_OK)
+    dated = received.withColumn("modified_at", parse_http_date("last_modified"))
+    return dated.where(F.floor(seconds_between(time_literal(minute), "modified_at") / 60) == 0)
 
 
 def links_to(pages: DataFrame, files: DataFrame) -> DataFrame:
     """The CSV links of the pages that lead to one of the `modified_in_minute` files."""
     times = files.select(F.col("url").alias("file_url"), "modified_at")
-    return lookup_join(page_links(pages, ".csv").drop("href"), times, ["file_url"], "inner")
+    return _csv_links_with(pages, times, "inner")
 
 
 def linked_files(files: DataFrame, links: DataFrame) -> DataFrame:
@@ -98,11 +98,15 @@ def index_broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
         "no_date": parse_http_date("last_modified").isNull(),
     }
     states = responses.select("url", first_broken(faults, "ok")).toDF("file_url", "problem")
-    links = page_links(read_listings(spark, data_dir), ".csv").drop("href")
-    judged = lookup_join(links, states, ["file_url"])
+    judged = _csv_links_with(read_listings(spark, data_dir), states, "left")
     return judged.fillna("missing", "problem").where(F.col("problem") != "ok")
 
 
+def _csv_links_with(pages: DataFrame, per_file: DataFrame, how: str) -> DataFrame:
+    links = page_links(pages, ".csv").drop("href")
+    return lookup_join(links, per_file, ["file_url"], how, costly_rows=True)
+
+
 def _download(files: DataFrame, folder: str, download_dir: str | None) -> None:
     landing = Landing(files.sparkSession, download_dir or f"{folder}/downloads")
     write_csv(save_downloads(files, landing), f"{folder}/receipts")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.paths import file_name
+from wharfline.functions.text import null_to_empty
 from wharfline.functions.urls import is_site_root, without_fragment
 from wharfline.operators.graphs import nearest_roots
 from wharfline.operators.joins import lookup_join
@@ -15,7 +16,7 @@ from wharfline.sinks.reports import write_csv, write_parquet
 from wharfline.sources import html_pages
 from wharfline.sources.html_pages import page_links, read_listings
 from wharfline.sources.tables import read_table
-from wharfline.storage import checkpointed, job_folder, staged
+from wharfline.storage import job_folder, staged
 
 
 def index_csv_links(spark: SparkSession, data_dir: str, suffix: str = ".csv") -> DataFrame:
@@ -72,10 +73,11 @@ def index_tree_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     other hosts count like any other.
     """
     urls = read_table(spark, data_dir, "index_pages").select(F.col("url").alias("node"))
-    links = page_links(read_listings(spark, data_dir)).select(
-        F.col("page_url").alias("node"), without_fragment("file_url").alias("target")
+    target = null_to_empty(without_fragment("file_url"))
+    links = page_links(read_listings(spark, data_dir)).select("page_url", target)
+    to_pages = lookup_join(
+        links.toDF("node", "target"), urls.toDF("target"), ["target"], "inner", costly_rows=True
     )
-    to_pages = lookup_join(checkpointed(links), urls.toDF("target"), ["target"], "left_semi")
     # A group is some of the links of one page, so it is smaller than the row it came from.
     targets = to_pages.groupBy("node").agg(F.collect_set("target").alias("targets"))
     reached = nearest_roots(urls.where(is_site_root("node")), targets)

@@ -8,6 +8,7 @@ import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -93,6 +94,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups in a Parquet file, from its footer."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    readers = jvm.org.apache.parquet.hadoop.ParquetFileReader
+    with closing(readers.open(spark._jsc.hadoopConfiguration(), path)) as reader:
+        return reader.getRowGroups().size()
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it exists already."""
     filesystem, path = _locate(spark, location)
