@@ -63,6 +63,11 @@ def test_size_check_measures_what_the_estimate_leaves_open(spark):
     assert not check_size(numbers.groupBy(F.col("id") % 300).count(), 1000)[1]
 
 
+def test_size_check_is_not_fooled_by_copies_of_one_file(spark, tmp_path):
+    spark.range(1000).withColumn("body", F.lit(bytes(10_000))).write.parquet(f"{tmp_path}/copies")
+    assert not check_size(spark.read.parquet(f"{tmp_path}/copies"), 1_000_000)[1]
+
+
 def test_prefilter_drops_rows_only_for_a_small_set_of_keys(spark):
     stored = spark.range(10_000)
     with settings(spark, {THRESHOLD: 1000}):

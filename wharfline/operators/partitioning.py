@@ -59,9 +59,11 @@ def check_size(frame: DataFrame, limit: int) -> tuple[DataFrame, bool]:
 
     Spark assumes that filters and aggregates remove nothing. Where that leaves the answer open,
     the frame is checkpointed and measured, and the checkpoint is returned in its place so that
-    the work is not done twice.
+    the work is not done twice. Whole files are always measured, since Parquet stores any number
+    of copies of one in hardly any space.
     """
-    if estimated_bytes(frame) <= limit:
+    holds_files = any(isinstance(field.dataType, BinaryType) for field in frame.schema)
+    if not holds_files and estimated_bytes(frame) <= limit:
         return frame, True
     frame, size = measure(frame)
     return frame, size <= limit

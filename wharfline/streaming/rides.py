@@ -129,16 +129,16 @@ def stream_station_hourly_rides(
     """
     folder = state_folder(spark, "stream_station_hourly_rides", output_dir)
     store = open_hourly_rides(spark, folder)
+    day = F.col("started_date")
 
     def write(raw: DataFrame, batch: int) -> None:
         arrivals = _arrivals(raw, lateness_hours)
         if store.batches:
-            day = F.when(F.isnotnull("ride_id"), F.col("started_date"))
             arrivals, span = observed(arrivals, first=F.min(day), last=F.max(day))
-            nearby = F.col("started_date").between(span["first"], span["last"])
-            known = store.appended("counted").where(nearby)
+            known = store.appended("counted").where(day.between(span["first"], span["last"]))
             arrivals = arrivals.join(known, [*STATION_HOUR, "ride_id"], "left_anti")
-        new = store.write(batch, "counted", arrivals)
+        # In date order, one stray date cannot keep later scans from skipping a whole file.
+        new = store.write(batch, "counted", arrivals.sortWithinPartitions(day))
         store.upsert(batch, "hourly", _raised_counts(store.current("hourly", needed=new), new))
 
     run_into_store(stream_table(spark, data_dir, "rides", batch_bytes), store, write)
@@ -146,7 +146,7 @@ def stream_station_hourly_rides(
 
 
 def _arrivals(raw: DataFrame, lateness_hours: int) -> DataFrame:
-    """Per station and hour, each punctual ride once, and the late rows under a null id."""
+    """Per station and hour, each punctual ride once, and the late rows without id or date."""
     rides = with_typed_times(raw.dropna(subset=["ride_id", "start_station_id"]))
     deadline = F.col("started_at") + F.make_dt_interval(hours=F.lit(lateness_hours))
     is_late = F.col("received_at") > deadline
@@ -158,7 +158,7 @@ def _arrivals(raw: DataFrame, lateness_hours: int) -> DataFrame:
             F.when(~is_late, F.col("ride_id")).alias("ride_id"),
         )
         .agg(F.count_if(is_late).alias("late_rows"))
-        .withColumn("started_date", F.to_date("hour_start"))
+        .withColumn("started_date", F.when(F.isnotnull("ride_id"), F.to_date("hour_start")))
     )
 
 
