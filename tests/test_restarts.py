@@ -13,7 +13,7 @@ from wharfline.plans import ledger, rides
 from wharfline.plans.ledger import deliveries, integrity, shops
 from wharfline.plans.rides import merge
 from wharfline.sinks import batch_store
-from wharfline.sinks.batch_store import BatchStore
+from wharfline.sinks.batch_store import Appended, BatchStore, Replaced, Upserted
 from wharfline.sources.tables import read_table
 from wharfline.streaming.archives import FEED_COLUMNS, open_ingested
 from wharfline.streaming.rides import open_validated_rides
@@ -81,7 +81,7 @@ def test_a_stopped_load_is_resumed_and_a_repeat_changes_nothing(spark, awkward_d
 def test_a_stopped_merge_leaves_the_old_accounts(spark, awkward_dir, tmp_path):
     with stopped_at(1):
         ledger.account_upsert(spark, awkward_dir, str(tmp_path))
-    accounts = deliveries.open_accounts(spark, str(tmp_path / "account_upsert")).current("accounts")
+    accounts = deliveries.open_accounts(spark, str(tmp_path / "account_upsert")).read("accounts")
     assert {row.change for row in accounts.collect()} == {"kept"}
 
 
@@ -117,23 +117,30 @@ def test_ledger_tables_change_together_or_not_at_all(
     job(spark, empty_dir, str(tmp_path))
     with stopped_at(1):
         job(spark, awkward_dir, str(tmp_path))
-    assert open_store(spark, str(tmp_path / job.__name__)).latest("products").isEmpty()
+    assert open_store(spark, str(tmp_path / job.__name__)).read("products").isEmpty()
     assert_right_result(job.__name__, job(spark, awkward_dir, str(tmp_path)), awkward_dir)
 
 
-def test_upserts_read_the_same_after_they_are_merged(spark, monkeypatch, tmp_path):
+def test_tables_survive_a_merge_and_use_no_obsolete_folder(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(batch_store, "MAX_CHANGE_BATCHES", 2)
-    store = BatchStore(spark, str(tmp_path), {"t": "id bigint, version int"}, {"t": ["id"]})
+    schema = "id bigint, version int"
+    tables = {"all": Appended(schema), "last": Replaced(schema), "keyed": Upserted(schema, ["id"])}
+    store = BatchStore(spark, str(tmp_path), tables)
     for batch in range(4):
-        store.upsert(batch, "t", spark.range(batch, 5).selectExpr("id", f"{batch} AS version"))
+        for name in tables:
+            store.write(batch, name, spark.range(batch, 5).selectExpr("id", f"{batch} AS version"))
         store.commit(batch)
-    assert (tmp_path / "t.merged").exists()
-    obsolete = store.obsolete_folders("t")
-    assert obsolete == [f"{tmp_path}/t/batch={batch}" for batch in range(3)]
-    assert not any(old in file for old in obsolete for file in store.current("t").inputFiles())
-    assert_same_rows(store.current("t"), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
+    assert (tmp_path / "keyed.merged").exists()
+    assert_same_rows(store.read("keyed"), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
+    assert_same_rows(store.read("last"), [(3, 3), (4, 3)])
+    assert store.read("all").count() == 14
+
+    obsolete = store.obsolete_folders()
+    assert obsolete == [f"{tmp_path}/{t}/batch={n}" for t in ("last", "keyed") for n in range(3)]
+    in_use = [file for name in tables for file in store.read(name).inputFiles()]
+    assert not any(folder in file for folder in obsolete for file in in_use)
     with pytest.raises(ValueError, match="already past"):
-        store.write(3, "t", store.current("t"))
+        store.write(3, "keyed", store.read("keyed"))
 
 
 def test_quarantined_rides_are_stored_unchanged(spark, tmp_path):
@@ -143,9 +150,9 @@ def test_quarantined_rides_are_stored_unchanged(spark, tmp_path):
     data_dir = write_tables(tmp_path, rides=[good, bad])
     streaming.stream_ride_validation(spark, data_dir, str(tmp_path))
     store = open_validated_rides(spark, str(tmp_path / "stream_ride_validation"))
-    assert store.appended("accepted").first().started_at == datetime(2023, 1, 1, 10)
+    assert store.read("accepted").first().started_at == datetime(2023, 1, 1, 10)
     refused = table_rows(data_dir, "rides")[1] | {"verdict": "bad_time"}
-    assert [row.asDict() for row in store.appended("quarantine").collect()] == [refused]
+    assert [row.asDict() for row in store.read("quarantine").collect()] == [refused]
 
 
 def test_the_feed_tables_hold_the_records_that_the_log_counts(spark, awkward_dir, tmp_path):
@@ -153,4 +160,4 @@ def test_the_feed_tables_hold_the_records_that_the_log_counts(spark, awkward_dir
     store = open_ingested(spark, str(tmp_path / "stream_archive_ingest"))
     for table, feed in zip(FEED_COLUMNS, ["trips", "drives", "weather"]):
         logged = [(row.url, row.records) for row in log if row.feed == feed and row.records]
-        assert_same_rows(store.appended(table).groupBy("url").count(), logged)
+        assert_same_rows(store.read(table).groupBy("url").count(), logged)

@@ -11,7 +11,7 @@ from wharfline.operators.joins import prefilter
 from wharfline.operators.merging import newer_rows
 from wharfline.operators.ranking import first_per_group, least_first, most_first
 from wharfline.plans.ledger.schema import ACCOUNTS, TRANSACTIONS
-from wharfline.sinks.batch_store import BatchStore
+from wharfline.sinks.batch_store import Appended, BatchStore, Upserted
 from wharfline.sources.tables import read_table
 from wharfline.storage import state_folder
 
@@ -19,7 +19,7 @@ from wharfline.storage import state_folder
 def open_transactions(spark: SparkSession, folder: str) -> BatchStore:
     """The store whose table ``transactions`` grows by `append_transactions`."""
     schema = f"{TRANSACTIONS.schema}, received_at timestamp_ntz"
-    return BatchStore(spark, folder, {"transactions": schema})
+    return BatchStore(spark, folder, {"transactions": Appended(schema)})
 
 
 def append_transactions(store: BatchStore, delivery: DataFrame) -> None:
@@ -28,7 +28,7 @@ def append_transactions(store: BatchStore, delivery: DataFrame) -> None:
     ties = ["transaction_date", "product_id", "quantity", "account_id"]
     order = least_first("received_at", *ties, "product_code", "product_description")
     typed = TRANSACTIONS.typed(delivery).dropna(subset=key)
-    known = prefilter(store.appended("transactions").select(*key), delivery, key)
+    known = prefilter(store.read("transactions").select(*key), delivery, key)
     new = first_per_group(typed, key, order).join(known, key, "left_anti")
     batch = store.next_batch
     store.write(batch, "transactions", new)
@@ -38,7 +38,7 @@ def append_transactions(store: BatchStore, delivery: DataFrame) -> None:
 def open_accounts(spark: SparkSession, folder: str) -> BatchStore:
     """The store whose table ``accounts`` is kept current by `merge_accounts`."""
     schema = f"{ACCOUNTS.schema}, received_at timestamp_ntz, change string"
-    return BatchStore(spark, folder, {"accounts": schema}, {"accounts": ["customer_id"]})
+    return BatchStore(spark, folder, {"accounts": Upserted(schema, ["customer_id"])})
 
 
 def merge_accounts(store: BatchStore, delivery: DataFrame) -> None:
@@ -50,12 +50,12 @@ def merge_accounts(store: BatchStore, delivery: DataFrame) -> None:
     key = ["customer_id"]
     order = most_first("received_at", *(field.name for field in ACCOUNTS.fields[1:]))
     typed = ACCOUNTS.typed(delivery).dropna(subset=key)
-    stored = store.current("accounts", needed=typed)
+    stored = store.read("accounts", needed=typed)
     winners = newer_rows(first_per_group(typed, key, order), stored, key, ["received_at"])
     if_new = "inserted" if store.batches else "kept"
     change = F.when(F.isnull("replaced"), if_new).otherwise("updated")
     batch = store.next_batch
-    store.upsert(batch, "accounts", winners.withColumn("change", change))
+    store.write(batch, "accounts", winners.withColumn("change", change))
     store.commit(batch)
 
 
@@ -73,7 +73,7 @@ def transaction_append(
     append_transactions(store, transactions.where(~is_later))
     append_transactions(store, transactions.where(is_later))
     shown = ["transaction_id", "transaction_date", "product_id", "quantity", "account_id"]
-    return store.appended("transactions").select(*shown, is_later.alias("appended"))
+    return store.read("transactions").select(*shown, is_later.alias("appended"))
 
 
 def account_upsert(
@@ -88,4 +88,4 @@ def account_upsert(
     is_later = F.col("received_at") >= time_literal(cutoff)
     merge_accounts(store, accounts.where(~is_later))
     merge_accounts(store, accounts.where(is_later))
-    return store.current("accounts")
+    return store.read("accounts")

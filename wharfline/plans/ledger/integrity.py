@@ -10,7 +10,7 @@ from wharfline.operators import constraints
 from wharfline.operators.constraints import Field, Table
 from wharfline.operators.shaping import union_all, union_labelled
 from wharfline.plans.ledger.schema import ACCOUNTS, LEDGER, PRODUCTS, TRANSACTIONS
-from wharfline.sinks.batch_store import BatchStore
+from wharfline.sinks.batch_store import BatchStore, Replaced
 from wharfline.sources.tables import SCHEMAS, read_table
 from wharfline.storage import job_folder
 
@@ -66,7 +66,7 @@ def open_ledger(spark: SparkSession, folder: str) -> BatchStore:
     """The tables of `ledger_load_with_quarantine`, each with a ``<name>_quarantine`` beside it."""
     schemas = {table.name: table.schema for table in LEDGER}
     schemas |= {f"{t.name}_quarantine": f"{SCHEMAS[t.name]}, verdict string" for t in LEDGER}
-    return BatchStore(spark, folder, schemas)
+    return BatchStore(spark, folder, {name: Replaced(schema) for name, schema in schemas.items()})
 
 
 def ledger_load_with_quarantine(
@@ -92,10 +92,10 @@ def ledger_load_with_quarantine(
         return loaded.select(table.key.name)
 
     def verdicts(table: Table) -> DataFrame:
-        loaded = store.latest(table.name).withColumn("verdict", F.lit("loaded"))
+        loaded = store.read(table.name).withColumn("verdict", F.lit("loaded"))
         return union_all(
             rows.select(table.key.typed(rows).cast("string").alias("key_value"), "verdict")
-            for rows in (loaded, store.latest(f"{table.name}_quarantine"))
+            for rows in (loaded, store.read(f"{table.name}_quarantine"))
         )
 
     products, accounts = run_together(spark, lambda: load(PRODUCTS, {}), lambda: load(ACCOUNTS, {}))

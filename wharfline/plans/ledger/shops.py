@@ -11,7 +11,7 @@ from wharfline.operators.constraints import Table, faults_per_scope
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.shaping import union_all, union_labelled
 from wharfline.plans.ledger.schema import SHOP_LEDGER
-from wharfline.sinks.batch_store import BatchStore
+from wharfline.sinks.batch_store import BatchStore, Replaced
 from wharfline.sources.csv_lines import read_lines, read_records
 from wharfline.storage import job_folder
 
@@ -21,8 +21,8 @@ FAILURES_SCHEMA = "shop string, table_name string, fault string, rows bigint, ex
 
 def open_shop_ledger(spark: SparkSession, folder: str) -> BatchStore:
     """The three typed tables of `ledger_load_job`, and the ``failures`` of the other shops."""
-    schemas = {table.name: f"shop string, {table.schema}" for table in SHOP_LEDGER}
-    return BatchStore(spark, folder, schemas | {"failures": FAILURES_SCHEMA})
+    tables = {table.name: Replaced(f"shop string, {table.schema}") for table in SHOP_LEDGER}
+    return BatchStore(spark, folder, tables | {"failures": Replaced(FAILURES_SCHEMA)})
 
 
 def ledger_load_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from wharfline.plans.rides.records import (
     with_date_and_duration,
     with_typed_times,
 )
-from wharfline.sinks.batch_store import BatchStore
+from wharfline.sinks.batch_store import BatchStore, Replaced, Upserted
 from wharfline.sources.tables import read_table
 from wharfline.storage import state_folder
 
@@ -32,8 +32,8 @@ def open_rides(spark: SparkSession, folder: str) -> BatchStore:
     A corrected ride keeps the times that it had before in ``replaced``.
     """
     times = ", ".join(f"{name}: timestamp_ntz" for name in VERSION)
-    schemas = {"rides": f"{TYPED_RIDE_SCHEMA}, replaced struct<{times}>", "daily": DAILY_SCHEMA}
-    return BatchStore(spark, folder, schemas, {"rides": KEY})
+    rides = Upserted(f"{TYPED_RIDE_SCHEMA}, replaced struct<{times}>", KEY)
+    return BatchStore(spark, folder, {"rides": rides, "daily": Replaced(DAILY_SCHEMA)})
 
 
 def merge_rides(store: BatchStore, load: DataFrame) -> None:
@@ -44,13 +44,13 @@ def merge_rides(store: BatchStore, load: DataFrame) -> None:
     """
     order = [F.desc_nulls_last(name) for name in dict.fromkeys([*VERSION, *RIDE_TYPES])]
     typed = with_typed_times(load.dropna(subset=KEY))
-    stored = store.current("rides", needed=typed)
+    stored = store.read("rides", needed=typed)
     winners = newer_rows(first_per_group(typed, KEY, order), stored, KEY, VERSION)
 
     batch = store.next_batch
-    added = store.upsert(batch, "rides", winners)
+    added = store.write(batch, "rides", winners)
     replaced = added.where(F.isnotnull("replaced")).select("replaced.*")
-    terms = union_all([store.latest("daily"), _terms(added, 1), _terms(replaced, -1)])
+    terms = union_all([store.read("daily"), _terms(added, 1), _terms(replaced, -1)])
     daily = terms.groupBy("started_date").sum().toDF(*terms.columns)
     store.write(batch, "daily", daily.where(F.col("ride_count") > 0))
     store.commit(batch)
@@ -59,7 +59,7 @@ def merge_rides(store: BatchStore, load: DataFrame) -> None:
 def daily_report(store: BatchStore) -> DataFrame:
     """The stored rides per start date with their total duration, null if none has one."""
     total = F.when(F.col("timed_rides") > 0, F.col("seconds")).alias("total_duration_seconds")
-    return store.latest("daily").select("started_date", "ride_count", total)
+    return store.read("daily").select("started_date", "ride_count", total)
 
 
 def ride_merge_and_daily_refresh(

@@ -3,7 +3,7 @@
 Layout::
 
     <folder>/<table>/batch=<n>/         what batch n wrote to the table
-    <folder>/<table>.merged/batch=<n>/  all current rows of a keyed table as of batch n
+    <folder>/<table>.merged/batch=<n>/  all current rows of an upserted table as of batch n
     <folder>/_commits/<n>               empty; batch n counts only once this exists
 
 A batch never touches the files of another. So a stopped job leaves the tables as they were, and
@@ -11,6 +11,7 @@ repeating the batch overwrites only its own leftovers. A folder has one writer a
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,27 +22,39 @@ from wharfline.operators.ranking import first_per_group, most_first
 from wharfline.sinks.reports import write_parquet
 from wharfline.storage import create_marker, list_names
 
-# A keyed table is rewritten whole after this many batches of changes, which bounds a read.
+# An upserted table is rewritten whole after this many batches of changes, which bounds a read.
 MAX_CHANGE_BATCHES = 16
 
 
-class BatchStore:
-    """The tables under one folder. Read a table by the method that suits how it is written.
+@dataclass(frozen=True)
+class Appended:
+    """A table to which every batch adds rows. Its `schema` is in DDL."""
+
+    schema: str
+
+
+@dataclass(frozen=True)
+class Replaced:
+    """A table that every batch writes anew."""
+
+    schema: str
 
-    Args:
-        schemas: the columns of each table, in DDL.
-        keys: the key columns of the tables that are changed by `upsert`.
-    """
+
+@dataclass(frozen=True)
+class Upserted:
+    """A table with one row per non-null `key`. A batch writes only the rows that it changes."""
+
+    schema: str
+    key: Sequence[str]
+
+
+class BatchStore:
+    """The named `tables` under one folder. Every batch writes to all of them, if only no rows."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schemas: Mapping[str, str],
-        keys: Mapping[str, Sequence[str]] | None = None,
+        self, spark: SparkSession, folder: str, tables: Mapping[str, Appended | Replaced | Upserted]
     ) -> None:
-        self.spark, self.folder = spark, folder
-        self._schemas, self._keys = schemas, keys or {}
+        self.spark, self.folder, self.tables = spark, folder, tables
         markers = list_names(spark, f"{folder}/_commits")
         self.batches = sorted(int(name) for name in markers if name.isdigit())
 
@@ -50,20 +63,16 @@ class BatchStore:
         """The number after the last committed batch."""
         return max(self.batches, default=-1) + 1
 
-    def write(self, batch: int, table: str, rows: DataFrame) -> DataFrame:
-        """Write the rows of an uncommitted batch and return them as read back."""
+    def write(self, batch: int, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table's rows of an uncommitted batch, and return them as read back."""
         if batch < self.next_batch:
             raise ValueError(f"{self.folder} is already past batch {batch}")
-        columns = StructType.fromDDL(self._schemas[table]).names
-        return write_parquet(rows.selectExpr(*columns), f"{self.folder}/{table}/batch={batch}")
-
-    def upsert(self, batch: int, table: str, rows: DataFrame) -> DataFrame:
-        """`write` rows, one per key, that replace the stored rows with the same key."""
-        written = self.write(batch, table, rows)
-        if len(self._unmerged(table)[1]) >= MAX_CHANGE_BATCHES:
-            untouched = self.current(table).join(written, self._keys[table], "left_anti")
-            merged = written.unionByName(untouched)
-            write_parquet(merged, f"{self.folder}/{table}.merged/batch={batch}")
+        table = self.tables[name]
+        columns = StructType.fromDDL(table.schema).names
+        written = write_parquet(rows.selectExpr(*columns), f"{self.folder}/{name}/batch={batch}")
+        if isinstance(table, Upserted) and len(self._in_use(name)[1]) >= MAX_CHANGE_BATCHES:
+            merged = written.unionByName(self.read(name).join(written, [*table.key], "left_anti"))
+            write_parquet(merged, f"{self.folder}/{name}.merged/batch={batch}")
         return written
 
     def commit(self, batch: int) -> None:
@@ -71,60 +80,54 @@ class BatchStore:
         create_marker(self.spark, f"{self.folder}/_commits/{batch}")
         self.batches.append(batch)
 
-    def appended(self, table: str) -> DataFrame:
-        """The rows of all batches, for a table that only grows."""
-        return self._read(table, table, self.batches).drop("batch")
-
-    def latest(self, table: str) -> DataFrame:
-        """The rows of the last batch, for a table that every batch replaces."""
-        return self._read(table, table, self.batches[-1:]).drop("batch")
-
-    def current(self, table: str, needed: DataFrame | None = None) -> DataFrame:
-        """The newest row of each key of an upserted table.
+    def read(self, name: str, needed: DataFrame | None = None) -> DataFrame:
+        """A table as of the last committed batch.
 
         Args:
-            needed: rows whose keys are all that the caller will look up. Others may be left out.
+            needed: for an upserted table, rows with all the keys that the caller will look up.
+                Other keys may then be left out.
         """
-        key = self._keys[table]
-        merged, changes = self._unmerged(table)
+        table = self.tables[name]
+        merged, batches = self._in_use(name)
+        if not isinstance(table, Upserted):
+            return self._read(name, name, batches).drop("batch")
         if merged:
-            base = self._read(table, f"{table}.merged", merged)
+            base = self._read(name, f"{name}.merged", merged)
         else:
-            base, changes = self._read(table, table, changes[:1]), changes[1:]
-        if not changes:
+            base, batches = self._read(name, name, batches[:1]), batches[1:]
+        key, newest = [*table.key], most_first("batch")
+        if not batches:
             return (base if needed is None else prefilter(base, needed, key)).drop("batch")
-        changed, newest = self._read(table, table, changes), most_first("batch")
+        changes = self._read(name, name, batches)
         if needed is not None:
-            versions = prefilter(base.union(changed), needed, key)
+            versions = prefilter(base.union(changes), needed, key)
             return first_per_group(versions, key, newest).drop("batch")
         # While the changes are few, their keys are broadcast and the bulk of the table stays put.
-        untouched = base.join(changed.select(*key), list(key), "left_anti").select(base.columns)
-        return untouched.union(first_per_group(changed, key, newest)).drop("batch")
-
-    def obsolete_folders(self, table: str) -> list[str]:
-        """What `current` no longer reads of an upserted table, or `latest` of any other table.
-
-        Nothing here deletes them, since a reader that began earlier may still need them. A table
-        that is read by `appended` needs all of its folders for good.
-        """
-        if table not in self._keys:
-            return [f"{self.folder}/{table}/batch={batch}" for batch in self.batches[:-1]]
-        rewrites = self._rewrites(table)
-        absorbed = (batch for batch in self.batches if batch <= max(rewrites, default=-1))
-        folders = [f"{self.folder}/{table}/batch={batch}" for batch in absorbed]
-        return folders + [f"{self.folder}/{table}.merged/batch={batch}" for batch in rewrites[:-1]]
-
-    def _rewrites(self, table: str) -> list[int]:
-        names = set(list_names(self.spark, f"{self.folder}/{table}.merged"))
-        return [batch for batch in self.batches if f"batch={batch}" in names]
-
-    def _unmerged(self, table: str) -> tuple[list[int], list[int]]:
-        """The last batch that rewrote the table whole, if any, and the batches after it."""
-        merged = self._rewrites(table)[-1:]
+        untouched = base.join(changes.select(key), key, "left_anti").select(base.columns)
+        return untouched.union(first_per_group(changes, key, newest)).drop("batch")
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that `read` no longer uses. A reader that began earlier may still do so."""
+        folders = []
+        for name in self.tables:
+            unused = sorted(set(self.batches) - set(self._in_use(name)[1]))
+            folders += [f"{name}/batch={batch}" for batch in unused]
+            folders += [f"{name}.merged/batch={batch}" for batch in self._rewrites(name)[:-1]]
+        return [f"{self.folder}/{folder}" for folder in folders]
+
+    def _in_use(self, name: str) -> tuple[list[int], list[int]]:
+        """The last batch that merged the table, if any, and the other batches that make it up."""
+        if isinstance(self.tables[name], Replaced):
+            return [], self.batches[-1:]
+        merged = self._rewrites(name)[-1:]
         return merged, [batch for batch in self.batches if batch > max(merged, default=-1)]
 
-    def _read(self, table: str, subfolder: str, batches: Sequence[int]) -> DataFrame:
-        schema = f"{self._schemas[table]}, batch bigint"
+    def _rewrites(self, name: str) -> list[int]:
+        found = set(list_names(self.spark, f"{self.folder}/{name}.merged"))
+        return [batch for batch in self.batches if f"batch={batch}" in found]
+
+    def _read(self, name: str, subfolder: str, batches: Sequence[int]) -> DataFrame:
+        schema = f"{self.tables[name].schema}, batch bigint"
         if not batches:
             no_rows = F.lit(None).cast(f"array<{StructType.fromDDL(schema).simpleString()}>")
             return self.spark.range(1).limit(0).select(F.inline(no_rows))

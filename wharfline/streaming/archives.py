@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wharfline.concurrency import run_together
 from wharfline.plans.drives.enrichment import ZIPPED_TYPES
 from wharfline.plans.rides.records import RIDE_TYPES
-from wharfline.sinks.batch_store import BatchStore
+from wharfline.sinks.batch_store import Appended, BatchStore
 from wharfline.sources.archives import csv_blocks, csv_records, only_records
 from wharfline.sources.tables import column_types, stream_table
 from wharfline.storage import state_folder
@@ -26,11 +26,11 @@ LOG_SCHEMA = "url string, feed string, outcome string, members int, records bigi
 
 def open_ingested(spark: SparkSession, folder: str) -> BatchStore:
     """The store of `stream_archive_ingest`: a growing table per feed, and the ``log``."""
-    schemas = {"log": LOG_SCHEMA}
+    tables = {"log": Appended(LOG_SCHEMA)}
     for feed, columns in FEED_COLUMNS.items():
         texts = ", ".join(f"{name} string" for name in (*columns, "other_columns"))
-        schemas[feed] = f"url string, member string, record_no bigint, {texts}"
-    return BatchStore(spark, folder, schemas)
+        tables[feed] = Appended(f"url string, member string, record_no bigint, {texts}")
+    return BatchStore(spark, folder, tables)
 
 
 def ingest_log(blocks: DataFrame) -> DataFrame:
@@ -70,4 +70,4 @@ def stream_archive_ingest(
             blocks.unpersist()
 
     run_into_store(stream_table(spark, data_dir, "zip_archives", batch_bytes), store, write)
-    return store.appended("log")
+    return store.read("log")

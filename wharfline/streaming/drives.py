@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharfline.sinks.batch_store import BatchStore
+from wharfline.sinks.batch_store import BatchStore, Upserted
 from wharfline.sources.tables import stream_table
 from wharfline.storage import state_folder
 from wharfline.streaming.runner import BATCH_BYTES, run_into_store
@@ -37,7 +37,7 @@ def drive_state(reports: DataFrame) -> DataFrame:
 
 def open_drive_state(spark: SparkSession, folder: str) -> BatchStore:
     """The store of `stream_drive_state`, with the keyed table ``drives``."""
-    return BatchStore(spark, folder, {"drives": STATE_SCHEMA}, {"drives": ["serial_number"]})
+    return BatchStore(spark, folder, {"drives": Upserted(STATE_SCHEMA, ["serial_number"])})
 
 
 def stream_drive_state(
@@ -53,5 +53,5 @@ def stream_drive_state(
     """
     store = open_drive_state(spark, state_folder(spark, "stream_drive_state", output_dir))
     state = drive_state(stream_table(spark, data_dir, "drive_stats", batch_bytes))
-    run_into_store(state, store, lambda rows, batch: store.upsert(batch, "drives", rows), "update")
-    return store.current("drives")
+    run_into_store(state, store, lambda rows, batch: store.write(batch, "drives", rows), "update")
+    return store.read("drives")

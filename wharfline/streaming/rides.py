@@ -17,7 +17,7 @@ from wharfline.plans.rides.records import (
     with_date_and_duration,
     with_typed_times,
 )
-from wharfline.sinks.batch_store import BatchStore
+from wharfline.sinks.batch_store import Appended, BatchStore, Replaced, Upserted
 from wharfline.sources.tables import SCHEMAS, stream_table
 from wharfline.storage import observed, state_folder
 from wharfline.streaming.runner import BATCH_BYTES, run_into_store
@@ -30,7 +30,7 @@ DAILY_STATE_PARTITIONS = 4
 def open_daily_totals(spark: SparkSession, folder: str) -> BatchStore:
     """The store of `stream_daily_ride_totals`; every batch replaces its table ``daily``."""
     schema = "date date, ride_count bigint, total_duration_seconds bigint, same_day int"
-    return BatchStore(spark, folder, {"daily": schema})
+    return BatchStore(spark, folder, {"daily": Replaced(schema)})
 
 
 def stream_daily_ride_totals(
@@ -51,7 +51,7 @@ def stream_daily_ride_totals(
         store.write(batch, "daily", rows)
 
     run_into_store(totals, store, write, "complete", DAILY_STATE_PARTITIONS)
-    return store.latest("daily")
+    return store.read("daily")
 
 
 def ride_verdict() -> Column:
@@ -68,8 +68,11 @@ def ride_verdict() -> Column:
 
 def open_validated_rides(spark: SparkSession, folder: str) -> BatchStore:
     """The store of `stream_ride_validation`, whose ``accepted`` and ``quarantine`` only grow."""
-    schemas = {"accepted": TYPED_RIDE_SCHEMA, "quarantine": f"{SCHEMAS['rides']}, verdict string"}
-    return BatchStore(spark, folder, schemas)
+    tables = {
+        "accepted": Appended(TYPED_RIDE_SCHEMA),
+        "quarantine": Appended(f"{SCHEMAS['rides']}, verdict string"),
+    }
+    return BatchStore(spark, folder, tables)
 
 
 def stream_ride_validation(
@@ -96,9 +99,9 @@ def stream_ride_validation(
         )
 
     run_into_store(stream_table(spark, data_dir, "rides", batch_bytes), store, write)
-    accepted = store.appended("accepted").select("received_at", F.lit("accepted").alias("verdict"))
+    accepted = store.read("accepted").select("received_at", F.lit("accepted").alias("verdict"))
     return (
-        accepted.union(store.appended("quarantine").select(*accepted.columns))
+        accepted.union(store.read("quarantine").select(*accepted.columns))
         .groupBy(F.to_date("received_at").alias("delivery_date"), "verdict")
         .agg(F.count("*").alias("row_count"))
     )
@@ -107,11 +110,11 @@ def stream_ride_validation(
 def open_hourly_rides(spark: SparkSession, folder: str) -> BatchStore:
     """The store of `stream_station_hourly_rides`: keyed ``hourly``, and what it has ``counted``."""
     key = "start_station_id string, hour_start timestamp_ntz"
-    schemas = {
-        "hourly": f"{key}, rides bigint, late_rows bigint",
-        "counted": f"{key}, ride_id string, late_rows bigint, started_date date",
+    tables = {
+        "hourly": Upserted(f"{key}, rides bigint, late_rows bigint", STATION_HOUR),
+        "counted": Appended(f"{key}, ride_id string, late_rows bigint, started_date date"),
     }
-    return BatchStore(spark, folder, schemas, {"hourly": STATION_HOUR})
+    return BatchStore(spark, folder, tables)
 
 
 def stream_station_hourly_rides(
@@ -135,14 +138,14 @@ def stream_station_hourly_rides(
         arrivals = _arrivals(raw, lateness_hours)
         if store.batches:
             arrivals, span = observed(arrivals, first=F.min(day), last=F.max(day))
-            known = store.appended("counted").where(day.between(span["first"], span["last"]))
+            known = store.read("counted").where(day.between(span["first"], span["last"]))
             arrivals = arrivals.join(known, [*STATION_HOUR, "ride_id"], "left_anti")
         # In date order, one stray date cannot keep later scans from skipping a whole file.
         new = store.write(batch, "counted", arrivals.sortWithinPartitions(day))
-        store.upsert(batch, "hourly", _raised_counts(store.current("hourly", needed=new), new))
+        store.write(batch, "hourly", _raised_counts(store.read("hourly", needed=new), new))
 
     run_into_store(stream_table(spark, data_dir, "rides", batch_bytes), store, write)
-    return store.current("hourly")
+    return store.read("hourly")
 
 
 def _arrivals(raw: DataFrame, lateness_hours: int) -> DataFrame:
