@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, physical_plan
 from wharfline.operators import ranking
 from wharfline.operators.joins import lookup_join, prefilter, salted_join
-from wharfline.operators.partitioning import check_size
 from wharfline.operators.ranking import least_first, most_first
 from wharfline.session import settings
 
@@ -57,15 +56,20 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed, labels):
         assert "Broadcast" not in physical_plan(lookup_join(skewed, labels, ["key"]))
 
 
-def test_size_check_measures_what_the_estimate_leaves_open(spark):
-    numbers = spark.range(100_000)
-    assert check_size(numbers.groupBy(F.col("id") % 3).count(), 1000)[1]
-    assert not check_size(numbers.groupBy(F.col("id") % 300).count(), 1000)[1]
+def test_a_small_aggregate_of_a_large_table_is_broadcast(spark, skewed):
+    counts = spark.range(100_000).groupBy((F.col("id") % 3).alias("key")).count()
+    with settings(spark, {THRESHOLD: 1000}):
+        assert "BroadcastHashJoin" in physical_plan(lookup_join(skewed, counts, ["key"]))
 
 
-def test_size_check_is_not_fooled_by_copies_of_one_file(spark, tmp_path):
-    spark.range(1000).withColumn("body", F.lit(bytes(10_000))).write.parquet(f"{tmp_path}/copies")
-    assert not check_size(spark.read.parquet(f"{tmp_path}/copies"), 1_000_000)[1]
+@pytest.mark.parametrize("value", ["a,header," * 1000, bytes(10_000)], ids=["text", "file"])
+def test_copies_that_are_small_only_on_disk_are_not_broadcast(spark, skewed, tmp_path, value):
+    copies = spark.range(1000, numPartitions=1).toDF("key").withColumn("value", F.lit(value))
+    copies.write.parquet(f"{tmp_path}/copies")
+    lookup = spark.read.parquet(f"{tmp_path}/copies")
+    with settings(spark, {THRESHOLD: 1_000_000}):
+        assert "Broadcast" not in physical_plan(lookup_join(skewed, lookup, ["key"]))
+        assert prefilter(lookup, lookup, ["value"]) is lookup
 
 
 def test_prefilter_drops_rows_only_for_a_small_set_of_keys(spark):

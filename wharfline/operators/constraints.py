@@ -15,7 +15,7 @@ from wharfline.functions import quoted
 from wharfline.functions.parsing import conversion
 from wharfline.functions.verdicts import first_broken
 from wharfline.operators.joins import lookup_join
-from wharfline.operators.partitioning import broadcast_limit, estimated_bytes, measure
+from wharfline.operators.partitioning import broadcast_limit, measure
 from wharfline.operators.profiling import per_column
 from wharfline.operators.shaping import union_all
 
@@ -109,11 +109,12 @@ def orphans(rows: DataFrame, foreign_key: str, parent_keys: DataFrame) -> DataFr
     A parent too large to broadcast meets only the distinct values in use. The few that it lacks
     are then joined back, so the rows themselves rarely need a shuffle.
     """
-    referring, known = rows.where(F.isnotnull(foreign_key)), parent_keys.toDF(foreign_key)
-    if estimated_bytes(known) <= broadcast_limit(rows.sparkSession):
-        return lookup_join(referring, known, [foreign_key], "left_anti")
+    referring = rows.where(F.isnotnull(foreign_key))
+    known, size = measure(parent_keys.toDF(foreign_key))
+    if size <= broadcast_limit(rows.sparkSession):
+        return lookup_join(referring, known, [foreign_key], "left_anti", lookup_bytes=size)
     used = referring.select(foreign_key).distinct()
-    missing = used.join(known.distinct(), foreign_key, "left_anti")
+    missing = used.join(known.distinct().hint("merge"), foreign_key, "left_anti")
     return lookup_join(referring, missing, [foreign_key], "left_semi")
 
 

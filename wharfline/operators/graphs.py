@@ -1,55 +1,47 @@
-"""Reachability and connectivity of graphs whose nodes have text ids.
+"""Reachability and connectivity of graphs.
 
 Both run until they are done, with no limit on the number of passes. Their state is written to the
-shared folder as they go, so plans stay short and a lost executor costs only the last steps.
+shared folder as they go, so plans stay short and a lost executor costs only the last step.
 """
 
-import hashlib
-from collections.abc import Iterator
-from functools import partial
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.operators.joins import lookup_join
+from wharfline.operators.joins import lookup_join, prefilter
 from wharfline.operators.partitioning import measure
 from wharfline.operators.shaping import union_all
-from wharfline.storage import observed, staged
+from wharfline.storage import staged
 
-HOPS_PER_CHECKPOINT = 4
+# The nodes found by this many hops are rewritten as one table, which keeps the plan short.
+LEVELS_PER_TABLE = 16
 
 
-def nearest_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
+def nearest_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` reachable from `roots`, with its ``depth`` and its nearest ``root``.
 
-    `links` has a row for each ``node`` with the array of its ``targets``. Of several equally near
-    roots the smallest is taken.
+    `edges` lead from ``source`` to ``target``. Of several equally near roots the smallest is taken.
 
-    This is a breadth-first search from all roots at once, with one shuffle per hop and no join. A
-    node that is reached offers its path to its targets and then drops them, so the state shrinks.
-    Offers to the same node are combined before the shuffle, however many links lead there.
+    This is a breadth-first search from all roots at once. The edges are stored once, and each hop
+    joins only the newly reached nodes to them. While those are few, no edge is shuffled.
     """
-    is_frontier = "path IS NOT NULL AND targets IS NOT NULL"
-    best = [F.expr("min(path) AS path"), F.expr("any_value(targets, true) AS targets")]
-
-    def hop(nodes: DataFrame) -> DataFrame:
-        receivers = f"if({is_frontier}, array_prepend(targets, node), array(node))"
-        offers = nodes.selectExpr("path", "targets", f"posexplode({receivers})").selectExpr(
-            "col AS node",
-            "if(pos > 0, struct(path.depth + 1 AS depth, path.root AS root), path) AS path",
-            "if(path IS NULL, targets, NULL) AS targets",
+    edges = staged(edges.select(F.col("source").alias("node"), "target"))
+    frontier, size = measure(roots.selectExpr("node", "0 AS depth", "node AS root").distinct())
+    levels = [frontier]
+    while size:
+        offers = lookup_join(edges, frontier, ["node"], "inner", lookup_bytes=size)
+        offers, size = measure(
+            offers.groupBy(F.col("target").alias("node")).agg(
+                (F.min("depth") + 1).alias("depth"), F.min("root").alias("root")
+            )
         )
-        return offers.groupBy("node").agg(*best)
-
-    start = F.struct(F.lit(0).alias("depth"), F.col("node").alias("root"))
-    nodes = union_all([roots.select("node", start.alias("path")), links]).groupBy("node").agg(*best)
-    while True:
-        for _ in range(HOPS_PER_CHECKPOINT):
-            nodes = hop(nodes)
-        nodes, seen = observed(nodes, frontier=F.expr(f"count_if({is_frontier})"))
-        if not seen["frontier"]:
-            return nodes.where(F.isnotnull("path")).select("node", "path.*")
+        known = prefilter(union_all(levels).select("node"), offers, ["node"], size)
+        frontier, size = measure(offers.join(known, "node", "left_anti"))
+        levels.append(frontier)
+        if len(levels) > LEVELS_PER_TABLE:
+            levels = [staged(union_all(levels))]
+    return union_all(levels)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,44 +49,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node joins its neighbour
     with the least hash, and what is left to connect shrinks geometrically, even for long chains.
-    Each partition first reduces its own edges to stars, so a hub has one row per partition.
+    Every other pass goes by the least id instead, which folds up dense parts at once. Each step
+    aggregates before its shuffle, so a hub takes one row per partition.
     """
+    edges, size = measure(edges.select("source", "target"))
     merges = []
-    while True:
-        reduce_locally = partial(_spanning_stars, seed=len(merges))
-        stars = staged(edges.mapInArrow(reduce_locally, "node string, hub string, lot bigint"))
-        joined = stars.groupBy("node").agg(F.min(F.struct("lot", "hub"))["hub"].alias("component"))
-        merges.append(joined)
-        ends = lookup_join(stars, joined.toDF("node", "source"), ["node"])
-        ends = lookup_join(ends, joined.toDF("hub", "target"), ["hub"])
-        edges, size = measure(ends.select("source", "target").where("source != target").distinct())
+    for turn in count():
+        lot = F.xxhash64(F.lit(turn), "other") if turn % 2 else F.col("other")
+        both = F.explode(F.array("source", "target"))
+        neighbours = edges.withColumn("node", both).withColumn("other", both)
+        joined, joined_bytes = measure(
+            neighbours.groupBy("node").agg(F.min_by("other", lot).alias("component"))
+        )
+        merges.append((joined, joined_bytes))
+        for end in ("source", "target"):
+            edges = _renamed(edges, end, joined, joined_bytes)
+        edges, size = measure(edges.where("source != target").distinct())
         if not size:
             break
-    components = merges.pop()
-    for earlier in reversed(merges):
-        followed = lookup_join(earlier, components.toDF("component", "later"), ["component"])
-        components = followed.select("node", F.coalesce("later", "component").alias("component"))
+    components, size = merges.pop()
+    for earlier, _ in reversed(merges):
+        components, size = measure(_renamed(earlier, "component", components, size))
     return components
 
 
-def _spanning_stars(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    """Tie each node of one partition to its ``hub``: the connected node with the least ``lot``."""
-    parents: dict[str, str] = {}
-
-    def lot(node: str) -> int:
-        return int.from_bytes(hashlib.blake2b(f"{seed}:{node}".encode(), digest_size=7).digest())
-
-    def hub(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for ends in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
-            if len(hubs := set(map(hub, ends))) == 2:
-                winner, loser = sorted(hubs, key=lambda node: (lot(node), node))
-                parents[loser] = winner
-    if parents:
-        hubs = list(map(hub, list(parents)))
-        yield pa.record_batch({"node": list(parents), "hub": hubs, "lot": list(map(lot, hubs))})
+def _renamed(rows: DataFrame, column: str, components: DataFrame, size: int) -> DataFrame:
+    """Replace the nodes in `column` by their components, where they have one."""
+    joined = lookup_join(rows, components.toDF(column, "merged"), [column], lookup_bytes=size)
+    return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")

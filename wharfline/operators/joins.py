@@ -7,12 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions import quoted
-from wharfline.operators.partitioning import (
-    broadcast_limit,
-    check_size,
-    estimated_bytes,
-    shuffle_partitions,
-)
+from wharfline.operators.partitioning import broadcast_limit, measure, shuffle_partitions
 from wharfline.storage import staged
 
 # Keys are counted in this many hash buckets, so the census has a fixed size whatever the data.
@@ -34,7 +29,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key.
 
-    The lookup is broadcast if its checked size is within the session's broadcast threshold, so
+    The lookup is broadcast if its size in memory is within the session's broadcast threshold, so
     the rows stay where they are. Beyond that the join is salted.
 
     Args:
@@ -43,12 +38,9 @@ def lookup_join(
         lookup_bytes: the size of the lookup, if the caller has measured it already.
         costly_rows: whether to store the rows before salting, which reads their keys twice.
     """
-    limit = broadcast_limit(rows.sparkSession)
     if lookup_bytes is None:
-        lookup, small = check_size(lookup, limit)
-    else:
-        small = lookup_bytes <= limit
-    if small:
+        lookup, lookup_bytes = measure(lookup)
+    if lookup_bytes <= broadcast_limit(rows.sparkSession):
         return _join(rows, F.broadcast(lookup), keys, how, null_safe)
     return salted_join(staged(rows) if costly_rows else rows, lookup, keys, how, null_safe)
 
@@ -73,17 +65,23 @@ def salted_join(
     splits = _splits_per_bucket(rows, bucket)
     salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), splits))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), splits - 1)))
-    return _join(salted, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
+    # Without the hint, Spark would broadcast a lookup whose compressed files are small.
+    return _join(salted, copied.hint("merge"), [*keys, _SALT], how, null_safe).drop(_SALT)
 
 
-def prefilter(rows: DataFrame, needed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def prefilter(
+    rows: DataFrame, needed: DataFrame, keys: Sequence[str], needed_bytes: int | None = None
+) -> DataFrame:
     """Drop the `rows` whose keys are not in `needed`, but only if that takes no shuffle.
 
-    This spares a large stored table the shuffle when a small delivery is joined to it.
+    This spares a large stored table the shuffle when a small delivery is joined to it. The keys
+    are measured first, unless the caller knows that they take at most `needed_bytes`.
     """
     wanted = needed.select(*keys)
-    if estimated_bytes(wanted) <= broadcast_limit(rows.sparkSession) < estimated_bytes(rows):
-        return _join(rows, F.broadcast(wanted.distinct()), keys, "left_semi", null_safe=False)
+    if needed_bytes is None:
+        wanted, needed_bytes = measure(wanted)
+    if needed_bytes <= broadcast_limit(rows.sparkSession):
+        return _join(rows, F.broadcast(wanted), keys, "left_semi", null_safe=False)
     return rows
 
 

@@ -31,7 +31,10 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's own estimate of a frame's size, from the sizes of its files. Runs no job."""
+    """Spark's own estimate of a frame's size, from the sizes of its files. Runs no job.
+
+    Files are compressed, so this says how much there is to read, never what fits in memory.
+    """
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -54,21 +57,6 @@ def measure(
     return frame, seen["size"] or 0
 
 
-def check_size(frame: DataFrame, limit: int) -> tuple[DataFrame, bool]:
-    """Find out whether a frame takes at most `limit` bytes.
-
-    Spark assumes that filters and aggregates remove nothing. Where that leaves the answer open,
-    the frame is checkpointed and measured, and the checkpoint is returned in its place so that
-    the work is not done twice. Whole files are always measured, since Parquet stores any number
-    of copies of one in hardly any space.
-    """
-    holds_files = any(isinstance(field.dataType, BinaryType) for field in frame.schema)
-    if not holds_files and estimated_bytes(frame) <= limit:
-        return frame, True
-    frame, size = measure(frame)
-    return frame, size <= limit
-
-
 def spread(raw: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Share out a table of files or lines by `keys`, if its scan would leave cores idle.
 

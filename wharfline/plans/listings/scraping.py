@@ -76,9 +76,7 @@ def index_tree_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     target = null_to_empty(without_fragment("file_url"))
     links = page_links(read_listings(spark, data_dir)).select("page_url", target)
     to_pages = lookup_join(
-        links.toDF("node", "target"), urls.toDF("target"), ["target"], "inner", costly_rows=True
+        links.toDF("source", "target"), urls.toDF("target"), ["target"], "inner", costly_rows=True
     )
-    # A group is some of the links of one page, so it is smaller than the row it came from.
-    targets = to_pages.groupBy("node").agg(F.collect_set("target").alias("targets"))
-    reached = nearest_roots(urls.where(is_site_root("node")), targets)
+    reached = nearest_roots(urls.where(is_site_root("node")), to_pages)
     return urls.join(reached, "node", "left").toDF("url", "depth", "root_url")

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
-from wharfline.storage import qualified_uri
+from wharfline.storage import arrow_uri
 
 MAX_NAME_BYTES = 200
 
@@ -38,7 +38,7 @@ class Landing:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._uri = re.sub(r"\As3a:", "s3:", qualified_uri(spark, folder))
+        self._uri = arrow_uri(spark, folder)
 
     def put(self, source: str, name: str, chunks: Iterable[bytes]) -> Landed:
         """Write one file. `source` is any text that identifies it, such as its URL."""

@@ -5,10 +5,12 @@ Whatever the caller gives no folder for lies under the shared folder that the cl
 """
 
 import hashlib
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
 from contextlib import closing
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,14 +19,20 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    A session whose executors are threads of one process may leave it unset. It then gets a
+    temporary folder, which is removed when the application ends.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wharfline-"))
+        own = Path(tempfile.mkdtemp(prefix="wharfline-")).as_uri()
+        _remove_at_exit(spark, own)
+        context.setCheckpointDir(own)
         return context.getCheckpointDir()
     if not in_use:
         context.setCheckpointDir(folder)
@@ -59,9 +67,8 @@ def staged(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = _fresh_folder(spark, "staged")
-    frame.write.parquet(folder)
-    filesystem, path = _locate(spark, folder)
-    filesystem.deleteOnExit(path)
+    frame.write.parquet(folder, compression="zstd")
+    _remove_at_exit(spark, folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -80,10 +87,10 @@ def qualified_path(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
-def qualified_uri(spark: SparkSession, location: str) -> str:
-    """The `qualified_path` with its special characters escaped."""
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """The `qualified_path` as a URI by which a task can reach it through ``pyarrow.fs``."""
     filesystem, path = _locate(spark, location)
-    return filesystem.makeQualified(path).toUri().toASCIIString()
+    return re.sub(r"\As3a:", "s3:", filesystem.makeQualified(path).toUri().toASCIIString())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -117,6 +124,11 @@ def _fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    filesystem, path = _locate(spark, own_folder)
+    filesystem.deleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
