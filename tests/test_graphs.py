@@ -14,11 +14,11 @@ from wharfline.session import settings
 
 
 def test_search_follows_a_long_chain_and_prefers_the_smaller_root(spark):
-    links = [(f"n{i}", [f"n{i + 1}", f"n{i}", "n0"]) for i in range(18)]
-    links += [("m", ["n1"]), ("apart", ["n5"])]
+    edges = [(f"n{i}", f"n{j}") for i in range(18) for j in (i + 1, i, 0)]
+    edges += [("m", "n1"), ("apart", "n5")]
     reached = nearest_roots(
         spark.createDataFrame([("n0",), ("m",)], "node string"),
-        spark.createDataFrame(links, "node string, targets array<string>"),
+        spark.createDataFrame(edges, "source string, target string"),
     )
     chain = [(f"n{i}", i, "m") for i in range(1, 19)]
     assert_same_rows(reached, [("n0", 0, "n0"), ("m", 0, "m"), *chain])
