@@ -46,7 +46,7 @@ def assert_encodes_alike(encoder, library, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("a'sé1.  \n\t\xa0\x85") | st.text(), min_size=1))
+@given(st.lists(st.text("a'sé1.,!  \n\t\xa0\x85") | st.text(), min_size=1))
 def test_encoding_word_by_word_changes_nothing(both, texts):
     assert_encodes_alike(*both, texts)
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Generic, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions import ColumnOrName, as_column
@@ -15,6 +16,24 @@ from wharfline.functions import ColumnOrName, as_column
 # A task works on about this much text at once. A longer text is still taken whole.
 SLICE_BYTES = 4 << 20
 
+Held = TypeVar("Held")
+
+
+class PerWorker(Generic[Held]):
+    """A small object that each Python worker unpacks once, so its caches outlast a task."""
+
+    def __init__(self, value: Held) -> None:
+        # A broadcast alone would refer to the object's class, which executors need not have.
+        context = SparkSession.active().sparkContext
+        self._shared = context.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def get(self) -> Held:
+        """This worker's copy."""
+        held = self._shared.value
+        if "unpacked" not in held:
+            held["unpacked"] = cloudpickle.loads(held["packed"])
+        return held["unpacked"]
+
 
 class Words(NamedTuple):
     """The words of some texts in reading order, as positions in their `vocabulary`."""

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wharfline.llm.batches import struct_array, valid_text
+from wharfline.llm.batches import PerWorker, struct_array, valid_text
 from wharfline.llm.tokenizing import DocumentEncoder
 from wharfline.operators.partitioning import shuffle_partitions
 from wharfline.storage import staged
@@ -47,7 +47,7 @@ def pack_documents(
     rows = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     pieces = staged(
         rows.mapInArrow(
-            partial(_cut_into_pieces, encoder, capacity),
+            partial(_cut_into_pieces, PerWorker(encoder), capacity),
             "doc_id long, piece int, start long, length long, tokens binary",
         )
     )
@@ -147,9 +147,9 @@ class _Plan:
 
 
 def _cut_into_pieces(
-    encoder: DocumentEncoder, capacity: int, batches: Iterator[pa.RecordBatch]
+    encoder: PerWorker, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for doc_ids, lengths, ids in encoder.encode(batches):
+    for doc_ids, lengths, ids in encoder.get().encode(batches):
         counts = -(-lengths // capacity)
         owner = np.repeat(np.arange(len(counts)), counts)
         piece = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]

@@ -12,7 +12,6 @@ filter weighs every other pair with infinity, so the shortest path has the ids o
 """
 
 import re
-from collections.abc import Callable
 from functools import cached_property
 from itertools import pairwise
 from math import inf
@@ -25,17 +24,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wharfline.functions import ColumnOrName
-from wharfline.llm.batches import SLICE_BYTES, map_texts, slices
+from wharfline.llm.batches import SLICE_BYTES, PerWorker, map_texts, slices
 from wharfline.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel
-from wharfline.llm.wordwise import ID_LISTS, WordwiseEncoder
+from wharfline.llm.wordwise import ID_LISTS, WORD_BOUNDARY, WordMemory
 
 # A character without a piece weighs this much more than the heaviest piece.
 UNKNOWN_PENALTY = 10.0
+# The expanded part of the pair filter is dropped when it has grown beyond this.
+REMEMBERED_PAIRS = 2_000_000
 
 
 def encode_pieces(text: ColumnOrName, model: PieceModel) -> Column:
     """The ids of a whole text, of any length. An empty text has none, and null gives null."""
-    return map_texts(Encoder(model).encode, "array<int>", text)
+    encoder = PerWorker(Encoder(model))
+    return map_texts(lambda texts: encoder.get().encode(texts), "array<int>", text)
 
 
 def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:
@@ -114,20 +116,20 @@ class Encoder:
         self._byte_ids = model.ids_of(Kind.BYTE)
         (self._unknown_id,) = model.ids_of(Kind.UNKNOWN).values()
         self._unknown_weight = max(self._weights.values()) + UNKNOWN_PENALTY
+        # If no piece spans two words, all paths meet between words, and each is solved alone.
+        spanned = any(re.search(WORD_BOUNDARY, piece) for piece in normal)
+        self._memory = WordMemory() if self._byte_ids and not spanned else None
+        self._weighed_pairs = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         normalised = [self._normalise(text or "") for text in texts.to_pylist()]
-        lists = self._segment(pa.array(normalised, pa.large_string()))
+        if self._memory:
+            lists = self._memory.encode(pa.array(normalised, pa.string()), self._shortest_paths)
+        else:
+            lists = self._shortest_paths(normalised)
         return pa.ListArray.from_arrays(lists.offsets, lists.values, mask=texts.is_null())
 
-    @cached_property
-    def _segment(self) -> Callable[[pa.Array], pa.ListArray]:
-        # If no piece spans two words, all paths meet between words, and each is solved alone.
-        if any(re.search("[^ ][ \n]", piece) for piece in self._weights) or not self._byte_ids:
-            return lambda texts: self._shortest_paths(texts.to_pylist())
-        return WordwiseEncoder(self._shortest_paths)
-
     @cached_property
     def _lexicon(self) -> ahocorasick.Automaton:
         """Recognises the pieces. Each has its length and its weights after other pieces."""
@@ -142,6 +144,10 @@ class Encoder:
             names = (f"<0x{byte:02X}>" for byte in character.encode())
             self._outputs[character] = [self._byte_ids.get(n, self._unknown_id) for n in names]
         self._lexicon.make_automaton()
+        if self._weighed_pairs > REMEMBERED_PAIRS:
+            self._weighed_pairs = 0
+            for _, _, weights in self._lexicon.values():
+                weights.clear()
         return pa.array([self._output(self._shortest_path(text)) for text in texts], ID_LISTS)
 
     def _shortest_path(self, text: str) -> list[str]:
@@ -167,6 +173,7 @@ class Encoder:
         return path[::-1]
 
     def _weight(self, before: str, piece: str) -> float:
+        self._weighed_pairs += 1
         pair = [before, piece] if before else [piece]
         if self._is_bpe and self._merged(before + piece) != pair:
             return inf

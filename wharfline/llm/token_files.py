@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wharfline.llm.batches import slices, valid_text
+from wharfline.llm.batches import PerWorker, slices, valid_text
 from wharfline.llm.elias_fano import EliasFano
 from wharfline.llm.tokenizing import DocumentEncoder, Encoded
 from wharfline.operators.partitioning import shuffle_partitions
@@ -39,7 +39,7 @@ FOOTER = "<QQQqB8s"
 
 # A reader looks up this many documents at a time, and holds about this many ids.
 DOCUMENTS_PER_READ = 1 << 14
-TOKENS_PER_READ = 1 << 21
+TOKENS_PER_READ = 1 << 20
 
 
 def write_token_files(
@@ -63,7 +63,8 @@ def write_token_files(
         raise FileExistsError(f"{folder} holds a corpus already")
     order = ["doc_id", F.xxhash64("text")]
     rows = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
-    write = partial(_write_shards, arrow_uri(spark, f"{folder}/shards"), encoder, shard_tokens)
+    uri = arrow_uri(spark, f"{folder}/shards")
+    write = partial(_write_shards, uri, PerWorker(encoder), shard_tokens)
     shards = staged(
         rows.repartitionByRange(shuffle_partitions(spark), *order)
         .sortWithinPartitions(*order)
@@ -139,15 +140,16 @@ def _tokens_before(window: WindowSpec) -> Column:
 
 
 def _write_shards(
-    uri: str, encoder: DocumentEncoder, shard_tokens: int, batches: Iterator[pa.RecordBatch]
+    uri: str, encoder: PerWorker, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     filesystem, root = FileSystem.from_uri(uri)
     filesystem.create_dir(root)
     part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
-    for number, runs in groupby(_by_shard(encoder.encode(batches), shard_tokens), itemgetter(0)):
+    numbered = _by_shard(encoder.get().encode(batches), shard_tokens)
+    for number, runs in groupby(numbered, itemgetter(0)):
         name = f"{part:07}-{number:07}-{attempt}.tokens"
         with filesystem.open_output_stream(f"{root}/{name}") as file:
-            doc_ids, tokens = _write_shard(file, map(itemgetter(1), runs), encoder.id_type)
+            doc_ids, tokens = _write_shard(file, map(itemgetter(1), runs), encoder.get().id_type)
         yield pa.record_batch(
             {
                 "part": pa.array([part], pa.int32()),

@@ -2,7 +2,7 @@
 
 import os
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
@@ -16,7 +16,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from wharfline.functions import ColumnOrName
 from wharfline.llm.batches import text_slices
-from wharfline.llm.wordwise import ID_LISTS, WordwiseEncoder
+from wharfline.llm.wordwise import ID_LISTS, WordMemory
 
 # One call for many words costs much less than a call for each. A Unicode non-character parts them.
 WORDS_PER_CALL = 200
@@ -45,6 +45,7 @@ class DocumentEncoder:
         self.end_id = end_id
         largest = max(end_id, *self._load().get_vocab().values())
         self.id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+        self._memory = WordMemory()
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         """Encode batches of ``doc_id`` and ``text``. A null text counts as empty."""
@@ -57,14 +58,15 @@ class DocumentEncoder:
                 closed = np.insert(ids, offsets[1:], self.end_id)
                 yield Encoded(batch["doc_id"][rows], lengths, closed)
 
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        if self._goes_by_words:
+            return self._memory.encode(texts, self._encode_together)
+        return self._encode_apart(texts.to_pylist())
+
     @cached_property
-    def _encode_texts(self) -> Callable[[pa.Array], pa.ListArray]:
-        # Spark already runs a task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        wordwise = WordwiseEncoder(self._encode_together)
-        if wordwise(pa.array([_TRIAL_TEXT])) == self._encode_apart([_TRIAL_TEXT]):
-            return wordwise
-        return lambda texts: self._encode_apart(texts.to_pylist())
+    def _goes_by_words(self) -> bool:
+        by_words = self._memory.encode(pa.array([_TRIAL_TEXT]), self._encode_together)
+        return by_words == self._encode_apart([_TRIAL_TEXT])
 
     def _encode_apart(self, texts: list[str]) -> pa.ListArray:
         encodings = self._plain.encode_batch_fast(texts, add_special_tokens=False)
@@ -72,9 +74,9 @@ class DocumentEncoder:
 
     def _encode_together(self, words: list[str]) -> pa.ListArray:
         starts = range(0, len(words), WORDS_PER_CALL)
-        runs = [_DIVIDER.join([*words[start : start + WORDS_PER_CALL], ""]) for start in starts]
-        encodings = self._dividing.encode_batch_fast(runs, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        runs = (_DIVIDER.join([*words[start : start + WORDS_PER_CALL], ""]) for start in starts)
+        calls = (self._dividing.encode_batch_fast([run], add_special_tokens=False) for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in calls), np.int32)
         dividers = np.flatnonzero(ids == self._dividing.token_to_id(_DIVIDER))
         if len(dividers) != len(words):
             return self._encode_apart(words)
@@ -88,10 +90,12 @@ class DocumentEncoder:
     @cached_property
     def _dividing(self) -> Tokenizer:
         tokenizer = self._load()
-        tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
+        tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=True)])
         return tokenizer
 
     def _load(self) -> Tokenizer:
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -102,7 +106,7 @@ def ids_crc32(ids: ColumnOrName) -> Column:
     """The unsigned CRC-32 of a list of ids, taken as little-endian 32-bit integers."""
 
     def checksums(lists: pa.Array) -> pa.Array:
-        values = lists.values.to_numpy().astype("<u4")
+        values = lists.values.to_numpy().astype("<i4", copy=False)
         bounds = pairwise(lists.offsets.to_numpy().tolist())
         return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
 

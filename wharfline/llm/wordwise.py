@@ -4,39 +4,47 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wharfline.llm.batches import utf8_bytes
 
 ID_LISTS = pa.list_(pa.int32())
 
-# A task remembers words until they take this much. The common ones come early and so are kept.
-REMEMBERED_BYTES = 8 << 20
+# Words are remembered until they take this much. The common ones come early and so are kept.
+REMEMBERED_BYTES = 16 << 20
+
+# Matches the two characters around every place where `cut_into_words` may cut.
+WORD_BOUNDARY = "[^ ][ \n]|[A-Za-z][.,!]"
 
 # Every white-space character beyond ASCII has one of these as its last but one UTF-8 byte.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
-class WordwiseEncoder:
-    """Turns texts into lists of ids by calling `encode` on the words that it has not seen yet."""
+class WordMemory:
+    """The ids of the words that a tokenizer has been asked for so far."""
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray]) -> None:
-        self._encode = encode
+    def __init__(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], ID_LISTS)
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        words, first_words = cut_before_spaces(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:].to_pylist())])
-        room = np.searchsorted(utf8_bytes(coded.dictionary)[1], REMEMBERED_BYTES) - 1
-        self._words, self._ids = coded.dictionary[:room], ids[:room]
-        by_word = ids.take(coded.indices[known:])
+    def encode(self, texts: pa.Array, tokenize: Callable[[list[str]], pa.Array]) -> pa.ListArray:
+        """The ids of each text. Only the words that are not remembered go to `tokenize`."""
+        words, first_words = cut_into_words(texts)
+        coded = words.dictionary_encode()
+        asked = pc.index_in(self._words, coded.dictionary)
+        entries = np.full(len(coded.dictionary), -1)
+        entries[asked.drop_null()] = pc.indices_nonzero(asked.is_valid())
+        new = coded.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, tokenize(new.to_pylist())])
+        if self._words.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        by_word = ids.take(entries).take(coded.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts wherever a space or line feed follows anything but white space.
+def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before a run of white space, and between a letter and a mark that ends a clause.
 
     Returns the words, each with the white space before it, and the bounds of each text's words.
     """
@@ -44,8 +52,11 @@ def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last, before_last = data[spaces - 1], data[spaces - 2]
     after_space = (last <= ord(" ")) | ((last >= 0x80) & np.isin(before_last, _WIDE_SPACE_BYTES))
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")) | (data == ord("!")))
+    lowered = data[marks - 1] | 0x20
+    after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~after_space]] = is_cut[offsets] = True
+    is_cut[spaces[~after_space]] = is_cut[marks[after_letter]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, offsets)
