@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wharfline.functions import ColumnOrName, as_column
 
 # A task works on about this much text at once. A longer text is still taken whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 Held = TypeVar("Held")
 
@@ -57,8 +57,16 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch of texts into stretches of about `SLICE_BYTES`."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
+    """Cut a batch of texts into stretches of about `SLICE_BYTES`, and tidy up after each."""
+    for rows in slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES):
+        yield rows
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Spark reuses its workers, and each would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(
