@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import stations as brute_force
 from tests.support import assert_same_rows, write_tables
-from wharfline.operators import pagerank
 from wharfline.operators.graphs import connected_components, nearest_roots
 from wharfline.plans.stations import station_flow_rank
 from wharfline.session import settings
@@ -36,12 +35,11 @@ def test_components_join_chains_and_hubs_that_lie_scattered_over_partitions(spar
     assert_same_rows((row[1:] for row in found), sizes)
 
 
-def test_flow_rank_converges_when_a_network_is_split_over_blocks(spark, monkeypatch, tmp_path):
+def test_flow_rank_converges_with_dead_ends_and_separate_networks(spark, tmp_path):
     pick = random.Random(2)
     routes = [(f"s{pick.randrange(10)}", f"s{pick.randrange(12)}") for _ in range(150)]
     rides = [{"start_station_id": a, "end_station_id": b} for a, b in [*routes, ("x", "y")]]
     data_dir = write_tables(tmp_path, rides=rides)
-    monkeypatch.setattr(pagerank, "EDGES_PER_BLOCK", 40)
     scores = {row.station_id: row.score for row in station_flow_rank(spark, data_dir).collect()}
     exact = {row[0]: row[3] for row in brute_force.station_flow_rank(data_dir)}
     assert scores == pytest.approx(exact, abs=1e-9)

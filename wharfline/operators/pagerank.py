@@ -1,25 +1,13 @@
-"""Weighted PageRank by block Jacobi iteration.
+"""Weighted PageRank by power iteration: one join and one sum per step, at any size of graph."""
 
-Plain power iteration can need over a hundred shuffles to converge. Here the nodes are divided into
-blocks of bounded size. In each pass a task settles the flow inside its block with numpy, and a
-join carries the flow between blocks. A separate network that fits a block is settled in one pass.
-"""
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.operators.graphs import connected_components
 from wharfline.operators.joins import lookup_join
-from wharfline.operators.partitioning import row_bytes, shuffle_partitions
-from wharfline.operators.shaping import union_all
-from wharfline.storage import checkpointed, observed
+from wharfline.operators.partitioning import measure
+from wharfline.storage import observed, staged
 
-EDGES_PER_BLOCK = 1_000_000
-# A block is settled when one more step moves less than this share of its mass.
-BLOCK_TOLERANCE = 1e-14
+STEPS_PER_CHECKPOINT = 8
 
 
 def weighted_degrees(edges: DataFrame) -> DataFrame:
@@ -31,92 +19,39 @@ def weighted_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The `weighted_degrees` and a ``score`` from distinct ``source``, ``target``, ``weight``.
 
     The scores sum to 1 and are, all together, within `tolerance` of the fixed point. A node passes
-    its score on in proportion to the weights; one without outgoing edges spreads it over all.
+    its score on in proportion to the weights; one without outgoing edges spreads it over all. What
+    is spread evenly only scales the result, so no step needs a total over all nodes.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
-    edges, graph = observed(edges, edges=F.count("*"))
-    nodes = _with_blocks(weighted_degrees(edges), edges, graph["edges"])
-    nodes, seen = observed(nodes, count=F.count("*"), size=F.sum(row_bytes(nodes)))
-    node_count, size = seen["count"], seen["size"]
-    if not node_count:
-        return nodes.drop("block").withColumn("score", F.lit(0.0))
-
-    links, cut = observed(_links(edges, nodes, size, damping), edges=F.count_if("crosses"))
-    inflows = nodes.withColumns({"inflow": F.lit(1.0), "change": F.lit(1.0)})
-    state, totals = _settle(inflows, links)
-    while cut["edges"] and totals["change"] > tolerance * (1 - damping) * totals["mass"]:
-        masses = state.select(F.col("node").alias("source"), "mass")
-        crossing = lookup_join(links.where("crosses"), masses, ["source"], lookup_bytes=size)
-        spread_evenly = (totals["mass"] - damping * totals["linked_mass"]) / node_count
-        state, totals = _settle(_next_inflows(state, crossing, spread_evenly), links)
-    score = (F.col("mass") / totals["mass"]).alias("score")
-    return state.select("node", "outgoing", "incoming", score)
-
-
-def _with_blocks(nodes: DataFrame, edges: DataFrame, edge_count: int) -> DataFrame:
-    """Keep each network that fits a block together, and scatter the nodes of larger ones."""
-    members = nodes.join(connected_components(edges.select("source", "target")), "node")
-    unit = F.col("component")
-    if edge_count > EDGES_PER_BLOCK:
-        members = checkpointed(members)
-        out_edges = edges.groupBy(F.col("source").alias("node")).count()
-        sizes = members.join(out_edges, "node").groupBy(unit).agg(F.sum("count").alias("edges"))
-        too_large = sizes.where(F.col("edges") > EDGES_PER_BLOCK)
-        members = lookup_join(members, too_large, ["component"])
-        unit = F.when(F.isnull("edges"), unit).otherwise(F.col("node"))
-    blocks = max(shuffle_partitions(edges.sparkSession), 4 * edge_count // EDGES_PER_BLOCK)
-    return members.select(*nodes.columns, F.pmod(F.xxhash64(unit), F.lit(blocks)).alias("block"))
-
-
-def _links(edges: DataFrame, nodes: DataFrame, nodes_bytes: int, damping: float) -> DataFrame:
-    """Per edge, its ``share`` of its source's mass and whether it ``crosses`` to another block."""
-    sources = nodes.selectExpr("node AS source", "outgoing", "block")
-    targets = nodes.selectExpr("node AS target", "block AS target_block")
-    links = lookup_join(edges, sources, ["source"], lookup_bytes=nodes_bytes)
-    links = lookup_join(links, targets, ["target"], lookup_bytes=nodes_bytes)
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    crosses = (F.col("block") != F.col("target_block")).alias("crosses")
-    return links.select("block", "source", "target", share, crosses)
-
-
-def _next_inflows(state: DataFrame, crossing: DataFrame, spread_evenly: float) -> DataFrame:
-    """What each node now gets from outside its block, and the ``change`` since the last pass."""
-    flows = crossing.selectExpr("target AS node", "share * mass AS flow")
-    inflow = spread_evenly + F.zeroifnull(F.sum("flow"))
-    return (
-        union_all([state, flows])
-        .groupBy("node")
-        .agg(
-            *(F.max(name).alias(name) for name in ("outgoing", "incoming", "block")),
-            inflow.alias("inflow"),
-            F.abs(inflow - F.max("inflow")).alias("change"),
-        )
-    )
-
-
-def _settle(inflows: DataFrame, links: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Add the ``mass`` that each node ends up with inside its block, and total the columns."""
-    blocks = inflows.groupBy("block").cogroup(links.where("NOT crosses").groupBy("block"))
-    schema = inflows.withColumn("mass", F.lit(None).cast("double")).schema
-    return observed(
-        blocks.applyInArrow(_settle_block, schema),
-        mass=F.sum("mass"),
-        linked_mass=F.sum(F.when(F.col("outgoing") > 0, F.col("mass"))),
-        change=F.sum("change"),
-    )
-
-
-def _settle_block(nodes: pa.Table, links: pa.Table) -> pa.Table:
-    names = nodes["node"].combine_chunks()
-    source, target = (pc.index_in(links[end], names).to_numpy() for end in ("source", "target"))
-    share, inflow = links["share"].to_numpy(), nodes["inflow"].to_numpy()
-    mass = moving = inflow
-    while moving.sum() > BLOCK_TOLERANCE * inflow.sum():
-        moving = np.bincount(target, share * moving[source], len(names))
-        mass = mass + moving
-    return nodes.append_column("mass", pa.array(mass))
+    edges = staged(edges)
+    nodes, size = measure(weighted_degrees(edges))
+    if not size:
+        return nodes.withColumn("score", F.lit(0.0))
+    by_source = edges.withColumnRenamed("source", "node")
+    leaving = lookup_join(by_source, nodes, ["node"], lookup_bytes=size)
+    shares = leaving.select("node", "target", damping * F.col("weight") / F.col("outgoing"))
+    # A loop without a share keeps every node in the sums, and hands it its mass of the step before.
+    loops = nodes.selectExpr("node", "node AS target", "double(NULL) AS share")
+    links = staged(loops.union(shares))
+
+    masses = nodes.select("node", F.lit(1 / (1 - damping)).alias("mass"))
+    while True:
+        for _ in range(STEPS_PER_CHECKPOINT):
+            masses = _step(masses, links)
+        masses, totals = observed(masses, staged, mass=F.sum("mass"), change=F.sum("change"))
+        if 2 * damping * totals["change"] <= tolerance * (1 - damping) * totals["mass"]:
+            scores = masses.select("node", (F.col("mass") / totals["mass"]).alias("score"))
+            return nodes.join(scores, "node")
+
+
+def _step(masses: DataFrame, links: DataFrame) -> DataFrame:
+    """The steps of one plan share one shuffle of the links; the masses are partitioned already."""
+    mass = F.expr("1 + zeroifnull(sum(share * mass))")
+    change = F.abs(mass - F.expr("sum(if(share IS NULL, mass, 0))"))
+    flows = links.join(masses.hint("shuffle_hash"), "node").select("target", "share", "mass")
+    return flows.groupBy("target").agg(mass, change).toDF("node", "mass", "change")
