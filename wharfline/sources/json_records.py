@@ -3,6 +3,7 @@
 import json
 import re
 from collections.abc import Iterator
+from itertools import chain, repeat
 from typing import Any
 
 # Dotted column names with the kind and the text of their values.
@@ -10,7 +11,8 @@ FlatRecord = dict[str, tuple[str, str | None]]
 
 BLOCK_CHARACTERS = 256 << 10
 
-_LITERALS = {True: "true", False: "false", None: "null"}
+_CLOSERS = {"[": "]", "{": "}"}
+_SPACE = re.compile(r"[ \t\n\r]*")
 _LIST_MARK = re.compile(r"[ \t\n\r]*([\[,\]])[ \t\n\r]*")
 _SURROGATE = re.compile("[\ud800-\udfff]")
 
@@ -30,29 +32,24 @@ def list_blocks(body: str) -> Iterator[tuple[int, str]]:
 def flatten_document(body: str) -> tuple[list[FlatRecord], str | None]:
     """The records of an object or a list of objects; for any other text, none and the reason."""
     try:
-        document = json.loads(
-            body,
-            object_pairs_hook=_in_order_of_last_mention,
-            parse_int=_Number,
-            parse_float=_Number,
-            parse_constant=_refuse,
-        )
+        document, end = _decode(body, _skip_space(body, 0))
+        if _skip_space(body, end) < len(body):
+            raise json.JSONDecodeError("Extra data", body, end)
         objects = document if isinstance(document, list) else [document]
         if all(isinstance(value, dict) for value in objects):
             return [_flatten(value) for value in objects], None
         return [], "neither an object nor a list of objects"
-    except (ValueError, RecursionError) as error:
+    except ValueError as error:
         return [], f"invalid JSON: {error}"
 
 
 def _block_spans(body: str) -> list[list[int]]:
     """The first record number, start and end of each block; none unless all of it is valid."""
-    skip_value = json.JSONDecoder(parse_int=str, parse_constant=_refuse).raw_decode
     spans, records, end = [], 0, 0
     while (mark := _LIST_MARK.match(body, end)) and mark[1] == ("," if records else "["):
         try:
-            value, end = skip_value(body, mark.end())
-        except (ValueError, RecursionError):
+            value, end = _decode(body, mark.end())
+        except ValueError:
             return []
         if not isinstance(value, dict):
             return []
@@ -67,6 +64,54 @@ class _Number(str):
     """A JSON number as it was written, so that no digit is lost on the way to CSV."""
 
 
+def _decode(text: str, start: int) -> tuple[Any, int]:
+    """The value that starts here, at any depth of nesting, and where it ends."""
+    decoder = json.JSONDecoder(
+        object_pairs_hook=_in_order_of_last_mention,
+        parse_int=_Number,
+        parse_float=_Number,
+        parse_constant=_refuse,
+    )
+    try:
+        return decoder.raw_decode(text, start)
+    except RecursionError:
+        return _decode_with_stack(decoder, text, start)
+
+
+def _decode_with_stack(decoder: json.JSONDecoder, text: str, at: int) -> tuple[Any, int]:
+    """Keeps the open lists and objects itself, and leaves only flat values to the `decoder`."""
+    unclosed: list[tuple[str, list]] = []
+    while True:
+        at = _skip_space(text, at)
+        wants_key = unclosed and unclosed[-1][0] == "}" and len(unclosed[-1][1]) % 2 == 0
+        if wants_key and not text.startswith('"', at):
+            raise json.JSONDecodeError("Expecting property name", text, at)
+        closer = _CLOSERS.get(text[at : at + 1])
+        if closer and not text.startswith(closer, _skip_space(text, at + 1)):
+            unclosed.append((closer, []))
+            at += 1
+            continue
+        value, at = decoder.raw_decode(text, at)
+        while unclosed:
+            closer, items = unclosed[-1]
+            items.append(value)
+            at = _skip_space(text, at) + 1
+            mark, after_key = text[at - 1 : at], closer == "}" and len(items) % 2
+            if mark == (":" if after_key else ","):
+                break
+            if after_key or mark != closer:
+                raise json.JSONDecodeError("Expecting delimiter", text, at - 1)
+            unclosed.pop()
+            pairs = zip(items[::2], items[1::2])
+            value = items if closer == "]" else _in_order_of_last_mention(list(pairs))
+        else:
+            return value, at
+
+
+def _skip_space(text: str, at: int) -> int:
+    return _SPACE.match(text, at).end()
+
+
 def _flatten(root: dict) -> FlatRecord:
     record, unfinished = {}, [("", iter(root.items()))]
     while unfinished:
@@ -88,18 +133,28 @@ def _cell(value: Any) -> tuple[str, str | None]:
         return "string", _encodable(value)
     if isinstance(value, list):
         return "list", _as_json(value)
-    return ("null", None) if value is None else ("boolean", _LITERALS[value])
-
-
-def _as_json(value: Any) -> str:
-    """Like ``json.dumps``, but with every number as it was written."""
-    if isinstance(value, str):
-        return value if isinstance(value, _Number) else json.dumps(value)
-    if isinstance(value, list):
-        return "[" + ",".join(map(_as_json, value)) + "]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{json.dumps(k)}:{_as_json(v)}" for k, v in value.items()) + "}"
-    return _LITERALS[value]
+    return ("null", None) if value is None else ("boolean", json.dumps(value))
+
+
+def _as_json(root: list) -> str:
+    """Like ``json.dumps``, but at any depth and with every number as it was written."""
+    parts, unclosed = [], [(iter([("", root)]), "")]
+    while unclosed:
+        for lead, value in unclosed[-1][0]:
+            commas = chain([""], repeat(","))
+            if isinstance(value, list):
+                parts.append(lead + "[")
+                unclosed.append((zip(commas, value), "]"))
+                break
+            if isinstance(value, dict):
+                parts.append(lead + "{")
+                keys = (f"{comma}{json.dumps(key)}:" for comma, key in zip(commas, value))
+                unclosed.append((zip(keys, value.values()), "}"))
+                break
+            parts.append(lead + (value if isinstance(value, _Number) else json.dumps(value)))
+        else:
+            parts.append(unclosed.pop()[1])
+    return "".join(parts)
 
 
 def _encodable(text: str) -> str:
