@@ -28,6 +28,8 @@ _RAW_TEXT = "|".join(
 )
 # Any one thing that is not text: a comment, script, style, tag or declaration.
 _MARKUP = rf"(?>{_COMMENT}|{_RAW_TEXT}|</?[a-z]{_TAG_REST}|<[!?][^>]*+>?)"
+# The elements that never have an end tag.
+_VOID = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 
 # In an attribute, a name without its semicolon is an entity only if the name ends there and no
 # "=" follows. That keeps query strings such as "?a=1&copy=2&region=3" intact.
@@ -35,10 +37,10 @@ _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\d+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z0-9]++(?
 
 
 def elements(markup: ColumnOrName, tags: str, ended_by: str = "") -> Column:
-    """The elements named in `tags` (``"td|th"``), each as its start tag and content, in order.
+    """The elements named in `tags` (``"dt|dd"``), each as its start tag and content, in order.
 
     An element runs to the next start or end tag named in `tags` or `ended_by`, which covers the
-    end tags that HTML lets authors leave out.
+    end tags that HTML lets authors leave out. For tables, which nest, see `table_parts`.
     """
     start = rf"<(?:{tags}){_NAME_END}"
     end = rf"</?(?:{'|'.join(filter(None, (tags, ended_by)))}){_NAME_END}"
@@ -46,6 +48,50 @@ def elements(markup: ColumnOrName, tags: str, ended_by: str = "") -> Column:
     return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
 
+def anchors(markup: ColumnOrName) -> Column:
+    """The ``a`` `elements`. One that is never closed ends with the element that it stands in."""
+    start, edge = rf"<a{_NAME_END}", rf"</?a{_NAME_END}"
+    closed = rf"{_up_to(edge)}(?=</a)"
+    within_child = _up_to(rf"</?(?:a|\2){_NAME_END}")
+    child = rf"<(?!(?:a|{_VOID}){_NAME_END})([a-z][^\s/>]*+){_TAG_REST}{within_child}</\2\s*+>"
+    unclosed = rf"(?:[^<]++|{child}|(?!</[a-z]|{start})(?:{_MARKUP}|<))*+"
+    pattern = rf"(?i)\G{_up_to(start)}({start}{_TAG_REST}(?:{closed}|{unclosed}))"
+    return F.regexp_extract_all(markup, F.lit(pattern), 1)
+
+
+def with_table_depths(markup: ColumnOrName) -> Column:
+    """The markup from its first table tag on, with the depth of nesting noted in each such tag."""
+    edge, part = rf"</?table{_NAME_END}", rf"</?(?:table|tr|td|th){_NAME_END}"
+    cut = rf"(?i)\G{_up_to(part)}({part}{_TAG_REST}{_up_to(edge)})"
+
+    def note(done: Column, stretch: Column) -> Column:
+        opens, closes = (stretch.rlike(rf"(?i)\A<{slash}table") for slash in ("", "/"))
+        own = done["depth"] + opens.cast("int")
+        after = F.greatest(own - closes.cast("int"), F.lit(0))
+        noted = F.regexp_replace(
+            stretch, F.lit(rf"(?i)\G({_up_to(part)}{part})({_TAG_REST})"), _noting(after, "$2")
+        )
+        # An end tag still belongs to the table that it closes.
+        noted = F.regexp_replace(noted, F.lit(r"(?i)\A(</table) depth\d++ "), _noting(own, ""))
+        return F.struct(F.array_append(done["noted"], noted).alias("noted"), after.alias("depth"))
+
+    nothing = F.struct(F.array().cast("array<string>").alias("noted"), F.lit(0).alias("depth"))
+    stretches = F.regexp_extract_all(markup, F.lit(cut), 1)
+    return F.array_join(F.aggregate(stretches, nothing, note)["noted"], "")
+
+
+def table_parts(markup: ColumnOrName, tags: str) -> Column:
+    """All rows (``"tr"``) or cells (``"td|th"``) of markup `with_table_depths`, in order.
+
+    A part holds any table that is nested in it, and the parts of that table follow it.
+    """
+    start = rf"<(?:{tags}){_NAME_END}"
+    end = rf"</?(?:table|tr{'' if tags == 'tr' else '|td|th'}) depth\2 "
+    whole = rf"({start} depth(\d++){_TAG_REST}{_up_to(end)})"
+    pattern = rf"(?i)\G{_up_to(start)}(?={whole}){start}{_TAG_REST}"
+    return F.regexp_extract_all(markup, F.lit(pattern), 1)
+
+
 def has_element(markup: ColumnOrName, tag: str) -> Column:
     """Whether the markup holds an element of that name."""
     start = rf"<{tag}{_NAME_END}"
@@ -98,7 +144,7 @@ def decode_entities(texts: ColumnOrName, depth: int = 0, in_attribute: bool = Fa
     Spark has no table of HTML entities, so this is an Arrow function. Python sees only the
     distinct texts of a batch that hold an ampersand.
     """
-    unescape = _unescape_attribute if in_attribute else html.unescape
+    unescape = _unescape_attribute if in_attribute else _unescape
 
     def decode(values: pa.Array) -> pa.Array:
         if pa.types.is_list(values.type):
@@ -112,14 +158,23 @@ def decode_entities(texts: ColumnOrName, depth: int = 0, in_attribute: bool = Fa
     return F.arrow_udf(decode, "array<" * depth + "string" + ">" * depth)(texts)
 
 
+def _unescape(text: str) -> str:
+    # Python refuses numbers of thousands of digits. Eight are enough to be no character either.
+    return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 def _unescape_attribute(value: str) -> str:
     def decode(entity: re.Match) -> str:
         written, name = entity.group(0, 1)
-        return html.entities.html5.get(name, written) if name else html.unescape(written)
+        return html.entities.html5.get(name, written) if name else _unescape(written)
 
     return _ATTRIBUTE_ENTITY.sub(decode, value)
 
 
+def _noting(depth: Column, rest: str) -> Column:
+    return F.concat(F.lit("$1 depth"), depth, F.lit(f" {rest}"))
+
+
 def _up_to(stop: str) -> str:
     """A pattern for all text and markup before the next tag that starts with `stop`."""
     return rf"(?:[^<]++|(?!{stop})(?:{_MARKUP}|<))*+"

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.markup import (
+    anchors,
     attribute,
     decode_entities,
     elements,
     first_table,
     has_element,
     inner_text,
+    table_parts,
     text_pieces,
+    with_table_depths,
 )
 from wharfline.functions.parsing import parse_minute
 from wharfline.functions.text import null_to_empty, strip
@@ -52,8 +55,8 @@ def listing_rows(pages: DataFrame, target: str, suffix: str) -> DataFrame:
     """
 
     def first_link(cells: Column) -> Column:
-        anchors = elements(F.get(cells, 0), "a")
-        return F.get(F.array_compact(F.transform(anchors, lambda a: attribute(a, "href"))), 0)
+        links = elements(F.get(cells, 0), "a")
+        return F.get(F.array_compact(F.transform(links, lambda a: attribute(a, "href"))), 0)
 
     def entry(href: Column, offset: Column) -> Column:
         shown = strip(F.get("shown", offset))
@@ -65,7 +68,8 @@ def listing_rows(pages: DataFrame, target: str, suffix: str) -> DataFrame:
     def is_match(row: Column) -> Column:
         return row["href"].endswith(suffix) & (row["shown"] == target)
 
-    cells = F.transform(elements("html", "tr", "table"), lambda row: elements(row, "td", "th"))
+    rows = table_parts(with_table_depths("html"), "tr")
+    cells = F.transform(rows, lambda row: table_parts(row, "td"))
     times = F.transform("cells", lambda row: inner_text(F.get(row, 1)))
     decoded = pages.withColumn("cells", cells).select(
         F.col("url").alias("page_url"),
@@ -98,9 +102,9 @@ def page_tables(pages: DataFrame, css_class: str | None = None) -> DataFrame:
     def texts(cells: Column) -> Column:
         return F.transform(cells, lambda cell: F.array_join(F.transform(cell, strip), ""))
 
-    tables = pages.withColumn("table", first_table("html", css_class))
-    headers = pieces(elements("table", "th", "td|tr|table"))
-    rows = F.transform(elements("table", "tr", "table"), lambda row: pieces(elements(row, "td|th")))
+    tables = pages.withColumn("table", with_table_depths(first_table("html", css_class)))
+    headers = pieces(table_parts("table", "th"))
+    rows = F.transform(table_parts("table", "tr"), lambda row: pieces(table_parts(row, "td|th")))
     decoded = keep_where(tables, F.col("table") != "").select(
         "url", decode_entities(headers, 2).alias("headers"), decode_entities(rows, 3).alias("rows")
     )
@@ -130,11 +134,11 @@ def labelled_links(pages: DataFrame) -> DataFrame:
     The pages' other columns are kept.
     """
     others = [name for name in pages.columns if name != "html"]
-    anchors = pages.where(~has_element("html", "table")).select(
-        *others, F.posexplode(elements("html", "a")).alias("offset", "anchor")
+    found = pages.where(~has_element("html", "table")).select(
+        *others, F.posexplode(anchors("html")).alias("offset", "anchor")
     )
     href = decode_entities(attribute("anchor", "href"), in_attribute=True)
-    links = anchors.select(
+    links = found.select(
         *others,
         (F.col("offset") + 1).alias("link_no"),
         decode_entities(inner_text("anchor")).alias("filename"),
