@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.paths import download_name, file_name
-from wharfline.sinks.landing import Landing
+from wharfline.sinks.landing import landing_run
 from wharfline.sinks.named_files import extract_members
 from wharfline.sinks.reports import write_parquet
 from wharfline.sources.archives import read_archives
@@ -17,11 +17,11 @@ def land_archives(archives: DataFrame, choose: Policy, name: Column, folder: str
 
     A receipt names the download by `name`, gives its ``outcome`` and says where a member landed.
     """
-    landing = Landing(archives.sparkSession, f"{folder}/downloads")
     named = archives.withColumn("file_name", name)
-    landed = extract_members(named, choose, landing, keep=["url", "file_name"])
-    receipts = landed.withColumn("outcome", F.coalesce("problem", F.lit("extracted")))
-    return write_parquet(receipts.drop("problem"), f"{folder}/receipts")
+    with landing_run(archives.sparkSession, f"{folder}/downloads") as landing:
+        landed = extract_members(named, choose, landing, keep=["url", "file_name"])
+        receipts = landed.withColumn("outcome", F.coalesce("problem", F.lit("extracted")))
+        return write_parquet(receipts.drop("problem"), f"{folder}/receipts")
 
 
 def archive_landing_job(

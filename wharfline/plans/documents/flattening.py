@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharfline.sinks.landing import Landing
+from wharfline.sinks.landing import landing_run
 from wharfline.sinks.named_files import convert_to_csv
 from wharfline.sinks.reports import write_csv
 from wharfline.sources.json_documents import document_cells, field_census, read_documents
@@ -15,12 +15,12 @@ def json_tree_to_csv_job(
     """Flatten every JSON document into a CSV file of its own under ``csv``, and return the cells.
 
     Nested objects become dotted columns and lists stay whole. ``receipts`` says for every document
-    where its file is or why it was rejected.
+    where its file is or why it was rejected. A rerun replaces all files, as `landing_run` says.
     """
     folder = job_folder(spark, "json_tree_to_csv_job", data_dir, output_dir)
     documents = read_documents(spark, data_dir)
-    receipts = convert_to_csv(documents, Landing(spark, f"{folder}/csv"))
-    write_csv(receipts, f"{folder}/receipts")
+    with landing_run(spark, f"{folder}/csv") as landing:
+        write_csv(convert_to_csv(documents, landing), f"{folder}/receipts")
     return document_cells(documents)
 
 

@@ -10,7 +10,7 @@ from wharfline.operators.graphs import nearest_roots
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.partitioning import spread
 from wharfline.operators.shaping import union_all
-from wharfline.sinks.landing import Landing
+from wharfline.sinks.landing import landing_run
 from wharfline.sinks.named_files import save_tables
 from wharfline.sinks.reports import write_csv, write_parquet
 from wharfline.sources import html_pages
@@ -48,8 +48,9 @@ def html_table_rows(
     """
     folder = job_folder(spark, "html_table_rows", data_dir, output_dir)
     tables = html_pages.page_tables(read_listings(spark, data_dir), css_class)
-    saved = save_tables(tables, Landing(spark, f"{folder}/tables"))
-    return html_pages.table_cells(write_parquet(saved, f"{folder}/receipts"))
+    with landing_run(spark, f"{folder}/tables") as landing:
+        saved = write_parquet(save_tables(tables, landing), f"{folder}/receipts")
+    return html_pages.table_cells(saved)
 
 
 def page_link_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

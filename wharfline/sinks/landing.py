@@ -7,44 +7,51 @@ download that must stay unchanged nor one CSV per document.
 import hashlib
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
-from wharfline.storage import arrow_uri
+from wharfline.storage import arrow_uri, create_marker, list_names
 
-MAX_NAME_BYTES = 200
+# The longest file name that common file systems accept.
+MAX_NAME_BYTES = 255
 
 _UNSAFE_IN_NAME = re.compile(r"[\x00-\x1f\\:]")
+_RUN = re.compile(r"run-(\d+)(\.published)?")
 
 
 class Landed(NamedTuple):
-    """A finished file. Its `path` is relative to the landing folder."""
+    """A finished file. Its `path` is relative to the landing folder.
+
+    It is `renamed` if the file system could not take its name as it was.
+    """
 
     path: str
     size: int
     sha256: str
+    renamed: bool
 
 
 class Landing:
     """A shared folder that tasks put whole files into.
 
-    A file lands as ``<shard>/<digest of its source>/<name>``. So equal names never meet, no name
-    leads out of the folder, and a retry or rerun replaces the same file. It is written in the
+    A file lands as ``<prefix><shard>/<digest of its source>/<name>``. So equal names never meet, no
+    name leads out of the folder, and a retry replaces the same file. It is written in the
     sibling folder ``<folder>.partial`` and then moved, so no half-written file is ever seen.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._uri = arrow_uri(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = "") -> None:
+        self._uri, self._prefix = arrow_uri(spark, folder), prefix
 
     def put(self, source: str, name: str, chunks: Iterable[bytes]) -> Landed:
         """Write one file. `source` is any text that identifies it, such as its URL."""
         filesystem, root = self._connection
         key = hashlib.sha256(source.encode()).hexdigest()
-        home = f"{key[:2]}/{key[2:32]}"
+        home = f"{self._prefix}{key[:2]}/{key[2:32]}"
         partial = f"{root}.partial/{uuid.uuid4().hex}"
         digest, size = hashlib.sha256(), 0
         path = f"{home}/{safe_name(name)}"
@@ -61,7 +68,7 @@ class Landing:
             raise
         filesystem.create_dir(f"{root}/{home}")
         filesystem.move(partial, f"{root}/{path}")
-        return Landed(path, size, digest.hexdigest())
+        return Landed(path, size, digest.hexdigest(), safe_name(name) != name.rpartition("/")[2])
 
     @cached_property
     def _connection(self) -> tuple[FileSystem, str]:
@@ -70,8 +77,35 @@ class Landing:
         return filesystem, root
 
 
+@contextmanager
+def landing_run(spark: SparkSession, folder: str) -> Iterator[Landing]:
+    """A `Landing` in a new folder ``run-<n>``, which replaces the earlier runs if the block ends.
+
+    So a file whose source has gone or broken is no longer among the `published_folder`'s, a stopped
+    run changes nothing, and nothing that the caller owns is deleted.
+    """
+    runs = filter(None, map(_RUN.fullmatch, list_names(spark, folder)))
+    name = f"run-{max((int(run[1]) for run in runs), default=0) + 1}"
+    yield Landing(spark, folder, f"{name}/")
+    create_marker(spark, f"{folder}/{name}.published")
+
+
+def published_folder(spark: SparkSession, folder: str) -> str:
+    """The folder of the last `landing_run` that ended. It is absent if that run landed nothing."""
+    runs = filter(None, map(_RUN.fullmatch, list_names(spark, folder)))
+    numbers = [int(run[1]) for run in runs if run[2]]
+    if not numbers:
+        raise FileNotFoundError(f"no run has been published in {folder}")
+    return f"{folder}/run-{max(numbers)}"
+
+
 def safe_name(name: str) -> str:
-    """The last piece of a path from the data, made fit to be one file name."""
+    """The last piece of a path from the data, made fit to be one file name.
+
+    A name that is too long loses its middle.
+    """
     last = _UNSAFE_IN_NAME.sub("_", name.rpartition("/")[2])
-    last = last.encode()[-MAX_NAME_BYTES:].decode(errors="ignore")
+    if len(encoded := last.encode()) > MAX_NAME_BYTES:
+        half = MAX_NAME_BYTES // 2
+        last = (encoded[:half] + b"~" + encoded[-half:]).decode(errors="ignore")
     return last if last.strip(".") else "unnamed"

@@ -29,7 +29,7 @@ def save_downloads(files: DataFrame, landing: Landing) -> DataFrame:
     def save(url: str, body: bytes | None) -> list[Landed]:
         return [] if body is None else [landing.put(url, url, [body])]
 
-    receipt = "path string, size bigint, sha256 string"
+    receipt = "path string, size bigint, sha256 string, renamed boolean"
     return expand_rows(files, save, ["url", "body"], receipt, ["url"])
 
 
@@ -40,12 +40,13 @@ def extract_members(
 
     Gives one row per landed member, with its path, size and SHA-256, or one for a ``problem``.
     """
-    columns = f"{MEMBER_COLUMNS}, path string, member_bytes bigint, member_sha256 string"
+    receipt = "path string, member_bytes bigint, member_sha256 string, renamed boolean"
+    columns = f"{MEMBER_COLUMNS}, {receipt}"
 
     def land(url: str, http_status: int | None, body: bytes | None) -> Iterator[tuple]:
         members, problem, error = open_archive(http_status, body, choose)
         if problem:
-            yield problem, error, None, None, None, None, None
+            yield problem, error, None, None, None, None, None, None
         for member in members:
             landed = landing.put(f"{member.number}:{url}", member.name, member.chunks())
             yield None, None, member.number, member.name, *landed
@@ -56,7 +57,8 @@ def extract_members(
 def convert_to_csv(documents: DataFrame, landing: Landing) -> DataFrame:
     """Write one CSV file per JSON document that has cells, named after the document.
 
-    Gives one row per document: the ``path`` of its file, or why it was ``rejected``.
+    Gives one row per document: the ``path`` of its file and whether that had to be ``renamed``, or
+    why it was ``rejected``.
     """
 
     def convert(file_path: str, stem: str, body: str) -> Iterator[tuple]:
@@ -70,14 +72,15 @@ def convert_to_csv(documents: DataFrame, landing: Landing) -> DataFrame:
 
         header = list(dict.fromkeys(name for record in records() for name in record))
         if not header:
-            yield None, flatten(blocks[0])[1]
+            yield None, None, flatten(blocks[0])[1]
             return
         rows = ([record.get(name, (None, None))[1] for name in header] for record in records())
         content = csv_chunks(itertools.chain([header], rows))
-        yield landing.put(file_path, f"{stem}.csv", content).path, None
+        landed = landing.put(file_path, f"{stem}.csv", content)
+        yield landed.path, landed.renamed, None
 
     named = spread(documents, "file_path").withColumn("stem", file_stem("file_path"))
-    receipt = "path string, rejected string"
+    receipt = "path string, renamed boolean, rejected string"
     return expand_rows(named, convert, ["file_path", "stem", "body"], receipt, ["file_path"])
 
 
