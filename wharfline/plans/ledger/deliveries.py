@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.dates import time_literal
 from wharfline.operators.joins import prefilter
-from wharfline.operators.merging import newer_rows
 from wharfline.operators.ranking import first_per_group, least_first, most_first
+from wharfline.operators.shaping import union_all
 from wharfline.plans.ledger.schema import ACCOUNTS, TRANSACTIONS
 from wharfline.sinks.batch_store import Appended, BatchStore, Upserted
 from wharfline.sources.tables import read_table
@@ -37,25 +37,31 @@ def append_transactions(store: BatchStore, delivery: DataFrame) -> None:
 
 def open_accounts(spark: SparkSession, folder: str) -> BatchStore:
     """The store whose table ``accounts`` is kept current by `merge_accounts`."""
-    schema = f"{ACCOUNTS.schema}, received_at timestamp_ntz, change string"
+    schema = f"{ACCOUNTS.schema}, received_at timestamp_ntz, first_received_at timestamp_ntz"
     return BatchStore(spark, folder, {"accounts": Upserted(schema, ["customer_id"])})
 
 
 def merge_accounts(store: BatchStore, delivery: DataFrame) -> None:
     """Insert new customers and replace those for whom the delivery has a later row.
 
-    ``change`` is ``kept`` for the rows that first fill the table, later ``inserted`` or
-    ``updated``.
+    The stored row competes like any other, ties included, so the table does not depend on how the
+    rows were split into deliveries.
     """
     key = ["customer_id"]
     order = most_first("received_at", *(field.name for field in ACCOUNTS.fields[1:]))
     typed = ACCOUNTS.typed(delivery).dropna(subset=key)
-    stored = store.read("accounts", needed=typed)
-    winners = newer_rows(first_per_group(typed, key, order), stored, key, ["received_at"])
-    if_new = "inserted" if store.batches else "kept"
-    change = F.when(F.isnull("replaced"), if_new).otherwise("updated")
+    customers = typed.select(key).distinct()
+    stored = store.read("accounts", needed=customers).join(customers, key, "left_semi")
+    delivered = typed.selectExpr("*", "received_at AS first_received_at", "true AS is_new")
+    versions = union_all([stored, delivered])
+    firsts = versions.groupBy(key).agg(
+        F.expr("min(first_received_at) AS first_received_at"),
+        F.expr("min(if(is_new, NULL, first_received_at)) AS stored_first"),
+    )
+    latest = first_per_group(versions.drop("first_received_at"), key, [*order, F.asc("is_new")])
+    changed = latest.join(firsts, key).where("is_new OR first_received_at < stored_first")
     batch = store.next_batch
-    store.write(batch, "accounts", winners.withColumn("change", change))
+    store.write(batch, "accounts", changed)
     store.commit(batch)
 
 
@@ -81,11 +87,14 @@ def account_upsert(
 ) -> DataFrame:
     """Fill a table with the accounts received before `cutoff`, then merge in the later ones.
 
-    Returns the table: per customer the whole row received last, and how the merge changed it.
+    Returns the table: per customer the whole row received last. Its ``change`` is ``kept`` if
+    all the customer's rows lie before the cutoff, ``inserted`` if none does, and else ``updated``.
     """
     store = open_accounts(spark, state_folder(spark, "account_upsert", output_dir))
     accounts = read_table(spark, data_dir, ACCOUNTS.name)
     is_later = F.col("received_at") >= time_literal(cutoff)
     merge_accounts(store, accounts.where(~is_later))
     merge_accounts(store, accounts.where(is_later))
-    return store.read("accounts")
+    is_new = F.col("first_received_at") >= time_literal(cutoff)
+    change = F.when(~is_later, "kept").when(is_new, "inserted").otherwise("updated")
+    return store.read("accounts").withColumn("change", change).drop("first_received_at")

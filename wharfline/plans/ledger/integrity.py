@@ -74,8 +74,9 @@ def ledger_load_with_quarantine(
 ) -> DataFrame:
     """Replace the typed ledger tables with the valid rows and quarantine all others unchanged.
 
-    A rejected product or account also rejects its transactions. All six tables change at once.
-    Returns the verdict of every input row, as read back from them.
+    A rejected product or account also rejects its transactions. All six tables change at once,
+    and can then be queried as ``ledger_<table>``. Returns the verdict of every input row, as read
+    back from them.
     """
     folder = job_folder(spark, "ledger_load_with_quarantine", data_dir, output_dir)
     store = open_ledger(spark, folder)
@@ -101,4 +102,5 @@ def ledger_load_with_quarantine(
     products, accounts = run_together(spark, lambda: load(PRODUCTS, {}), lambda: load(ACCOUNTS, {}))
     load(TRANSACTIONS, {PRODUCTS.name: products, ACCOUNTS.name: accounts})
     store.commit(batch)
+    store.publish("ledger_")
     return union_labelled("table_name", {table.name: verdicts(table) for table in LEDGER})

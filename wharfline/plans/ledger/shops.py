@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.concurrency import run_together
+from wharfline.functions.delimited import split_fields
 from wharfline.operators.constraints import Table, faults_per_scope
 from wharfline.operators.joins import lookup_join
+from wharfline.operators.partitioning import measure
 from wharfline.operators.shaping import union_all, union_labelled
 from wharfline.plans.ledger.schema import SHOP_LEDGER
 from wharfline.sinks.batch_store import BatchStore, Replaced
-from wharfline.sources.csv_lines import read_lines, read_records
-from wharfline.storage import job_folder
+from wharfline.sources.csv_lines import read_lines
+from wharfline.storage import job_folder, staged
 
 TABLE_NAMES = [table.name for table in SHOP_LEDGER]
 FAILURES_SCHEMA = "shop string, table_name string, fault string, rows bigint, example_key string"
@@ -29,39 +31,42 @@ def ledger_load_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Replace the typed tables with the shops whose export is complete and keeps all constraints.
 
     One missing file, malformed line, bad value, repeated key or orphan keeps a whole shop out.
-    The tables change together and can then be queried as the views ``shop_<table>``. Returns the
-    rows read and loaded per shop and table.
+    The tables change together and can then be queried as ``shop_<table>``. Returns the rows
+    read and loaded per shop and table.
     """
     store = open_shop_ledger(spark, job_folder(spark, "ledger_load_job", data_dir, output_dir))
     batch = store.next_batch
-    lines = _shop_lines(read_lines(spark, data_dir, "ledger/"))
+    lines = staged(_shop_lines(read_lines(spark, data_dir, "ledger/")), partition_by=["file"])
     exports = {table: _read_export(lines, table) for table in SHOP_LEDGER}
     faults = union_all([faults_per_scope(exports, "shop"), _missing_files(lines)])
-    failed = store.write(batch, "failures", faults).select("shop")
+    failed, size = measure(store.write(batch, "failures", faults).select("shop"))
 
     def load(table: Table) -> DataFrame:
-        sound = lookup_join(exports[table], failed, ["shop"], "left_anti")
+        sound = lookup_join(exports[table], failed, ["shop"], "left_anti", lookup_bytes=size)
         return store.write(batch, table.name, table.typed(sound))
 
     written = run_together(spark, *(partial(load, table) for table in SHOP_LEDGER))
     store.commit(batch)
-
-    tables = dict(zip(TABLE_NAMES, written))
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(f"shop_{name}")
-    return _load_report(lines, tables, failed)
+    store.publish("shop_")
+    return _load_report(lines, dict(zip(TABLE_NAMES, written)), failed)
 
 
 def _shop_lines(lines: DataFrame) -> DataFrame:
-    """The lines that lie in a shop's folder, with that ``shop`` and their ``file`` below it."""
+    """The lines in each ``shop``'s folder, with their ``fields`` and which ``file`` they are of."""
     folder = F.substring_index("file_path", "/", 2)
     shop, file = F.substring_index(folder, "/", -1), F.substr("file_path", F.length(folder) + 2)
-    return lines.where(F.col("file_path") != folder).withColumns({"shop": shop, "file": file})
+    is_export = file.isin(*(f"{name}.csv" for name in TABLE_NAMES))
+    return lines.where(F.col("file_path") != folder).select(
+        shop.alias("shop"),
+        "line_no",
+        F.when(is_export, split_fields("line_text")).alias("fields"),
+        F.when(is_export, file).otherwise("other").alias("file"),
+    )
 
 
 def _read_export(lines: DataFrame, table: Table) -> DataFrame:
     """A table's records as text columns, with a ``fault`` where the number of fields is wrong."""
-    return read_records(lines.where(F.col("file") == f"{table.name}.csv")).selectExpr(
+    return lines.where(f"file = '{table.name}.csv' AND line_no > 1").selectExpr(
         "shop",
         *(f"get(fields, {place}) AS {field.name}" for place, field in enumerate(table.fields)),
         f"if(size(fields) != {len(table.fields)}, 'wrong_field_count', NULL) AS fault",

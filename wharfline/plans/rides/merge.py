@@ -1,5 +1,6 @@
 """Merging late and corrected rides into a stored table, and keeping its daily report current."""
 
+import hashlib
 import itertools
 from collections.abc import Sequence
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.dates import time_literal
 from wharfline.operators.merging import newer_rows
+from wharfline.operators.partitioning import estimated_bytes
 from wharfline.operators.ranking import first_per_group
 from wharfline.operators.shaping import union_all
 from wharfline.plans.rides.records import (
@@ -21,6 +23,7 @@ from wharfline.sources.tables import read_table
 from wharfline.storage import state_folder
 
 DAILY_SCHEMA = "started_date date, ride_count bigint, timed_rides bigint, seconds bigint"
+PROGRESS_SCHEMA = "run string, loads_done int"
 KEY = ["ride_id"]
 # Of several rows of one ride, that with the latest of these times wins.
 VERSION = ["received_at", "started_at", "ended_at"]
@@ -29,14 +32,16 @@ VERSION = ["received_at", "started_at", "ended_at"]
 def open_rides(spark: SparkSession, folder: str) -> BatchStore:
     """The store with the keyed table ``rides`` and the sums per day in ``daily``.
 
-    A corrected ride keeps the times that it had before in ``replaced``.
+    A corrected ride keeps the times that it had before in ``replaced``. The one row of
+    ``progress`` says which run wrote the last batch, and how far that had come.
     """
     times = ", ".join(f"{name}: timestamp_ntz" for name in VERSION)
     rides = Upserted(f"{TYPED_RIDE_SCHEMA}, replaced struct<{times}>", KEY)
-    return BatchStore(spark, folder, {"rides": rides, "daily": Replaced(DAILY_SCHEMA)})
+    reports = {"daily": Replaced(DAILY_SCHEMA), "progress": Replaced(PROGRESS_SCHEMA)}
+    return BatchStore(spark, folder, {"rides": rides, **reports})
 
 
-def merge_rides(store: BatchStore, load: DataFrame) -> None:
+def merge_rides(store: BatchStore, load: DataFrame, run: str = "", loads_done: int = 0) -> None:
     """Apply one load of raw rides as the next batch, to the table and its report together.
 
     Only the rows that win are written. The report is moved by their difference from the rows they
@@ -53,6 +58,8 @@ def merge_rides(store: BatchStore, load: DataFrame) -> None:
     terms = union_all([store.read("daily"), _terms(added, 1), _terms(replaced, -1)])
     daily = terms.groupBy("started_date").sum().toDF(*terms.columns)
     store.write(batch, "daily", daily.where(F.col("ride_count") > 0))
+    progress = {"run": F.lit(run), "loads_done": F.lit(loads_done)}
+    store.write(batch, "progress", store.spark.range(1, numPartitions=1).withColumns(progress))
     store.commit(batch)
 
 
@@ -71,15 +78,19 @@ def ride_merge_and_daily_refresh(
     """Split the rides into loads by when they were received, merge each, and return the report.
 
     Each ride id keeps the row received last, so a correction can move a ride to another date.
-    Given the `output_dir` and `cutoffs` of a stopped run, it resumes with the first unfinished
-    load. The last load has no end, so every run applies it and takes in what has arrived since.
+    Given the `output_dir`, `cutoffs` and input files of a stopped run, it resumes with the first
+    unfinished load. Any other run applies all loads, so it takes in rows of any age.
     """
     store = open_rides(spark, state_folder(spark, "ride_merge_and_daily_refresh", output_dir))
     rides = read_table(spark, data_dir, "rides")
     passed = [F.col("received_at") >= time_literal(cutoff) for cutoff in sorted(cutoffs)]
     loads = list(itertools.pairwise([F.lit(True), *passed, F.lit(False)]))
-    for has_begun, has_ended in loads[store.next_batch :] or loads[-1:]:
-        merge_rides(store, rides.where(has_begun & ~has_ended))
+    inputs = (sorted(cutoffs), sorted(rides.inputFiles()), estimated_bytes(rides))
+    run = hashlib.sha256(repr(inputs).encode()).hexdigest()
+    last = store.read("progress").first()
+    done = last.loads_done if last and last.run == run and last.loads_done < len(loads) else 0
+    for number, (has_begun, has_ended) in enumerate(loads[done:], start=done + 1):
+        merge_rides(store, rides.where(has_begun & ~has_ended), run, number)
     return daily_report(store)
 
 

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wharfline.operators.joins import prefilter
+from wharfline.operators.joins import lookup_join, prefilter
+from wharfline.operators.partitioning import measure
 from wharfline.operators.ranking import first_per_group, most_first
 from wharfline.sinks.reports import write_parquet
+from wharfline.sinks.tables import point_table_at
 from wharfline.storage import create_marker, list_names
 
 # An upserted table is rewritten whole after this many batches of changes, which bounds a read.
@@ -31,6 +33,7 @@ class Appended:
     """A table to which every batch adds rows. Its `schema` is in DDL."""
 
     schema: str
+    partition_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,9 @@ class BatchStore:
             raise ValueError(f"{self.folder} is already past batch {batch}")
         table = self.tables[name]
         columns = StructType.fromDDL(table.schema).names
-        written = write_parquet(rows.selectExpr(*columns), f"{self.folder}/{name}/batch={batch}")
+        partition_by = table.partition_by if isinstance(table, Appended) else ()
+        folder = f"{self.folder}/{name}/batch={batch}"
+        written = write_parquet(rows.selectExpr(*columns), folder, partition_by)
         if isinstance(table, Upserted) and len(self._in_use(name)[1]) >= MAX_CHANGE_BATCHES:
             merged = written.unionByName(self.read(name).join(written, [*table.key], "left_anti"))
             write_parquet(merged, f"{self.folder}/{name}.merged/batch={batch}")
@@ -80,6 +85,13 @@ class BatchStore:
         create_marker(self.spark, f"{self.folder}/_commits/{batch}")
         self.batches.append(batch)
 
+    def publish(self, prefix: str) -> None:
+        """Point a catalog table ``<prefix><name>`` at the current rows of each replaced table."""
+        for name, table in self.tables.items():
+            if isinstance(table, Replaced):
+                folder = f"{self.folder}/{name}/batch={self.batches[-1]}"
+                point_table_at(self.spark, prefix + name, table.schema, folder)
+
     def read(self, name: str, needed: DataFrame | None = None) -> DataFrame:
         """A table as of the last committed batch.
 
@@ -95,16 +107,15 @@ class BatchStore:
             base = self._read(name, f"{name}.merged", merged)
         else:
             base, batches = self._read(name, name, batches[:1]), batches[1:]
-        key, newest = [*table.key], most_first("batch")
+        key, changes = [*table.key], self._read(name, name, batches)
+        if needed is not None and self.batches:
+            needed, size = measure(needed.select(key))
+            base, changes = (prefilter(rows, needed, key, size) for rows in (base, changes))
         if not batches:
-            return (base if needed is None else prefilter(base, needed, key)).drop("batch")
-        changes = self._read(name, name, batches)
-        if needed is not None:
-            versions = prefilter(base.union(changes), needed, key)
-            return first_per_group(versions, key, newest).drop("batch")
+            return base.drop("batch")
         # While the changes are few, their keys are broadcast and the bulk of the table stays put.
-        untouched = base.join(changes.select(key), key, "left_anti").select(base.columns)
-        return untouched.union(first_per_group(changes, key, newest)).drop("batch")
+        untouched = lookup_join(base, changes.select(key), key, "left_anti")
+        return untouched.union(first_per_group(changes, key, most_first("batch"))).drop("batch")
 
     def obsolete_folders(self) -> list[str]:
         """The folders that `read` no longer uses. A reader that began earlier may still do so."""

@@ -1,8 +1,9 @@
 """Named tables in the session's catalog, and loads that keep their declared constraints."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharfline.functions import text_literal
 from wharfline.operators.constraints import Table, rejected_keys
 from wharfline.operators.joins import prefilter
 from wharfline.storage import qualified_path
@@ -23,6 +24,13 @@ def replace_table(frame: DataFrame, name: str, folder: str) -> DataFrame:
     return frame.sparkSession.table(name)
 
 
+def point_table_at(spark: SparkSession, name: str, schema: str, folder: str) -> None:
+    """Make a catalog table show the Parquet files in `folder`, in one step. No file is touched."""
+    location = text_literal(qualified_path(spark, folder))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet LOCATION {location}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+
+
 def load_table(raw: DataFrame, table: Table, folder: str) -> DataFrame:
     """`replace_table` with rows converted to their declared types, all or nothing.
 

@@ -8,7 +8,7 @@ import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from pathlib import Path
 from typing import Any
@@ -60,14 +60,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame) -> DataFrame:
+def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a large frame once into a scratch Parquet table, which later steps can prune.
 
     The table is made here, under a new name, and is removed when the application ends.
     """
     spark = frame.sparkSession
     folder = _fresh_folder(spark, "staged")
-    frame.write.parquet(folder, compression="zstd")
+    frame.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
     _remove_at_exit(spark, folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
