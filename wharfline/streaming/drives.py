@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharfline.operators.joins import lookup_join
 from wharfline.sinks.batch_store import BatchStore, Upserted
 from wharfline.sources.tables import stream_table
 from wharfline.storage import state_folder
@@ -11,23 +12,26 @@ from wharfline.streaming.runner import BATCH_BYTES, run_into_store
 STATE_SCHEMA = """
     serial_number string, first_date date, last_date date, days_reported int, failed_on date,
     model string, capacity_bytes bigint"""
+DRIVE = ["serial_number"]
+SPAN = [*DRIVE, "span"]
 
 
-def drive_state(reports: DataFrame) -> DataFrame:
-    """Each drive's span of reports, first failure, and model and capacity as last reported.
+def drive_spans(reports: DataFrame) -> DataFrame:
+    """The state of each drive within each ``span`` of 64 days, of a fixed size.
 
-    Every aggregate ignores order and repetition, so late and resent reports need no handling. The
-    set of dates has one entry per calendar day, however often a drive is reported.
+    Every aggregate ignores order and repetition, so late and resent reports need no handling. A
+    day is one bit, however often the drive is reported on it.
     """
     date = F.col("report_date")
     latest = F.max(F.struct(date, "capacity_bytes", "model"))
+    days = F.expr("bit_or(shiftleft(1L, pmod(unix_date(report_date), 64)))")
     return (
         reports.where(date.isNotNull() & (F.col("serial_number") != ""))
-        .groupBy("serial_number")
+        .groupBy("serial_number", F.floor(F.unix_date(date) / 64).alias("span"))
         .agg(
             F.min(date).alias("first_date"),
             F.max(date).alias("last_date"),
-            F.size(F.collect_set(date)).alias("days_reported"),
+            F.bit_count(days).alias("days_reported"),
             F.min(F.when(F.col("failure") == 1, date)).alias("failed_on"),
             latest["model"].alias("model"),
             latest["capacity_bytes"].alias("capacity_bytes"),
@@ -35,9 +39,22 @@ def drive_state(reports: DataFrame) -> DataFrame:
     )
 
 
+def drive_state(spans: DataFrame) -> DataFrame:
+    """Each drive's span of reports, first failure, and model and capacity as last reported."""
+    return spans.groupBy(DRIVE).agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("days_reported").cast("int").alias("days_reported"),
+        F.min("failed_on").alias("failed_on"),
+        F.max_by("model", "span").alias("model"),
+        F.max_by("capacity_bytes", "span").alias("capacity_bytes"),
+    )
+
+
 def open_drive_state(spark: SparkSession, folder: str) -> BatchStore:
-    """The store of `stream_drive_state`, with the keyed table ``drives``."""
-    return BatchStore(spark, folder, {"drives": Upserted(STATE_SCHEMA, ["serial_number"])})
+    """The store of `stream_drive_state`: keyed ``drives``, and the ``spans`` behind them."""
+    spans = Upserted(f"{STATE_SCHEMA}, span bigint", SPAN)
+    return BatchStore(spark, folder, {"drives": Upserted(STATE_SCHEMA, DRIVE), "spans": spans})
 
 
 def stream_drive_state(
@@ -52,6 +69,13 @@ def stream_drive_state(
     and capacity.
     """
     store = open_drive_state(spark, state_folder(spark, "stream_drive_state", output_dir))
-    state = drive_state(stream_table(spark, data_dir, "drive_stats", batch_bytes))
-    run_into_store(state, store, lambda rows, batch: store.write(batch, "drives", rows), "update")
+
+    def write(spans: DataFrame, batch: int) -> None:
+        changed = store.write(batch, "spans", spans)
+        stored = lookup_join(store.read("spans"), changed.select(DRIVE), DRIVE, "left_semi")
+        current = changed.unionByName(stored.join(changed, SPAN, "left_anti"))
+        store.write(batch, "drives", drive_state(current))
+
+    spans = drive_spans(stream_table(spark, data_dir, "drive_stats", batch_bytes))
+    run_into_store(spans, store, write, "update")
     return store.read("drives")

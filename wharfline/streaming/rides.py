@@ -3,6 +3,8 @@
 Rides arrive up to weeks late and none may be lost for it, so no job here uses a watermark.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,9 +112,10 @@ def stream_ride_validation(
 def open_hourly_rides(spark: SparkSession, folder: str) -> BatchStore:
     """The store of `stream_station_hourly_rides`: keyed ``hourly``, and what it has ``counted``."""
     key = "start_station_id string, hour_start timestamp_ntz"
+    counted = f"{key}, ride_id string, late_rows bigint, started_date date, started_month date"
     tables = {
         "hourly": Upserted(f"{key}, rides bigint, late_rows bigint", STATION_HOUR),
-        "counted": Appended(f"{key}, ride_id string, late_rows bigint, started_date date"),
+        "counted": Appended(counted, partition_by=["started_month"]),
     }
     return BatchStore(spark, folder, tables)
 
@@ -127,21 +130,23 @@ def stream_station_hourly_rides(
     """Count the different rides per station and hour, and apart from them the late rows.
 
     A row is late if it was received more than `lateness_hours` after its own start. The ids
-    counted so far are kept in a table, not in memory, and a micro-batch reads only the dates of
-    it that its own punctual rides span.
+    counted so far are kept in a table, not in memory, partitioned by month and sorted by date. A
+    micro-batch reads only the dates of it on which it has punctual rides.
     """
     folder = state_folder(spark, "stream_station_hourly_rides", output_dir)
     store = open_hourly_rides(spark, folder)
     day = F.col("started_date")
 
     def write(raw: DataFrame, batch: int) -> None:
-        arrivals = _arrivals(raw, lateness_hours)
+        arrivals = _arrivals(raw, lateness_hours).withColumn("started_month", F.trunc(day, "month"))
         if store.batches:
-            arrivals, span = observed(arrivals, first=F.min(day), last=F.max(day))
-            known = store.read("counted").where(day.between(span["first"], span["last"]))
+            # The calendar bounds this set.
+            arrivals, seen = observed(arrivals, days=F.collect_set(F.unix_date(day)))
+            days = [date(1970, 1, 1) + timedelta(number) for number in seen["days"]]
+            in_months = F.col("started_month").isin(list({own.replace(day=1) for own in days}))
+            known = store.read("counted").where(in_months & day.isin(days))
             arrivals = arrivals.join(known, [*STATION_HOUR, "ride_id"], "left_anti")
-        # In date order, one stray date cannot keep later scans from skipping a whole file.
-        new = store.write(batch, "counted", arrivals.sortWithinPartitions(day))
+        new = store.write(batch, "counted", arrivals.sortWithinPartitions("started_month", day))
         store.write(batch, "hourly", _raised_counts(store.read("hourly", needed=new), new))
 
     run_into_store(stream_table(spark, data_dir, "rides", batch_bytes), store, write)
