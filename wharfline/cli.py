@@ -18,6 +18,7 @@ from wharfline.sources.tables import RECORD_TABLES, register_views, table_path
 # For each table that can be made from a folder of files: its reader, and the option that it needs.
 IMPORTS = {
     "csv_lines": (files.text_lines, None),
+    "delimited_lines": (files.text_lines, None),
     "json_files": (files.json_files, None),
     "zip_archives": (files.zip_files, "feed"),
     "web_files": (files.mirrored_files, "site"),

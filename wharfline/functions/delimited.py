@@ -3,8 +3,7 @@
 ``from_csv`` needs the width in advance and cannot tell a short record from one with empty fields.
 These expressions keep every field, so a record's own width can be checked or repaired.
 
-A separator or quote is one character that is no letter or digit. It may be a column, for lines of
-several dialects.
+A separator or quote is one character that is no letter or digit.
 """
 
 from collections.abc import Mapping
@@ -23,9 +22,7 @@ _QUOTED = r"\Q((?:[^\Q]++|\Q\Q)*+)\Q?"
 _SEPARATOR_AND_FIELD = rf"\S((?:{_QUOTED})?+[^\S]*+)"
 
 
-def split_fields(
-    record: ColumnOrName, separator: str | Column = ",", quote: str | Column = '"'
-) -> Column:
+def split_fields(record: ColumnOrName, separator: str = ",", quote: str = '"') -> Column:
     """The fields of one record, unquoted and untrimmed. Empty text is one empty field."""
     record, mark = as_column(record), F.lit(quote)
 
@@ -63,20 +60,10 @@ def plain_names(header: ColumnOrName, exceptions: Mapping[str, str]) -> Column:
     return F.transform(header, plain)
 
 
-def split_records(text: ColumnOrName) -> Column:
-    """The non-blank records of a whole CSV text. A quoted line break stays inside its record."""
-    field = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
-    filled_line = r"(?<![^\r\n])(?=[\p{IsWhite_Space}&&[^\r\n]]*+[^\r\n])"
-    return F.regexp_extract_all(text, F.lit(rf"{filled_line}{field}(?:,{field})*+"), 0)
-
-
 def field_index(header: ColumnOrName, name: str | Column) -> Column:
     """Where a name first stands in a header, from 0. Absent gives -1, for which ``get`` is null."""
     return (F.array_position(header, name) - 1).cast("int")
 
 
-def _pattern(template: str, separator: str | Column, quote: str | Column) -> Column:
-    if isinstance(separator, str) and isinstance(quote, str):
-        return F.lit(template.replace("S", separator).replace("Q", quote))
-    with_separator = F.replace(F.lit(template), F.lit("S"), F.lit(separator))
-    return F.replace(with_separator, F.lit("Q"), F.lit(quote))
+def _pattern(template: str, separator: str, quote: str) -> Column:
+    return F.lit(template.replace("S", separator).replace("Q", quote))

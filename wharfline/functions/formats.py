@@ -1,88 +1,156 @@
-"""The ways in which numbers, dates and times are commonly written in delimited files."""
+"""The ways in which numbers, dates and times are commonly written in delimited files.
 
-from functools import reduce
+Some values can be read in two ways: ``52,000`` with either decimal mark, and ``03/04/2021`` with
+either the day or the month first. `weigh_decimal_marks` settles the first for a whole file. What
+stays open is kept as text and reported, since a wrong guess would change values unnoticed.
+"""
+
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wharfline.functions.type_inference import is_wording
-
-_NUMBER_TYPES = ("bigint", "double")
+from wharfline.functions.type_inference import first_fitting, is_wording
 
 
 class Format(NamedTuple):
-    """A way to write values of a type, and the replacements that lead to Spark's own way."""
+    """A way to write values of a type.
+
+    Attributes:
+        rewrite: SQL that turns a text ``{0}`` of this format into what a cast understands.
+        decimal_mark: the mark that a file must have for this format to apply, if it matters.
+    """
 
     data_type: str
     name: str
     pattern: str
-    rewrites: tuple[tuple[str, str], ...] = ()
+    rewrite: str = "{0}"
+    decimal_mark: str | None = None
 
-    def rewritten(self, text: Column) -> Column:
-        """A text of this format in the form that a cast understands."""
-        for pattern, replacement in self.rewrites:
-            text = F.regexp_replace(text, pattern, replacement)
-        return text
+    def parsed(self, text: str) -> str:
+        """SQL for the value of a text that `fits`."""
+        return f"try_cast({self.rewrite.format(text)} AS {self.data_type})"
 
-    def parsed(self, text: Column) -> Column:
-        """The value of a text that `fits`."""
-        return self.rewritten(text).try_cast(self.data_type)
-
-    def fits(self, text: Column) -> Column:
-        """Whether a text is a value in this format."""
-        spelled = text.rlike(rf"\A{self.pattern}\z")
-        if self.data_type in _NUMBER_TYPES:
-            return spelled
-        # A pattern admits 30 February, so the calendar has the last word.
-        return spelled & self.parsed(text).isNotNull()
+    def fits(self, text: str) -> str:
+        """SQL for whether a text is a value in this format. The cast refuses 30 February."""
+        return rf"{text} RLIKE r'\A{self.pattern}\z' AND {self.parsed(text)} IS NOT NULL"
 
 
 # Digits with a leading zero are a code, such as a postal code, and stay text. So do numbers with
 # more digits than the type holds exactly.
-_BIGINT = r"-?(?:0|[1-9]\d{0,17})"
 _WHOLE = r"-?(?:0|[1-9]\d{0,14})"
-_COMMA_GROUPS = r"-?(?:0|[1-9]\d{0,2}(?:,\d{3}){0,4})"
-_DOT_GROUPS = r"-?(?:0|[1-9]\d{0,2}(?:\.\d{3}){0,4})"
-_DAY_FIRST = ((r"(\d+).(\d+).(\d+)", "$3-$2-$1"),)
-_MONTH_FIRST = ((r"(\d+).(\d+).(\d+)", "$3-$1-$2"),)
-
-# In order of preference: the first format that fits all values of a column wins.
-FORMATS = (
-    Format("bigint", "1234", _BIGINT),
-    Format("double", "1234.5", _WHOLE + r"(?:\.\d+)?(?:[eE][-+]?\d\d?)?"),
-    Format("double", "1234,5", _WHOLE + r"(?:,\d+)?", ((",", "."),)),
-    Format("double", "1,234.5", _COMMA_GROUPS + r"(?:\.\d+)?", ((",", ""),)),
-    Format("double", "1.234,5", _DOT_GROUPS + r"(?:,\d+)?", ((r"\.", ""), (",", "."))),
+_COMMA_GROUPS = rf"(?:-?[1-9]\d{{0,2}}(?:,\d{{3}}){{1,4}}|{_WHOLE})"
+_POINT_GROUPS = rf"(?:-?[1-9]\d{{0,2}}(?:\.\d{{3}}){{1,4}}|{_WHOLE})"
+_DROP_COMMAS = "replace({0}, ',')"
+_SWAP_MARKS = "translate({0}, ',.', '.')"
+_DAY_FIRST = r"regexp_replace({0}, r'\A(\d+).(\d+).(\d+)', '$3-$2-$1')"
+_MONTH_FIRST = r"regexp_replace({0}, r'\A(\d+).(\d+).(\d+)', '$3-$1-$2')"
+_CLOCK = r"[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+
+_NUMBERS = (
+    Format("bigint", "1234", r"-?(?:0|[1-9]\d{0,18})"),
+    Format("bigint", "1,234", _COMMA_GROUPS, _DROP_COMMAS, "."),
+    Format("bigint", "1.234", _POINT_GROUPS, _SWAP_MARKS, ","),
+    Format("double", "1234.5", _WHOLE + r"(?:\.\d+)?(?:[eE][-+]?\d\d?)?", "{0}", "."),
+    Format("double", "1234,5", _WHOLE + r"(?:,\d+)?", _SWAP_MARKS, ","),
+    Format("double", "1,234.5", _COMMA_GROUPS + r"(?:\.\d+)?", _DROP_COMMAS, "."),
+    Format("double", "1.234,5", _POINT_GROUPS + r"(?:,\d+)?", _SWAP_MARKS, ","),
+)
+_DATES = (
     Format("date", "yyyy-MM-dd", r"\d{4}-\d\d-\d\d"),
-    Format("date", "yyyy/MM/dd", r"\d{4}/\d\d?/\d\d?", (("/", "-"),)),
+    Format("date", "yyyy/MM/dd", r"\d{4}/\d\d?/\d\d?", "replace({0}, '/', '-')"),
     Format("date", "dd.MM.yyyy", r"\d\d?\.\d\d?\.\d{4}", _DAY_FIRST),
     Format("date", "dd-MM-yyyy", r"\d\d?-\d\d?-\d{4}", _DAY_FIRST),
     Format("date", "MM/dd/yyyy", r"\d\d?/\d\d?/\d{4}", _MONTH_FIRST),
     Format("date", "dd/MM/yyyy", r"\d\d?/\d\d?/\d{4}", _DAY_FIRST),
-    Format("timestamp_ntz", "ISO 8601", r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"),
 )
+_TIMES = tuple(
+    Format("timestamp_ntz", f"{day.name} HH:mm[:ss]", day.pattern + _CLOCK, day.rewrite)
+    for day in _DATES
+)
+_BOOLEAN = Format("boolean", "true/false", "(?i:true|false)")
+
+# In order of preference: the first format that fits all values of a column wins.
+FORMATS = (_BOOLEAN, *_NUMBERS, *_DATES, *_TIMES)
 
 
-def format_bits(column: str) -> Column:
+def format_bits(text: str) -> Column:
     """One bit for each of the `FORMATS` that the value of a text column fits.
 
     Compute it in a column of its own: ``bit_and`` evaluates its argument more than once.
     """
-    text = F.col(column)
-    bits = {form: 1 << place for place, form in enumerate(FORMATS)}
 
-    def tried(*types: str) -> Column:
-        forms = (form for form in FORMATS if form.data_type in types)
-        fits = (F.when(form.fits(text), bits[form]).otherwise(0) for form in forms)
-        return reduce(lambda some, more: some.bitwiseOR(more), fits)
+    def tried(*forms: Format) -> Column:
+        terms = (f"if({form.fits(text)}, {1 << FORMATS.index(form)}, 0)" for form in forms)
+        return F.expr(" + ".join(terms))
 
-    any_number = sum(bit for form, bit in bits.items() if form.data_type in _NUMBER_TYPES)
     # A first look tells which formats are worth trying. Only a date has a short middle group.
     return (
-        F.when(is_wording(column), 0)
-        .when(text.contains(":"), tried("timestamp_ntz"))
-        .when(text.rlike(rf"\A{_WHOLE}\z"), any_number)
-        .when(text.rlike(r"\A\d++[-./]\d\d?[-./]"), tried("date"))
-        .otherwise(tried(*_NUMBER_TYPES))
+        F.when(is_wording(text), tried(_BOOLEAN))
+        .when(F.col(text).contains(":"), tried(*_TIMES))
+        .when(F.col(text).rlike(rf"\A{_WHOLE}\z"), _bits(lambda form: form in _NUMBERS))
+        .when(F.col(text).rlike(r"\A\d++[-./]\d\d?[-./]"), tried(*_DATES))
+        .otherwise(tried(*_NUMBERS))
     )
+
+
+def weigh_decimal_marks(fit_all: Column, fit_some: Column, separator: Column) -> Column:
+    """An aggregate over the columns of a file: its decimal ``mark``, and if that is ``proven``.
+
+    Columns whose numbers can be read with only one mark vote for it. Failing that, a file separated
+    by commas has decimal points. In any other, a column like ``250`` and ``7.100`` is taken to have
+    thousands marks. The mark is null if nothing tells.
+
+    Args:
+        fit_all: the `format_bits` that all values of a column have.
+        fit_some: those that any of them has.
+    """
+
+    def votes(wanted: Callable[[Format], bool]) -> Column:
+        point, comma = (
+            _has(fit_all, lambda form: wanted(form) and form.decimal_mark == mark).cast("int")
+            for mark in ".,"
+        )
+        return point - comma
+
+    proof = F.zeroifnull(F.sum(votes(lambda form: True)))
+    has_unmarked = _has(fit_some, lambda form: form is _NUMBERS[0])
+    hint = F.sum(F.when(has_unmarked, votes(lambda form: form.data_type == "bigint")))
+    leaning = F.when(proof != 0, proof).when(separator == ",", 1).otherwise(hint)
+    mark = F.when(leaning > 0, ".").when(leaning < 0, ",")
+    return F.struct(mark.alias("mark"), (proof != 0).alias("proven"))
+
+
+def choose_format(fit_all: Column, decimals: Column) -> Column:
+    """A column's ``data_type``, ``format`` and any ``doubt``, given `weigh_decimal_marks`."""
+    by_mark = {
+        mark: _bits(lambda form: form.decimal_mark in (None, mark)) for mark in (".", ",", None)
+    }
+    mark = decimals["mark"]
+    allowed = F.when(mark == ".", by_mark["."]).when(mark == ",", by_mark[","])
+    either_order = _has(fit_all, lambda form: form.name.startswith("MM/dd")) & _has(
+        fit_all, lambda form: form.name.startswith("dd/MM")
+    )
+    left = F.when(~either_order, fit_all.bitwiseAND(allowed.otherwise(by_mark[None])))
+    needs_mark = (fit_all != 0) & (fit_all.bitwiseAND(by_mark[None]) == 0)
+    open_mark = needs_mark & (~decimals["proven"] | (left == 0))
+    return F.struct(
+        first_fitting(left, [form.data_type for form in FORMATS], "string").alias("data_type"),
+        first_fitting(left, [form.name for form in FORMATS], None).alias("format"),
+        F.when(either_order, "day_or_month_first").when(open_mark, "decimal_mark").alias("doubt"),
+    )
+
+
+def rewritten(text: str, format_name: str) -> str:
+    """SQL for a text of the named format as a cast understands it. Without a format it stays."""
+    cases = (f"WHEN '{form.name}' THEN {form.rewrite.format(f'trim({text})')}" for form in FORMATS)
+    return f"if({format_name} IS NULL, {text}, CASE {format_name} {' '.join(cases)} END)"
+
+
+def _bits(wanted: Callable[[Format], bool]) -> int:
+    return sum(1 << place for place, form in enumerate(FORMATS) if wanted(form))
+
+
+def _has(bits: Column, wanted: Callable[[Format], bool]) -> Column:
+    return bits.bitwiseAND(_bits(wanted)) != 0

@@ -12,12 +12,6 @@ from wharfline.storage import checkpointed, count_row_groups, observed
 
 # Below this much input, one more task costs more than it saves.
 MIN_TASK_BYTES = 128 << 10
-# A file above this size has its blocks dealt out over the cluster.
-LARGE_FILE_BYTES = 4 << 20
-# A file is held in one cell, and no cell in Spark is larger than this.
-MAX_FILE_BYTES = 2 << 30
-
-Cutter = Callable[[DataFrame], DataFrame]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -77,25 +71,10 @@ def spread(raw: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return raw if pieces >= tasks else raw.repartition(tasks, *keys)
 
 
-def cut_into_blocks(
-    files: DataFrame, cut: Cutter, key: str = "url", cut_small: Cutter | None = None
-) -> DataFrame:
-    """Apply `cut`, which turns files (`key`, ``body``) into blocks of lines or records.
-
-    A file can only be read from its start, but what follows need not stay in that task: the blocks
-    of large files are dealt out evenly, while all others skip the shuffle. That takes a second
-    scan, which is spared where the table is tiny or no file can exceed a core's share of it.
+def deal_blocks(blocks: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Deal out the blocks that files were cut into, by the `keys` that tell blocks apart.
 
-    Args:
-        cut_small: a cheaper way to treat the files that are not large.
+    A file can only be read from its start, but what follows need not stay in that task. Blocks go
+    by their number, not by their compressed bytes, which say little about the work in them.
     """
-    spark, size = files.sparkSession, estimated_bytes(files)
-    cut_small = cut_small or cut
-    if size <= LARGE_FILE_BYTES:
-        return cut_small(spread(files, key))
-    if size >= spark.sparkContext.defaultParallelism * MAX_FILE_BYTES:
-        return cut(files)
-    large = F.zeroifnull(F.octet_length("body")) > LARGE_FILE_BYTES
-    in_place = cut_small(spread(files.where(~large), key))
-    dealt = cut(spread(files.where(large), key)).hint("rebalance")
-    return in_place.unionByName(dealt)
+    return blocks.repartition(shuffle_partitions(blocks.sparkSession), *keys)

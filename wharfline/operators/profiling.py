@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
 from wharfline.functions import quoted, text_literal
-from wharfline.functions.formats import FORMATS, format_bits
-from wharfline.functions.type_inference import first_fitting
+from wharfline.functions.formats import FORMATS, choose_format, format_bits, weigh_decimal_marks
 from wharfline.operators.ranking import least_first, most_first, number_rows, top_rows
 
 
@@ -91,15 +90,30 @@ def value_frequencies(frame: DataFrame) -> DataFrame:
     return ranked.select(name, "value", "count", F.col("rank").cast("int"))
 
 
-def with_inferred_types(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Convert each of the text `columns` by the first of the `FORMATS` that fits all its values."""
+def with_inferred_types(
+    frame: DataFrame, columns: Sequence[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Convert text `columns` from comma-separated files by the `FORMATS` that fit all their values.
+
+    Also returns the doubts of `choose_format`, by column.
+    """
     if not columns:
-        return frame
-    formats = {form.name: form for form in FORMATS}
+        return frame, {}
     fits = _cells(frame.selectExpr(*map(quoted, columns))).withColumn("bits", format_bits("value"))
-    per_place = fits.groupBy("place").agg(first_fitting(F.bit_and("bits"), list(formats), None))
-    found = {columns[place]: formats[name] for place, name in per_place.collect() if name}
-    return frame.withColumns({name: found[name].parsed(F.col(quoted(name))) for name in found})
+    seen = fits.groupBy("place").agg(F.bit_and("bits").alias("all"), F.bit_or("bits").alias("some"))
+    decimals = weigh_decimal_marks(F.col("all"), F.col("some"), F.lit(",")).alias("decimals")
+    table = seen.agg(decimals, F.collect_list(F.struct("place", "all")).alias("columns"))
+    choices = table.select("decimals", F.inline("columns")).select(
+        "place", choose_format(F.col("all"), F.col("decimals"))
+    )
+    chosen = {columns[place]: choice for place, choice in choices.collect()}
+    formats = {form.name: form for form in FORMATS}
+    typed = {
+        name: F.expr(formats[choice.format].parsed(quoted(name)))
+        for name, choice in chosen.items()
+        if choice.format
+    }
+    return frame.withColumns(typed), {name: own.doubt for name, own in chosen.items() if own.doubt}
 
 
 def preview(frame: DataFrame, rows: int) -> DataFrame:

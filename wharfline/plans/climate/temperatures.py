@@ -1,18 +1,19 @@
 """Temperatures from climate files: CSV of hourly readings, with text among the numbers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.text import null_to_empty
 from wharfline.operators.shaping import keep_where
 from wharfline.plans.rides.counts import daily_counts
 from wharfline.plans.rides.records import read_rides
-from wharfline.sources.csv_bodies import body_records
+from wharfline.sources.csv_bodies import body_record_blocks, body_records
 from wharfline.sources.tables import HTTP_OK, read_table
 
 # The headers of the time of a reading and of its temperature in Fahrenheit.
 TIME_HEADER = "DATE"
 TEMPERATURE_HEADER = "HourlyDryBulbTemperature"
+_TYPES = {TIME_HEADER: "string", TEMPERATURE_HEADER: "double"}
 
 
 def read_climate_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +24,7 @@ def read_climate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_records(files: DataFrame) -> DataFrame:
     """The `body_records` with ``measured_at`` as text and the ``temperature`` if it is a number."""
-    records = body_records(files, {TIME_HEADER: "string", TEMPERATURE_HEADER: "double"})
-    return records.withColumnsRenamed(
+    return body_records(files, _TYPES).withColumnsRenamed(
         {TIME_HEADER: "measured_at", TEMPERATURE_HEADER: "temperature"}
     )
 
@@ -35,18 +35,26 @@ def hottest_readings_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     Flagged values such as ``91s`` or ``*`` count as records but not as readings. A file without
     readings keeps its row.
     """
-    temperature = F.col("temperature")
-    hottest_first = F.struct(-temperature, F.isnull("measured_at"), "measured_at")
-    hottest = F.min(F.when(temperature.isNotNull(), hottest_first))
-    return (
-        temperature_records(read_climate_files(spark, data_dir))
-        .groupBy("url")
-        .agg(
-            F.count_if("is_record").alias("records"),
-            F.count(temperature).alias("readings"),
-            F.max(temperature).alias("max_temperature"),
-            hottest["measured_at"].alias("hottest_at"),
-        )
+
+    def hottest_first(record: Column) -> Column:
+        time, degrees = record[TIME_HEADER], record[TEMPERATURE_HEADER]
+        order = F.struct((-degrees).alias("minus"), time.isNull(), time.alias("at"))
+        return F.when(degrees.isNotNull(), order)
+
+    # Each block is reduced within its own row, so no reading is sorted or shuffled.
+    blocks = body_record_blocks(read_climate_files(spark, data_dir), _TYPES)
+    readings = F.array_compact(F.transform("records", hottest_first))
+    reduced = blocks.withColumn("readings", readings).selectExpr(
+        "url",
+        "size(records) AS records",
+        "size(readings) AS readings",
+        "array_min(readings) AS top",
+    )
+    return reduced.groupBy("url").agg(
+        F.sum("records").alias("records"),
+        F.sum("readings").alias("readings"),
+        (-F.min("top")["minus"]).alias("max_temperature"),
+        F.min("top")["at"].alias("hottest_at"),
     )
 
 

@@ -1,52 +1,72 @@
-"""Loading delimited files of unknown make, and reading them back as typed tables."""
+"""Loading delimited files of unknown make into typed tables that SQL can query."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wharfline.functions.text import empty_to_null
-from wharfline.operators.shaping import distinct_names
-from wharfline.sinks.reports import write_parquet
-from wharfline.sources.csv_lines import read_lines
-from wharfline.sources.dialects import detect_layouts, filled_lines, normalize_records
-from wharfline.storage import job_folder
+from wharfline.concurrency import run_together
+from wharfline.operators.shaping import union_labelled
+from wharfline.sinks.tables import replace_table
+from wharfline.sinks.typed_records import store_typed_records, stored_cells
+from wharfline.sources import dialects
+from wharfline.sources.tables import read_table
+from wharfline.storage import checkpointed, job_folder, staged
+
+
+def csv_autoload_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sources: Sequence[str] = ("csv_lines", "delimited_lines"),
+    skip_preamble: bool = False,
+) -> DataFrame:
+    """Load every file of the `sources` without a schema, and return the values as they are stored.
+
+    It replaces three catalog tables. ``autoload_records`` holds the typed records of all files.
+    ``autoload_columns`` says how each file was read, where its columns are and what stayed in
+    doubt. ``autoload_rejected`` has the lines that are not as wide as their file's first.
+
+    Args:
+        skip_preamble: go by the width of most lines instead, which rejects a title above a header.
+    """
+    folder = job_folder(spark, "csv_autoload_job", data_dir, output_dir)
+    _load(spark, data_dir, sources, skip_preamble, "autoload", folder)
+    return stored_cells(spark, "autoload")
 
 
 def csv_dialect_detection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sources: Sequence[str] = ("csv_lines",),
+    skip_preamble: bool = False,
 ) -> DataFrame:
-    """Load every delimited file without help, and describe each column of each loaded file.
+    """Load files like `csv_autoload_job`, as ``detected_*``, and describe each of their columns.
 
-    Writes ``layouts`` and ``records``, from which `read_loaded_file` gives any file as a typed
-    table. A line of the wrong width is kept there as rejected text.
+    Look here for ``header_in_doubt`` and ``doubt`` before trusting a new supplier's files.
     """
     folder = job_folder(spark, "csv_dialect_detection", data_dir, output_dir)
-    lines = filled_lines(read_lines(spark, data_dir))
-    layouts = write_parquet(detect_layouts(lines), f"{folder}/layouts")
-    records = write_parquet(normalize_records(lines, layouts), f"{folder}/records")
-    counts = records.groupBy("file_path").agg(
-        F.count_if(F.isnull("rejected")).alias("rows_loaded"),
-        F.count("rejected").alias("rows_rejected"),
-    )
-    return layouts.join(counts, "file_path", "left").select(
-        "file_path",
-        "separator",
-        "quote",
-        F.isnotnull("header").alias("has_header"),
-        F.inline("columns"),
-        *(F.zeroifnull(name).alias(name) for name in ("rows_loaded", "rows_rejected")),
-    )
+    _load(spark, data_dir, sources, skip_preamble, "detected", folder)
+    return spark.table("detected_columns")
 
 
-def read_loaded_file(spark: SparkSession, folder: str, file_path: str) -> DataFrame:
-    """One file that `csv_dialect_detection` loaded into `folder`, with named and typed columns."""
-    is_file = F.col("file_path") == file_path
-    layout = spark.read.parquet(f"{folder}/layouts").where(is_file).first()
-    if layout is None:
-        raise KeyError(f"{file_path} was not loaded into {folder}")
-    records = spark.read.parquet(f"{folder}/records").where(is_file & F.isnull("rejected"))
-    typed = (
-        empty_to_null(F.trim(F.get("values", index))).cast(column.data_type)
-        for index, column in enumerate(layout.columns)
+def _load(
+    spark: SparkSession,
+    data_dir: str,
+    sources: Sequence[str],
+    skip_preamble: bool,
+    name: str,
+    folder: str,
+) -> None:
+    tables = {table: dialects.filled_lines(read_table(spark, data_dir, table)) for table in sources}
+    lines = union_labelled("source", tables)
+    found = checkpointed(dialects.detect_dialects(lines, skip_preamble))
+    split = staged(dialects.split_lines(lines, found))
+    columns = checkpointed(dialects.detect_columns(split, found))
+    records = dialects.normalized_records(split, columns)
+    rejected = dialects.rejected_lines(split)
+    run_together(
+        spark,
+        lambda: store_typed_records(records, columns, name, folder),
+        lambda: replace_table(rejected, f"{name}_rejected", f"{folder}/rejected"),
     )
-    names = distinct_names(column.column_name for column in layout.columns)
-    return records.select(*typed).toDF(*names)

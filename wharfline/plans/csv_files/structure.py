@@ -5,10 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharfline.functions.parsing import conversion
 from wharfline.functions.paths import file_stem
 from wharfline.functions.text import ascii_lower, strip
 from wharfline.functions.type_inference import PLAIN_TYPES, first_fitting, plain_type_bits
+from wharfline.plans.rides.records import RIDE_TYPES
 from wharfline.sinks.reports import write_json
+from wharfline.sinks.typed_records import COLUMN_TYPES, store_typed_records
 from wharfline.sources.csv_lines import (
     fitting_records,
     read_headers,
@@ -19,6 +22,8 @@ from wharfline.storage import checkpointed, job_folder
 
 # Station ids look like numbers in some files, but others have letters in them.
 TYPE_OVERRIDES = {"end_station_id": "string"}
+# With these, all ride files get the same types, whatever stray values some of them hold.
+RIDE_OVERRIDES = {name: data_type.removesuffix("_ntz") for name, data_type in RIDE_TYPES.items()}
 
 
 def infer_columns(lines: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
@@ -84,6 +89,49 @@ def csv_schema_inference(
     return columns
 
 
+def csv_inferred_scan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overrides: Mapping[str, str] = RIDE_OVERRIDES,
+) -> DataFrame:
+    """Read every CSV file with the types of `infer_columns`, and return each cell of each record.
+
+    A value is in the column named after its type. One that does not fit its override is null there
+    and shown in ``bad_text``. The records are also stored in the catalog tables ``inferred_*``,
+    from which `read_loaded_file` gives any file as rows of named, typed columns.
+    """
+    types = {name: data_type for name, data_type in COLUMN_TYPES.items() if name != "boolean"}
+    if unknown := set(overrides.values()) - types.keys():
+        raise ValueError(f"a column cannot be read as {', '.join(sorted(unknown))}")
+    lines = read_lines(spark, data_dir, suffix=".csv").withColumn("source", F.lit("csv_lines"))
+    columns = checkpointed(infer_columns(lines, overrides)).selectExpr(
+        "'csv_lines' AS source", "file_path", "position", "column_name", "final_type AS column_type"
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", "column_name", "column_type")))
+    layouts = columns.groupBy("file_path").agg(in_order.alias("columns"))
+    records = fitting_records(lines, read_headers(lines).join(layouts, "file_path"))
+
+    def fits(text: str, kind: str) -> str:
+        cases = (f"WHEN '{own}' THEN {conversion(text, types[own])} IS NOT NULL" for own in types)
+        return f"CASE {kind} {' '.join(cases)} END"
+
+    sound = f"(text, own) -> if({fits('text', 'own.column_type')}, text, NULL)"
+    values = records.withColumn("values", F.expr(f"zip_with(fields, columns, {sound})"))
+    folder = job_folder(spark, "csv_inferred_scan", data_dir, output_dir)
+    store_typed_records(values, columns, "inferred", folder)
+
+    cells = records.select("file_path", "line_no", "fields", F.inline("columns"))
+    return cells.withColumn("text", F.element_at("fields", F.col("position"))).selectExpr(
+        *cells.drop("fields").columns,
+        *(
+            f"if(column_type = '{name}', {conversion('text', data_type)}, NULL) AS {name}_value"
+            for name, data_type in types.items()
+        ),
+        f"if(text = '' OR {fits('text', 'column_type')}, NULL, text) AS bad_text",
+    )
+
+
 def csv_ragged_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every CSV record to its file's header by padding short records and cutting long ones.
 

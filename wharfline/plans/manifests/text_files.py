@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.urls import origin
 from wharfline.operators.joins import lookup_join
-from wharfline.operators.partitioning import measure
+from wharfline.operators.partitioning import deal_blocks, measure
 from wharfline.operators.ranking import first_per_group, least_first, number_rows
 from wharfline.operators.shaping import keep_where
 from wharfline.sinks.reports import write_csv, write_parquet
-from wharfline.sources.gzip_text import gzip_downloads, gzip_lines
+from wharfline.sources.gzip_text import gzip_blocks, gzip_downloads, stripped_lines
 from wharfline.sources.tables import read_table
 from wharfline.storage import job_folder, staged
 
@@ -18,7 +18,7 @@ MANIFEST_SUFFIX = ".paths.gz"
 
 def manifest_entries(files: DataFrame) -> DataFrame:
     """The non-blank lines of the readable manifests, each as a ``file_url`` on the same host."""
-    lines = gzip_lines(files.where(F.col("url").endswith(MANIFEST_SUFFIX)))
+    lines = stripped_lines(gzip_blocks(files.where(F.col("url").endswith(MANIFEST_SUFFIX))))
     return keep_where(lines, F.col("line") != "").select(
         F.col("url").alias("manifest_url"),
         F.col("line_no").alias("manifest_line_no"),
@@ -45,13 +45,18 @@ def manifest_text_job(
     files = read_table(spark, data_dir, "web_files")
     order = least_first("manifest_line_no")
     firsts, size = measure(first_per_group(manifest_entries(files), ["manifest_url"], order))
-    found = listed_files(files, firsts, size).withColumn("file_url", F.col("url"))
-    fetched = lookup_join(firsts, found, ["file_url"]).withColumn("found", F.isnotnull("url"))
-    # Each manifest gets its own copy of the packed file, so many that name one file share the work.
-    copies = staged(fetched.hint("rebalance", "manifest_url"))
-    lines = gzip_lines(copies, "manifest_url", keep=["file_url", "found"])
-    outcome = F.when(~F.col("found"), "missing").when(~F.col("readable"), "unreadable")
-    rows = lines.withColumn("outcome", outcome.otherwise("ok")).drop("found", "readable")
+    blocks = gzip_blocks(listed_files(files, firsts, size)).withColumnRenamed("url", "file_url")
+    blocks, blocks_bytes = measure(blocks.fillna(0, "first_line_no"), staged)
+    # Manifests meet only the numbers of their blocks at first. Those pairs are dealt out before the
+    # text joins them, so neither a long file nor one that many manifests name stays in one task.
+    block = ["file_url", "first_line_no"]
+    pairs = lookup_join(firsts, blocks.select(*block), ["file_url"])
+    dealt = deal_blocks(pairs, "manifest_url", "first_line_no")
+    lines = stripped_lines(lookup_join(dealt, blocks, block, lookup_bytes=blocks_bytes))
+    outcome = F.when(F.col("readable"), "ok").when(~F.col("readable"), "unreadable")
+    rows = lines.select(
+        "manifest_url", "file_url", "line_no", "line", outcome.otherwise("missing").alias("outcome")
+    )
     stored = write_parquet(rows, f"{folder}/lines")
     skipped = stored.where(F.col("outcome") != "ok").drop("line_no", "line")
     write_csv(skipped, f"{folder}/skipped_manifests")
@@ -72,7 +77,7 @@ def manifest_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "characters": F.zeroifnull(F.sum(F.length("line"))),
     }
     sizes = (
-        gzip_lines(listed_files(files, entries, size))
+        stripped_lines(gzip_blocks(listed_files(files, entries, size)))
         .groupBy(F.col("url").alias("file_url"), readable)
         .agg(*(F.when(readable, figure).alias(name) for name, figure in figures.items()))
     )

@@ -1,36 +1,46 @@
-"""Records of CSV files held whole (``url``, ``body``), read with built-in expressions only."""
+"""Records of CSV files held whole (``url``, ``body``), cut into blocks as they are read."""
 
-from collections.abc import Mapping
+import io
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.functions.delimited import field_index, split_fields, split_header, split_records
-from wharfline.operators.partitioning import cut_into_blocks
+from wharfline.functions.delimited import field_index, split_fields, split_header
+from wharfline.operators.expanding import expand_rows
+from wharfline.operators.partitioning import deal_blocks, spread
 from wharfline.sources.csv_lines import typed_fields
-
-BLOCK_RECORDS = 2000
+from wharfline.sources.zip_members import RECORD_BLOCK_COLUMNS, record_blocks
 
 
 def body_records(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """One row per record with its ``url`` and the columns of `types`, found by header name.
+    """One row per record: ``url``, ``record_no`` and the columns of `types`, found by header name.
 
-    Blank lines are skipped. Absent columns, empty fields and values of another type are null. A
-    file without records keeps one row, with ``is_record`` false.
+    Blank lines are skipped. Absent columns, empty fields and values of another type are null.
     """
-    names = F.lit(list(types))
-
-    def cut(some: DataFrame) -> DataFrame:
-        starts = F.sequence(F.lit(2), F.greatest(F.size("records"), F.lit(2)), F.lit(BLOCK_RECORDS))
-        blocks = F.transform(starts, lambda start: F.slice("records", start, BLOCK_RECORDS))
-        return (
-            some.withColumn("records", split_records(F.col("body").cast("string")))
-            .withColumn("header", split_header(F.get("records", 0)))
-            .withColumn("indexes", F.transform(names, lambda name: field_index("header", name)))
-            .select("url", "indexes", F.explode(blocks).alias("records"))
-        )
-
-    records = cut_into_blocks(files, cut).withColumn("record", F.explode_outer("records"))
+    records = _blocks(files, types).select("*", F.posexplode("records").alias("place", "record"))
     return records.withColumn("fields", split_fields("record")).selectExpr(
-        "url", "record IS NOT NULL AS is_record", *typed_fields(types)
+        "url", "first_record_no + place AS record_no", *typed_fields(types)
+    )
+
+
+def body_record_blocks(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The `body_records` as short lists of ``records``, of which every ``url`` has at least one."""
+    split = F.transform("records", lambda record: split_fields(record)).alias("records")
+    typed = f"transform(records, fields -> struct({', '.join(typed_fields(types))})) AS records"
+    return _blocks(files, types).select("url", "indexes", split).selectExpr("url", typed)
+
+
+def _blocks(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    blocks = expand_rows(spread(files, "url"), _cut, ["body"], RECORD_BLOCK_COLUMNS, ["url"])
+    indexes = F.transform(F.lit(list(types)), lambda name: field_index("header", name))
+    return (
+        deal_blocks(blocks, "url", "first_record_no")
+        .withColumn("header", split_header("header"))
+        .withColumn("indexes", indexes)
     )
+
+
+def _cut(body: bytes | None) -> Iterator[tuple]:
+    text = io.TextIOWrapper(io.BytesIO(body or b""), "utf-8", "replace", newline="")
+    return record_blocks(text, keep_header_copies=True)

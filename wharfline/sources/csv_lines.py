@@ -20,6 +20,8 @@ from wharfline.operators.shaping import keep_where
 from wharfline.sources.tables import read_table
 
 ORIGIN = ("file_path", "line_no")
+# What names a file where lines come from several tables.
+FILE = ["source", "file_path"]
 # Where lines are shared out, this many neighbours stay together and are aggregated together.
 RUN_LINES = 1000
 

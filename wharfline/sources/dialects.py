@@ -1,21 +1,18 @@
-"""Delimited files of unknown make, held as lines (``file_path``, ``line_no``, ``line_text``).
+"""Delimited files of unknown make, held as lines (the `FILE`, ``line_no``, ``line_text``).
 
 Separator, quote, header, number and date formats are decided per file from all of its lines, not
 from a sample. Each decision is an aggregate, so a long file is examined by all tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfline.functions.delimited import BYTE_ORDER_MARK, count_fields, split_fields
-from wharfline.functions.formats import FORMATS, format_bits
+from wharfline.functions.formats import choose_format, format_bits, rewritten, weigh_decimal_marks
 from wharfline.functions.text import is_blank, strip
-from wharfline.functions.type_inference import first_fitting
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.ranking import first_per_group
-from wharfline.operators.shaping import keep_where
-from wharfline.sources.csv_lines import spread_lines
-from wharfline.storage import staged
+from wharfline.sources.csv_lines import FILE, spread_lines
 
 # The separators to try, each with a weight: commas also occur inside values, the others rarely do.
 SEPARATORS = {",": 1.0, ";": 1.7, "\t": 1.7, "|": 1.7}
@@ -28,15 +25,18 @@ def filled_lines(lines: DataFrame) -> DataFrame:
     return filled.withColumn("line_text", F.ltrim("line_text", F.lit(BYTE_ORDER_MARK)))
 
 
-def detect_dialects(lines: DataFrame) -> DataFrame:
-    """Per file, the ``separator`` and ``quote`` that split most lines evenly, and that ``width``.
+def detect_dialects(lines: DataFrame, skip_preamble: bool = False) -> DataFrame:
+    """Per file, the ``separator`` and ``quote`` that split most lines to the first one's ``width``.
 
-    The first line of that width may turn out to be a header. Its hash is in ``top_hash``.
+    That line may turn out to be a header. Its hash is in ``top_hash``.
+
+    Args:
+        skip_preamble: take the width of most lines, and the first line that has it.
     """
     separators = "".join(SEPARATORS)
     # With all but its punctuation blanked, a long file has only a handful of different lines.
     outline = F.regexp_replace("line_text", f"[^{separators}{QUOTES}]++", "x")
-    outlines = lines.groupBy("file_path", outline.alias("outline")).agg(
+    outlines = lines.groupBy(*FILE, outline.alias("outline")).agg(
         F.count("*").alias("lines"),
         F.min("line_no").alias("top_no"),
         F.min_by(F.xxhash64("line_text"), "line_no").alias("top_hash"),
@@ -59,7 +59,7 @@ def detect_dialects(lines: DataFrame) -> DataFrame:
         outlines.withColumn("quoted_with", F.regexp_extract("outline", quoted_field, 1))
         .select("*", F.inline(F.array(*trials)))
         .where(respects_quotes & ((F.col("width") > 1) | (F.col("separator") == ",")))
-        .groupBy("file_path", "separator", "quote", "weight", "width")
+        .groupBy(*FILE, "separator", "quote", "weight", "width")
         .agg(
             F.sum("lines").alias("lines"),
             F.sum(F.when(uses_quote, F.col("lines"))).alias("quoted"),
@@ -70,92 +70,120 @@ def detect_dialects(lines: DataFrame) -> DataFrame:
     # Agreeing on many fields says more than agreeing on two, and on one says least.
     score = F.col("lines") * F.greatest(F.log2("width") * F.col("weight"), F.lit(0.5))
     order = [F.desc("score"), F.desc("quoted"), "weight", "separator", "quote", "top_no"]
-    best = first_per_group(agreeing.withColumn("score", score), ["file_path"], order)
-    return best.select("file_path", "separator", "quote", "width", "top_hash")
+    if not skip_preamble:
+        order.insert(0, "top_no")
+    best = first_per_group(agreeing.withColumn("score", score), FILE, order)
+    return best.select(*FILE, "separator", "quote", "width", "top_hash")
 
 
-def detect_layouts(lines: DataFrame) -> DataFrame:
-    """Per file, its dialect, its ``header`` fields if it has a header, and its ``columns``.
+def split_lines(lines: DataFrame, dialects: DataFrame) -> DataFrame:
+    """Each line's ``fields``, or its ``rejected`` text if it has another width than its file.
 
-    The first line is a header if it has text above at least half of the columns of numbers or
-    dates, or if it has nothing but text and no gaps.
+    ``on_top`` marks the first line and its copies.
     """
-    dialects = staged(detect_dialects(lines))
-    top, below = F.col("top"), F.col("below")
-    text_above_values = F.avg(F.when(below != 0, (top == 0).cast("int"))) >= 0.5
-    only_text = F.bool_and(top.eqNullSafe(0))
-    # A group is the columns of one line.
-    files = _column_evidence(lines, dialects).groupBy("file_path")
-    evidence = files.agg(
-        F.coalesce(text_above_values | only_text, F.lit(False)).alias("has_header"),
-        F.sort_array(F.collect_list(F.struct("pos", "title", "top", "below"))).alias("evidence"),
+    # A pattern that varied from row to row would be compiled again and again.
+    splits = (
+        F.when(
+            (F.col("separator") == separator) & (F.col("quote") == quote),
+            split_fields("line_text", separator, quote),
+        )
+        for separator in SEPARATORS
+        for quote in QUOTES
+    )
+    split = lookup_join(lines, dialects, FILE, "inner").withColumn("fields", F.coalesce(*splits))
+    return split.selectExpr(
+        *FILE,
+        "line_no",
+        "xxhash64(line_text) = top_hash AS on_top",
+        "if(size(fields) = width, fields, NULL) AS fields",
+        "if(size(fields) = width, NULL, line_text) AS rejected",
     )
-    has_header = F.col("has_header")
 
-    def column(seen: Column) -> Column:
-        top_bits = F.when(~has_header, seen["top"])
-        fits = F.coalesce(top_bits.bitwiseAND(seen["below"]), top_bits, seen["below"])
-        title, numbered = strip(seen["title"]), F.concat(F.lit("column_"), seen["pos"] + 1)
-        return F.struct(
-            (seen["pos"] + 1).alias("position"),
-            F.when(has_header & (title != ""), title).otherwise(numbered).alias("column_name"),
-            first_fitting(fits, [form.data_type for form in FORMATS], "string").alias("data_type"),
-            first_fitting(fits, [form.name for form in FORMATS], None).alias("format"),
-        )
 
-    return evidence.join(dialects, "file_path").select(
-        "file_path",
-        "separator",
-        "quote",
-        F.when(has_header, F.col("evidence.title")).alias("header"),
-        F.transform("evidence", column).alias("columns"),
+def detect_columns(split: DataFrame, dialects: DataFrame) -> DataFrame:
+    """Per file and column of `split_lines`: how the file is written, and how the column is.
+
+    The first line is a header if it has text above at least half of the columns of other types.
+    Without that contrast, it is taken for one if it is all text or numbers its columns in turn,
+    like years. ``header_in_doubt`` marks those guesses, and a first line of nothing but text and
+    integers that is taken for data.
+    """
+    top, below, title = F.col("top"), F.col("below"), F.col("title")
+    file = Window.partitionBy(*FILE)
+    contrast = F.avg(F.when(below != 0, (top == 0).cast("int"))).over(file)
+    only_text = F.bool_and(F.coalesce(top == 0, below.isNull())).over(file)
+    number = F.when(top != 0, title.try_cast("int").cast("bigint"))
+    step = number - F.col("pos")
+    only_labels = F.bool_and(F.coalesce(top == 0, F.lit(True)) | number.isNotNull()).over(file)
+    in_turn = (F.count(step).over(file) > 1) & (F.min(step).over(file) == F.max(step).over(file))
+    has_text = F.bool_or(top.eqNullSafe(0)).over(file)
+    is_clear = F.coalesce(contrast >= 0.5, F.lit(False))
+    has_header = F.col("has_header")
+    top_bits = F.when(~has_header, top)
+    columns = (
+        _column_evidence(split)
+        .join(dialects, FILE)
+        .withColumn("has_header", is_clear | only_text | (only_labels & has_text & in_turn))
+        .withColumn("header_in_doubt", ~is_clear & only_labels)
+        .withColumn("fits", F.coalesce(top_bits.bitwiseAND(below), top_bits, below))
+    )
+    described = [*FILE, "separator", "quote", "has_header", "header_in_doubt"]
+    # A group is the columns of one line.
+    files = columns.groupBy(*described).agg(
+        weigh_decimal_marks(F.col("fits"), F.col("some"), F.col("separator")).alias("decimals"),
+        F.expr("collect_list(if(pos IS NULL, NULL, struct(pos, title, fits))) AS columns"),
+        F.expr("max(if(pos = 0, if(has_header, lines_below, lines), 0)) AS rows_loaded"),
+        F.expr("max(if(pos IS NULL, lines, 0)) AS rows_rejected"),
+    )
+    chosen = files.select("*", F.inline("columns")).withColumn(
+        "chosen", choose_format(F.col("fits"), F.col("decimals"))
+    )
+    return chosen.select(
+        *described,
+        F.col("decimals.mark").alias("decimal_mark"),
+        (F.col("pos") + 1).alias("position"),
+        F.when(has_header, strip(title)).otherwise("").alias("column_name"),
+        F.replace(F.col("chosen.data_type"), F.lit("_ntz")).alias("column_type"),
+        "chosen.format",
+        "chosen.doubt",
+        "rows_loaded",
+        "rows_rejected",
     )
 
 
-def normalize_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Each record's ``values`` in the form that casts understand, or else its ``rejected`` text."""
-    foreign = [form for form in FORMATS if form.rewrites]
+def normalized_records(split: DataFrame, columns: DataFrame) -> DataFrame:
+    """The ``values`` of the lines that are records, in the form that casts understand."""
+    in_order = F.array_sort(F.collect_list(F.struct("position", "format")))
+    formats = columns.groupBy(*FILE, "has_header").agg(in_order["format"].alias("formats"))
+    records = lookup_join(split.where(F.isnotnull("fields")), formats, FILE, "inner")
+    values = f"zip_with(fields, formats, (text, form) -> {rewritten('text', 'form')}) AS values"
+    return records.where("NOT (has_header AND on_top)").selectExpr(*FILE, "line_no", values)
 
-    def rewritten(text: Column, name: Column) -> Column:
-        versions = (F.when(name == form.name, form.rewritten(text)) for form in foreign)
-        return F.coalesce(*versions, text)
 
-    formats = layouts.withColumn("formats", F.col("columns.format")).drop("columns")
-    is_foreign = F.arrays_overlap("formats", F.lit([form.name for form in foreign]))
-    records = _with_fields(lines, formats.withColumn("is_foreign", is_foreign))
-    fields = F.col("fields")
-    values = F.when(F.col("is_foreign"), F.zip_with(fields, "formats", rewritten)).otherwise(fields)
-    fits = F.size(fields) == F.size("formats")
-    return keep_where(records, ~F.equal_null(fields, "header")).select(
-        "file_path",
-        "line_no",
-        F.when(fits, values).alias("values"),
-        F.when(~fits, F.col("line_text")).alias("rejected"),
-    )
+def rejected_lines(split: DataFrame) -> DataFrame:
+    """The lines of the wrong width, unchanged."""
+    return split.dropna(subset="rejected").selectExpr(*FILE, "line_no", "rejected AS line_text")
+
 
+def _column_evidence(split: DataFrame) -> DataFrame:
+    """Per file and column, the formats that fit its ``top`` value, all ``below`` it, and ``some``.
 
-def _column_evidence(lines: DataFrame, dialects: DataFrame) -> DataFrame:
-    """Per file and column, the formats that fit its ``top`` value and all values ``below`` it."""
-    fitting = F.when(F.size("fields") == F.col("width"), F.col("fields"))
-    on_top = F.xxhash64("line_text") == F.col("top_hash")
-    records = _with_fields(lines, dialects).withColumn("on_top", on_top)
-    cells = records.select("file_path", "on_top", F.posexplode(fitting).alias("pos", "field"))
-    text, title = F.col("text"), F.col("title")
+    Rejected lines are counted in a row of their own, with a null ``pos``.
+    """
+    cells = split.select(*FILE, "on_top", F.posexplode_outer("fields").alias("pos", "field"))
     return (
         cells.withColumn("text", F.trim("field"))
-        .withColumn("bits", F.when(text != "", format_bits("text")))
-        .groupBy("file_path", "pos", F.when(F.col("on_top"), F.col("field")).alias("title"))
-        .agg(F.bit_and("bits").alias("bits"))
-        .repartition("file_path")
-        .groupBy("file_path", "pos")
+        .withColumn("bits", F.when(F.col("text") != "", format_bits("text")))
+        .groupBy(*FILE, "pos", F.when(F.col("on_top"), F.col("field")).alias("title"))
+        .agg(*map(F.expr, ["bit_and(bits) AS bits", "bit_or(bits) AS some", "count(*) AS n"]))
+        .repartition(*FILE)
+        .groupBy(*FILE, "pos")
         .agg(
-            F.max(title).alias("title"),
-            F.max(F.when(title.isNotNull(), F.col("bits"))).alias("top"),
-            F.max(F.when(title.isNull(), F.col("bits"))).alias("below"),
+            F.expr("max(title) AS title"),
+            F.expr("max(if(title IS NULL, NULL, bits)) AS top"),
+            F.expr("max(if(title IS NULL, bits, NULL)) AS below"),
+            F.expr("bit_or(some) AS some"),
+            F.expr("sum(n) AS lines"),
+            F.expr("sum(if(title IS NULL, n, 0)) AS lines_below"),
         )
     )
-
-
-def _with_fields(lines: DataFrame, dialects: DataFrame) -> DataFrame:
-    fields = split_fields("line_text", F.col("separator"), F.col("quote"))
-    return lookup_join(lines, dialects, ["file_path"], "inner").withColumn("fields", fields)

@@ -3,14 +3,14 @@
 import gzip
 import io
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.text import strip
 from wharfline.operators.expanding import expand_rows
-from wharfline.operators.partitioning import cut_into_blocks
+from wharfline.operators.partitioning import deal_blocks, spread
 from wharfline.sources.line_blocks import BLOCK_COLUMNS, explode_lines, line_blocks
 from wharfline.sources.tables import HTTP_OK
 
@@ -23,22 +23,19 @@ def gzip_downloads(files: DataFrame) -> DataFrame:
     return files.select("url", "http_status", body.alias("body"))
 
 
-def gzip_lines(files: DataFrame, key: str = "url", keep: Sequence[str] = ()) -> DataFrame:
-    """Every ``line`` of the files, stripped of white space, with its ``line_no``.
+def gzip_blocks(files: DataFrame) -> DataFrame:
+    """The unpacked files as blocks of lines. One that is unreadable or empty gives a null block.
 
     A file is ``readable`` if its request succeeded and its body is complete gzip of valid UTF-8.
-    A file that is unreadable or empty gives one row with a null line.
-
-    Args:
-        key: the column that tells the rows of `files` apart.
-        keep: more of their columns to repeat on every line.
     """
     columns = f"readable boolean, {BLOCK_COLUMNS}"
+    blocks = expand_rows(spread(files, "url"), _unpack, ["http_status", "body"], columns, ["url"])
+    return deal_blocks(blocks, "url", "first_line_no")
 
-    def cut(some: DataFrame) -> DataFrame:
-        return expand_rows(some, _unpack, ["http_status", "body"], columns, [key, *keep])
 
-    return explode_lines(cut_into_blocks(files, cut, key)).withColumn("line", strip("line"))
+def stripped_lines(blocks: DataFrame) -> DataFrame:
+    """Every ``line`` of `gzip_blocks` without its surrounding white space, and its ``line_no``."""
+    return explode_lines(blocks).withColumn("line", strip("line"))
 
 
 def _unpack(http_status: int | None, body: bytes | None) -> Iterator[tuple]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.operators.expanding import expand_rows
-from wharfline.operators.partitioning import cut_into_blocks
+from wharfline.operators.partitioning import deal_blocks, spread
 from wharfline.sources.json_records import flatten_document, list_blocks
 from wharfline.sources.tables import read_table
 
@@ -70,10 +70,5 @@ def _blocks(documents: DataFrame) -> DataFrame:
     def pieces(body: str) -> Iterator[tuple]:
         return ((first, block, block is not body) for first, block in list_blocks(body))
 
-    def cut(some: DataFrame) -> DataFrame:
-        return expand_rows(some, pieces, ["body"], columns, ["file_path"])
-
-    def whole(some: DataFrame) -> DataFrame:
-        return some.withColumns({"first_record_no": F.lit(1), "is_cut": F.lit(False)})
-
-    return cut_into_blocks(documents.select("file_path", "body"), cut, "file_path", whole)
+    blocks = expand_rows(spread(documents, "file_path"), pieces, ["body"], columns, ["file_path"])
+    return deal_blocks(blocks, "file_path", "first_record_no")

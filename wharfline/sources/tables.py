@@ -35,6 +35,7 @@ SCHEMAS = {
         product_description string, quantity string, account_id bigint,
         received_at timestamp_ntz""",
     "csv_lines": "file_path string, line_no bigint, line_text string",
+    "delimited_lines": "file_path string, line_no bigint, line_text string",
     "zip_archives": """
         url string, feed string, http_status int, content_disposition string, body binary""",
     "index_pages": "url string, html string",

@@ -11,11 +11,11 @@ from wharfline.plans.rides.records import RIDE_TYPES
 from wharfline.sinks.batch_store import Appended, BatchStore
 from wharfline.sources.archives import csv_blocks, csv_records, only_records
 from wharfline.sources.tables import column_types, stream_table
-from wharfline.storage import state_folder
+from wharfline.storage import staged, state_folder
 from wharfline.streaming.runner import BATCH_BYTES, run_into_store
 
-# The columns of each feed's table. They stay text, so ingesting loses nothing. The records of any
-# other feed go to the table "other", where all their values are in ``other_columns``.
+# The columns of each feed's table. They stay text, so ingesting loses nothing. Every other feed has
+# a partition of its own under "other", where all its values are in ``other_columns``.
 FEED_COLUMNS = {
     "trips": [*column_types("trips"), *RIDE_TYPES],
     "drives": [*ZIPPED_TYPES],
@@ -29,10 +29,16 @@ def open_ingested(spark: SparkSession, folder: str) -> BatchStore:
     tables = {"log": Appended(LOG_SCHEMA)}
     for feed, columns in FEED_COLUMNS.items():
         texts = ", ".join(f"{name} string" for name in (*columns, "other_columns"))
-        tables[feed] = Appended(f"url string, member string, record_no bigint, {texts}")
+        schema = f"url string, member string, record_no bigint, {texts}, feed string"
+        tables[feed] = Appended(schema, partition_by=["feed"] if feed == "other" else [])
     return BatchStore(spark, folder, tables)
 
 
+def feed_table(store: BatchStore, feed: str) -> DataFrame:
+    """The ingested records of one feed, declared or not. No other feed's files are read."""
+    return store.read(feed if feed in FEED_COLUMNS else "other").where(F.col("feed") == feed)
+
+
 def ingest_log(blocks: DataFrame) -> DataFrame:
     """Per download, its outcome and its numbers of members and records."""
     outcome = F.coalesce("problem", F.lit("ingested")).alias("outcome")
@@ -57,17 +63,17 @@ def stream_archive_ingest(
     table = F.when(feed.isin(*FEED_COLUMNS), feed).otherwise("other")
 
     def write(archives: DataFrame, batch: int) -> None:
-        blocks = csv_blocks(archives, keep=["url", "feed"]).persist()
+        origin = ["url", "feed"]
+        unpacked = csv_blocks(archives, keep=origin).withColumn("table", table)
+        blocks = staged(unpacked, partition_by=["table"])
 
         def append(name: str) -> None:
             types = dict.fromkeys(FEED_COLUMNS[name], "string")
-            store.write(batch, name, only_records(csv_records(blocks.where(table == name), types)))
+            records = csv_records(blocks.where(F.col("table") == name), types, keep=origin)
+            store.write(batch, name, only_records(records))
 
-        try:
-            store.write(batch, "log", ingest_log(blocks))
-            run_together(spark, *(partial(append, name) for name in FEED_COLUMNS))
-        finally:
-            blocks.unpersist()
+        log = partial(store.write, batch, "log", ingest_log(blocks))
+        run_together(spark, log, *(partial(append, name) for name in FEED_COLUMNS))
 
     run_into_store(stream_table(spark, data_dir, "zip_archives", batch_bytes), store, write)
     return store.read("log")
