@@ -48,6 +48,7 @@ def tables() -> dict[str, list]:
         "vehicles": vehicles(pick),
         **ledger(pick),
         "csv_lines": csv_lines(),
+        "delimited_lines": file_lines({"inbox/a": ["", "a;b", "1,5;'x;y'", "2"], "inbox/b": [" "]}),
         "zip_archives": zip_archives(),
         "index_pages": index_pages(),
         "pages": pages(),

@@ -133,6 +133,31 @@ def csv_schema_inference(data_dir):
             yield path, index + 1, table, name, len(values), inferred, final
 
 
+def csv_inferred_scan(data_dir):
+    conversions = {
+        "bigint": lambda text: to_integer(text, 64),
+        "double": to_decimal,
+        "date": to_date,
+        "timestamp": to_time,
+        "string": lambda text: text or None,
+    }
+    overrides = dict.fromkeys(["ride_id", "rideable_type", "member_casual"], "string")
+    overrides |= dict.fromkeys(["started_at", "ended_at"], "timestamp")
+    for end in ("start", "end"):
+        overrides |= {f"{end}_lat": "double", f"{end}_lng": "double"}
+        overrides |= {f"{end}_station_name": "string", f"{end}_station_id": "string"}
+    found = files(data_dir, suffix=".csv")
+    records = {path: fitting(header, lines) for path, header, lines in found if header is not None}
+    for path, position, _, name, _, inferred, _ in csv_schema_inference(data_dir):
+        kind = overrides.get(name, inferred)
+        for number, fields in records[path].items():
+            text = fields[position - 1]
+            value = conversions[kind](text)
+            values = (value if own == kind else None for own in conversions)
+            bad_text = text if text and value is None else None
+            yield path, number, position, name, kind, *values, bad_text
+
+
 def vehicle_csv_to_table(data_dir):
     for path, header, lines in files(data_dir, "vehicles/"):
         for number, fields in fitting(header, lines).items() if header is not None else []:

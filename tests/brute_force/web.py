@@ -170,6 +170,19 @@ def hottest_readings_per_file(data_dir):
         yield url, records, len(readings), hottest, when
 
 
+def climate_readings_load_job(data_dir):
+    files = web_files(data_dir)
+    measures = ["HourlyDryBulbTemperature", "HourlyRelativeHumidity", "HourlyWindSpeed"]
+    for url in {link[3] for link in index_csv_links(data_dir)} & files.keys():
+        if files[url]["http_status"] == 200 and files[url]["body"] is not None:
+            header, *records = list(records_of(files[url]["body"].decode())) or [[]]
+            for number, record in enumerate(records, 1):
+                field = dict(reversed(list(zip(header, record)))).get
+                time = to_time(field("DATE"), "%Y-%m-%dT%H:%M:%S")
+                texts = (field("STATION") or None, field("NAME") or None)
+                yield url, number, *texts, time, *(to_decimal(field(name)) for name in measures)
+
+
 def rides_and_temperature_per_day(data_dir):
     weather = defaultdict(list)
     for *_, readings in climate_files(data_dir):

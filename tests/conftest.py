@@ -32,16 +32,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def generated_dir(size: str) -> str:
+    """One of the folders of generated tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The generated tables in a size that all jobs get through quickly."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return generated_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """The generated tables in a size at which estimates and models can be judged."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return generated_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -127,6 +127,17 @@ def test_predicted_durations_beat_the_median(spark, large_dir):
     assert error <= 0.75 * statistics.median(abs(r.duration_seconds - typical) for r in predicted)
 
 
+def test_predicted_durations_do_not_know_the_held_out_ends(spark, sample_dir, tmp_path):
+    before = rides.ride_duration_model(spark, sample_dir).drop("duration_seconds").collect()
+    first = min(row.started_at for row in before)
+    altered = []
+    for ride, start, seconds in timed_rides(sample_dir):
+        held_out = start >= first and 1 <= seconds <= 86400
+        altered.append(ride | {"ended_at": str(start + timedelta(hours=9))} if held_out else ride)
+    after = rides.ride_duration_model(spark, write_tables(tmp_path, rides=altered))
+    assert_same_rows(after.drop("duration_seconds"), before)
+
+
 @pytest.mark.parametrize("earlier_rides", [0, 1, 2])
 def test_durations_are_predicted_from_hardly_any_history(spark, tmp_path, earlier_rides):
     def ride(day):

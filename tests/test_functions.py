@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tests.brute_force.values import to_date, to_time
 from tests.support import evaluate
 from wharfline.functions import dates, markup, parsing, paths, text, urls
-from wharfline.functions.delimited import count_fields, split_fields, split_records
+from wharfline.functions.delimited import count_fields, split_fields
+from wharfline.sources.zip_members import record_blocks
 
 # The examples of RFC 3986, section 5.4, for the base below.
 BASE = "http://a/b/c/d;p?q"
@@ -54,6 +55,11 @@ def as_csv(records, **dialect):
     return buffer.getvalue()
 
 
+def read_back(spark, records):
+    blocks = record_blocks(io.StringIO(as_csv([["header"], *records]), newline=""))
+    return evaluate(spark, split_fields("v"), [line for *_, lines in blocks for line in lines])
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(records_over(",|\"' a\N{BICYCLE}"), st.sampled_from(",|\t"), st.sampled_from("\"'"))
 def test_splitting_undoes_writing_a_record(spark, records, separator, quote):
@@ -65,14 +71,12 @@ def test_splitting_undoes_writing_a_record(spark, records, separator, quote):
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(records_over(',"\r\n a'))
 def test_quoted_line_breaks_stay_inside_their_record(spark, records):
-    fields = F.transform(split_records("v"), lambda record: split_fields(record))
-    assert evaluate(spark, fields, [as_csv(records)]) == [records]
+    assert read_back(spark, records) == records
 
 
 def test_very_long_fields_and_records_are_split_whole(spark):
     records = [['say "a", ' * 100_000, "b"], ["a,"] * 50_000]
-    fields = F.transform(split_records("v"), lambda record: split_fields(record))
-    assert evaluate(spark, fields, [as_csv(records)]) == [records]
+    assert read_back(spark, records) == records
 
 
 def test_links_resolve_as_in_the_standard(spark):

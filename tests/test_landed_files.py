@@ -10,16 +10,19 @@ from tests.awkward_data import SITE
 from tests.brute_force.archives import unpacked
 from tests.brute_force.web import web_files
 from tests.expected import assert_right_result
-from tests.support import csv_rows, files_under, read_csv, write_tables
-from wharfline.operators import partitioning
+from tests.support import csv_rows, files_under, read_csv, write_tables, zipped
 from wharfline.plans import archives, documents, listings
-from wharfline.sinks.landing import Landing, safe_name
+from wharfline.sinks.landing import Landing, landing_run, published_folder, safe_name
 from wharfline.sinks.named_files import extract_members
 from wharfline.sources import json_records
 from wharfline.sources.archives import read_archives
 from wharfline.sources.zip_members import first_csv
 
 
+def published(spark, folder):
+    return Path(published_folder(spark, str(folder)))
+
+
 def names_and_contents(folder):
     return sorted((Path(path).name, content) for path, content in files_under(folder).items())
 
@@ -33,14 +36,14 @@ def names_and_contents(folder):
 )
 def test_exactly_the_chosen_members_land(spark, awkward_dir, tmp_path, job, wanted, most):
     job(spark, awkward_dir, str(tmp_path))
-    downloads = tmp_path / job.__name__ / "downloads"
+    downloads = published(spark, tmp_path / job.__name__ / "downloads")
     landed = files_under(downloads)
     chosen = [member for *_, members in unpacked(awkward_dir, wanted, most) for member in members]
     assert names_and_contents(downloads) == sorted((safe_name(n), data) for _, n, data in chosen)
     assert len(list(tmp_path.rglob("*.csv"))) == len(landed)
 
     job(spark, awkward_dir, str(tmp_path))
-    assert files_under(downloads) == landed
+    assert files_under(published(spark, downloads.parent)) == landed
 
 
 @pytest.mark.parametrize(
@@ -121,16 +124,60 @@ def test_each_document_gets_a_csv_file_of_its_own_columns(spark, awkward_dir, tm
     assert outputs["mixed.json"].startswith("neither an object")
 
 
-def test_a_rerun_replaces_the_file_of_a_changed_document(spark, tmp_path):
-    for number in (1, 2):
-        document = ("a.json", f'{{"n": {number}}}')
-        data_dir = write_tables(tmp_path / str(number), json_files=[document])
-        assert converted(spark, data_dir, tmp_path) == {"a.json": [["n"], [str(number)]]}
-    assert len(list(tmp_path.rglob("a.csv"))) == 1
+def test_a_rerun_publishes_nothing_of_broken_or_removed_documents(spark, tmp_path):
+    before = [(f"{name}.json", '{"n": 1}') for name in ("changed", "broken", "removed")]
+    after = [("changed.json", '{"n": 2}'), ("broken.json", "{")]
+    for name, files in (("before", before), ("after", after)):
+        converted(spark, write_tables(tmp_path / name, json_files=files), tmp_path)
+    folder = published(spark, tmp_path / "json_tree_to_csv_job" / "csv")
+    assert names_and_contents(folder) == [("changed.csv", b"n\r\n2\r\n")]
+
+
+def test_a_rerun_publishes_a_moved_member_once_and_nothing_of_a_bad_archive(spark, tmp_path):
+    before = [zipped(("a.csv", "a")), zipped(("b.csv", "b"))]
+    after = [zipped(("readme", ""), ("a.csv", "a")), b"cut"]
+    for name, bodies in (("before", before), ("after", after)):
+        rows = [(f"u{number}", "trips", 200, None, body) for number, body in enumerate(bodies)]
+        data_dir = write_tables(tmp_path / name, zip_archives=rows)
+        archives.zip_top_level_extract(spark, data_dir, str(tmp_path))
+    folder = published(spark, tmp_path / "zip_top_level_extract" / "downloads")
+    assert names_and_contents(folder) == [("a.csv", b"a")]
+
+
+def test_a_stopped_run_publishes_nothing(spark, tmp_path):
+    with landing_run(spark, str(tmp_path / "out")) as landing:
+        landing.put("source", "a.csv", [b"old"])
+    with pytest.raises(OSError), landing_run(spark, str(tmp_path / "out")) as landing:
+        landing.put("source", "a.csv", [b"new"])
+        raise OSError("made-up failure")
+    assert names_and_contents(published(spark, tmp_path / "out")) == [("a.csv", b"old")]
+
+
+@pytest.mark.parametrize(("letters", "renamed"), [(251, False), (252, True)])
+def test_a_name_changes_only_if_it_must(spark, tmp_path, letters, renamed):
+    name = "x" * letters + ".csv"
+    landed = Landing(spark, str(tmp_path / "out")).put("source", name, [])
+    assert (Path(landed.path).name != name) == landed.renamed == renamed
+
+
+def test_documents_of_any_depth_give_their_cells(spark, tmp_path):
+    lists = {
+        "objects": "[" + '{"k":' * 600 + "1.50" + "}" * 600 + "]",
+        "lists": "[" * 30_000 + '{},[],"é",null' + "]" * 30_000,
+    }
+    deep = '{"k": ' * 20_000 + "true" + " }" * 20_000
+    bodies = {name: f'{{"a": {text}}}' for name, text in lists.items()}
+    bodies |= {"deep": deep, "cut": deep[:-1], "keyless": deep.replace("true", "{1: 2}")}
+    data_dir = write_tables(tmp_path, json_files=[(f"{n}.json", b) for n, b in bodies.items()])
+    cells = documents.json_tree_to_csv_job(spark, data_dir).collect()
+    assert {(row.file_path, row.column_name, row.list_json or row.text_value) for row in cells} == {
+        ("objects.json", "a", lists["objects"]),
+        ("lists.json", "a", lists["lists"].replace('"é"', json.dumps("é"))),
+        ("deep.json", ".".join("k" * 20_000), "true"),
+    }
 
 
 def test_long_lists_are_cut_without_changing_the_result(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(partitioning, "LARGE_FILE_BYTES", 200)
     monkeypatch.setattr(json_records, "BLOCK_CHARACTERS", 100)
     records = [{"n": n, "text": "}, ] {", "more": {}} for n in range(50)]
     records[-1]["more"] = {"last": True}

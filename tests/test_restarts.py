@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.expected import assert_right_result
-from tests.support import assert_same_rows, table_rows, write_tables
+from tests.support import assert_same_rows, table_rows, write_tables, zipped
 from wharfline import streaming
 from wharfline.plans import ledger, rides
 from wharfline.plans.ledger import deliveries, integrity, shops
@@ -15,7 +15,7 @@ from wharfline.plans.rides import merge
 from wharfline.sinks import batch_store
 from wharfline.sinks.batch_store import Appended, BatchStore, Replaced, Upserted
 from wharfline.sources.tables import read_table
-from wharfline.streaming.archives import FEED_COLUMNS, open_ingested
+from wharfline.streaming.archives import feed_table, open_ingested
 from wharfline.streaming.rides import open_validated_rides
 
 STREAMS = {
@@ -82,7 +82,21 @@ def test_a_stopped_merge_leaves_the_old_accounts(spark, awkward_dir, tmp_path):
     with stopped_at(1):
         ledger.account_upsert(spark, awkward_dir, str(tmp_path))
     accounts = deliveries.open_accounts(spark, str(tmp_path / "account_upsert")).read("accounts")
-    assert {row.change for row in accounts.collect()} == {"kept"}
+    assert max(row.received_at for row in accounts.collect()) < datetime(2022, 7, 1)
+
+
+def test_a_second_upsert_equals_a_fresh_one(spark, tmp_path):
+    def deliver_and_run(*rows):
+        names = ("customer_id", "first_name", "received_at")
+        data_dir = write_tables(tmp_path, accounts=[dict(zip(names, row)) for row in rows])
+        result = ledger.account_upsert(spark, data_dir, str(tmp_path))
+        return result.select("customer_id", "first_name", "change")
+
+    may, june, july, august = (datetime(2022, month, 1) for month in range(5, 9))
+    deliver_and_run((1, "a", may), (2, "a", july), (3, "b", july), (4, "a", july))
+    again = deliver_and_run((1, "b", june), (2, "b", august), (3, "a", july), (4, "b", may))
+    expected = [(1, "b", "kept"), (2, "b", "inserted"), (3, "a", "inserted"), (4, "a", "updated")]
+    assert_same_rows(again, expected)
 
 
 def test_ride_loads_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
@@ -104,21 +118,45 @@ def test_a_later_run_merges_the_rides_that_arrived_since(spark, tmp_path):
     assert [row[:2] for row in corrected.collect()] == [(date(2023, 1, 2), 1)]
 
 
+def test_backfilled_rides_and_other_cutoffs_lose_nothing(spark, tmp_path):
+    def deliver_and_run(month, **options):
+        ride = {"ride_id": f"r{month}", "received_at": datetime(2023, month, 2)}
+        data_dir = write_tables(tmp_path, rides=[ride])
+        return rides.ride_merge_and_daily_refresh(spark, data_dir, str(tmp_path), **options)
+
+    with stopped_at(1):
+        deliver_and_run(8)
+    assert deliver_and_run(3, cutoffs=["2023-12-01"]).first().ride_count == 2
+    assert deliver_and_run(4, cutoffs=["2023-12-01"]).first().ride_count == 3
+
+
+def test_a_stopped_ride_merge_repeats_no_finished_load(spark, awkward_dir, tmp_path):
+    with stopped_at(2):
+        rides.ride_merge_and_daily_refresh(spark, awkward_dir, str(tmp_path))
+    rides.ride_merge_and_daily_refresh(spark, awkward_dir, str(tmp_path))
+    assert merge.open_rides(spark, f"{tmp_path}/ride_merge_and_daily_refresh").batches == [0, 1, 2]
+
+
 @pytest.mark.parametrize(
-    ("job", "open_store"),
+    ("job", "open_store", "table"),
     [
-        (ledger.ledger_load_job, shops.open_shop_ledger),
-        (ledger.ledger_load_with_quarantine, integrity.open_ledger),
+        (ledger.ledger_load_job, shops.open_shop_ledger, "shop_products"),
+        (ledger.ledger_load_with_quarantine, integrity.open_ledger, "ledger_products"),
     ],
 )
 def test_ledger_tables_change_together_or_not_at_all(
-    spark, empty_dir, awkward_dir, tmp_path, job, open_store
+    spark, empty_dir, awkward_dir, tmp_path, job, open_store, table
 ):
     job(spark, empty_dir, str(tmp_path))
     with stopped_at(1):
         job(spark, awkward_dir, str(tmp_path))
     assert open_store(spark, str(tmp_path / job.__name__)).read("products").isEmpty()
+    assert spark.table(table).isEmpty()
     assert_right_result(job.__name__, job(spark, awkward_dir, str(tmp_path)), awkward_dir)
+    products = open_store(spark, str(tmp_path / job.__name__)).read("products").collect()
+    job(spark, awkward_dir, str(tmp_path))
+    assert products
+    assert_same_rows(spark.table(table), products)
 
 
 def test_tables_survive_a_merge_and_use_no_obsolete_folder(spark, monkeypatch, tmp_path):
@@ -158,6 +196,15 @@ def test_quarantined_rides_are_stored_unchanged(spark, tmp_path):
 def test_the_feed_tables_hold_the_records_that_the_log_counts(spark, awkward_dir, tmp_path):
     log = streaming.stream_archive_ingest(spark, awkward_dir, str(tmp_path)).collect()
     store = open_ingested(spark, str(tmp_path / "stream_archive_ingest"))
-    for table, feed in zip(FEED_COLUMNS, ["trips", "drives", "weather"]):
+    for feed in ("trips", "drives", "weather"):
         logged = [(row.url, row.records) for row in log if row.feed == feed and row.records]
-        assert_same_rows(store.read(table).groupBy("url").count(), logged)
+        assert_same_rows(feed_table(store, feed).groupBy("url").count(), logged)
+
+
+def test_unknown_feeds_stay_apart_and_no_field_is_lost(spark, tmp_path):
+    members = {"tides": 'a,b\n"a,b"\n"a","b"\n', "winds": "a,a\n1,2,3\n", "trips": "gender\nx,y\n"}
+    rows = [(feed, feed, 200, None, zipped(("m.csv", text))) for feed, text in members.items()]
+    streaming.stream_archive_ingest(spark, write_tables(tmp_path, zip_archives=rows), str(tmp_path))
+    store = open_ingested(spark, str(tmp_path / "stream_archive_ingest"))
+    others = [[row.other_columns for row in feed_table(store, feed).collect()] for feed in members]
+    assert others == [['{"a":"a,b","b":null}'], ['{"a":"1","a#2":"2","#3":"3"}'], ['{"#2":"y"}']]

@@ -14,10 +14,12 @@ from wharfline import storage
 from wharfline.jobs import all_jobs
 from wharfline.operators import expanding, partitioning, ranking
 from wharfline.session import settings
-from wharfline.sources import csv_bodies, line_blocks, zip_members
+from wharfline.sources import archives, csv_lines, line_blocks, zip_members
 
 # The jobs that check a size, cut files into blocks or number rows.
 SIZE_DEPENDENT_JOBS = [
+    "climate_readings_load_job",
+    "csv_inferred_scan",
     "csv_ragged_row_repair",
     "csv_schema_inference",
     "drive_capacity_rank_in_brand",
@@ -46,12 +48,10 @@ SIZE_DEPENDENT_JOBS = [
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
 def test_results_are_the_same_when_nothing_counts_as_small(spark, monkeypatch, awkward_dir, name):
     monkeypatch.setattr(ranking, "ONE_TASK_BYTES", 0)
-    monkeypatch.setattr(partitioning, "LARGE_FILE_BYTES", 60)
     monkeypatch.setattr(partitioning, "MIN_TASK_BYTES", 100)
     monkeypatch.setattr(expanding, "BATCH_BYTES", 200)
     monkeypatch.setattr(zip_members, "BLOCK_BYTES", 20)
     monkeypatch.setattr(line_blocks, "BLOCK_CHARACTERS", 3)
-    monkeypatch.setattr(csv_bodies, "BLOCK_RECORDS", 2)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert_right_result(name, all_jobs()[name](spark, awkward_dir), awkward_dir)
 
@@ -81,13 +81,28 @@ def test_a_table_is_spread_only_if_its_scan_cannot_be_split(
         assert largest_share(rows) < 1
 
 
-def test_one_large_archive_is_parsed_by_many_tasks(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(partitioning, "LARGE_FILE_BYTES", 1000)
-    monkeypatch.setattr(line_blocks, "BLOCK_CHARACTERS", 1000)
-    body = zipped(("a.csv", "\n".join(map(str, range(50_000)))))
+def test_one_highly_packed_archive_is_parsed_by_many_tasks(spark, tmp_path):
+    body = zipped(("a.csv", "the same line, again and again\n" * 300_000))
     data_dir = write_tables(tmp_path, zip_archives=[("u", "trips", 200, None, body)])
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1000}):
-        assert largest_share(all_jobs()["zip_lines_with_provenance"](spark, data_dir)) < 0.7
+    assert largest_share(all_jobs()["zip_lines_with_provenance"](spark, data_dir)) < 0.3
+
+
+@pytest.mark.parametrize(
+    ("name", "module", "table"),
+    [("ledger_load_job", csv_lines, "csv_lines"), ("zip_csv_autoload", archives, "zip_archives")],
+)
+def test_a_load_reads_its_input_once(spark, monkeypatch, awkward_dir, name, module, table):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = module.read_table(spark, awkward_dir, table)
+    monkeypatch.setattr(module, "read_table", lambda *_: rows.mapInArrow(counted, rows.schema))
+    all_jobs()[name](spark, awkward_dir).collect()
+    assert rows_read.value == rows.count()
 
 
 @pytest.fixture
@@ -125,7 +140,8 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
