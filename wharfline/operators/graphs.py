@@ -4,15 +4,15 @@ Both run until they are done, with no limit on the number of passes. Their state
 shared folder as they go, so plans stay short and a lost executor costs only the last step.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.operators.joins import lookup_join, prefilter
-from wharfline.operators.partitioning import measure
-from wharfline.operators.shaping import union_all
-from wharfline.storage import staged
+from wharfline.operators.joins import lookup_join
+from wharfline.operators.partitioning import fixed_partitioning, measure
+from wharfline.storage import checkpointed, staged
 
 # The nodes found by this many hops are rewritten as one table, which keeps the plan short.
 LEVELS_PER_TABLE = 16
@@ -23,25 +23,25 @@ def nearest_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:
 
     `edges` lead from ``source`` to ``target``. Of several equally near roots the smallest is taken.
 
-    This is a breadth-first search from all roots at once. The edges are stored once, and each hop
-    joins only the newly reached nodes to them. While those are few, no edge is shuffled.
+    This is a breadth-first search from all roots at once. The edges are partitioned once, and each
+    hop shuffles only the targets of the newly reached nodes, combined by target.
     """
-    edges = staged(edges.select(F.col("source").alias("node"), "target"))
-    frontier, size = measure(roots.selectExpr("node", "0 AS depth", "node AS root").distinct())
-    levels = [frontier]
-    while size:
-        offers = lookup_join(edges, frontier, ["node"], "inner", lookup_bytes=size)
-        offers, size = measure(
-            offers.groupBy(F.col("target").alias("node")).agg(
+    edges, size = measure(edges.select(F.col("source").alias("node"), "target"), staged)
+    frontier, left = measure(roots.selectExpr("node", "0 AS depth", "node AS root").distinct())
+    with fixed_partitioning(edges.sparkSession, size):
+        edges = checkpointed(edges.repartition("node"))
+        levels = [checkpointed(frontier.repartition("node"))]
+        while left:
+            steps = edges.join(frontier.hint("shuffle_hash"), "node")
+            offers = steps.groupBy(F.col("target").alias("node")).agg(
                 (F.min("depth") + 1).alias("depth"), F.min("root").alias("root")
             )
-        )
-        known = prefilter(union_all(levels).select("node"), offers, ["node"], size)
-        frontier, size = measure(offers.join(known, "node", "left_anti"))
-        levels.append(frontier)
-        if len(levels) > LEVELS_PER_TABLE:
-            levels = [staged(union_all(levels))]
-    return union_all(levels)
+            known = reduce(DataFrame.union, levels).select("node")
+            frontier, left = measure(offers.join(known.hint("shuffle_hash"), "node", "left_anti"))
+            levels.append(frontier)
+            if len(levels) > LEVELS_PER_TABLE:
+                levels = [checkpointed(reduce(DataFrame.union, levels).repartition("node"))]
+    return reduce(DataFrame.union, levels)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Weighted PageRank by power iteration: one join and one sum per step, at any size of graph."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.operators.joins import lookup_join
-from wharfline.operators.partitioning import measure
-from wharfline.storage import observed, staged
+from wharfline.operators.partitioning import fixed_partitioning, measure
+from wharfline.storage import checkpointed, observed, staged
 
 STEPS_PER_CHECKPOINT = 8
 
@@ -37,20 +39,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     shares = leaving.select("node", "target", damping * F.col("weight") / F.col("outgoing"))
     # A loop without a share keeps every node in the sums, and hands it its mass of the step before.
     loops = nodes.selectExpr("node", "node AS target", "double(NULL) AS share")
-    links = staged(loops.union(shares))
+    links, size = measure(loops.union(shares), staged)
 
     masses = nodes.select("node", F.lit(1 / (1 - damping)).alias("mass"))
-    while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            masses = _step(masses, links)
-        masses, totals = observed(masses, staged, mass=F.sum("mass"), change=F.sum("change"))
-        if 2 * damping * totals["change"] <= tolerance * (1 - damping) * totals["mass"]:
-            scores = masses.select("node", (F.col("mass") / totals["mass"]).alias("score"))
-            return nodes.join(scores, "node")
+    error_bound = math.inf
+    with fixed_partitioning(edges.sparkSession, size):
+        links = checkpointed(links.repartition("node"))
+        while error_bound > tolerance:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                masses = _step(masses, links)
+            masses, totals = observed(masses, mass=F.sum("mass"), change=F.sum("change"))
+            error_bound = 2 * damping / (1 - damping) * totals["change"] / totals["mass"]
+    scores = masses.select("node", (F.col("mass") / totals["mass"]).alias("score"))
+    return nodes.join(scores, "node")
 
 
 def _step(masses: DataFrame, links: DataFrame) -> DataFrame:
-    """The steps of one plan share one shuffle of the links; the masses are partitioned already."""
+    """Both sides are partitioned by node already, so only the sums per target are shuffled."""
     mass = F.expr("1 + zeroifnull(sum(share * mass))")
     change = F.abs(mass - F.expr("sum(if(share IS NULL, mass, 0))"))
     flows = links.join(masses.hint("shuffle_hash"), "node").select("target", "share", "mass")

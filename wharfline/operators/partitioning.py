@@ -1,17 +1,20 @@
 """Size checks, and the repartitioning that keeps one large file from occupying one task."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from wharfline.functions import ColumnOrName, quoted
-from wharfline.session import SHUFFLE_WIDTH
+from wharfline.session import SHUFFLE_WIDTH, settings
 from wharfline.storage import checkpointed, count_row_groups, observed
 
 # Below this much input, one more task costs more than it saves.
 MIN_TASK_BYTES = 128 << 10
+# A loop has no more partitions than it has this much data for.
+MIN_LOOP_TASK_BYTES = 1 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -51,6 +54,17 @@ def measure(
     return frame, seen["size"] or 0
 
 
+def fixed_partitioning(spark: SparkSession, size: int) -> AbstractContextManager:
+    """Settings for a loop over `size` bytes, under which all its shuffles have one fixed width.
+
+    A checkpoint then remembers how it is partitioned, so a table that is partitioned once can be
+    joined in every step without being shuffled again.
+    """
+    width = min(size // MIN_LOOP_TASK_BYTES + 2, shuffle_partitions(spark))
+    unchanging = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    return settings(spark, {SHUFFLE_WIDTH: width, **unchanging})
+
+
 def spread(raw: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Share out a table of files or lines by `keys`, if its scan would leave cores idle.
 

@@ -1,5 +1,7 @@
 """Picking listed files by the time their server says they were last modified."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,12 @@ TARGET_MINUTE = "2024-01-19 15:45"
 
 def modified_in_minute(files: DataFrame, minute: str) -> DataFrame:
     """The received files whose Last-Modified header, as ``modified_at``, lies in a GMT minute."""
-    received = files.where(F.col("http_status") == HTTP_OK)
+    start = datetime.fromisoformat(minute).replace(second=0)
+    # This plain test reaches the scan, which can then skip the bodies of other files.
+    shows_minute = F.col("last_modified").contains(f"{start:%Y %H:%M}:")
+    received = files.where((F.col("http_status") == HTTP_OK) & shows_minute)
     dated = received.withColumn("modified_at", parse_http_date("last_modified"))
-    return dated.where(F.floor(seconds_between(time_literal(minute), "modified_at") / 60) == 0)
+    return dated.where(F.floor(seconds_between(time_literal(str(start)), "modified_at") / 60) == 0)
 
 
 def links_to(pages: DataFrame, files: DataFrame) -> DataFrame:
