@@ -29,6 +29,7 @@ UNKNOWN = "unknown"
 
 LONGEST_GRAM = 3
 PENALTY = 1e-4
+PARAGRAPHS_PER_STEP = 1 << 15
 # One example in this many is kept from the fit, for the calibration.
 HELD_OUT_EVERY = 4
 _TEMPERATURES = np.geomspace(0.5, 4, 13)
@@ -91,6 +92,16 @@ class LicenseClassifier:
         """For each paragraph, the calibrated probability of each of the `families`."""
         return _calibrated(self._model.logits(self._features(paragraphs)), *self._calibration)
 
+    def predictions(
+        self, paragraphs: pa.Array, max_unknown: float
+    ) -> Iterator[tuple[int, str, float]]:
+        """Position, likeliest family and its probability, of each paragraph that is not unknown."""
+        for first in range(0, len(paragraphs), PARAGRAPHS_PER_STEP):
+            probabilities = self.probabilities(paragraphs.slice(first, PARAGRAPHS_PER_STEP))
+            for at in np.flatnonzero(probabilities[:, 0] < max_unknown):
+                best = 1 + probabilities[at, 1:].argmax()
+                yield first + at, self.families[best], probabilities[at, best]
+
     def similarity(self, paragraph: str, family: str) -> float:
         """How much the paragraph has of the family's best template, from 0 to 1.
 
@@ -165,13 +176,10 @@ def _find_notices(
     lengths = pc.utf8_length(paragraphs).to_numpy().astype(np.int64)
     starts = np.cumsum(lengths + 1) - lengths - 1
     starts -= starts[lists.offsets.to_numpy()[owners]]
-    probabilities = classifier.probabilities(paragraphs)
     findings = [[] for _ in range(len(texts))]
-    for at in np.flatnonzero(probabilities[:, 0] < max_unknown):
-        best = 1 + probabilities[at, 1:].argmax()
-        family = classifier.families[best]
+    for at, family, probability in classifier.predictions(paragraphs, max_unknown):
         similarity = classifier.similarity(paragraphs[at].as_py(), family)
-        verdict = (family, probabilities[at, best], similarity, similarity >= min_similarity)
+        verdict = (family, probability, similarity, similarity >= min_similarity)
         findings[owners[at]].append((starts[at], starts[at] + lengths[at], *verdict))
     return pa.array(findings, pa.list_(pa.struct(_FINDING)))
 

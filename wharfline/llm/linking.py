@@ -29,8 +29,8 @@ from wharfline.storage import staged
 # A block has about this many items, or fewer where they take more than BLOCK_BYTES.
 BLOCK_ITEMS = 1024
 BLOCK_BYTES = 4 << 20
-# Overlaps are counted for this many elements at a time.
-COLUMNS_PER_PRODUCT = 4096
+# Overlaps are counted with matrices of about this many cells.
+CELLS_PER_PRODUCT = 1 << 22
 
 # What an operator computes of an item: a digest that only copies share, null if the item links
 # with nothing; the item's bytes; and the keys for its index.
@@ -98,7 +98,8 @@ def overlaps(sets: Sequence[np.ndarray], rows: np.ndarray, columns: np.ndarray)
     elements, _ = pd.factorize(np.concatenate(sets))
     is_shared = np.bincount(elements) > 1
     owners, elements = owners[is_shared[elements]], elements[is_shared[elements]]
-    products, places = np.divmod((np.cumsum(is_shared) - 1)[elements], COLUMNS_PER_PRODUCT)
+    width = CELLS_PER_PRODUCT // len(sets)
+    products, places = np.divmod((np.cumsum(is_shared) - 1)[elements], width)
     counts = np.zeros((len(rows), len(columns)))
     for product in range(products.max(initial=-1) + 1):
         own = products == product
