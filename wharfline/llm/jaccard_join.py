@@ -147,8 +147,9 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     """One row, with all its columns, of each document that `jaccard_classes` keeps."""
     documents = one_row_per_id(documents, "doc_id", "text")
     dropped = jaccard_classes(documents, forest).where("NOT kept").select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    return lookup_join(rows, dropped, ["doc_id"], "left_anti").select("row.*")
+    # The dropped ids grow with the corpus. Hashing them spares the texts a sort.
+    is_dropped = documents["doc_id"] == dropped["doc_id"]
+    return documents.join(dropped.hint("shuffle_hash"), is_dropped, "left_anti")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
