@@ -17,7 +17,7 @@ from wharfline.llm.names import GENDER_OF_NAME
 from wharfline.llm.personal_data import GROUPED_KINDS, find_mentions
 from wharfline.operators.joins import lookup_join, prefilter
 from wharfline.operators.partitioning import measure
-from wharfline.operators.shaping import union_all
+from wharfline.operators.shaping import keep_where, union_all
 from wharfline.storage import observed, staged
 
 MAX_ATTEMPTS = 64
@@ -44,7 +44,7 @@ def replace_personal_data(
     no_spans = F.array().cast(_SPANS).alias("spans")
     untouched = rows.where(F.size("mentions") == 0).select("row", no_spans)
     digest = F.unhex(F.sha2("row.text", 256))
-    touched = staged(rows.where(F.size("mentions") > 0).withColumn("digest", digest))
+    touched = staged(keep_where(rows, F.size("mentions") > 0).withColumn("digest", digest))
 
     mentions = touched.select("digest", F.inline("mentions")).distinct()
     surrogates = assign_surrogates(touched.select(F.inline("mentions")), key)
