@@ -4,7 +4,7 @@ Both run until they are done, with no limit on the number of passes. Their state
 shared folder as they go, so plans stay short and a lost executor costs only the last step.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -49,18 +49,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node joins its neighbour
     with the least hash, and what is left to connect shrinks geometrically, even for long chains.
-    Every other pass goes by the least id instead, which folds up dense parts at once. Each step
-    aggregates before its shuffle, so a hub takes one row per partition.
+    The first pass goes by the least id instead, which folds up dense parts at once. Later ones also
+    follow each choice two steps further. Each step aggregates before its shuffle, so a hub takes
+    one row per partition.
     """
     edges, size = measure(edges.select("source", "target"))
     merges = []
     for turn in count():
-        lot = F.xxhash64(F.lit(turn), "other") if turn % 2 else F.col("other")
+        lot = F.xxhash64(F.lit(turn), "other") if turn else F.col("other")
         both = F.explode(F.array("source", "target"))
         neighbours = edges.withColumn("node", both).withColumn("other", both)
         joined, joined_bytes = measure(
             neighbours.groupBy("node").agg(F.min_by("other", lot).alias("component"))
         )
+        if turn:
+            further = partial(_renamed, column="component", components=joined, size=joined_bytes)
+            joined, joined_bytes = measure(further(further(joined)))
         merges.append((joined, joined_bytes))
         for end in ("source", "target"):
             edges = _renamed(edges, end, joined, joined_bytes)
