@@ -89,5 +89,12 @@ def test_places_do_not_depend_on_the_partitioning(spark, encoder):
         assert_same_rows(pack_documents(documents(spark, rows), encoder, 32), expected)
 
 
+def test_pieces_of_one_length_are_numbered_by_many_tasks(spark, encoder):
+    rows = documents(spark, [(number, "one and the same text") for number in range(4000)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        pieces = pack_documents(rows, encoder).selectExpr("*", "spark_partition_id() AS task")
+        assert max(Counter(piece.task for piece in pieces.collect()).values()) < 1200
+
+
 def test_no_rows_give_no_rows(spark, encoder):
     assert not pack_documents(documents(spark, []), encoder).collect()

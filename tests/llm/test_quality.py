@@ -85,5 +85,11 @@ def test_each_kind_of_junk_gets_its_reason(spark):
     assert_same_rows(keep_quality(rows), (row for row in rows.collect() if row[0] not in reasons))
 
 
+@pytest.mark.parametrize("copied", [prose(120, 7), prose(120, 7).replace(" ", " | ")], ids=len)
+def test_a_text_that_fills_half_the_corpus_gets_no_clean_one_rejected(spark, copied):
+    rows = documents(spark, CLEAN + [(None, copied, "aa")] * len(CLEAN))
+    assert keep_quality(rows).dropna(subset="doc_id").count() == len(CLEAN)
+
+
 def test_no_rows_give_no_rows(spark):
     assert not judge_quality(documents(spark, [])).collect()

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpus import ODD_TEXTS, checksum, documents, prose
@@ -118,6 +119,21 @@ def test_only_shards_in_the_manifest_count_and_none_is_replaced(spark, tmp_path,
         write_token_files(rows, str(tmp_path), encoder)
 
 
+def test_tasks_that_die_half_way_change_nothing(spark, tmp_path, vocabularies, library):
+    class Failing(DocumentEncoder):
+        def encode(self, batches):
+            yield from super().encode(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up failure")
+
+    rows = [(number, prose(20, number)) for number in range(40)]
+    encoder = Failing(vocabularies / "word_bpe_49k.json", end_id=2)
+    manifest = write_token_files(documents(spark, rows), str(tmp_path), encoder)
+    assert len(list((tmp_path / "shards").iterdir())) > manifest.count()
+    found = read_token_files(spark, str(tmp_path)).drop("start")
+    assert_same_rows(found, ((number, ids_of(library, text)) for number, text in rows))
+
+
 def test_no_rows_give_an_empty_corpus(spark, tmp_path, encoder):
     assert not write_token_files(documents(spark, []), str(tmp_path), encoder).collect()
     assert not read_token_files(spark, str(tmp_path)).collect()

@@ -54,7 +54,7 @@ class QualityRules:
         min_words: a text with fewer words fails, and is not compared.
         max_repeat_percent: a text fails if more of its words lie in repeated three-word windows.
         max_char_distance: the limit for the character classes of a long text.
-        max_word_distance: the limit for the common words of a long text.
+        max_joint_distance: the limit for its common words and character classes together.
         chance_allowance: how many times the divergence expected by chance a text may add.
         common_words: the number of words in a reference; all others share one bin.
         prose_letter_share: a text feeds a reference if this much of its words is letters.
@@ -65,7 +65,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_char_distance: float = 0.3
-    max_word_distance: float = 0.3
+    max_joint_distance: float = 0.3
     chance_allowance: float = 2.5
     common_words: int = 24
     prose_letter_share: float = 0.9
@@ -269,6 +269,7 @@ def _judge(
     known = {None, *(reference.lang for reference in references)} if references else set()
     compared = np.array([lang in known for lang in languages.to_pylist()]) & ~measures.too_short
     by_chars, by_words = np.where(compared, _nearest(measures, references), np.nan)
+    by_both = np.hypot(by_chars, by_words)
 
     def beyond(distance: np.ndarray, limit: float, bins: int) -> np.ndarray:
         # The characters of a word go together, so words count as the draws of both histograms.
@@ -279,7 +280,7 @@ def _judge(
         "too_short": measures.too_short,
         "repetitive": measures.repetitive,
         "unusual_characters": beyond(by_chars, rules.max_char_distance, len(CHARACTER_CLASSES)),
-        "unusual_words": beyond(by_words, rules.max_word_distance, rules.common_words + 1),
+        "unusual_words": beyond(by_both, rules.max_joint_distance, rules.common_words + 1),
     }
     reason = np.select(list(failures.values()), list(failures), "")
     return struct_array(
