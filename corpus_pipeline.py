@@ -5,6 +5,8 @@ they were given. What a stage makes of nulls, repeated rows and the like is stat
 an empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from wharfline.llm.queries import surrogate_key, training_pieces
 from wharfline.llm.surrogates import replace_personal_data
 from wharfline.llm.tokenizing import ids_crc32
 from wharfline.operators.partitioning import spread
+from wharfline.session import build_session
 from wharfline.sources.tables import read_as_stored
 from wharfline.storage import staged
 
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, spread(staged(docs) if number else docs, "doc_id"), sf_dir)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
