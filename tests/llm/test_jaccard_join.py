@@ -54,6 +54,24 @@ def test_large_groups_keep_all_links_when_split_into_tiles(spark, monkeypatch):
     assert_same_rows(found, all_pairs(enumerate(texts)))
 
 
+def test_classes_alone_are_exact_without_comparing_all_of_a_group(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    class Counting(Forest):
+        def compare(self, texts, rows, columns):
+            compared.add(len(rows) * len(columns))
+            return super().compare(texts, rows, columns)
+
+    # Besides close copies, pairs that are near the group but link only with each other.
+    base = numbered(0, 100)
+    texts = [f"{base} end{number}" for number in range(600)]
+    texts += [f"{base} {prose(40, pair)} {end}" for pair in range(6) for end in "ab"]
+    monkeypatch.setattr(linking, "BLOCK_ITEMS", 16)
+    found = jaccard_classes(documents(spark, enumerate(texts)), Counting(), count_links=False)
+    assert_same_rows(found, ((n, *rest) for n, _, *rest in all_pairs(enumerate(texts))))
+    assert compared.value < len(texts) ** 2 / 8
+
+
 def test_odd_texts_and_the_threshold_itself(spark):
     texts = [*ODD_TEXTS * 2, numbered(0, 8), numbered(0, 9), numbered(20, 27), numbered(20, 28)]
     texts += ["Few Words", "few\n words"]

@@ -121,7 +121,9 @@ class Forest:
         return shared / (sizes[rows, None] + sizes[columns] - shared) >= self.threshold
 
 
-def jaccard_classes(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
+def jaccard_classes(
+    documents: DataFrame, forest: Forest = Forest(), count_links: bool = True
+) -> DataFrame:
     """Link the documents whose whole texts are similar, and put linked ones into one class.
 
     Words are split at ASCII white space and compared in lower case. A text with too few words for a
@@ -130,6 +132,10 @@ def jaccard_classes(documents: DataFrame, forest: Forest = Forest()) -> DataFram
     hash. A row without a ``doc_id`` has no links and no class, and is kept. Other columns are
     ignored, and an empty table gives no rows.
 
+    Args:
+        count_links: whether ``n_links`` is wanted. It takes time that grows with the square of the
+            number of different near copies in a group, which the classes alone do not.
+
     Returns:
         A row per document: ``doc_id``; ``n_links``, the other documents that are similar to it,
         copies included; ``class_id``, the smallest id that links lead to; and ``kept``, whether
@@ -139,14 +145,15 @@ def jaccard_classes(documents: DataFrame, forest: Forest = Forest()) -> DataFram
         F.col("doc_id").cast("long").alias("id"), valid_text("text").alias("item")
     )
     signature = map_texts(forest.sign, SIGNATURE, "item")
-    classes = link_similar(items, signature, forest.find_meetings, forest.compare)
-    return classes.selectExpr("id AS doc_id", "n_links", "class_id", "id <=> class_id AS kept")
+    classes = link_similar(items, signature, forest.find_meetings, forest.compare, count_links)
+    return classes.selectExpr("*", "id <=> class_id AS kept").withColumnRenamed("id", "doc_id")
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row, with all its columns, of each document that `jaccard_classes` keeps."""
     documents = one_row_per_id(documents, "doc_id", "text")
-    dropped = jaccard_classes(documents, forest).where("NOT kept").select("doc_id")
+    classes = jaccard_classes(documents, forest, count_links=False)
+    dropped = classes.where("NOT kept").select("doc_id")
     # The dropped ids grow with the corpus. Hashing them spares the texts a sort.
     is_dropped = documents["doc_id"] == dropped["doc_id"]
     return documents.join(dropped.hint("shuffle_hash"), is_dropped, "left_anti")

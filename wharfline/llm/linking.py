@@ -12,6 +12,8 @@ Both similarity operators work in these steps:
    A pair counts only in the first neighbourhood that it shares.
 5. A tile reports one row per linked item: its number of links, and the smallest id that it is
    connected to. Those rows add up to the link counts and connect into the classes.
+
+Counting links takes every tile. The classes alone do not: see `_connect`.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 
 from wharfline.operators.graphs import connected_components
 from wharfline.operators.joins import lookup_join
+from wharfline.operators.partitioning import measure
+from wharfline.operators.ranking import first_per_group, most_first
 from wharfline.storage import staged
 
 # A block has about this many items, or fewer where they take more than BLOCK_BYTES.
@@ -35,6 +39,7 @@ CELLS_PER_PRODUCT = 1 << 22
 # What an operator computes of an item: a digest that only copies share, null if the item links
 # with nothing; the item's bytes; and the keys for its index.
 SIGNATURE = "fingerprint binary, size long, keys array<long>"
+_TILE = ("neighbourhood", "row_block", "column_block")
 
 # Says which of the items at some positions are linked with which of those at others.
 Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
@@ -45,6 +50,7 @@ def link_similar(
     signature: Column,
     find_meetings: Callable[[DataFrame], DataFrame],
     compare: Comparison,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each ``id`` of an ``item``, its ``n_links`` and the smallest id it reaches, ``class_id``.
 
@@ -54,6 +60,7 @@ def link_similar(
         signature: the `SIGNATURE` of an ``item``.
         find_meetings: turns ``id`` and ``keys`` into ``id`` and ``anchor``, for all members of each
             bucket that has several.
+        count_links: without this, ``n_links`` is left out and large groups cost far less.
     """
     items = one_row_per_id(items, "id", "item")
     signed = staged(items.select("id", signature.alias("signature")).select("id", "signature.*"))
@@ -62,12 +69,8 @@ def link_similar(
         .groupBy("fingerprint", "keys")
         .agg(F.min("id").alias("id"), F.max("size").alias("size"), F.count("*").alias("copies"))
     )
-    members = _neighbourhoods(find_meetings(originals.select("id", "keys")), originals)
-    found = staged(
-        _tiles(members, items)
-        .groupBy("neighbourhood", "row_block", "column_block")
-        .applyInArrow(lambda tile: _verify(compare, tile), "id long, links long, hub long")
-    )
+    members = _neighbourhoods(find_meetings(originals.select("id", "keys")), originals, items)
+    found = _verify_tiles(members, compare) if count_links else _connect(members, compare)
     linked = originals.drop("keys", "size").join(_classes(found), "id", "left")
     known = linked.where("copies > 1 OR links > 0").select(
         "fingerprint",
@@ -75,9 +78,10 @@ def link_similar(
         F.coalesce("class_id", "id").alias("class_id"),
     )
     rows = signed.selectExpr("id", "if(id IS NOT NULL, fingerprint, NULL) AS fingerprint")
-    return lookup_join(rows, known, ["fingerprint"]).selectExpr(
+    classes = lookup_join(rows, known, ["fingerprint"]).selectExpr(
         "id", "zeroifnull(n_links) AS n_links", "coalesce(class_id, id) AS class_id"
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -109,35 +113,73 @@ def overlaps(sets: Sequence[np.ndarray], rows: np.ndarray, columns: np.ndarray)
     return counts
 
 
-def _neighbourhoods(meetings: DataFrame, originals: DataFrame) -> DataFrame:
-    """Each ``id`` with each ``neighbourhood`` that it is in, and with its ``earlier`` ones."""
+def _neighbourhoods(meetings: DataFrame, originals: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``item`` with each ``neighbourhood`` that it is in, and with its ``earlier`` ones.
+
+    Its ``share`` says how much of a block it fills.
+    """
     # An item has at most one anchor per key, which bounds both of these sets.
     anchors = staged(meetings.groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
     leaders = anchors.selectExpr("id AS anchor", "array_min(anchors) AS leader")
+    share = F.least(F.greatest(F.col("size") / BLOCK_BYTES, F.lit(1 / BLOCK_ITEMS)), F.lit(1))
     return staged(
         lookup_join(anchors.selectExpr("id", "explode(anchors) AS anchor"), leaders, ["anchor"])
         .groupBy("id")
         .agg(F.array_sort(F.collect_set("leader")).alias("leaders"))
-        .join(originals.select("id", "size", "copies"), "id")
+        .join(originals.select("id", "copies", share.alias("share")), "id")
+        .hint("shuffle_hash")
+        .join(items, "id")
         .select("*", F.posexplode("leaders").alias("place", "neighbourhood"))
-        .selectExpr("id", "size", "copies", "neighbourhood", "slice(leaders, 1, place) AS earlier")
+        .withColumns({"earlier": F.slice("leaders", 1, "place"), "settled": F.lit(False)})
+        .drop("leaders", "place")
     )
 
 
-def _tiles(members: DataFrame, items: DataFrame) -> DataFrame:
-    """Each member with its ``item``, once for every tile that its ``block`` is part of."""
-    share = F.least(F.greatest(F.col("size") / BLOCK_BYTES, F.lit(1 / BLOCK_ITEMS)), F.lit(1))
-    sizes = members.groupBy("neighbourhood").agg(F.ceil(F.sum(share)).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    return (
-        lookup_join(members, sizes.where("blocks > 1"), ["neighbourhood"])
-        .hint("shuffle_hash")
-        .join(items, "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+def _connect(members: DataFrame, compare: Comparison) -> DataFrame:
+    """Verify only as many tiles as it takes to get the same classes as with all of them.
+
+    Blocks are random samples of their neighbourhood, so comparing each with itself and the next
+    already connects most of a group of near copies. That largest class is then settled, and only
+    the others are compared with everyone. The cost grows with the group times those few.
+    """
+    found = _verify_tiles(members, compare, adjacent_only=True)
+    sizes = members.groupBy("neighbourhood").agg(F.sum("share").alias("blocks"))
+    large, size = measure(sizes.where("blocks > 1"))
+    if not size:
+        return found
+    inside = lookup_join(members, large, ["neighbourhood"], "left_semi", lookup_bytes=size)
+    inside = staged(inside.join(_classes(found), "id", "left"))
+    counts = inside.dropna(subset="class_id").groupBy("neighbourhood", "class_id").count()
+    largest = first_per_group(counts, ["neighbourhood"], most_first("count", "class_id"))
+    marked = lookup_join(inside, largest, ["neighbourhood", "class_id"])
+    return found.union(_verify_tiles(marked.withColumn("settled", F.isnotnull("count")), compare))
+
+
+def _verify_tiles(
+    members: DataFrame, compare: Comparison, adjacent_only: bool = False
+) -> DataFrame:
+    """Per tile and linked ``id``, its ``links`` and ``hub``. No two ``settled`` members meet."""
+    sizes = members.groupBy("neighbourhood").agg(
+        F.expr("ceil(sum(if(settled, 0, share))) AS open_blocks"),
+        F.expr("ceil(sum(if(settled, share, 0))) AS settled_blocks"),
+    )
+    unusual = sizes.where("open_blocks != 1 OR settled_blocks > 0")
+    block = "if(settled, open_blocks + pmod(lot, settled_blocks), pmod(lot, open_blocks))"
+    first, last = "0", "open_blocks + if(settled, 0, settled_blocks) - 1"
+    if adjacent_only:
+        first, last = f"greatest({first}, block - 1)", f"least({last}, block + 1)"
+    return staged(
+        lookup_join(members, unusual, ["neighbourhood"])
+        .fillna({"open_blocks": 1, "settled_blocks": 0})
+        .where("open_blocks > 0")
+        .withColumn("lot", F.xxhash64("id"))
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.expr(f"explode(sequence({first}, {last}))"))
         .withColumn("row_block", F.least("block", "other"))
         .withColumn("column_block", F.greatest("block", "other"))
-        .drop("size", "blocks", "other")
+        .select(*_TILE, "block", "id", "copies", "earlier", "item")
+        .groupBy(*_TILE)
+        .applyInArrow(lambda tile: _verify(compare, tile), "id long, links long, hub long")
     )
 
 
