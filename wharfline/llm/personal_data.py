@@ -93,6 +93,14 @@ _DETECTORS = (
         "phone",
         r"(?a)(?<![\w+])\+(?:[17]|[2-9]\d\d(?=\D)|[2-9]\d)[ .-]?(\(?\d(?:\)?[ .-]?\d){6,11})\b",
     ),
+    _Detector(
+        "phone",
+        r"(?a)(?<![\w.,-])0([1-9](?:[ .]\d\d){4}|[1-9]\d{1,3}[ /-]\d{3,4} ?\d{3,4})\b",
+    ),
+    _Detector(
+        "street",
+        r"\b(\d{1,5}(?: [A-Z][a-z]++){1,3}) (?:Street|Road|Avenue|Lane|Drive|Boulevard)\b",
+    ),
 )
 
 _CAPITALISED = r"\p{Lu}(?:'\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
@@ -113,9 +121,10 @@ _PERSON_HINT = rf"(?:{_TITLES}|{_GIVEN_NAMES})\.? \p{{Lu}}"
 def find_mentions(text: ColumnOrName) -> Column:
     """The `Mention` list of a whole text, in order. A null or empty text has none.
 
-    It finds e-mail addresses, phone numbers, IP addresses, US social security numbers, payment
-    cards and bank accounts with right check digits, keys and passwords, and people. A person is
-    found by a title or a listed given name, and from then on also by each part of the name alone.
+    It finds e-mail addresses, phone numbers, English street addresses, IP addresses, US social
+    security numbers, payment cards and bank accounts with right check digits, keys and passwords,
+    and people. A person is found by a title or a listed given name, and throughout that text also
+    by each part of the name alone.
     """
     return map_texts(_mention_lists, _MENTIONS, text)
 

@@ -113,7 +113,7 @@ def _apply_edits(texts: pa.Array, edit_lists: pa.Array) -> pa.Array:
 
 def _written_like(original: str, kind: str, surrogate: str) -> str:
     """Give a surrogate the grouping and the case of the mention that it replaces."""
-    if kind in NAME_KINDS:
+    if kind in (*NAME_KINDS, "street"):
         return surrogate.title()
     if kind in GROUPED_KINDS:
         signs = iter(surrogate)
