@@ -40,7 +40,8 @@ def infer_columns(lines: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
     sql_types = [data_type.removesuffix("_ntz") for data_type in PLAIN_TYPES]
     inferred = first_fitting("fits", sql_types, "string")
     overridden = (F.when(F.col("col") == name, data_type) for name, data_type in overrides.items())
-    return columns.join(seen, ["file_path", "pos"], "left").select(
+    # Both sides can be far larger than the compressed lines, by which Spark would size them.
+    return columns.join(seen.hint("merge"), ["file_path", "pos"], "left").select(
         "file_path",
         (F.col("pos") + 1).alias("position"),
         file_stem("file_path").alias("table_name"),
@@ -110,7 +111,7 @@ def csv_inferred_scan(
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "column_name", "column_type")))
     layouts = columns.groupBy("file_path").agg(in_order.alias("columns"))
-    records = fitting_records(lines, read_headers(lines).join(layouts, "file_path"))
+    records = fitting_records(lines, read_headers(lines).join(layouts.hint("merge"), "file_path"))
 
     def fits(text: str, kind: str) -> str:
         cases = (f"WHEN '{own}' THEN {conversion(text, types[own])} IS NOT NULL" for own in types)

@@ -4,7 +4,7 @@ Separator, quote, header, number and date formats are decided per file from all
 from a sample. Each decision is an aggregate, so a long file is examined by all tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfline.functions.delimited import BYTE_ORDER_MARK, count_fields, split_fields
@@ -39,7 +39,7 @@ def detect_dialects(lines: DataFrame, skip_preamble: bool = False) -> DataFrame:
     outlines = lines.groupBy(*FILE, outline.alias("outline")).agg(
         F.count("*").alias("lines"),
         F.min("line_no").alias("top_no"),
-        F.min_by(F.xxhash64("line_text"), "line_no").alias("top_hash"),
+        F.min_by(_line_hash(), "line_no").alias("top_hash"),
     )
     trials = [
         F.struct(
@@ -91,10 +91,10 @@ def split_lines(lines: DataFrame, dialects: DataFrame) -> DataFrame:
         for quote in QUOTES
     )
     split = lookup_join(lines, dialects, FILE, "inner").withColumn("fields", F.coalesce(*splits))
-    return split.selectExpr(
+    return split.withColumn("on_top", _line_hash() == F.col("top_hash")).selectExpr(
         *FILE,
         "line_no",
-        "xxhash64(line_text) = top_hash AS on_top",
+        "on_top",
         "if(size(fields) = width, fields, NULL) AS fields",
         "if(size(fields) = width, NULL, line_text) AS rejected",
     )
@@ -122,7 +122,7 @@ def detect_columns(split: DataFrame, dialects: DataFrame) -> DataFrame:
     top_bits = F.when(~has_header, top)
     columns = (
         _column_evidence(split)
-        .join(dialects, FILE)
+        .join(dialects.hint("merge"), FILE)
         .withColumn("has_header", is_clear | only_text | (only_labels & has_text & in_turn))
         .withColumn("header_in_doubt", ~is_clear & only_labels)
         .withColumn("fits", F.coalesce(top_bits.bitwiseAND(below), top_bits, below))
@@ -165,6 +165,11 @@ def rejected_lines(split: DataFrame) -> DataFrame:
     return split.dropna(subset="rejected").selectExpr(*FILE, "line_no", "rejected AS line_text")
 
 
+def _line_hash() -> Column:
+    """Equal for lines that differ only in their quoting."""
+    return F.xxhash64(F.translate("line_text", QUOTES, ""))
+
+
 def _column_evidence(split: DataFrame) -> DataFrame:
     """Per file and column, the formats that fit its ``top`` value, all ``below`` it, and ``some``.
 
