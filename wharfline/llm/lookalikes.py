@@ -11,7 +11,8 @@ from wharfline.llm.personal_data import iban_remainder, luhn_remainder
 
 NAME_KINDS = (FEMALE, MALE, GIVEN, FAMILY)
 
-# Where the length is free, a surrogate grows by a character after this many collisions.
+# A large corpus can use up all short values of a kind. So where the length is free, a surrogate
+# grows after this many collisions.
 ATTEMPTS_PER_LENGTH = 4
 
 
@@ -29,7 +30,12 @@ def invent(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         if script:
             return _made_up_name(random, script, kind, len(value) + growth)
     if kind == "ipv4":
-        return ".".join(_octet(random, len(octet)) for octet in value.split("."))
+        return ".".join(_octet(random, len(octet), growth) for octet in value.split("."))
+    if kind == "ipv6":
+        groups = (own and own.rjust(min(len(own) + growth, 4), "a") for own in value.split(":"))
+        return _scrambled(random, ":".join(groups), is_hexadecimal=True)
+    if kind == "ssn":
+        return _scrambled(random, value)
     if kind == "card":
         body = value[0] + _scrambled(random, value[1:-1])
         return f"{body}{-luhn_remainder(body + '0') % 10}"
@@ -40,9 +46,7 @@ def invent(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         mailbox, domain, suffix = re.fullmatch(r"(.*)@(.*)(\..*)", value).groups()
         mailbox = _scrambled(random, mailbox + "0" * growth)
         return f"{mailbox}@{invent(key, 'domain', domain)}{suffix}"
-    if kind in ("ssn", "ipv6"):
-        growth = 0
-    is_hexadecimal = kind in ("secret", "ipv6") and set(value) <= set(string.hexdigits + ":-")
+    is_hexadecimal = kind == "secret" and set(value) <= set(string.hexdigits + "-")
     return _scrambled(random, value + value[-1] * growth, is_hexadecimal)
 
 
@@ -58,8 +62,9 @@ def _made_up_name(random: Random, script: Script, kind: str, length: int) -> str
     return "".join(map(random.choice, pattern)) + script.endings.get(kind, "")
 
 
-def _octet(random: Random, digits: int) -> str:
-    return str(random.randrange(10 ** (digits - 1), min(10**digits, 255)))
+def _octet(random: Random, digits: int, growth: int) -> str:
+    fewest, most = max(digits - growth, 1), digits + growth
+    return str(random.randrange(10 ** (fewest - 1), min(10**most, 255)))
 
 
 def _scrambled(random: Random, value: str, is_hexadecimal: bool = False) -> str:
