@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, table_rows
 from wharfline.llm import linking
 from wharfline.llm.embedding_dedup import CrossPolytopeIndex, embedding_classes, hadamard
 from wharfline.llm.queries import embedding_duplicates
+from wharfline.session import settings
 
 
 def embeddings(spark, rows):
@@ -70,6 +71,16 @@ def test_a_large_group_keeps_all_links_when_split_into_tiles(spark, monkeypatch)
     assert_same_rows(found, all_pairs(range(600), vectors))
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_small_groups_keep_their_links_wherever_a_batch_ends(spark, batch_rows):
+    random = np.random.default_rng(5)
+    centres = np.repeat(random.normal(size=(60, 64)), random.integers(1, 12, 60), axis=0)
+    vectors = random.permutation(centres + 0.2 * random.normal(size=centres.shape))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = embedding_classes(embeddings(spark, enumerate(vectors)))
+        assert_same_rows(found, all_pairs(range(len(vectors)), vectors))
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]] * 2
     rows = [(1, [1e300, 1e300]), (2, [1e-300, 1.1e-300]), (2, [1e-300, 1.1e-300]), (3, [1, 1, 0])]

@@ -8,15 +8,16 @@ Both similarity operators work in these steps:
 3. The same near copies meet in many buckets. So buckets whose anchors have the same smallest anchor
    become one *neighbourhood*, and an item travels once to each of its few neighbourhoods.
 4. A neighbourhood is cut into blocks of bounded size, and each pair of blocks is one *tile*, which
-   a task verifies by matrix products. A large group of near copies thus spreads over many tasks.
-   A pair counts only in the first neighbourhood that it shares.
+   a task verifies by matrix products. A large group of near copies thus spreads over many tasks,
+   while small tiles share a product. A pair counts only in the first neighbourhood that it shares.
 5. A tile reports one row per linked item: its number of links, and the smallest id that it is
    connected to. Those rows add up to the link counts and connect into the classes.
 
 Counting links takes every tile. The classes alone do not: see `_connect`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wharfline.llm.batches import slices
 from wharfline.operators.graphs import connected_components
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.partitioning import measure
@@ -33,6 +35,8 @@ from wharfline.storage import staged
 # A block has about this many items, or fewer where they take more than BLOCK_BYTES.
 BLOCK_ITEMS = 1024
 BLOCK_BYTES = 4 << 20
+# Most tiles hold a few items. They are verified in pools, of which this many would fill a block.
+POOLS_PER_BLOCK = 16
 # Overlaps are counted with matrices of about this many cells.
 CELLS_PER_PRODUCT = 1 << 22
 
@@ -177,21 +181,50 @@ def _verify_tiles(
         .withColumn("other", F.expr(f"explode(sequence({first}, {last}))"))
         .withColumn("row_block", F.least("block", "other"))
         .withColumn("column_block", F.greatest("block", "other"))
-        .select(*_TILE, "block", "id", "copies", "earlier", "item")
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _verify(compare, tile), "id long, links long, hub long")
+        .select(*_TILE, "block", "id", "copies", "share", "earlier", "item")
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "id")
+        .mapInArrow(partial(_verify_pools, compare), "id long, links long, hub long")
     )
 
 
-def _verify(compare: Comparison, tile: pa.Table) -> pa.Table:
-    tile = tile.sort_by("id")
-    ids, copies, block = (tile[name].to_numpy() for name in ("id", "copies", "block"))
-    rows = np.flatnonzero(block == tile["row_block"][0].as_py())
-    columns = np.flatnonzero(block == tile["column_block"][0].as_py())
-    linked = compare(tile["item"].combine_chunks(), rows, columns)
-    linked &= overlaps(tile["earlier"].to_numpy(), rows, columns) == 0
-    if np.array_equal(rows, columns):
-        linked = np.triu(linked, 1)
+def _verify_pools(
+    compare: Comparison, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for tiles in _whole_tiles(batches):
+        bounds = np.append(_tile_starts(tiles), len(tiles))
+        sizes = np.add.reduceat(tiles["share"].to_numpy(), bounds[:-1]) * BLOCK_BYTES
+        for pool in slices(sizes.astype(np.int64), BLOCK_BYTES // POOLS_PER_BLOCK):
+            yield from _verify(compare, tiles[bounds[pool.start] : bounds[pool.stop]]).to_batches()
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that none ends within a tile."""
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        if last := _tile_starts(rows)[-1]:
+            yield rows[:last]
+        waiting = rows[last:].to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _tile_starts(rows: pa.Table) -> np.ndarray:
+    keys = np.column_stack([rows[name].to_numpy() for name in _TILE])
+    return np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+
+
+def _verify(compare: Comparison, pool: pa.Table) -> pa.Table:
+    """The links within each of some whole tiles, whose rows are in order of tile and ``id``."""
+    ids, copies, block = (pool[name].to_numpy() for name in ("id", "copies", "block"))
+    tile = np.searchsorted(_tile_starts(pool), np.arange(len(pool)), side="right")
+    rows = np.flatnonzero(block == pool["row_block"].to_numpy())
+    columns = np.flatnonzero(block == pool["column_block"].to_numpy())
+    linked = compare(pool["item"].combine_chunks(), rows, columns)
+    linked &= tile[rows, None] == tile[columns]
+    linked &= (block[rows, None] != block[columns]) | (rows[:, None] < columns)
+    linked &= overlaps(pool["earlier"].to_numpy(), rows, columns) == 0
     links = np.zeros(len(ids), np.int64)
     links[rows] += linked @ copies[columns]
     links[columns] += copies[rows] @ linked
