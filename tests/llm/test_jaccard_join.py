@@ -90,7 +90,7 @@ def test_other_thresholds_and_shingles(spark):
 
 def test_prefixes_shorten_only_until_they_reach_a_crowd(spark):
     labels = {1: 0x400, 2: 0x7FF, 3: 0x800, 4: 0x801, 5: 0x820, 6: 0x820, 7: 0x821, 8: 0x840}
-    rows = spark.createDataFrame([(n, [key]) for n, key in labels.items()], ["id", "keys"])
+    rows = spark.createDataFrame([(n, [key]) for n, key in labels.items()], ["id", "sketch"])
     meetings = Forest(crowd=2).find_meetings(rows)
     assert_same_rows(meetings, [(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 5)])
 

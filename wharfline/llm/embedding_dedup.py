@@ -18,9 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.llm.batches import slices, struct_array
-from wharfline.llm.linking import SIGNATURE, link_similar
+from wharfline.llm.batches import struct_array
+from wharfline.llm.linking import link_similar
 from wharfline.operators.joins import salted_join
+from wharfline.storage import staged
 
 # A hash looks at this many coordinates of a turned vector, whatever the vector's length.
 AXES = 64
@@ -33,7 +34,9 @@ VECTORS_PER_STEP = 64
 # The number of made-up pairs on which the recall of one table is measured.
 TRIAL_PAIRS = 2048
 
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_SIGNATURE = "fingerprint binary, size long, sketch binary"
+# Half precision turns a direction by under a thousandth of a radian, far less than a link may.
+_SKETCH_TYPE = np.dtype("<f2")
 
 
 def embedding_classes(
@@ -56,7 +59,7 @@ def embedding_classes(
     """
     items = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS item")
     index = CrossPolytopeIndex.tuned(items.count(), threshold, recall, probes)
-    signature = F.arrow_udf(index.sign, SIGNATURE)("item")
+    signature = F.arrow_udf(_sign, _SIGNATURE)("item")
     return link_similar(items, signature, index.find_meetings, index.compare).selectExpr(
         "id AS vec_id", "n_links", "class_id AS component_id", "id <=> class_id AS kept"
     )
@@ -99,32 +102,22 @@ class CrossPolytopeIndex:
         nearest = np.take_along_axis(turned, axes, axis=2)
         vertices = (2 * axes + (nearest < 0)).astype(np.uint64)
         gaps = (np.abs(nearest[:, :, :1]) - np.abs(nearest)) ** 2
-        tables = np.arange(self.tables, dtype=np.uint64) + np.uint64(vectors.shape[1] << 32)
+        # Length, table and vertices are the digits of a key. Unscrambled, keys compress well.
+        tables = np.arange(self.tables, dtype=np.uint64) + vectors.shape[1] * self.tables
         keys = np.tile(tables, len(vectors))[:, None]
         costs = np.zeros(keys.shape, np.float32)
         for part in range(self.hashes):
-            keys = (keys[:, :, None] * _MIXER + vertices[:, None, part]).reshape(len(keys), -1)
+            keys = (keys[:, :, None] * 2 * AXES + vertices[:, None, part]).reshape(len(keys), -1)
             costs = (costs[:, :, None] + gaps[:, None, part]).reshape(len(keys), -1)
             best = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
             keys, costs = np.take_along_axis(keys, best, 1), np.take_along_axis(costs, best, 1)
         return keys.view(np.int64).reshape(len(vectors), -1)
 
-    def sign(self, vectors: pa.Array) -> pa.Array:
-        """The `SIGNATURE` of each vector."""
-        fingerprints, keys = [None] * len(vectors), [None] * len(vectors)
-        for rows, units in _directions(vectors):
-            for step in slices(np.ones(len(rows), int), VECTORS_PER_STEP):
-                for row, own, unit in zip(rows[step], self.keys(units[step]), units[step]):
-                    fingerprints[row], keys[row] = xxhash.xxh3_128_digest(unit), own
-        return struct_array(
-            fingerprint=pa.array(fingerprints, pa.binary()),
-            size=pc.multiply(pc.list_value_length(vectors).cast(pa.int64()), 8),
-            keys=pa.array(keys, pa.list_(pa.int64())),
-        )
-
     def find_meetings(self, vectors: DataFrame) -> DataFrame:
         """Each ``id`` with the ``anchor`` of each bucket where it meets one that lives there."""
-        visits = vectors.select("id", F.posexplode("keys").alias("probe", "bucket"))
+        keys = F.arrow_udf(self._keys_of_sketches, "array<long>")("sketch")
+        keyed = staged(vectors.select("id", keys.alias("keys")))
+        visits = keyed.select("id", F.posexplode("keys").alias("probe", "bucket"))
         homes = visits.where(F.col("probe") % self.probes == 0)
         buckets = homes.groupBy("bucket").agg(F.min("id").alias("anchor"))
         met = salted_join(visits.drop("probe"), buckets, ["bucket"], "inner").where("id != anchor")
@@ -139,6 +132,16 @@ class CrossPolytopeIndex:
             linked |= units[rows] @ units[columns].T >= self.threshold
         return linked
 
+    def _keys_of_sketches(self, sketches: pa.Array) -> pa.Array:
+        keys = np.empty((len(sketches), self.tables * self.probes), np.int64)
+        sizes = pc.binary_length(sketches).to_numpy()
+        for size in np.unique(sizes):
+            alike = np.flatnonzero(sizes == size)
+            for rows in np.split(alike, range(VECTORS_PER_STEP, len(alike), VECTORS_PER_STEP)):
+                units = np.frombuffer(b"".join(sketches.take(rows).to_pylist()), _SKETCH_TYPE)
+                keys[rows] = self.keys(units.reshape(len(rows), -1))
+        return pa.array(list(keys), pa.list_(pa.int64()))
+
     def _turn(self, vectors: np.ndarray) -> np.ndarray:
         """`AXES` coordinates for every hash. One turn of a long vector serves several hashes."""
         width = max(1 << (vectors.shape[1] - 1).bit_length(), AXES)
@@ -164,6 +167,19 @@ def hadamard(values: np.ndarray) -> np.ndarray:
     return result
 
 
+def _sign(vectors: pa.Array) -> pa.Array:
+    """The signature of each vector. Its sketch is its direction, so that copies are hashed once."""
+    fingerprints, sketches = [None] * len(vectors), [None] * len(vectors)
+    for rows, units in _directions(vectors):
+        for row, unit, sketch in zip(rows, units, units.astype(_SKETCH_TYPE)):
+            fingerprints[row], sketches[row] = xxhash.xxh3_128_digest(unit), sketch.tobytes()
+    return struct_array(
+        fingerprint=pa.array(fingerprints, pa.binary()),
+        size=pc.multiply(pc.list_value_length(vectors).cast(pa.int64()), 8),
+        sketch=pa.array(sketches, pa.binary()),
+    )
+
+
 def _directions(vectors: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length of vector: the positions of the usable ones, and those scaled to length 1."""
     lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfline.llm.batches import map_texts, sorted_distinct, split_words, struct_array, valid_text
-from wharfline.llm.linking import SIGNATURE, link_similar, one_row_per_id, overlaps
+from wharfline.llm.linking import link_similar, one_row_per_id, overlaps
 from wharfline.operators.joins import lookup_join
 
 # A label is one 64-bit integer. Its stem, the prefix that is never shortened, is hashed into the
@@ -29,6 +29,7 @@ MAX_DIGITS = 3
 MAX_DEPTH = 16
 SHINGLES_PER_STEP = 1024
 
+_SIGNATURE = "fingerprint binary, size long, sketch array<long>"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,7 +72,7 @@ class Forest:
         return min(max(self.depth_for(self.crowded_recall) - self.stem_depth, 0), MAX_DIGITS)
 
     def sign(self, texts: pa.Array) -> pa.Array:
-        """The `SIGNATURE` of each text, with a label per tree as its keys."""
+        """The signature of each text for `link_similar`. Its sketch is a label per tree."""
         sets = shingle_sets(texts, self.shingle_words)
         shape = (self.stem_depth + self.digits, self.trees)
         factors = np.random.default_rng(self.seed).integers(0, 1 << 32, shape, np.uint32) | 1
@@ -90,7 +91,7 @@ class Forest:
         return struct_array(
             fingerprint=pa.array(fingerprints, pa.binary()),
             size=pc.binary_length(texts).cast(pa.int64()),
-            keys=pa.array(list(labels.view(np.int64)), pa.list_(pa.int64())),
+            sketch=pa.array(list(labels.view(np.int64)), pa.list_(pa.int64())),
         )
 
     def find_meetings(self, texts: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ class Forest:
         Leaves are counted first, so the sorted trie below a stem is small however many texts it
         holds, and each is climbed within one task.
         """
-        entries = texts.select("id", F.explode("keys").alias("label"))
+        entries = texts.select("id", F.explode("sketch").alias("label"))
         leaves = entries.groupBy("label").agg(F.count("*").alias("n"), F.min("id").alias("first"))
         climbed = leaves.repartition(_prefix(self.digits)).withColumn(
             "node", F.struct(F.col("n").alias("texts"), F.col("first").alias("anchor"))
@@ -144,7 +145,7 @@ def jaccard_classes(
     items = documents.select(
         F.col("doc_id").cast("long").alias("id"), valid_text("text").alias("item")
     )
-    signature = map_texts(forest.sign, SIGNATURE, "item")
+    signature = map_texts(forest.sign, _SIGNATURE, "item")
     classes = link_similar(items, signature, forest.find_meetings, forest.compare, count_links)
     return classes.selectExpr("*", "id <=> class_id AS kept").withColumnRenamed("id", "doc_id")
 

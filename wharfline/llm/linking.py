@@ -40,9 +40,6 @@ POOLS_PER_BLOCK = 16
 # Overlaps are counted with matrices of about this many cells.
 CELLS_PER_PRODUCT = 1 << 22
 
-# What an operator computes of an item: a digest that only copies share, null if the item links
-# with nothing; the item's bytes; and the keys for its index.
-SIGNATURE = "fingerprint binary, size long, keys array<long>"
 _TILE = ("neighbourhood", "row_block", "column_block")
 
 # Says which of the items at some positions are linked with which of those at others.
@@ -61,21 +58,22 @@ def link_similar(
     Ids are treated by `one_row_per_id`. A row without one has no links and a null class.
 
     Args:
-        signature: the `SIGNATURE` of an ``item``.
-        find_meetings: turns ``id`` and ``keys`` into ``id`` and ``anchor``, for all members of each
-            bucket that has several.
+        signature: a struct made from an ``item``: a ``fingerprint`` that only copies share, null
+            if it links with nothing; its ``size`` in bytes; and the ``sketch`` that is indexed.
+        find_meetings: turns ``id`` and ``sketch`` into ``id`` and ``anchor``, for all members of
+            each bucket that has several.
         count_links: without this, ``n_links`` is left out and large groups cost far less.
     """
     items = one_row_per_id(items, "id", "item")
     signed = staged(items.select("id", signature.alias("signature")).select("id", "signature.*"))
     originals = staged(
         signed.dropna(subset=["id", "fingerprint"])
-        .groupBy("fingerprint", "keys")
+        .groupBy("fingerprint", "sketch")
         .agg(F.min("id").alias("id"), F.max("size").alias("size"), F.count("*").alias("copies"))
     )
-    members = _neighbourhoods(find_meetings(originals.select("id", "keys")), originals, items)
+    members = _neighbourhoods(find_meetings(originals.select("id", "sketch")), originals, items)
     found = _verify_tiles(members, compare) if count_links else _connect(members, compare)
-    linked = originals.drop("keys", "size").join(_classes(found), "id", "left")
+    linked = originals.drop("sketch", "size").join(_classes(found), "id", "left")
     known = linked.where("copies > 1 OR links > 0").select(
         "fingerprint",
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
