@@ -85,6 +85,15 @@ def test_each_kind_of_junk_gets_its_reason(spark):
     assert_same_rows(keep_quality(rows), (row for row in rows.collect() if row[0] not in reasons))
 
 
+def test_a_short_list_of_rare_words_is_told_from_short_prose(spark):
+    # The list is made up for the test.
+    rare = [word for word in prose(900, 1).split() if len(word) > 5][:55]
+    short = [(n, prose(50, n), "aa") for n in range(101, 300)]
+    rows = documents(spark, [*CLEAN, (100, ", ".join(rare), "aa"), *short])
+    rejected = judge_quality(rows).where("NOT kept").select("doc_id", "reason")
+    assert_same_rows(rejected, [(100, "unusual_word_mix")])
+
+
 @pytest.mark.parametrize("copied", [prose(120, 7), prose(120, 7).replace(" ", " | ")], ids=len)
 def test_a_text_that_fills_half_the_corpus_gets_no_clean_one_rejected(spark, copied):
     rows = documents(spark, CLEAN + [(None, copied, "aa")] * len(CLEAN))

@@ -4,7 +4,8 @@ Each language gets a reference from the corpus itself: the shares of the `CHARAC
 its most common words, in its prose. A text is compared with the nearest reference by Jensen-Shannon
 distance, from 0 for equal shares to 1 for nothing in common. Short texts differ by chance, so they
 are guarded twice: below a least length none is judged, and above it the limit is widened by what
-chance alone would add.
+chance alone would add. That is much for the many bins of the words, so they are also compared in
+just two: common and other.
 """
 
 import string
@@ -268,7 +269,7 @@ def _judge(
     measures = _Measures(texts, rules)
     known = {None, *(reference.lang for reference in references)} if references else set()
     compared = np.array([lang in known for lang in languages.to_pylist()]) & ~measures.too_short
-    by_chars, by_words = np.where(compared, _nearest(measures, references), np.nan)
+    by_chars, by_words, by_pooled = np.where(compared, _nearest(measures, references), np.nan)
     by_both = np.hypot(by_chars, by_words)
 
     def beyond(distance: np.ndarray, limit: float, bins: int) -> np.ndarray:
@@ -281,6 +282,7 @@ def _judge(
         "repetitive": measures.repetitive,
         "unusual_characters": beyond(by_chars, rules.max_char_distance, len(CHARACTER_CLASSES)),
         "unusual_words": beyond(by_both, rules.max_joint_distance, rules.common_words + 1),
+        "unusual_word_mix": beyond(by_pooled, rules.max_joint_distance, len(CHARACTER_CLASSES) + 1),
     }
     reason = np.select(list(failures.values()), list(failures), "")
     return struct_array(
@@ -298,11 +300,23 @@ def _judge(
 
 
 def _nearest(measures: _Measures, references: Sequence[Reference]) -> np.ndarray:
-    """Both distances of each text from the reference for which their sum is least."""
-    nearest = np.full((2, len(measures.n_words)), np.inf)
+    """Each text's distances by characters and by words, and by characters with pooled words.
+
+    The first two are from the reference for which their sum is least. For a short text that may be
+    the wrong language by chance, so the third is the least of all references.
+    """
+    nearest = np.full((3, len(measures.n_words)), np.inf)
     for reference in references:
         words = measures.word_counts(reference.words)
         by_chars = jensen_shannon_distance(measures.classes, reference.class_shares)
         by_words = jensen_shannon_distance(words, reference.word_shares)
-        nearest = np.where(by_chars + by_words < nearest.sum(axis=0), [by_chars, by_words], nearest)
+        by_pooled = jensen_shannon_distance(_pooled(words), _pooled(reference.word_shares))
+        is_nearer = by_chars + by_words < nearest[:2].sum(axis=0)
+        nearest[:2] = np.where(is_nearer, [by_chars, by_words], nearest[:2])
+        nearest[2] = np.minimum(nearest[2], np.hypot(by_chars, by_pooled))
     return nearest
+
+
+def _pooled(histograms: np.ndarray) -> np.ndarray:
+    """Word histograms with all common words in one bin."""
+    return np.stack([histograms[..., :-1].sum(axis=-1), histograms[..., -1]], axis=-1)
