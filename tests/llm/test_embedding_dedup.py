@@ -71,6 +71,31 @@ def test_a_large_group_keeps_all_links_when_split_into_tiles(spark, monkeypatch)
     assert_same_rows(found, all_pairs(range(600), vectors))
 
 
+def test_a_core_and_the_loose_copies_around_it_keep_all_links(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    noise = np.linspace(0, 0.35, 300)[:, None] * random.normal(size=(300, 64))
+    near = random.normal(size=64) + noise
+    vectors = np.concatenate([near, near[::7]])
+    monkeypatch.setattr(linking, "BLOCK_ITEMS", 40)
+    found = embedding_classes(embeddings(spark, enumerate(vectors)))
+    assert_same_rows(found, all_pairs(range(len(vectors)), vectors))
+
+
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compared, compare = spark.sparkContext.accumulator(0), CrossPolytopeIndex.compare
+
+    def counting(index, vectors, rows, columns):
+        compared.add(len(rows) * len(columns))
+        return compare(index, vectors, rows, columns)
+
+    random = np.random.default_rng(7)
+    vectors = random.normal(size=64) + 0.01 * random.normal(size=(3000, 64))
+    monkeypatch.setattr(CrossPolytopeIndex, "compare", counting)
+    found = embedding_classes(embeddings(spark, enumerate(vectors)))
+    assert_same_rows(found, [(n, 2999, 0, n == 0) for n in range(3000)])
+    assert 0 < compared.value < 10 * len(vectors)
+
+
 @pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
 def test_small_groups_keep_their_links_wherever_a_batch_ends(spark, batch_rows):
     random = np.random.default_rng(5)

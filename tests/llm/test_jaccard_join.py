@@ -54,6 +54,17 @@ def test_large_groups_keep_all_links_when_split_into_tiles(spark, monkeypatch):
     assert_same_rows(found, all_pairs(enumerate(texts)))
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, 10 << 20])
+def test_a_core_and_the_loose_copies_around_it_keep_all_links(spark, monkeypatch, broadcast_limit):
+    random, base = Random(3), prose(300, 3)
+    texts = [base, *(edited(base, random.randrange(9), random) for _ in range(250))]
+    texts += texts[::9]
+    monkeypatch.setattr(linking, "BLOCK_ITEMS", 32)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = jaccard_classes(documents(spark, enumerate(texts))).collect()
+    assert_same_rows(found, all_pairs(enumerate(texts)))
+
+
 def test_classes_alone_are_exact_without_comparing_all_of_a_group(spark, monkeypatch):
     compared = spark.sparkContext.accumulator(0)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.llm.batches import struct_array
-from wharfline.llm.linking import link_similar
+from wharfline.llm.linking import ROUNDING, link_similar
 from wharfline.operators.joins import salted_join
 from wharfline.storage import staged
 
@@ -60,7 +60,7 @@ def embedding_classes(
     items = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS item")
     index = CrossPolytopeIndex.tuned(items.count(), threshold, recall, probes)
     signature = F.arrow_udf(_sign, _SIGNATURE)("item")
-    return link_similar(items, signature, index.find_meetings, index.compare).selectExpr(
+    return link_similar(items, signature, index).selectExpr(
         "id AS vec_id", "n_links", "class_id AS component_id", "id <=> class_id AS kept"
     )
 
@@ -132,6 +132,10 @@ class CrossPolytopeIndex:
             linked |= units[rows] @ units[columns].T >= self.threshold
         return linked
 
+    def halved(self) -> Self:
+        """The index for just under half the angle."""
+        return replace(self, threshold=math.sqrt((1 + self.threshold) / 2) + ROUNDING)
+
     def _keys_of_sketches(self, sketches: pa.Array) -> pa.Array:
         keys = np.empty((len(sketches), self.tables * self.probes), np.int64)
         sizes = pc.binary_length(sketches).to_numpy()

@@ -8,8 +8,9 @@ would lead into a crowded node, as it does for texts that merely share a common
 below it. Whoever meets is then compared exactly, as `linking` describes.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfline.llm.batches import map_texts, sorted_distinct, split_words, struct_array, valid_text
-from wharfline.llm.linking import link_similar, one_row_per_id, overlaps
+from wharfline.llm.linking import ROUNDING, link_similar, one_row_per_id, overlaps
 from wharfline.operators.joins import lookup_join
 
 # A label is one 64-bit integer. Its stem, the prefix that is never shortened, is hashed into the
@@ -121,6 +122,10 @@ class Forest:
         shared = overlaps(sets, rows, columns)
         return shared / (sizes[rows, None] + sizes[columns] - shared) >= self.threshold
 
+    def halved(self) -> Self:
+        """The forest for just under half the Jaccard distance, which is 1 less the similarity."""
+        return replace(self, threshold=(1 + self.threshold) / 2 + ROUNDING)
+
 
 def jaccard_classes(
     documents: DataFrame, forest: Forest = Forest(), count_links: bool = True
@@ -135,7 +140,7 @@ def jaccard_classes(
 
     Args:
         count_links: whether ``n_links`` is wanted. It takes time that grows with the square of the
-            number of different near copies in a group, which the classes alone do not.
+            number of loose near copies in a group, which the classes alone do not.
 
     Returns:
         A row per document: ``doc_id``; ``n_links``, the other documents that are similar to it,
@@ -146,7 +151,7 @@ def jaccard_classes(
         F.col("doc_id").cast("long").alias("id"), valid_text("text").alias("item")
     )
     signature = map_texts(forest.sign, _SIGNATURE, "item")
-    classes = link_similar(items, signature, forest.find_meetings, forest.compare, count_links)
+    classes = link_similar(items, signature, forest, count_links)
     return classes.selectExpr("*", "id <=> class_id AS kept").withColumnRenamed("id", "doc_id")
 
 

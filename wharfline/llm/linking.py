@@ -13,11 +13,12 @@ Both similarity operators work in these steps:
 5. A tile reports one row per linked item: its number of links, and the smallest id that it is
    connected to. Those rows add up to the link counts and connect into the classes.
 
-Counting links takes every tile. The classes alone do not: see `_connect`.
+Few of a large group's tiles are needed if its members are very alike: see `_count` and `_connect`.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from typing import Protocol, Self
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,8 @@ BLOCK_BYTES = 4 << 20
 POOLS_PER_BLOCK = 16
 # Overlaps are counted with matrices of about this many cells.
 CELLS_PER_PRODUCT = 1 << 22
+# More than the rounding error of any similarity.
+ROUNDING = 1e-9
 
 _TILE = ("neighbourhood", "row_block", "column_block")
 
@@ -46,12 +49,21 @@ _TILE = ("neighbourhood", "row_block", "column_block")
 Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
 
+class Index(Protocol):
+    """A search for the items that lie within some distance of each other, in a metric."""
+
+    def find_meetings(self, sketches: DataFrame, /) -> DataFrame:
+        """From ``id`` and ``sketch`` to ``id`` and ``anchor``, for each bucket of several."""
+
+    def compare(self, items: pa.Array, rows: np.ndarray, columns: np.ndarray, /) -> np.ndarray:
+        """The exact `Comparison`."""
+
+    def halved(self) -> Self:
+        """The search for just under half the distance."""
+
+
 def link_similar(
-    items: DataFrame,
-    signature: Column,
-    find_meetings: Callable[[DataFrame], DataFrame],
-    compare: Comparison,
-    count_links: bool = True,
+    items: DataFrame, signature: Column, index: Index, count_links: bool = True
 ) -> DataFrame:
     """For each ``id`` of an ``item``, its ``n_links`` and the smallest id it reaches, ``class_id``.
 
@@ -60,9 +72,7 @@ def link_similar(
     Args:
         signature: a struct made from an ``item``: a ``fingerprint`` that only copies share, null
             if it links with nothing; its ``size`` in bytes; and the ``sketch`` that is indexed.
-        find_meetings: turns ``id`` and ``sketch`` into ``id`` and ``anchor``, for all members of
-            each bucket that has several.
-        count_links: without this, ``n_links`` is left out and large groups cost far less.
+        count_links: without this, ``n_links`` is left out and large, loose groups cost far less.
     """
     items = one_row_per_id(items, "id", "item")
     signed = staged(items.select("id", signature.alias("signature")).select("id", "signature.*"))
@@ -71,8 +81,9 @@ def link_similar(
         .groupBy("fingerprint", "sketch")
         .agg(F.min("id").alias("id"), F.max("size").alias("size"), F.count("*").alias("copies"))
     )
-    members = _neighbourhoods(find_meetings(originals.select("id", "sketch")), originals, items)
-    found = _verify_tiles(members, compare) if count_links else _connect(members, compare)
+    meetings = index.find_meetings(originals.select("id", "sketch"))
+    members = _neighbourhoods(meetings, originals, items)
+    found = _count(members, index) if count_links else _connect(members, index.compare)
     linked = originals.drop("sketch", "size").join(_classes(found), "id", "left")
     known = linked.where("copies > 1 OR links > 0").select(
         "fingerprint",
@@ -137,6 +148,36 @@ def _neighbourhoods(meetings: DataFrame, originals: DataFrame, items: DataFrame)
     )
 
 
+def _count(members: DataFrame, index: Index) -> DataFrame:
+    """Count all links exactly, without comparing those members that are bound to be linked.
+
+    Whoever lies within half the distance of a large neighbourhood's *pivot* is in its *core*, and
+    by the triangle inequality linked with everyone else there. Only members with no earlier
+    neighbourhood may enter, so each of those pairs does count here.
+    """
+    entrants = members.where(F.size("earlier") == 0)
+    sizes = entrants.groupBy("neighbourhood").agg(
+        F.ceil(F.sum("share")).alias("blocks"), F.min("id").alias("pivot")
+    )
+    large, size = measure(sizes.where("blocks > 1"))
+    if not size:
+        return _verify_tiles(members, index.compare)
+    # The pivot is a block of its own, which meets all others and is the hub of each tile.
+    is_pivot, last = F.col("id") == F.col("pivot"), F.col("blocks")
+    block = F.when(is_pivot, last).otherwise(F.pmod(F.xxhash64("id"), last))
+    others = F.when(is_pivot, F.sequence(F.lit(0), last - 1)).otherwise(F.array(last))
+    inside = lookup_join(entrants, large, ["neighbourhood"], "inner", lookup_bytes=size)
+    meetings = inside.withColumn("block", block).withColumn("other", F.explode(others))
+    close = _compare_blocks(meetings, index.halved().compare).select("id", "hub").distinct()
+
+    in_core = F.isnotnull("hub") & (F.size("earlier") == 0)
+    marked = lookup_join(members, close, ["id"]).withColumn("settled", in_core)
+    cores = staged(marked.where("settled").select("id", "copies", "hub"))
+    totals = cores.groupBy("hub").agg(F.sum("copies").alias("total"))
+    within = lookup_join(cores, totals, ["hub"]).selectExpr("id", "total - copies AS links", "hub")
+    return within.union(_verify_tiles(marked, index.compare))
+
+
 def _connect(members: DataFrame, compare: Comparison) -> DataFrame:
     """Verify only as many tiles as it takes to get the same classes as with all of them.
 
@@ -170,14 +211,21 @@ def _verify_tiles(
     first, last = "0", "open_blocks + if(settled, 0, settled_blocks) - 1"
     if adjacent_only:
         first, last = f"greatest({first}, block - 1)", f"least({last}, block + 1)"
-    return staged(
+    meetings = (
         lookup_join(members, unusual, ["neighbourhood"])
         .fillna({"open_blocks": 1, "settled_blocks": 0})
         .where("open_blocks > 0")
         .withColumn("lot", F.xxhash64("id"))
         .withColumn("block", F.expr(block))
         .withColumn("other", F.expr(f"explode(sequence({first}, {last}))"))
-        .withColumn("row_block", F.least("block", "other"))
+    )
+    return _compare_blocks(meetings, compare)
+
+
+def _compare_blocks(meetings: DataFrame, compare: Comparison) -> DataFrame:
+    """Verify a tile for each ``block`` whose members come with the number of an ``other``."""
+    return staged(
+        meetings.withColumn("row_block", F.least("block", "other"))
         .withColumn("column_block", F.greatest("block", "other"))
         .select(*_TILE, "block", "id", "copies", "share", "earlier", "item")
         .repartition(*_TILE)
