@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.llm.batches import slices
+from wharfline.llm.batches import release_memory, slices
 from wharfline.operators.graphs import connected_components
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.partitioning import measure
@@ -242,6 +242,7 @@ def _verify_pools(
         sizes = np.add.reduceat(tiles["share"].to_numpy(), bounds[:-1]) * BLOCK_BYTES
         for pool in slices(sizes.astype(np.int64), BLOCK_BYTES // POOLS_PER_BLOCK):
             yield from _verify(compare, tiles[bounds[pool.start] : bounds[pool.stop]]).to_batches()
+        release_memory()
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
