@@ -75,5 +75,17 @@ GENDER_OF_TITLE = {
     **dict.fromkeys("Dr Prof".split(), GIVEN),
 }
 
+# What people say before their own name, in any case.
+INTRODUCTIONS = (
+    "my name is",
+    "mein name ist",
+    "ich heiße",
+    "je m'appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+)
+
 # Endings that show the gender of a family name, longest first. A surrogate keeps them.
 FAMILY_ENDINGS = "ская ский ева ина ова cka cki ska ski ев ин ов ας ης ος ου".split()

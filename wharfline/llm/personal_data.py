@@ -12,7 +12,14 @@ from pyspark.sql import Column
 
 from wharfline.functions import ColumnOrName
 from wharfline.llm.batches import map_texts
-from wharfline.llm.names import FAMILY, FAMILY_ENDINGS, GENDER_OF_NAME, GENDER_OF_TITLE
+from wharfline.llm.names import (
+    FAMILY,
+    FAMILY_ENDINGS,
+    GENDER_OF_NAME,
+    GENDER_OF_TITLE,
+    GIVEN,
+    INTRODUCTIONS,
+)
 
 # The kinds that are the same entity however their characters are grouped.
 GROUPED_KINDS = ("card", "iban", "phone", "ssn")
@@ -58,11 +65,21 @@ class _Detector(NamedTuple):
     confirms: Callable[[str], object] = bool
 
 
+_LATIN_WORD = "[A-ZÀ-ÖØ-Ý][a-zß-öø-ÿ]++"
+_STREET_NAME = rf"(?:de l(?:as? |os |')|de[ls]? |du )?({_LATIN_WORD}(?:[ -]{_LATIN_WORD})?)"
+
 # Group 1 is what gets replaced. Where two detectors want the same characters, the first has them.
 _DETECTORS = (
+    _Detector("secret", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([\w+/=\s]++)-----END"),
+    _Detector("secret", r"(?<![\w-])eyJ([\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)"),
     _Detector("email", r"(?<![\w.%+-])[.%+-]*+([\w.%+-]++@[\w-]++(?:\.[\w-]++)+)"),
     _Detector("secret", r"\b(?:AKIA|ASIA)([0-9A-Z]{16})\b"),
-    _Detector("secret", r"\b(?:gh[opsru]_|sk-|sk_live_|xox[abps]-)((?=[\w-]{0,40}\d)[\w-]{20,}+)"),
+    _Detector(
+        "secret",
+        r"\b(?:AIza|gh[opsru]_|github_pat_|glpat-|hf_|npm_|sk-|sk_live_|xox[abps]-)"
+        r"((?=[\w-]{0,40}\d)[\w-]{20,}+)",
+    ),
+    _Detector("secret", r"\bBearer ((?=[\w+/-]{0,40}\d)[\w+/-]{16,}+(?:\.[\w+/-]++)*)"),
     _Detector(
         "secret",
         r"""(?i)(?:token|secret|passw(?:or)?d|(?:api|access|private|secret)[_ -]?key)["']?"""
@@ -101,30 +118,36 @@ _DETECTORS = (
         "street",
         r"\b(\d{1,5}(?: [A-Z][a-z]++){1,3}) (?:Street|Road|Avenue|Lane|Drive|Boulevard)\b",
     ),
+    _Detector("street", r"\b([A-ZÄÖÜ][a-zäöüß]{2,30})(?:stra(?:ß|ss)e|str\.|gasse|allee) \d"),
+    _Detector("street", rf"\b\d{{1,4}},? (?:rue|avenue|boulevard|impasse) {_STREET_NAME}"),
+    _Detector("street", rf"\b(?:[Cc]alle|[Aa]venida|[Pp]aseo) {_STREET_NAME},? \d"),
 )
 
 _CAPITALISED = r"\p{Lu}(?:'\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 _TITLES = "|".join(GENDER_OF_TITLE)
 _GIVEN_NAMES = "|".join(map(str.capitalize, GENDER_OF_NAME))
+_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
 _PERSON = (
     rf"\b(?:(?:(?P<title>{_TITLES})\.? ){{1,3}}+"
     rf"(?P<part>{_CAPITALISED})(?: (?P<part>{_CAPITALISED}))?"
-    rf"|(?:(?P<part>{_GIVEN_NAMES}) ){{1,3}}(?:\p{{Lu}}\. )?(?P<part>{_CAPITALISED}))\b"
+    rf"|(?:(?P<part>{_GIVEN_NAMES}) ){{1,3}}(?:\p{{Lu}}\. )?(?P<part>{_CAPITALISED})"
+    rf"|(?<=\b{_INTRODUCTION} )(?P<part>{_CAPITALISED})(?: (?P<part>{_CAPITALISED})){{0,2}})\b"
 )
 
 # Every match of the detectors, and every person, has one of these. They are searched for in linear
 # time, which lets most texts pass without a closer look.
-_SHAPE_HINT = r"""\d|@|[:=]\s*["']|A[KS]IA|[a-fA-F]{32}"""
-_PERSON_HINT = rf"(?:{_TITLES}|{_GIVEN_NAMES})\.? \p{{Lu}}"
+_SHAPE_HINT = r"""\d|@|[:=]\s*["']|A[KS]IA|PRIVATE KEY|eyJ|[a-fA-F]{32}"""
+_PERSON_HINT = rf"(?:{_TITLES}|{_GIVEN_NAMES}|{_INTRODUCTION})\.? \p{{Lu}}"
 
 
 def find_mentions(text: ColumnOrName) -> Column:
     """The `Mention` list of a whole text, in order. A null or empty text has none.
 
-    It finds e-mail addresses, phone numbers, English street addresses, IP addresses, US social
-    security numbers, payment cards and bank accounts with right check digits, keys and passwords,
-    and people. A person is found by a title or a listed given name, and throughout that text also
-    by each part of the name alone.
+    It finds e-mail addresses, phone numbers, street addresses in English, French, German and
+    Spanish, IP addresses, US social security numbers, payment cards and bank accounts with right
+    check digits, keys, tokens and passwords, and people. A person is found by a title, a listed
+    given name or one of the `INTRODUCTIONS`, and throughout that text also by each part of the name
+    alone.
     """
     return map_texts(_mention_lists, _MENTIONS, text)
 
@@ -161,11 +184,13 @@ def _shaped(text: str) -> tuple[list[Mention], str]:
 def _people(text: str) -> Iterator[Mention]:
     kinds: dict[str, str] = {}
     for person in regex.finditer(_PERSON, text):
-        *given, family = person.captures("part")
-        titles = person.captures("title")
+        parts, titles = person.captures("part"), person.captures("title")
+        by_title = GENDER_OF_TITLE[titles[0]] if titles else GIVEN
+        # A lone name is a family name after a title, and a given name after an introduction.
+        given = parts[:-1] if titles or len(parts) > 1 else parts
         for name in given:
-            kinds.setdefault(name, GENDER_OF_NAME.get(name.lower()) or GENDER_OF_TITLE[titles[0]])
-        kinds.setdefault(family, FAMILY)
+            kinds.setdefault(name, GENDER_OF_NAME.get(name.lower(), by_title))
+        kinds.setdefault(parts[-1], FAMILY)
     for word in regex.finditer(rf"\b{_CAPITALISED}\b", text):
         name, kind = word[0], kinds.get(word[0])
         if kind == FAMILY:
