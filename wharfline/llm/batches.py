@@ -1,6 +1,6 @@
 """Running Python over Arrow batches of texts, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Generic, NamedTuple, TypeVar
 
@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions import ColumnOrName, as_column
 
 # A task works on about this much text at once. A longer text is still taken whole.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Held = TypeVar("Held")
 
@@ -83,9 +84,20 @@ def map_texts(
             for rows in text_slices(columns[0]):
                 yield compute(*(column[rows] for column in columns))
 
+    _bound_batches(SparkSession.active())
     return F.arrow_udf(over_slices, returns)(valid_text(text), *more)
 
 
+def map_batches(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    returns: str,
+) -> DataFrame:
+    """``mapInArrow`` over batches of about `SLICE_BYTES`."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, returns)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space. A null text has no words."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
@@ -113,3 +125,13 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 def struct_array(**fields: object) -> pa.StructArray:
     """The result of a function that returns a struct, from one array per field."""
     return pa.record_batch(fields).to_struct_array()
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send a slice at a time, unless the session names a batch size of its own.
+
+    A batch is held twice outside the executor's heap and once more in its worker. The setting is
+    read when a plan runs, so it has to stay.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.llm.batches import release_memory, slices
+from wharfline.llm.batches import map_batches, release_memory, slices
 from wharfline.operators.graphs import connected_components
 from wharfline.operators.joins import lookup_join
 from wharfline.operators.partitioning import measure
@@ -224,14 +224,15 @@ def _verify_tiles(
 
 def _compare_blocks(meetings: DataFrame, compare: Comparison) -> DataFrame:
     """Verify a tile for each ``block`` whose members come with the number of an ``other``."""
-    return staged(
+    tiles = (
         meetings.withColumn("row_block", F.least("block", "other"))
         .withColumn("column_block", F.greatest("block", "other"))
         .select(*_TILE, "block", "id", "copies", "share", "earlier", "item")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "id")
-        .mapInArrow(partial(_verify_pools, compare), "id long, links long, hub long")
     )
+    verify = partial(_verify_pools, compare)
+    return staged(map_batches(tiles, verify, "id long, links long, hub long"))
 
 
 def _verify_pools(

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wharfline.llm.batches import PerWorker, struct_array, valid_text
+from wharfline.llm.batches import PerWorker, map_batches, struct_array, valid_text
 from wharfline.llm.tokenizing import DocumentEncoder
 from wharfline.operators.partitioning import shuffle_partitions
 from wharfline.storage import staged
@@ -46,7 +46,8 @@ def pack_documents(
     """
     rows = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     pieces = staged(
-        rows.mapInArrow(
+        map_batches(
+            rows,
             partial(_cut_into_pieces, PerWorker(encoder), capacity),
             "doc_id long, piece int, start long, length long, tokens binary",
         )

@@ -22,7 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wharfline.llm.batches import map_texts, split_words, struct_array, text_slices, valid_text
+from wharfline.llm.batches import (
+    map_batches,
+    map_texts,
+    split_words,
+    struct_array,
+    text_slices,
+    valid_text,
+)
 
 SEPARATORS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -121,8 +128,8 @@ def keep_quality(
 def learn_references(documents: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
     """Count characters and words exactly, in all prose of each ``lang``. Null is one more."""
     rows = documents.select(valid_text("text").alias("text"), valid_text("lang").alias("lang"))
-    partial_counts = rows.mapInArrow(
-        partial(_count_prose, rules), "lang string, kind string, item string, n long"
+    partial_counts = map_batches(
+        rows, partial(_count_prose, rules), "lang string, kind string, item string, n long"
     )
     counts = partial_counts.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item"))

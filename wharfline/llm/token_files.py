@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wharfline.llm.batches import PerWorker, slices, valid_text
+from wharfline.llm.batches import PerWorker, map_batches, slices, valid_text
 from wharfline.llm.elias_fano import EliasFano
 from wharfline.llm.tokenizing import DocumentEncoder, Encoded
 from wharfline.operators.partitioning import shuffle_partitions
@@ -65,13 +65,9 @@ def write_token_files(
     rows = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     uri = arrow_uri(spark, f"{folder}/shards")
     write = partial(_write_shards, uri, PerWorker(encoder), shard_tokens)
-    shards = staged(
-        rows.repartitionByRange(shuffle_partitions(spark), *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(
-            write, "part int, file string, n_documents long, n_tokens long, last_doc_id long"
-        )
-    )
+    ranges = rows.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    entry = "part int, file string, n_documents long, n_tokens long, last_doc_id long"
+    shards = staged(map_batches(ranges, write, entry))
     # The only step in one task adds up one number for each partition.
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     parts = parts.select("part", _tokens_before(Window.orderBy("part")).alias("part_start"))
